@@ -14,13 +14,14 @@ def class_report(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
 
     The weighted scores average the classes' by their support, so the weighted recall is the accuracy.
     """
-    confusion = rows.groupBy(*(F.col(name).cast("string").alias(name) for name in (truth, prediction))).count()
-    is_true, is_predicted = F.col("category") == F.col(truth), F.col("category") == F.col(prediction)
+    sides = (F.col(name).cast("string") for name in (truth, prediction))
+    confusion = rows.groupBy(*sides).count().toDF("truth", "prediction", "count")
+    is_true, is_predicted = F.col("category") == F.col("truth"), F.col("category") == F.col("prediction")
     tests = dict(zip(COUNTS, (is_true, is_predicted, is_true & is_predicted), strict=True))
     support, predicted, correct = map(F.col, COUNTS)
     scores = (ratio(correct, predicted), ratio(correct, support), ratio(correct * 2, support + predicted))
     classes = (
-        confusion.withColumn("category", F.explode(F.array_distinct(F.array(truth, prediction))))
+        confusion.withColumn("category", F.explode(F.array_distinct(F.array("truth", "prediction"))))
         .groupBy(F.lit("class").alias("scope"), "category")
         .agg(*(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()))
         .withColumns(dict(zip(SCORES, scores, strict=True)))

@@ -142,7 +142,7 @@ def tag_hashtags(
         F.count("*").alias("votes"), F.min("arrival_id").alias("first_vote")
     )
     winners = first_per_key(tallies, ["tag_name", "run_at"], [-F.col("votes"), "first_vote"], ["elected", "votes"])
-    named = hashtags.withColumn("tag_name", text.tag_name("tag_title"))
+    named = hashtags.withColumn("tag_name", text.tag_name(text.or_empty("tag_title")))
     as_captions = named.withColumns({"title_full": F.col("tag_name"), "title_brief": F.col("tag_name")})
     classified = lexicon.classify(as_captions, "arrival_id", rules)
     return spread_join(classified, winners, ["tag_name", "run_at"], "left", spread_by=["arrival_id"]).select(
