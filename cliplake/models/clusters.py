@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import NUMERIC_FEATURES, SEED, feature_array, on_matrix, spread_for_fitting
+from cliplake.models.inputs import NUMERIC_FEATURES, SEED, feature_array, on_matrix, spread_for_models
 from cliplake.models.shelf import Model
 from cliplake.models.terms import fit_tf_idf, with_terms
 from cliplake.operators.predictions import cluster_label
@@ -19,7 +19,7 @@ from cliplake.operators.predictions import cluster_label
 CLUSTERS = 5
 VOCABULARY_SIZE = 500
 
-# K-means can end with an empty cluster. That is rare, and another seed mends it.
+# K-means can end with an empty cluster. That is rare, and a new start from more candidates mends it.
 ATTEMPTS = 5
 
 
@@ -31,9 +31,10 @@ def _fit_centres(vectors: DataFrame) -> tuple[KMeansModel, list[Row]]:
     """The k-means model, and the count, mean and variance of each cluster's members."""
     moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("vector")).alias("members")
     for attempt in range(ATTEMPTS):
-        fitted = KMeans(featuresCol="vector", predictionCol="cluster_id", k=CLUSTERS, seed=SEED + attempt).fit(vectors)
+        start = {"seed": SEED + attempt, "initSteps": 2 + attempt}
+        fitted = KMeans(featuresCol="vector", predictionCol="cluster_id", k=CLUSTERS, **start).fit(vectors)
         found = fitted.transform(vectors).groupBy("cluster_id").agg(moments).select("cluster_id", "members.*").collect()
-        if len(found) == len(fitted.clusterCenters()):
+        if len(found) == CLUSTERS:
             break
     return fitted, found
 
@@ -46,7 +47,7 @@ class ClusterModel(Model):
         size = rows.count()
         if not size:
             raise ValueError("clustering needs at least one video")
-        prepared = _prepared(spread_for_fitting(rows, size), features)
+        prepared = _prepared(spread_for_models(rows, size), features)
         stages = [
             *fit_tf_idf(prepared, VOCABULARY_SIZE),
             StandardScaler(inputCol="numbers", outputCol="scaled").fit(prepared),
@@ -83,7 +84,8 @@ class ClusterModel(Model):
         """
         centres = np.array(self.pipeline.stages[-1].clusterCenters())
         ids, sizes, means, scatters = (
-            np.array([cluster[name] for cluster in self.settings["clusters"]]) for name in ("id", "size", "mean", "scatter")
+            np.array([cluster[name] for cluster in self.settings["clusters"]])
+            for name in ("id", "size", "mean", "scatter")
         )
         overall_mean = sizes @ means / sizes.sum()
 
@@ -100,14 +102,14 @@ class ClusterModel(Model):
             within = (to_members * is_own).sum(axis=1) * own_size / np.maximum(own_size - 1, 1)
             nearest = np.where(is_own, np.inf, to_members).min(axis=1)
             defined = (own_size > 1) & np.isfinite(nearest)
-            silhouette = np.divide(nearest - within, np.maximum(nearest, within), out=np.zeros(len(batch)), where=defined)
+            silhouette = np.divide(nearest - within, np.maximum(nearest, within), np.zeros(len(batch)), where=defined)
             distances = np.sqrt([squared_distance(centres[assigned]), squared_distance(overall_mean)])
             return np.column_stack([*distances, silhouette])
 
         assigned = self.pipeline.transform(_prepared(rows, self.settings["feature_columns"]))
-        measures = on_matrix(measure, F.concat(F.array(F.col("cluster_id").cast("double")), vector_to_array(F.col("vector"))))
+        id_and_vector = F.array_prepend(vector_to_array(F.col("vector")), F.col("cluster_id").cast("double"))
         names = ("distance", "baseline_distance", "silhouette")
-        return assigned.withColumn("measures", measures).select(
+        return assigned.withColumn("measures", on_matrix(measure, id_and_vector)).select(
             *rows.columns,
             "cluster_id",
             cluster_label(),

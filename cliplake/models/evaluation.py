@@ -38,5 +38,6 @@ def class_report(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
 def manifest_metrics(report: list[Row], of_class: str | None = None) -> dict[str, float]:
     """Accuracy with the weighted scores of a collected report, or with those of one class."""
     overall = next(row for row in report if row.scope == "weighted")
-    chosen = [overall] if of_class is None else [row for row in report if (row.scope, row.category) == ("class", of_class)]
-    return {"accuracy_score": overall.recall_score, **{name: chosen[0][name] if chosen else 0.0 for name in SCORES}}
+    by_class = {row.category: row for row in report if row.scope == "class"}
+    chosen = overall if of_class is None else by_class.get(of_class, dict.fromkeys(SCORES, 0.0))
+    return {"accuracy_score": overall.recall_score, **{name: chosen[name] for name in SCORES}}

@@ -20,7 +20,8 @@ def fit_tf_idf(rows: DataFrame, vocabulary_size: int) -> list[Transformer]:
 
     Equally frequent terms are chosen by their text, so the vocabulary does not depend on the partitioning.
     """
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
+    # A plain explode would make Spark test each list for emptiness first, and tokenise again to do so.
+    counts = rows.select(F.explode_outer("terms").alias("term")).dropna().groupBy("term").count()
     vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(vocabulary_size)]
     counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="term_counts")
     rarity = IDF(inputCol="term_counts", outputCol="term_weights").fit(counter.transform(rows))

@@ -11,31 +11,33 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import NUMERIC_FEATURES, SEED, balanced, feature_array, numeric_features, on_matrix
+from cliplake.models.inputs import NUMERIC_FEATURES, SEED, balanced, feature_array, on_matrix
 from cliplake.models.shelf import Model
 
 TIERS = ("low", "medium", "high", "viral")
 C = 2.0
 FOURIER_FEATURES = 256
+NO_SPREAD = 1e-9
 
 
-def _compressed(value: Column) -> Column:
-    return F.signum(value) * F.log1p(F.abs(value))
+def _log_features(rows: DataFrame, features: Sequence[str]) -> Column:
+    return F.transform(feature_array(rows, features), lambda value: F.signum(value) * F.log1p(F.abs(value)))
 
 
 def _with_kernel_features(rows: DataFrame, settings: dict[str, Any]) -> DataFrame:
     means, deviations, frequencies = (np.array(settings[name]) for name in ("means", "deviations", "frequencies"))
 
     def waves(features: np.ndarray) -> np.ndarray:
-        scaled = (np.sign(features) * np.log1p(np.abs(features)) - means) / deviations
         # Unlike a BLAS product, einsum gives equal rows equal bits wherever they stand in a batch.
-        angles = np.einsum("ij,kj->ik", scaled, frequencies)
+        angles = np.einsum("ij,kj->ik", (features - means) / deviations, frequencies)
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(len(frequencies))
 
-    return rows.withColumn("features", array_to_vector(on_matrix(waves, feature_array(rows, settings["feature_columns"]))))
+    mapped = on_matrix(waves, _log_features(rows, settings["feature_columns"]))
+    return rows.withColumn("features", array_to_vector(mapped))
 
 
 class TierModel(Model):
@@ -48,9 +50,10 @@ class TierModel(Model):
         Counts such as followers span many orders of magnitude, so features are standardised on a log scale.
         """
         training = balanced(rows, "label_engagement_tier")
-        logs = [_compressed(value) for value in numeric_features(rows, features).values()]
-        means, deviations = rows.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-        gamma = 1 / len(features)
+        moments = Summarizer.metrics("mean", "std").summary(array_to_vector(_log_features(rows, features)))
+        means, deviations = (vector.toArray().tolist() for vector in rows.agg(moments).first()[0])
+        # A constant feature adds nothing to any distance, so it must not widen the kernel.
+        gamma = 1 / max(sum(deviation > NO_SPREAD for deviation in deviations), 1)
         frequencies = np.random.default_rng(SEED).normal(0, np.sqrt(2 * gamma), (FOURIER_FEATURES // 2, len(features)))
         settings = {
             "model_type": "rbf_kernel_approximation",
@@ -59,11 +62,11 @@ class TierModel(Model):
             "training_data_size": training.size,
             "classes": training.classes,
             "means": means,
-            "deviations": [deviation if deviation > 1e-9 else 1.0 for deviation in deviations],
+            "deviations": [deviation if deviation > NO_SPREAD else 1.0 for deviation in deviations],
             "frequencies": frequencies.tolist(),
         }
         linear = LogisticRegression(
-            family="multinomial", weightCol="weight", regParam=1 / (C * training.size), standardization=False
+            family="multinomial", weightCol="weight", regParam=1 / (C * training.size), standardization=False, tol=1e-4
         )
         return cls(settings, PipelineModel([linear.fit(_with_kernel_features(training.rows, settings))]))
 
@@ -73,9 +76,10 @@ class TierModel(Model):
         shares = F.transform(vector_to_array(F.col("probability")), lambda share: F.round(share, 6))
         scored = self.pipeline.transform(_with_kernel_features(rows, self.settings)).withColumn("shares", shares)
         largest = F.array_max("shares")
+        by_tier = {tier: F.get("shares", index) for index, tier in enumerate(classes)}
         return scored.select(
             *rows.columns,
             F.element_at(F.lit(classes), F.array_position("shares", largest).cast("int")).alias("engagement_tier"),
             largest.alias("engagement_confidence"),
-            *((F.get("shares", classes.index(tier)) if tier in classes else F.lit(0.0)).alias(f"p_{tier}") for tier in TIERS),
+            *(by_tier.get(tier, F.lit(0.0)).alias(f"p_{tier}") for tier in TIERS),
         )

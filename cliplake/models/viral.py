@@ -14,14 +14,18 @@ from cliplake.models.shelf import Model
 FOREST = {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 2}
 
 
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(feature_array(rows, features)))
+
+
 class ViralModel(Model):
     name = "viral_forest"
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "ViralModel":
         """Learn ``label_is_viral``, with both classes weighted equally."""
-        training = balanced(rows.select("video_id", "label_is_viral", feature_array(rows, features).alias("x")), "label_is_viral")
-        forest = RandomForestClassifier(weightCol="weight", seed=SEED, **FOREST)
+        training = balanced(rows, "label_is_viral")
+        forest = RandomForestClassifier(weightCol="weight", seed=SEED, cacheNodeIds=True, **FOREST)
         settings = {
             "model_type": "random_forest",
             "hyperparameters": FOREST,
@@ -29,12 +33,14 @@ class ViralModel(Model):
             "training_data_size": training.size,
             "classes": training.classes,
         }
-        return cls(settings, PipelineModel([forest.fit(training.rows.withColumn("features", array_to_vector(F.col("x"))))]))
+        return cls(settings, PipelineModel([forest.fit(_with_vector(training.rows, features))]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``viral_probability`` and ``viral_prediction``."""
-        vectors = rows.withColumn("features", array_to_vector(feature_array(rows, self.settings["feature_columns"])))
         classes = self.settings["classes"]
-        probability = F.round(vector_to_array(F.col("probability"))[classes.index(1)], 6) if 1 in classes else F.lit(0.0)
-        scored = self.pipeline.transform(vectors).select(*rows.columns, probability.alias("viral_probability"))
-        return scored.withColumn("viral_prediction", (F.col("viral_probability") > 0.5).cast("int"))
+        probability = vector_to_array(F.col("probability"))[classes.index(1)] if 1 in classes else F.lit(0.0)
+        return (
+            self.pipeline.transform(_with_vector(rows, self.settings["feature_columns"]))
+            .select(*rows.columns, F.round(probability, 6).alias("viral_probability"))
+            .withColumn("viral_prediction", (F.col("viral_probability") > 0.5).cast("int"))
+        )

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import exact, or_zero
 from cliplake.operators.skew import spread_join
+from cliplake.session import materialize
 
 TOP_QUANTILE = 0.75
 
 
-def _cells(videos: DataFrame) -> DataFrame:
-    """The ``count`` of videos per creator, ``rate`` and ``duration``. Both passes share this one shuffle."""
-    rate, duration = F.col("engagement_rate_num").alias("rate"), or_zero("duration_seconds").alias("duration")
-    return videos.groupBy("influencer_id", rate, duration).count()
+def _rate_and_duration() -> list[Column]:
+    return [F.col("engagement_rate_num").alias("rate"), or_zero("duration_seconds").alias("duration")]
 
 
 def _quantile(cells: DataFrame, keys: list[str], value: str, fraction: float) -> DataFrame:
@@ -41,7 +40,7 @@ def _quantile(cells: DataFrame, keys: list[str], value: str, fraction: float) ->
 
 def best_duration(videos: DataFrame) -> DataFrame:
     """Per creator: ``video_count``, the ``rate_cut``, the videos that reach it and their median duration."""
-    cells = _cells(videos)
+    cells = videos.groupBy("influencer_id", *_rate_and_duration()).count()
     cuts = _quantile(cells, ["influencer_id"], "rate", TOP_QUANTILE).toDF("influencer_id", "video_count", "rate_cut")
     with_cuts = spread_join(cells, cuts, "influencer_id", spread_by=["rate", "duration"], skewed_like=videos)
     top = with_cuts.where(F.col("rate") >= F.col("rate_cut"))
@@ -56,17 +55,18 @@ def best_duration(videos: DataFrame) -> DataFrame:
 
 def approx_best_duration(videos: DataFrame, accuracy: int = 1000) -> DataFrame:
     """As :func:`best_duration`, from mergeable sketches that are off by one part in ``accuracy`` of the ranks."""
-
-    def sketched(value: str, fraction: float) -> Column:
-        return F.percentile_approx(value, fraction, accuracy)
-
-    rows = videos.withColumns({"rate": F.col("engagement_rate_num"), "duration": or_zero("duration_seconds")})
-    cuts = rows.groupBy("influencer_id").agg(
-        F.count("*").alias("video_count"), sketched("rate", TOP_QUANTILE).alias("rate_cut")
+    rows = materialize(videos.select("influencer_id", "video_id", *_rate_and_duration()), "rated-videos")
+    sketched = rows.groupBy("influencer_id").agg(
+        F.count("*").alias("video_count"), F.percentile_approx("rate", TOP_QUANTILE, accuracy).alias("rate_cut")
     )
+    # A sketch depends on the order of merging. Written down, the cuts stay the same if a task is retried.
+    cuts = materialize(sketched, "rate-cuts")
     return (
         spread_join(rows, cuts, "influencer_id", spread_by=["video_id"])
         .where(F.col("rate") >= F.col("rate_cut"))
         .groupBy(*cuts.columns)
-        .agg(F.count("*").alias("top_video_count"), sketched("duration", 0.5).alias("suggested_duration"))
+        .agg(
+            F.count("*").alias("top_video_count"),
+            F.percentile_approx("duration", 0.5, accuracy).alias("suggested_duration"),
+        )
     )

@@ -101,7 +101,7 @@ class Lexicon:
         )
 
     def _score_by_join(self, rows: DataFrame, key: str, weights: dict[str, float]) -> DataFrame:
-        texts = (F.struct(F.lower(name).alias("text"), F.lit(weight).alias("weight")) for name, weight in weights.items())
+        texts = (F.struct(F.lower(name).alias("text"), F.lit(weights[name]).alias("weight")) for name in weights)
         tokens = rows.select(key, F.inline(F.array(*texts))).select(
             key, "weight", F.explode(text.words("text")).alias("keyword")
         )
@@ -137,7 +137,7 @@ def tag_hashtags(
     Each use of a tag in a caption of the same run is a vote for that video's category; ties go to the category
     that was voted for first. A tag that no caption uses is classified by its own name.
     """
-    uses = tagged_library.select("run_at", "arrival_id", "category", F.explode("extracted_hashtags").alias("tag"))
+    uses = tagged_library.select("run_at", "arrival_id", "category", F.explode_outer("extracted_hashtags").alias("tag"))
     tallies = uses.groupBy(F.lower("tag").alias("tag_name"), "run_at", F.col("category").alias("elected")).agg(
         F.count("*").alias("votes"), F.min("arrival_id").alias("first_vote")
     )

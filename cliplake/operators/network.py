@@ -121,10 +121,11 @@ def strong_edges(links: DataFrame, max_use_ratio: int = 5) -> DataFrame:
 
 def with_titles(edges: DataFrame, hashtags: DataFrame) -> DataFrame:
     """Add ``source_title`` and ``target_title``."""
-    for end in ("source", "target"):
-        titles = hashtags.select(F.col("tag_id").alias(f"{end}_tag_id"), F.col("tag_title").alias(f"{end}_title"))
-        edges = edges.join(titles, f"{end}_tag_id")
-    return edges
+    titled = edges
+    for end, title in zip(EDGE, ("source_title", "target_title"), strict=True):
+        titles = hashtags.select("tag_id", "tag_title").toDF(end, title)
+        titled = spread_join(titled, titles, end, spread_by=edges.columns, skewed_like=edges)
+    return titled
 
 
 def node_degrees(titled_edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,9 @@ column that a later step does not use. Missing text becomes empty and unreadable
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,14 @@ def _flag(value: Column) -> Column:
     return or_zero(value.cast("int"))
 
 
-def _project(records: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return records.select("arrival_id", "run_at", *(column.alias(name) for name, column in columns.items()))
+def _project(records: DataFrame, columns: Callable[[], dict[str, Column]]) -> DataFrame:
+    return records.select("arrival_id", "run_at", *_built(columns, records.sparkSession.sparkContext))
+
+
+@lru_cache(maxsize=8)
+def _built(columns: Callable[[], dict[str, Column]], _context: SparkContext) -> list[Column]:
+    """The columns take thousands of calls into the JVM to build, so a stream should not rebuild them per batch."""
+    return [column.alias(name) for name, column in columns().items()]
 
 
 def _video_columns(data_source: str) -> dict[str, Column]:
@@ -66,9 +74,8 @@ def _video_columns(data_source: str) -> dict[str, Column]:
     }
 
 
-def normalize_library(feed: DataFrame) -> DataFrame:
-    """Library records with typed figures, flags and times, caption features, a viral score and tiers."""
-    columns = {
+def _library_columns() -> dict[str, Column]:
+    return {
         **_video_columns("library"),
         "views_num": parse_count(F.coalesce("views_count", "play_count")),
         "sales_count": parse_count("sales"),
@@ -87,7 +94,11 @@ def normalize_library(feed: DataFrame) -> DataFrame:
         "extracted_mentions": text.mentions("video_title"),
         **text.caption_counts("video_title"),
     }
-    return _project(feed, columns).withColumns(
+
+
+def normalize_library(feed: DataFrame) -> DataFrame:
+    """Library records with typed figures, flags and times, caption features, a viral score and tiers."""
+    return _project(feed, _library_columns).withColumns(
         {
             "duration_bucket": scales.FEED_DURATION.label(F.col("duration_seconds")),
             "viral_score": scales.viral_score().cast("double"),
@@ -96,10 +107,8 @@ def normalize_library(feed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_selling(feed: DataFrame) -> DataFrame:
-    """Selling records with units, local and USD revenue, a revenue tier and their product list."""
-    products = F.coalesce("video_products", F.array())
-    columns = {
+def _selling_columns() -> dict[str, Column]:
+    return {
         **_video_columns("shop"),
         "nick_name": or_empty("influencer.nick_name"),
         **_read(
@@ -116,9 +125,13 @@ def normalize_selling(feed: DataFrame) -> DataFrame:
         **_read(parse_local_money, total_gmv_amt_local="total_gmv_amt"),
         **_read(currency_of, total_gmv_amt_currency="total_gmv_amt"),
         "product_ids": F.transform(F.coalesce("video_products.product_id", F.array()), lambda key: or_empty(key)),
-        "video_products": products,
+        "video_products": F.coalesce("video_products", F.array()),
     }
-    return _project(feed, columns).withColumns(
+
+
+def normalize_selling(feed: DataFrame) -> DataFrame:
+    """Selling records with units, local and USD revenue, a revenue tier and their product list."""
+    return _project(feed, _selling_columns).withColumns(
         {
             "products_count": F.size("product_ids"),
             "revenue_tier": scales.FEED_REVENUE.label(F.col("total_gmv_amt_usd")),
@@ -135,9 +148,8 @@ def hashtag_reach() -> dict[str, Column]:
     }
 
 
-def normalize_hashtags(feed: DataFrame) -> DataFrame:
-    """Hashtag records with six typed counters, average views and a competition level."""
-    columns = {
+def _hashtag_columns() -> dict[str, Column]:
+    return {
         **_read(
             or_empty,
             tag_id="tag_id",
@@ -156,21 +168,15 @@ def normalize_hashtags(feed: DataFrame) -> DataFrame:
             favorites_count_num="favorite_count",
         ),
     }
-    return _project(feed, columns).withColumns(hashtag_reach())
 
 
-def product_items(selling: DataFrame) -> DataFrame:
-    """One typed row for each product that a raw, normalised or staged selling record lists.
+def normalize_hashtags(feed: DataFrame) -> DataFrame:
+    """Hashtag records with six typed counters, average views and a competition level."""
+    return _project(feed, _hashtag_columns).withColumns(hashtag_reach())
 
-    ``position`` counts from 1 over the whole list. Products and videos without an id give no row.
-    """
-    listed = (
-        selling.where(is_filled("video_id"))
-        .select("arrival_id", "run_at", "video_id", F.posexplode("video_products").alias("index", "item"))
-        .select("arrival_id", "run_at", "video_id", "index", "item.*")
-        .where(is_filled("product_id"))
-    )
-    columns = {
+
+def _product_columns() -> dict[str, Column]:
+    return {
         "position": F.col("index") + 1,
         "video_id": F.col("video_id"),
         "product_id": trimmed("product_id"),
@@ -195,4 +201,17 @@ def product_items(selling: DataFrame) -> DataFrame:
         ),
         **_read(currency_of, avg_price_currency="avg_price"),
     }
-    return _project(listed, columns)
+
+
+def product_items(selling: DataFrame) -> DataFrame:
+    """One typed row for each product that a raw, normalised or staged selling record lists.
+
+    ``position`` counts from 1 over the whole list. Products and videos without an id give no row.
+    """
+    listed = (
+        selling.where(is_filled("video_id"))
+        .select("arrival_id", "run_at", "video_id", F.posexplode("video_products").alias("index", "item"))
+        .select("arrival_id", "run_at", "video_id", "index", "item.*")
+        .where(is_filled("product_id"))
+    )
+    return _project(listed, _product_columns)

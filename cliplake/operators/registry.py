@@ -13,12 +13,11 @@ _ENTRY = f"""struct<
 _STATUS = ("deprecated_at", "is_active")
 
 
-def manifest_entries(opened_manifests: DataFrame) -> DataFrame:
-    """One row for each named entry of opened manifest files, deployed at the time its file landed."""
-    listed = opened_manifests.select("path", "landed_at", F.posexplode("elements").alias("index", "element"))
+def manifest_entries(elements: DataFrame) -> DataFrame:
+    """One row for each named entry among the elements of manifests, deployed at the time its file landed."""
     return (
-        listed.withColumn("entry", F.col("element").try_cast(_ENTRY))
-        .select("path", (F.col("index") + 1).alias("position"), "entry.*", F.col("landed_at").alias("deployed_at"))
+        elements.withColumn("entry", F.col("element").try_cast(_ENTRY))
+        .select("path", "position", "entry.*", F.col("landed_at").alias("deployed_at"))
         .select("*", "metrics.*")
         .drop("metrics")
         .where(F.isnotnull("model_name"))

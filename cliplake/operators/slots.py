@@ -57,7 +57,7 @@ def best_slots(videos: DataFrame, formula: SlotFormula, limit: int = 5) -> DataF
     order = [F.round("slot_score", 9).desc(), "day_of_week", "hour_of_day"]
     best = top_per_key(slots.withColumn("slot_score", score), ["influencer_id"], order, limit)
 
-    # The two means are capped as sums and divided once, so that a confidence exactly on a half rounds up.
+    # The two means are capped as sums and divided once, so that a confidence exactly on a half goes up.
     size = count.cast("decimal(13,0)")
     from_rate = F.least(rates, size * exact(formula.max_from_rate))
     from_probability = F.least(probabilities, size) * exact(formula.max_from_probability)

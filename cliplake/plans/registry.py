@@ -42,4 +42,5 @@ def register_once(change: Change, name: str, model_type: str, version: str, depl
 
 def _register(change: Change, opened: DataFrame, unless_known: tuple[str, ...]) -> None:
     stored = change[REGISTRY] if REGISTRY in change else None
-    change.replace(REGISTRY, registry.register(stored, registry.manifest_entries(opened), unless_known))
+    entries = registry.manifest_entries(landed.listed_elements(opened))
+    change.replace(REGISTRY, registry.register(stored, entries, unless_known))

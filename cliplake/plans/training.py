@@ -12,7 +12,7 @@ from cliplake.models.category import CategoryModel
 from cliplake.models.clusters import ClusterModel
 from cliplake.models.evaluation import class_report, manifest_metrics
 from cliplake.models.forecaster import Forecaster
-from cliplake.models.inputs import model_inputs
+from cliplake.models.inputs import model_inputs, spread_for_models
 from cliplake.models.shelf import ModelShelf
 from cliplake.models.split import stratified_split
 from cliplake.models.tier import TIERS, TierModel
@@ -33,9 +33,14 @@ def training_inputs(tables: Tables, as_of: datetime) -> DataFrame:
     return materialize(model_inputs(views.feature_view(tables, as_of)), "model-inputs")
 
 
+def _split(rows: DataFrame, label: str) -> DataFrame:
+    """The rows with their split, in files small enough for the costly work of scoring to use every core."""
+    return materialize(spread_for_models(stratified_split(rows, label), rows.count()), "split")
+
+
 def train_viral(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
     """Train the virality classifier on 80% of each class, and return every video's split and scores."""
-    rows = materialize(stratified_split(inputs, "label_is_viral"), "viral-split")
+    rows = _split(inputs, "label_is_viral")
     model = shelf.save(ViralModel.fit(rows.where(_TRAIN)))
     columns = ("video_id", "label_is_viral", "split", "viral_prediction", "viral_probability")
     scored = materialize(model.score(rows).select(*columns), "viral-scores")
@@ -46,7 +51,7 @@ def train_viral(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VER
 
 def train_tier(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
     """Train the engagement-tier classifier on 80% of each class, and return every video's split and scores."""
-    rows = materialize(stratified_split(inputs, "label_engagement_tier"), "tier-split")
+    rows = _split(inputs, "label_engagement_tier")
     model = shelf.save(TierModel.fit(rows.where(_TRAIN)))
     columns = ("video_id", "label_engagement_tier", "split", "engagement_tier", "engagement_confidence")
     scored = materialize(model.score(rows).select(*columns, *(f"p_{tier}" for tier in TIERS)), "tier-scores")
@@ -69,7 +74,7 @@ def train_category(dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT
 
     The SVM wins a tie, being far cheaper to apply. The manifest lists the winner's scores for each class.
     """
-    rows = materialize(stratified_split(materialize(dataset, "category-dataset"), "core_category"), "category-split")
+    rows = _split(materialize(dataset, "category-dataset"), "core_category")
     candidates = CategoryModel.fit_candidates(rows.where(_TRAIN))
 
     def evaluate(model: CategoryModel) -> list[Row]:
@@ -82,10 +87,10 @@ def train_category(dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT
     log.info("category scores by class: %s", per_class)
     shelf.publish(shelf.save(candidates[best]), version, metrics[best], class_scores=per_class)
 
-    size = rows.count()
+    size, kinds = rows.count(), [model.settings["model_type"] for model in candidates]
     return small_table(
         shelf.spark,
-        [(model.settings["model_type"], size, *metrics[index].values(), index == best) for index, model in enumerate(candidates)],
+        [(kind, size, *metrics[index].values(), index == best) for index, kind in enumerate(kinds)],
         """model_type string, dataset_rows bigint, accuracy_score double, precision_score double, recall_score double,
         f1_score double, selected boolean""",
     )

@@ -1,6 +1,6 @@
 """The stored warehouse: how it starts, how runs merge into each table, and how its summaries are rebuilt."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,18 @@ from cliplake.sources.tables import TableFolder
 DEFAULT_VERSION = "v1.0"
 
 # Loads need these to exist. The other tables that they merge into start empty, or from what the videos list.
-TARGET_TABLES = ("creators", "videos", "hashtags", "metric_snapshots")
+TARGET_TABLES = ("creators", "videos", "hashtags", "metric_snapshots", "audit_log")
 OUTSIDE_TABLES = ("video_hashtags", "hashtag_trend_history", "tracked_accounts", "category_lexicon")
 
 
-def create_warehouse(
-    store: TableStore, start_from: TableFolder | None = None, names: Iterable[str] = (*TARGET_TABLES, *OUTSIDE_TABLES)
-) -> TableStore:
+def create_warehouse(store: TableStore, start_from: TableFolder | None = None) -> TableStore:
     """Declare the tables that the store lacks. Those that ``start_from`` holds are read in place, never changed."""
+    declared = {**schemas.TABLES, "audit_log": schemas.AUDIT_LOG}
     with store.change() as change:
-        for name in names:
+        for name in (*TARGET_TABLES, *OUTSIDE_TABLES):
             if name not in change:
                 existing = [start_from.location(name)] if start_from is not None and name in start_from else []
-                change.adopt(name, schemas.TABLES[name], *existing)
+                change.adopt(name, declared[name], *existing)
     return store
 
 
@@ -83,8 +82,8 @@ class Load:
 
     def _known(self, table: str, key: str) -> DataFrame:
         """A table's keys, with ``known_from`` set for those that only one of these runs brings."""
-        first_run = F.col("first_run_at")
-        return self.change[table].select(key, F.when(times.in_runs(first_run, self.runs), first_run).alias("known_from"))
+        known_from = F.when(times.in_runs(F.col("first_run_at"), self.runs), F.col("first_run_at"))
+        return self.change[table].select(key, known_from.alias("known_from"))
 
     def _claim(self, table: str) -> list[str]:
         """Mark the runs as taken by the table, and return those that it had not taken before."""
@@ -100,9 +99,10 @@ class Load:
         *lookups: DataFrame,
         start: DataFrame | None = None,
     ) -> None:
-        merged_before = self.change.mark(f"runs in {table}") is not None
+        """Merge the rows of the pending runs. A table's first merge always happens, as it sets the columns."""
+        is_first = self.change.mark(f"runs in {table}") is None
         pending = self._claim(table)
-        if pending or not merged_before:
+        if pending or is_first:
             stored = self.change[table] if table in self.change else start
             self.change.replace(table, merge(stored, rows.where(times.in_runs(F.col("run_at"), pending)), *lookups))
 

@@ -1,6 +1,7 @@
 """Every report and job as a function of a session and a folder of tables, returning a DataFrame.
 
-These are the quickest way to get an answer, or to try a job out: a job runs against a scratch store that starts
-from the folder's tables, so the folder itself never changes. Beside each module, ``<module>_sql`` states the same
-results in DuckDB SQL, and the tests compare the two.
+The folder holds ``<table>.parquet`` files or a stored warehouse. These functions are the quickest way to get an
+answer, or to try a job out: a job runs against a scratch store that starts from the folder's tables, so the folder
+itself never changes. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, and the tests
+compare the two.
 """

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.operators import accounts, correlation, durations, features, graph, hashtags, keywords, network, snapshots
 from cliplake.plans import views
-from cliplake.queries.common import pick
+from cliplake.queries.common import open_tables, pick
 from cliplake.session import materialize
-from cliplake.sources.tables import TableFolder, Tables
+from cliplake.sources.tables import Tables
 
 
 def _rated_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.live_videos(TableFolder(spark, data_dir), ["engagement_rate_num"])
+    return views.live_videos(open_tables(spark, data_dir), ["engagement_rate_num"])
 
 
 def _correlated_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return views.live_videos(tables, features.HEADLINE_MEASURES, videos=features.with_profile(tables["videos"]))
 
 
@@ -24,7 +24,7 @@ def _links(tables: Tables, *video_columns: str) -> DataFrame:
 
 def creator_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes, comments and shares summed per creator and day: the series that forecasts use."""
-    return views.daily_totals(TableFolder(spark, data_dir))
+    return views.daily_totals(open_tables(spark, data_dir))
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def creator_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight most frequent keywords in the captions of each creator's live videos."""
-    return keywords.top_keywords(views.live_videos(TableFolder(spark, data_dir)), "influencer_id")
+    return keywords.top_keywords(views.live_videos(open_tables(spark, data_dir)), "influencer_id")
 
 
 def best_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +54,13 @@ def approx_best_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's own accounts beside the competitors that the user tracks."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return accounts.competitor_benchmark(views.accounts(tables), views.live_videos(tables, features.HEADLINE_MEASURES))
 
 
 def hashtag_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest views, units and revenue of videos, attributed to their hashtags."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     latest = snapshots.latest_snapshots(tables["metric_snapshots"], list(snapshots.SUMMARY_MEASURES))
     summary = snapshots.video_summary(tables["videos"], latest)
     return hashtags.hashtag_revenue(tables["hashtags"], tables["video_hashtags"], summary)
@@ -68,13 +68,13 @@ def hashtag_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different creators use each hashtag, per month and overall."""
-    links = views.hashtag_links(TableFolder(spark, data_dir), "influencer_id", "published_at")
+    links = views.hashtag_links(open_tables(spark, data_dir), "influencer_id", "published_at")
     return hashtags.approx_creator_reach(links)
 
 
 def hashtag_edges(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """The hashtag pairs that share the most videos."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     edges = network.with_titles(network.top_edges(_links(tables), limit), tables["hashtags"])
     return pick(edges, "source_tag_id target_tag_id source_title target_title weight rank_position")
 
@@ -86,15 +86,21 @@ def hashtag_nodes(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFr
 
 def creator_hashtag_edges(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """For every creator, the hashtag pairs that share the most of its videos."""
-    links = _links(TableFolder(spark, data_dir), "influencer_id")
+    links = _links(open_tables(spark, data_dir), "influencer_id")
     return network.top_edges_per_key(links, ["influencer_id"], limit)
 
 
+def creator_hashtag_nodes(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The titles in every creator's own network of top hashtag pairs, sized by degree and weighted degree."""
+    edges = materialize(creator_hashtag_edges(spark, data_dir, limit), "creator-edges")
+    return network.node_degrees(network.with_titles(edges, open_tables(spark, data_dir)["hashtags"]), ["influencer_id"])
+
+
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag topics: the groups of tags that chains of strong co-occurrence connect."""
-    return graph.communities(network.strong_edges(_links(TableFolder(spark, data_dir))))
+    return graph.communities(network.strong_edges(_links(open_tables(spark, data_dir))))
 
 
 def hashtag_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every connected hashtag's weighted PageRank in the whole co-occurrence network."""
-    return graph.influence(_links(TableFolder(spark, data_dir)))
+    return graph.influence(_links(open_tables(spark, data_dir)))

@@ -50,7 +50,8 @@ GROUP BY influencer_id"""
 
 COMPETITOR_BENCHMARK = f"""
 WITH totals AS (
-    SELECT user_id, influencer_id, tracking_type, count(*) AS n, sum(views_num) AS seen, sum(engagement_rate_num) AS rates
+    SELECT user_id, influencer_id, tracking_type, count(*) AS n, sum(views_num) AS seen,
+        sum(engagement_rate_num) AS rates
     FROM ({TRACKED_FEATURES}) GROUP BY ALL)
 SELECT o.user_id, o.influencer_id, o.n AS video_count, o.seen / o.n AS avg_views, o.rates / o.n AS avg_engagement_rate,
     count(c.n) AS competitor_count, sum(c.seen) / sum(c.n) AS competitor_avg_views,
@@ -103,6 +104,11 @@ SELECT *, (row_number() OVER (
     PARTITION BY influencer_id ORDER BY weight DESC, source_tag_id, target_tag_id))::INT AS rank_position
 FROM (SELECT *, count(*) AS weight FROM ({_PAIRS}) GROUP BY ALL) QUALIFY rank_position <= 50"""
 
+CREATOR_HASHTAG_NODES = f"""
+SELECT influencer_id, coalesce(tag_title, '') AS tag_title, count(*) AS degree, sum(weight)::BIGINT AS weighted_degree
+FROM (SELECT *, unnest([source_tag_id, target_tag_id]) AS tag_id FROM ({CREATOR_HASHTAG_EDGES}))
+JOIN hashtags USING (tag_id) GROUP BY ALL"""
+
 HASHTAG_COMMUNITIES = f"""
 WITH RECURSIVE uses AS (SELECT tag_id, count(*) AS n FROM ({HASHTAG_LINKS}) GROUP BY tag_id),
 strong AS MATERIALIZED (
@@ -115,7 +121,8 @@ SELECT tag_id, min(reached) AS community_id, count(*) AS community_size FROM rea
 
 HASHTAG_INFLUENCE = f"""
 WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT *, sum(weight) OVER (PARTITION BY tag_id) AS degree, count(DISTINCT tag_id) OVER () AS n FROM ({_BOTH_WAYS})),
+    SELECT *, sum(weight) OVER (PARTITION BY tag_id) AS degree, count(DISTINCT tag_id) OVER () AS n
+    FROM ({_BOTH_WAYS})),
 ranks (iteration, tag_id, influence) AS (
     SELECT DISTINCT 0, tag_id, 1 / n FROM edges
     UNION ALL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cliplake.models.shelf import ModelShelf
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.session import scratch_folder
-from cliplake.sources.store import TableStore
+from cliplake.sources.store import StoreVersion, TableStore
 from cliplake.sources.tables import TableFolder
 
 TODAY = date(2026, 5, 24)
@@ -19,13 +19,24 @@ def pick(rows: DataFrame, columns: str) -> DataFrame:
     return rows.selectExpr(*columns.split())
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> TableFolder | StoreVersion:
+    """The tables in a folder: the newest version if it is a stored warehouse, and else its Parquet files."""
+    stored = TableStore(spark, data_dir).current()
+    return stored if stored.number else TableFolder(spark, data_dir)
+
+
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, label))
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     """A new warehouse that starts from the tables in ``data_dir`` without copying them."""
-    return create_warehouse(scratch_store(spark, "warehouse"), TableFolder(spark, data_dir))
+    store, tables = scratch_store(spark, "warehouse"), open_tables(spark, data_dir)
+    if isinstance(tables, TableFolder):
+        return create_warehouse(store, tables)
+    with store.change() as change:
+        change.clone(tables)
+    return store
 
 
 def scratch_shelf(spark: SparkSession) -> ModelShelf:

@@ -131,7 +131,9 @@ def classified(texts: str, brief_weight: float = 1.0, fallback: str = "NULL") ->
         FROM category_lexicon GROUP BY category),
     tokens AS (
         SELECT id, weight, unnest(regexp_extract_all(lower(piece), '{WORD}')) AS keyword
-        FROM (SELECT id, unnest([title, brief, tags]) AS piece, unnest([1.5, {brief_weight}, 2.0]) AS weight FROM texts)),
+        FROM (
+            SELECT id, unnest([title, brief, tags]) AS piece, unnest([1.5, {brief_weight}, 2.0]) AS weight
+            FROM texts)),
     winners AS (
         SELECT id, category, sum(weight)::DOUBLE AS total
         FROM tokens JOIN (SELECT DISTINCT keyword, category FROM category_lexicon) USING (keyword)
@@ -140,7 +142,8 @@ def classified(texts: str, brief_weight: float = 1.0, fallback: str = "NULL") ->
     SELECT t.*, coalesce(w.category, {fallback}, c.category) AS category, coalesce(total, 0) AS score,
         least(0.70 + 0.05 * coalesce(total, 0), 0.999999) AS confidence_score
     FROM texts t LEFT JOIN winners w USING (id)
-    JOIN categories c ON c.place = ('0x' || md5(concat(title, '_', brief))[:8])::BIGINT % (SELECT count(*) FROM categories)
+    JOIN categories c
+        ON c.place = ('0x' || md5(concat(title, '_', brief))[:8])::BIGINT % (SELECT count(*) FROM categories)
     """
 
 

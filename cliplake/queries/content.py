@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from cliplake.models import evaluation, summarizer
 from cliplake.operators import digests, features, insights, lexicon, normalize
 from cliplake.plans import exports, tagging, views
-from cliplake.queries.common import pick, scratch_warehouse
+from cliplake.queries.common import open_tables, pick, scratch_warehouse
 from cliplake.session import scratch_folder
-from cliplake.sources.tables import TableFolder
 
 # The session setting that names the folder of a pretrained summarisation model.
 SUMMARY_MODEL_SETTING = "spark.cliplake.summaryModel"
 
 
 def _described_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.live_videos(TableFolder(spark, data_dir), features.HEADLINE_MEASURES, hashtag_stats=True)
+    return views.live_videos(open_tables(spark, data_dir), features.HEADLINE_MEASURES, hashtag_stats=True)
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     live = views.live_videos(tables, hashtag_stats=True, videos=views.categorized_videos(tables))
     return lexicon.Lexicon(tables["category_lexicon"]).classify(live, "video_id")
 
@@ -47,7 +46,7 @@ def reclassify_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming hashtag's category, voted for by the videos of the same run that use it."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     keywords = lexicon.Lexicon(tables["category_lexicon"])
     videos = lexicon.tag_records(normalize.normalize_library(tables["feed_videos"]), keywords)
     tagged = lexicon.tag_hashtags(tables["feed_hashtags"], videos, keywords)
@@ -56,12 +55,12 @@ def hashtag_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_category_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rule-tagged live videos as a CSV training set, and return the export as read back."""
-    return exports.export_category_dataset(TableFolder(spark, data_dir), scratch_folder(spark, "category-export"))
+    return exports.export_category_dataset(open_tables(spark, data_dir), scratch_folder(spark, "category-export"))
 
 
 def creator_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text for each creator that describes its five best videos."""
-    return digests.creator_digest(views.scored_without_models(TableFolder(spark, data_dir), hashtag_stats=True))
+    return digests.creator_digest(views.scored_without_models(open_tables(spark, data_dir), hashtag_stats=True))
 
 
 def period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def abstractive_summaries(spark: SparkSession, data_dir: str, model: summarizer.
 
 def category_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's size, engagement, viral potential, top hashtags and keywords, with advice."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     measures = ["views_num", "likes_num", "comments_num", "shares_num", "engagement_rate_num"]
     live = views.live_videos(tables, measures, videos=views.categorized_videos(tables))
     return insights.category_insights(live, tables["video_hashtags"], tables["hashtags"])

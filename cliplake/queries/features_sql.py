@@ -55,7 +55,8 @@ SELECT * EXCLUDE (views_num, is_promote),
     if(views_num > 0, {half_up("gmv_usd", "views_num", 21, 8)}, 0)::DECIMAL(21,8) AS gmv_per_view,
     if(views_num > 0, least(sales_count / views_num, 1), 0) AS sales_conversion_rate,
     if(sales_count > 0, {half_up("gmv_usd", "sales_count", 17, 4)}, 0)::DECIMAL(17,4) AS avg_order_value_usd,
-    least(1, 0.5 * gmv_usd / 10000 + 0.3 * least(total_products_linked, 5) / 5 + 0.2 * is_promote) AS monetization_score,
+    least(1, 0.5 * gmv_usd / 10000 + 0.3 * least(total_products_linked, 5) / 5 + 0.2 * is_promote)
+        AS monetization_score,
     CASE WHEN gmv_usd >= 10000 THEN 4 WHEN gmv_usd >= 1000 THEN 3 WHEN gmv_usd >= 100 THEN 2 WHEN gmv_usd > 0 THEN 1
         ELSE 0 END AS revenue_tier_encoded
 FROM (

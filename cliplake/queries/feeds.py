@@ -1,17 +1,13 @@
 """Parsing, validating, staging and gating the three feeds."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.operators import normalize, quality, staging
 from cliplake.plans import collection
 from cliplake.plans import staging as staging_job
-from cliplake.queries.common import pick, scratch_store
+from cliplake.queries.common import open_tables, pick, scratch_store
 from cliplake.session import materialize
-from cliplake.sources.tables import TableFolder, Tables
-
-log = logging.getLogger(__name__)
+from cliplake.sources.tables import Tables
 
 
 def staged_videos(tables: Tables, tagger: collection.Tagger | None = None) -> DataFrame:
@@ -21,11 +17,11 @@ def staged_videos(tables: Tables, tagger: collection.Tagger | None = None) -> Da
 
 
 def _library(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.normalize_library(TableFolder(spark, data_dir)["feed_videos"])
+    return normalize.normalize_library(open_tables(spark, data_dir)["feed_videos"])
 
 
 def _hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.normalize_hashtags(TableFolder(spark, data_dir)["feed_hashtags"])
+    return normalize.normalize_hashtags(open_tables(spark, data_dir)["feed_hashtags"])
 
 
 def _reported(gated: DataFrame) -> DataFrame:
@@ -70,7 +66,7 @@ def normalize_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_selling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selling records as typed rows with local and USD revenue, product ids and a revenue tier."""
     return pick(
-        normalize.normalize_selling(TableFolder(spark, data_dir)["feed_selling"]),
+        normalize.normalize_selling(open_tables(spark, data_dir)["feed_selling"]),
         """arrival_id video_id influencer_id title_full duration_seconds published_at views_num likes_num comments_num
         shares_num total_sale_cnt_num total_views_count_num interact_ratio_num total_gmv_amt_usd total_gmv_amt_local
         total_gmv_amt_currency product_ids products_count revenue_tier""",
@@ -79,12 +75,12 @@ def normalize_selling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row, with prices, units and revenue, for each product that a selling record lists."""
-    return normalize.product_items(TableFolder(spark, data_dir)["feed_selling"]).drop("run_at", "cover_url")
+    return normalize.product_items(open_tables(spark, data_dir)["feed_selling"]).drop("run_at", "cover_url")
 
 
 def validate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that each video record breaks, duplicates included. No record is dropped."""
-    checked = quality.validate_videos(staged_videos(TableFolder(spark, data_dir)))
+    checked = quality.validate_videos(staged_videos(open_tables(spark, data_dir)))
     return pick(checked, "data_source arrival_id run_at errors is_valid")
 
 
@@ -95,7 +91,7 @@ def validate_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged video may load, and if not the one reason why. Each run's counts are logged."""
-    gated = quality.gate_videos(staged_videos(TableFolder(spark, data_dir)))
+    gated = quality.gate_videos(staged_videos(open_tables(spark, data_dir)))
     return _reported(pick(gated, "data_source arrival_id run_at video_id validation_error is_valid"))
 
 
@@ -107,13 +103,13 @@ def gate_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many staged videos and hashtags the gates let through, and how many they reject for what."""
-    videos = quality.gate_videos(staged_videos(TableFolder(spark, data_dir)))
+    videos = quality.gate_videos(staged_videos(open_tables(spark, data_dir)))
     return quality.validation_report(videos, quality.gate_hashtags(_hashtags(spark, data_dir)))
 
 
 def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every run's videos, hashtags and snapshots, log their counts, and return the staged videos."""
-    raw = collection.raw_feeds(TableFolder(spark, data_dir))
+    raw = collection.raw_feeds(open_tables(spark, data_dir))
     with scratch_store(spark, "staging").change() as change:
         staging_job.stage(change, {feed: collection.parse(feed, records) for feed, records in raw.items()})
     staging_job.report_staged(change)
@@ -128,5 +124,5 @@ def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection job over every run, and return the validation report that it wrote."""
     batches = scratch_store(spark, "batches")
-    collection.collect(batches, collection.raw_feeds(TableFolder(spark, data_dir)))
+    collection.collect(batches, collection.raw_feeds(open_tables(spark, data_dir)))
     return batches["validation_report"]

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.operators import sheets, staging
-from cliplake.plans import registry
-from cliplake.queries.common import pick, scratch_store
+from cliplake.plans import arrivals, collection, ingestion, registry
+from cliplake.queries.common import open_tables, pick, scratch_store, scratch_warehouse
 from cliplake.sources import landed, workbooks
-from cliplake.sources.tables import TableFolder
 
 
 def _files(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["landed_files"].where(F.col("kind").isin(*kinds))
+    return open_tables(spark, data_dir)["landed_files"].where(F.col("kind").isin(*kinds))
 
 
 def unwrap_response_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +34,35 @@ def conform_workbook_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = """video_id influencer_id title_full duration_seconds views_num likes_num engagement_rate_num
         total_gmv_amt_usd is_promote published_at"""
     rows = workbooks.sheet_rows(_files(spark, data_dir, "workbook"), sheets.VIDEO_SHEETS)
-    return sheets.conform_videos(rows, columns.split())
+    return sheets.conform_videos(rows, columns.split()).drop("landed_at")
 
 
 def conform_workbook_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtag sheets of all workbooks in the typed staging schema."""
     rows = workbooks.sheet_rows(_files(spark, data_dir, "workbook"), ["hashtags"])
-    return sheets.conform_hashtags(rows, sheets.cell_columns(staging.HASHTAG_COLUMNS))
+    return sheets.conform_hashtags(rows, sheets.cell_columns(staging.HASHTAG_COLUMNS)).drop("landed_at")
 
 
 def normalize_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtag lists that library sheets hold as text, as clean lists."""
     rows = workbooks.sheet_rows(_files(spark, data_dir, "workbook"), ["video_library"])
-    return sheets.conform_videos(rows, ["extracted_hashtags"]).selectExpr("path", "row_no", "extracted_hashtags AS tags")
+    conformed = sheets.conform_videos(rows, ["extracted_hashtags"])
+    return conformed.selectExpr("path", "row_no", "extracted_hashtags AS tags")
+
+
+def collect_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collection job on the records of all landed dumps and pages, and return its validation report."""
+    dumps, pages = _files(spark, data_dir, "dump"), _files(spark, data_dir, "page")
+    batches = scratch_store(spark, "batches")
+    collection.collect(batches, arrivals.file_feeds(landed.open_arrays(dumps).unionByName(landed.open_pages(pages))))
+    return batches["validation_report"]
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all hand-off workbooks into the warehouse, and return the audit log."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    ingestion.load(warehouse, arrivals.workbook_feeds(_files(spark, data_dir, "workbook")))
+    return warehouse["audit_log"].drop("duration_seconds")
 
 
 def register_models(spark: SparkSession, data_dir: str) -> DataFrame:

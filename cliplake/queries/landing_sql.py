@@ -56,7 +56,9 @@ SELECT path, sheet, list_transform(grid[1], lambda title: {trim("title")}) AS ti
     generate_subscripts(grid[2:], 1)::INT AS row_no, unnest(grid[2:]) AS cells
 FROM (
     SELECT path, s.name AS sheet, s.cells AS grid
-    FROM (SELECT path, unnest(sheets) AS s, generate_subscripts(sheets, 1) AS n FROM landed_files WHERE kind = 'workbook')
+    FROM (
+        SELECT path, unnest(sheets) AS s, generate_subscripts(sheets, 1) AS n
+        FROM landed_files WHERE kind = 'workbook')
     QUALIFY row_number() OVER (PARTITION BY path, s.name ORDER BY n) = 1)"""
 
 

@@ -10,28 +10,27 @@ from cliplake.operators import content, hashtag_advice, slots
 from cliplake.operators.accounts import for_accounts
 from cliplake.plans import outputs, readiness, scoring, training, views
 from cliplake.plans.outputs import ScoringRun
-from cliplake.queries.common import MIDNIGHT, TODAY, pick, scratch_shelf, scratch_warehouse
+from cliplake.queries.common import MIDNIGHT, TODAY, open_tables, pick, scratch_shelf, scratch_warehouse
 from cliplake.session import materialize
-from cliplake.sources.tables import TableFolder
 
 
 def score_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every titled hashtag's score by engagement, reach, trend, revenue efficiency and competition."""
-    scored = views.scored_hashtags(TableFolder(spark, data_dir))
+    scored = views.scored_hashtags(open_tables(spark, data_dir))
     return pick(scored, "tag_id trending_score is_rising recommendation_score recommendation_type")
 
 
 def hashtag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 hashtags that trend most right now."""
     return pick(
-        hashtag_advice.trending_candidates(views.scored_hashtags(TableFolder(spark, data_dir))),
+        hashtag_advice.trending_candidates(views.scored_hashtags(open_tables(spark, data_dir))),
         "tag_id rank_position tag_title trending_score is_rising avg_engagement_rate total_views competition_level",
     )
 
 
 def recommend_hashtags(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """The ten best trending hashtags, for every account of each user who tracks a live video."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     candidates = hashtag_advice.trending_candidates(views.scored_hashtags(tables))
     advice = hashtag_advice.recommend_trending(views.served_accounts(tables), candidates)
     return advice.withColumn("valid_until", ScoringRun(day).stamp()["valid_until"])
@@ -39,7 +38,7 @@ def recommend_hashtags(spark: SparkSession, data_dir: str, day: date = TODAY) ->
 
 def rank_account_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The best of the hashtags that each tracked account uses already. ``limit`` is held within 1..50."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     live, scored = views.live_videos(tables, tracked_only=True), views.scored_hashtags(tables)
     ranked = hashtag_advice.rank_own_hashtags(live, tables["video_hashtags"], scored, limit)
     return for_accounts(views.accounts(tables), ranked)
@@ -47,7 +46,7 @@ def rank_account_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -
 
 def fallback_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Hashtags from keywords and the newest caption, for the accounts that have no hashtags to rank."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     undeleted = tables["videos"].where(F.col("is_delete") == 0)
     titled = tables["hashtags"].where(F.isnotnull("tag_title")).select("tag_id")
     ranked = hashtag_advice.own_hashtags(undeleted, tables["video_hashtags"], titled).select("influencer_id").distinct()
@@ -56,7 +55,7 @@ def fallback_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
 
 
 def _slots(spark: SparkSession, data_dir: str, formula: slots.SlotFormula) -> DataFrame:
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     best = slots.best_slots(views.scored_without_models(tables, tracked_only=True), formula)
     return for_accounts(views.accounts(tables), best)
 
@@ -72,9 +71,9 @@ def recommend_slots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _content(spark: SparkSession, data_dir: str, advise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     scored = views.scored_without_models(tables, hashtag_stats=True, tracked_only=True)
-    videos = materialize(scored.select(*scoring.ADVICE_INPUTS, "viral_probability", "engagement_tier"), "tracked-videos")
+    videos = materialize(scored.select(*scoring.ADVICE_INPUTS, "viral_probability", "engagement_tier"), "videos")
     return pick(
         for_accounts(views.accounts(tables), advise(videos)),
         """user_id influencer_id content_type top_video_id suggested_keywords suggested_hashtags suggested_duration

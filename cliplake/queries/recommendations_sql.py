@@ -36,7 +36,8 @@ SELECT tag_id, trending_score, is_rising, score AS recommendation_score, recomme
 FROM ({_SCORED_HASHTAGS})"""
 
 _CANDIDATES = f"""
-SELECT *, (row_number() OVER (ORDER BY trending_score DESC, avg_engagement_rate DESC, total_views DESC, tag_id))::INT AS place
+SELECT *,
+    (row_number() OVER (ORDER BY trending_score DESC, avg_engagement_rate DESC, total_views DESC, tag_id))::INT AS place
 FROM ({_SCORED_HASHTAGS}) QUALIFY place <= 50"""
 
 HASHTAG_CANDIDATES = f"""
@@ -59,7 +60,8 @@ SELECT user_id, influencer_id,
     tag_id, '#' || ltrim(tag_title, '#') AS hashtag, rounded AS recommendation_score,
     if(avg_views_per_video = 0, total_views, trunc(avg_views_per_video)::BIGINT) AS expected_reach
 FROM ({ACCOUNTS})
-JOIN (SELECT DISTINCT influencer_id, tag_id FROM ({LIVE_VIDEOS}) JOIN video_hashtags USING (video_id)) USING (influencer_id)
+JOIN (SELECT DISTINCT influencer_id, tag_id FROM ({LIVE_VIDEOS}) JOIN video_hashtags USING (video_id))
+    USING (influencer_id)
 JOIN (SELECT *, score::DECIMAL(18,13)::DECIMAL(7,6) AS rounded FROM ({_SCORED_HASHTAGS})) USING (tag_id)
 QUALIFY rank_position <= 10"""
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cliplake.operators import lexicon, merges, normalize, periods, quality, snapshots, staging
 from cliplake.plans import backfill, collection, ingestion, warehouse
 from cliplake.plans.staging import Retention
-from cliplake.queries.common import TODAY, pick, scratch_store, scratch_warehouse
+from cliplake.queries.common import TODAY, open_tables, pick, scratch_store, scratch_warehouse
 from cliplake.queries.feeds import staged_videos
-from cliplake.sources.tables import TableFolder, Tables
+from cliplake.sources.tables import Tables
 
 _VIDEO_FEEDS = ("feed_videos", "feed_selling")
 
@@ -26,7 +26,7 @@ BACKFILL = {
 @contextmanager
 def _loading(spark: SparkSession, data_dir: str, *feeds: str) -> Iterator[tuple[Tables, warehouse.Load]]:
     """The folder's tables, and a load of all runs in the named feed tables into a scratch warehouse."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     with scratch_warehouse(spark, data_dir).change() as change:
         yield tables, warehouse.Load(change, collection.runs_in(*(tables[feed] for feed in feeds)))
 
@@ -100,7 +100,8 @@ def merge_video_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after tagging the videos of all runs with the lexicon."""
     with _loading(spark, data_dir, *_VIDEO_FEEDS) as (tables, load):
-        gated = quality.gate_videos(staged_videos(tables, collection.Tagger(lexicon.Lexicon(tables["category_lexicon"]))))
+        tagger = collection.Tagger(lexicon.Lexicon(tables["category_lexicon"]))
+        gated = quality.gate_videos(staged_videos(tables, tagger))
         load.videos(gated)
         load.categories(gated)
     return load.change["video_categories"]
@@ -127,7 +128,7 @@ def link_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 5, 10)) -> DataFrame:
     """Each video's newest snapshot at or before ``as_of``."""
     measures = "views_num likes_num comments_num shares_num engagement_rate_num sales_count gmv_usd".split()
-    return snapshots.latest_snapshots(TableFolder(spark, data_dir)["metric_snapshots"], measures, as_of)
+    return snapshots.latest_snapshots(open_tables(spark, data_dir)["metric_snapshots"], measures, as_of)
 
 
 def video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +148,13 @@ def hashtag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingestion job over every run, and return the audit log."""
     store = scratch_warehouse(spark, data_dir)
-    ingestion.ingest(store, collection.raw_feeds(TableFolder(spark, data_dir)))
+    ingestion.ingest(store, collection.raw_feeds(open_tables(spark, data_dir)))
     return store["audit_log"].drop("duration_seconds")
 
 
 def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw feeds to the warehouse in one call, and return the loaded videos with their tag and summary."""
-    store, raw = scratch_warehouse(spark, data_dir), collection.raw_feeds(TableFolder(spark, data_dir))
+    store, raw = scratch_warehouse(spark, data_dir), collection.raw_feeds(open_tables(spark, data_dir))
     ingestion.collect_and_load(scratch_store(spark, "batches"), store, raw, retention=Retention.KEEP_FOREVER)
     loaded = (
         merges.loadable_videos(store["staged_videos"])
@@ -170,7 +171,7 @@ def backfill_periods(
     spark: SparkSession, data_dir: str, slicings: Mapping[str, periods.Slicing] = BACKFILL
 ) -> DataFrame:
     """Run the backfill job, and return every slice with the rows and distinct keys written to it."""
-    histories = backfill.feed_histories(TableFolder(spark, data_dir), slicings)
+    histories = backfill.feed_histories(open_tables(spark, data_dir), slicings)
     return backfill.backfill(scratch_store(spark, "backfill"), histories)
 
 
@@ -179,5 +180,5 @@ def recent_period_videos(
 ) -> DataFrame:
     """The videos published yesterday, last week and last month. Each period can be overridden or skipped."""
     wanted = periods.reporting_periods(today, overrides)
-    selected = periods.in_periods(TableFolder(spark, data_dir)["videos"], "published_at", wanted)
+    selected = periods.in_periods(open_tables(spark, data_dir)["videos"], "published_at", wanted)
     return pick(selected, "period video_id start_date end_date influencer_id published_at")

@@ -20,16 +20,16 @@ PRODUCT_ITEMS = f"SELECT run_at, p.* FROM ({EXPLODE_PRODUCTS}) p JOIN feed_selli
 
 KNOWN_VIDEOS = f"""
 SELECT video_id, min(run_at) AS known_from
-FROM (SELECT video_id, TIMESTAMP '-infinity' AS run_at FROM videos UNION ALL SELECT video_id, run_at FROM ({LOADED_VIDEOS}))
+FROM (
+    SELECT video_id, TIMESTAMP '-infinity' AS run_at FROM videos
+    UNION ALL SELECT video_id, run_at FROM ({LOADED_VIDEOS}))
 GROUP BY video_id"""
 
 
 def _merged(stored: str, source: str, keys: str, order: str, columns: str) -> str:
     """Line stored rows up before source rows. A column marked ``!`` takes its key's last value, others the first."""
-    chosen = ", ".join(
-        f"{'last' if name.endswith('!') else 'first'}({name.rstrip('!')} ORDER BY is_new, {order}) AS {name.rstrip('!')}"
-        for name in columns.split()
-    )
+    ends = {name.rstrip("!"): "last" if name.endswith("!") else "first" for name in columns.split()}
+    chosen = ", ".join(f"{end}({name} ORDER BY is_new, {order}) AS {name}" for name, end in ends.items())
     return f"""
     SELECT {keys}, {chosen},
         CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS change
@@ -38,8 +38,8 @@ def _merged(stored: str, source: str, keys: str, order: str, columns: str) -> st
 
 
 MERGE_REGIONS = f"""
-SELECT lower(region_code) AS region_key, region_code, if({filled("region_name")}, region_name, region_code) AS region_name,
-    run_at AS first_run_at
+SELECT lower(region_code) AS region_key, region_code,
+    if({filled("region_name")}, region_name, region_code) AS region_name, run_at AS first_run_at
 FROM ({LOADED_HASHTAGS}) WHERE {filled("region_code")}
 QUALIFY row_number() OVER (PARTITION BY lower(region_code) ORDER BY run_at, arrival_id) = 1"""
 
@@ -70,7 +70,8 @@ FROM ({_CREATORS})"""
 
 MERGE_VIDEOS = _merged(
     "SELECT * FROM videos",
-    f"SELECT * REPLACE (left(coalesce(nullif(title_brief, ''), title_full), 255) AS title_brief) FROM ({LOADED_VIDEOS})",
+    f"""SELECT * REPLACE (left(coalesce(nullif(title_brief, ''), title_full), 255) AS title_brief)
+    FROM ({LOADED_VIDEOS})""",
     "video_id",
     "run_at",
     """data_source! title_full! title_brief! cover_url! video_url! influencer_id duration_seconds! is_ai_video!
@@ -137,7 +138,8 @@ MERGE_CATEGORIES = _merged(
 APPEND_SNAPSHOTS = f"""
 WITH staged AS (SELECT * FROM ({STAGED_VIDEOS}) WHERE {filled("video_id")}),
 firsts AS (
-    SELECT * FROM staged QUALIFY row_number() OVER (PARTITION BY run_at, video_id ORDER BY data_source, arrival_id) = 1),
+    SELECT * FROM staged
+    QUALIFY row_number() OVER (PARTITION BY run_at, video_id ORDER BY data_source, arrival_id) = 1),
 shops AS (
     SELECT * FROM staged WHERE data_source = 'shop'
     QUALIFY row_number() OVER (PARTITION BY run_at, video_id ORDER BY arrival_id) = 1)
@@ -189,7 +191,8 @@ def _changes(table: str, key: str, source: str) -> str:
     return f"""
     SELECT run_at, count(*) FILTER (is_new) AS {table}_inserted, count(*) FILTER (NOT is_new) AS {table}_updated
     FROM (
-        SELECT run_at, {key} NOT IN (SELECT {key} FROM {table}) AND run_at = min(run_at) OVER (PARTITION BY {key}) AS is_new
+        SELECT run_at,
+            {key} NOT IN (SELECT {key} FROM {table}) AND run_at = min(run_at) OVER (PARTITION BY {key}) AS is_new
         FROM (SELECT DISTINCT run_at, {key} FROM ({source})))
     GROUP BY run_at"""
 

@@ -37,6 +37,12 @@ FEEDS = {feed: f"{ARRIVAL}, {record}" for feed, record in FEED_RECORDS.items()}
 
 SHEETS = "array<struct<name string, cells array<array<string>>>>"
 
+AUDIT_LOG = """
+    run_at timestamp_ntz, total_records_read bigint, valid_records bigint, invalid_records bigint,
+    videos_inserted bigint, videos_updated bigint, hashtags_inserted bigint, hashtags_updated bigint,
+    creators_inserted bigint, creators_updated bigint, snapshots_inserted bigint, status string,
+    duration_seconds double"""
+
 TABLES = {
     **{FEED_TABLES[feed]: schema for feed, schema in FEEDS.items()},
     "landed_files": f"path string, landed_at timestamp_ntz, kind string, feed string, body string, sheets {SHEETS}",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake import schemas
-from cliplake.functions.documents import array_at, parse_document, rate_text
+from cliplake.functions.documents import first_array, rate_text
 from cliplake.functions.figures import parse_count, parse_rate
 from cliplake.functions.text import empty_as_null
 from cliplake.sources.files import Folder
@@ -52,12 +52,7 @@ def read_json_files(spark: SparkSession, folder: str, pattern: str = "*.json") -
 
 
 def _with_elements(files: DataFrame, paths: tuple[str, ...]) -> DataFrame:
-    return (
-        files.withColumn("document", parse_document("body"))
-        .withColumn("elements", F.coalesce(*(array_at("document", path) for path in paths)))
-        .withColumn("problem", F.when(F.isnull("document"), "unreadable").when(F.isnull("elements"), "no_record_list"))
-        .drop("body", "document")
-    )
+    return files.withColumn("body", first_array("body", paths)).select("*", "body.*").drop("body")
 
 
 def open_arrays(files: DataFrame) -> DataFrame:
@@ -85,13 +80,19 @@ def report_problems(opened: DataFrame, shown: int = 20) -> int:
     return count
 
 
+def listed_elements(opened: DataFrame) -> DataFrame:
+    """One row for each ``element`` of the opened files, with its 1-based ``position``."""
+    # A plain explode would make Spark test each list for emptiness first, and parse the file again to do so.
+    listed = opened.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
+    return listed.where(F.isnotnull("position")).withColumn("position", F.col("position") + 1)
+
+
 def feed_records(opened: DataFrame) -> DataFrame:
-    """One row per element with its 1-based ``position``, typed by the declared schema of its file's feed.
+    """The elements of the opened files, each typed by the declared schema of its file's feed.
 
     The record is in the struct column named after the feed, ready for the normalisers; the other two are null.
     A file of no known feed is read like the library feed.
     """
-    elements = opened.select("path", "landed_at", "feed", F.posexplode("elements").alias("index", "element"))
     read_as = F.when(F.col("feed").isin(*schemas.FEED_RECORDS), F.col("feed")).otherwise("library")
     records = []
     for feed, schema in schemas.FEED_RECORDS.items():
@@ -99,7 +100,7 @@ def feed_records(opened: DataFrame) -> DataFrame:
         for name in _RATE_FIELDS[feed]:
             record = record.withField(name, rate_text("element", name))
         records.append(F.when(read_as == feed, record).alias(feed))
-    return elements.select("path", "landed_at", (F.col("index") + 1).alias("position"), "feed", *records)
+    return listed_elements(opened).select("path", "landed_at", "position", "feed", *records)
 
 
 def record_overview(records: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def location(self, name: str) -> str:
-        return f"{self._folder.path}/{name}.parquet"
+        return f"{self.path}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
         return name in schemas.TABLES and self._folder.has(f"{name}.parquet")

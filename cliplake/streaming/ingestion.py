@@ -24,8 +24,9 @@ DELIVERY = "feed string, " + ", ".join(f"{feed} struct<{schema}>" for feed, sche
 
 def land_run(raw: Feeds, run_at: datetime, landing: str) -> None:
     """Deliver the raw records of one run to a landing folder."""
+    of_run = F.col("run_at") == times.moment(run_at)
     wrapped = (
-        records.where(F.col("run_at") == times.moment(run_at)).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed))
+        records.where(of_run).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed))
         for feed, records in raw.items()
     )
     delivery = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)

@@ -20,7 +20,8 @@ DAILY_TOTALS = "streamed_daily_totals"
 
 def fold_into_summary(change: Change, batch: DataFrame) -> None:
     """Update the revenue summary. A row replaces a video's entry only if it is newer, so late rows do no harm."""
-    rows = snapshots.video_summary(change["videos"], snapshots.latest_snapshots(batch, list(snapshots.SUMMARY_MEASURES)))
+    latest = snapshots.latest_snapshots(batch, list(snapshots.SUMMARY_MEASURES))
+    rows = snapshots.video_summary(change["videos"], latest)
     if VIDEO_SUMMARY in change:
         values = [name for name in rows.columns if name != "video_id"]
         rows = last_per_key(rows.unionByName(change[VIDEO_SUMMARY]), ["video_id"], snapshots.RECENCY, values)

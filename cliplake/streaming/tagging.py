@@ -13,6 +13,9 @@ from cliplake.streaming import files
 
 TAGS = "streamed_video_tags"
 
+# Every batch adds a folder, and the next has to list them all. Beyond this many they are rewritten as one.
+MAX_FOLDERS = 256
+
 
 def tag_first_arrivals(change: Change, batch: DataFrame) -> None:
     """Append a tag for each video of the batch that has none yet, from its earliest record, valid or not."""
@@ -25,6 +28,8 @@ def tag_first_arrivals(change: Change, batch: DataFrame) -> None:
     tagged = lexicon.tag_records(untagged, lexicon.Lexicon(change["category_lexicon"]))
     columns = ("video_id", "arrival_id", "run_at", "category AS core_category", "confidence_score")
     change.append(TAGS, tagged.selectExpr(*columns))
+    if len(change.folders(TAGS)) > MAX_FOLDERS:
+        change.replace(TAGS, change[TAGS])
 
 
 def follow_new_videos(

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -87,3 +88,45 @@ def assert_same_rows(actual: list[dict[str, Any]], expected: list[dict[str, Any]
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
         differences = {name: (got[name], wanted[name]) for name in got if not _is_same(got[name], wanted[name])}
         assert not differences, f"{differences} in {got}"
+
+
+def video(video_id: str, influencer_id: int = 1, **fields: Any) -> dict[str, Any]:
+    flags = dict.fromkeys(("is_ai_video", "is_promote", "is_latest", "is_delete"), 0)
+    return {"video_id": video_id, "influencer_id": influencer_id, "data_source": "manual", **flags, **fields}
+
+
+def creator(influencer_id: int, **fields: Any) -> dict[str, Any]:
+    names = {"unique_id": f"handle{influencer_id}", "display_name": f"Creator {influencer_id}"}
+    return {"influencer_id": influencer_id, "sales_flag": 0, **names, **fields}
+
+
+def snapshot(snapshot_id: int, video_id: str, at: datetime = datetime(2026, 5, 1), **fields: Any) -> dict[str, Any]:
+    return {"snapshot_id": snapshot_id, "video_id": video_id, "snapshot_at": at, **fields}
+
+
+def account(tracking_id: int, user_id: int, influencer_id: int, tracking_type: str | None = "own") -> dict[str, Any]:
+    keys = {"tracking_id": tracking_id, "user_id": user_id, "influencer_id": influencer_id}
+    return {**keys, "tracking_type": tracking_type, "is_active": 1}
+
+
+def feed_record(arrival_id: int, run_at: datetime, video_id: str | None, **fields: Any) -> dict[str, Any]:
+    """A library or selling record that passes every check unless ``fields`` spoil it."""
+    sound = {"influencer_id": "1", "video_title": "title", "publish_time": "2026-05-01", "views_count": "10"}
+    return {"arrival_id": arrival_id, "run_at": run_at, "video_id": video_id, **sound, **fields}
+
+
+RUNS = [datetime(2026, 5, 24), datetime(2026, 5, 24, 12), datetime(2026, 5, 26)]
+
+LEXICON = [
+    {"keyword": keyword, "category": category, "priority": priority}
+    for keyword, category, priority in [
+        ("lesson", "education", 1),
+        ("lesson", "education", 1),
+        ("shared", "education", 1),
+        ("joke", "comedy", 2),
+        ("shared", "comedy", 2),
+        ("café", "food", 3),
+        ("street food", "food", 3),
+        ("it's", "lifestyle", 5),
+    ]
+]
