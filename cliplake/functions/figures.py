@@ -5,29 +5,38 @@ exactly 4,100,000. Text is checked by pattern before it is cast, because Spark's
 ``12d`` and pay for an exception on every value that they refuse.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import MONEY, RATE, decimal_or_zero, or_zero
 from cliplake.functions.text import empty_as_null
 
+SUFFIX_POWERS = {"K": 3, "M": 6, "B": 9}
+
 # Currency signs, in the order in which they are looked for. The yen sign has a narrow and a wide form.
 CURRENCY_SIGNS = {"IDR": "Rp", "JPY": "[¥￥]", "USD": r"\$"}
 
 # An exponent of five digits or more overflows or vanishes in every column type, so it counts as junk.
-_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))(?:[eE][+-]?0*[0-9]{1,4})?"
+_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))(?:[eE]([+-]?0*[0-9]{1,4}))?"
 
 
 def parse_decimal(text: Column, data_type: str, *, shift: Column | int = 0, suffix: str = "") -> Column:
     """The number in ``text`` times ten to the ``shift``, rounded half up; null for junk and overflow."""
-    mantissa = F.regexp_extract(text, rf"(?U)^\s*+{_NUMBER}{suffix}\s*+\z", 1)
-    exponent = F.regexp_extract(F.concat(text, F.lit("e0")), "[eE]([+-]?0*[0-9]{1,4})", 1).cast("int")
-    return F.concat(empty_as_null(mantissa), F.lit("e"), exponent + shift).try_cast(data_type)
+    shape = rf"(?U)^\s*+{_NUMBER}{suffix}\s*+\z"
+    mantissa, exponent = (empty_as_null(F.regexp_extract(text, shape, group)) for group in (1, 2))
+    power = or_zero(F.when(text.contains("e") | text.contains("E"), exponent.cast("int"))) + shift
+    return F.concat(mantissa, F.lit("e"), power).try_cast(data_type)
 
 
 def _abbreviated(text: Column, data_type: str) -> Column:
-    thousands = F.find_in_set(F.regexp_extract(text, "[KMB]", 0), F.lit("K,M,B"))
-    return parse_decimal(text, data_type, shift=thousands * 3, suffix="[KMB]?")
+    shift = F.coalesce(*(F.when(text.contains(letter), power) for letter, power in SUFFIX_POWERS.items()), F.lit(0))
+    return parse_decimal(text, data_type, shift=shift, suffix=f"[{''.join(SUFFIX_POWERS)}]?")
+
+
+def _without(text: Column | str, *signs: str) -> Column:
+    return reduce(F.replace, map(F.lit, signs), text)
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -37,17 +46,17 @@ def parse_integer(text: Column | str) -> Column:
 
 def parse_count(text: Column | str) -> Column:
     """``1,234`` or ``61.8M`` as a whole number, truncated toward zero; 0 for null, junk and overflow."""
-    return or_zero(_abbreviated(F.replace(text, F.lit(",")), "decimal(38,19)").try_cast("bigint"))
+    return or_zero(_abbreviated(_without(text, ","), "decimal(38,19)").try_cast("bigint"))
 
 
 def parse_rate(text: Column | str) -> Column:
     """A percentage, with or without its sign, as a fraction; 0 for null, junk and overflow."""
-    return decimal_or_zero(parse_decimal(F.regexp_replace(text, "[,%]", ""), RATE, shift=-2))
+    return decimal_or_zero(parse_decimal(_without(text, ",", "%"), RATE, shift=-2))
 
 
 def parse_usd(text: Column | str) -> Column:
     """``$67.1K`` as an amount in dollars and cents; 0 for null, junk and overflow."""
-    return decimal_or_zero(_abbreviated(F.regexp_replace(text, "[,$]", ""), MONEY))
+    return decimal_or_zero(_abbreviated(_without(text, ",", "$"), MONEY))
 
 
 def currency_of(text: Column) -> Column:

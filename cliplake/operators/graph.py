@@ -54,6 +54,11 @@ def communities(edges: DataFrame) -> DataFrame:
     return labelled.select(F.col("node").alias("tag_id"), "community_id", "community_size")
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a number, which is far cheaper to shuffle than a text id. Writing the rows down fixes it."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), name)
+
+
 def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank: the ``weighted_degree`` and ``influence`` of every tag that shares a video with another.
 
@@ -62,30 +67,23 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     negatively, takes their own back out. So an iteration costs as much as the links, not as the pairs.
     """
     sizes = links.groupBy("video_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = links.select("video_id", "tag_id").join(sizes, "video_id")
-    tags = materialize(
-        shared.groupBy("tag_id").agg(F.sum(F.col("size") - 1).alias("weighted_degree"), F.count("*").alias("uses")),
-        "tags",
-    )
-    video_pools = shared.select("tag_id", F.concat(F.lit("v"), "video_id").alias("pool"), F.lit(1).alias("draws"))
-    private_pools = tags.select(
-        "tag_id", F.concat(F.lit("t"), "tag_id").alias("pool"), (-F.col("uses")).alias("draws"), "weighted_degree"
-    )
-    members = materialize(video_pools.unionByName(private_pools, allowMissingColumns=True), "pools")
-    hot_tags, hot_pools = hot_keys(members, "tag_id"), hot_keys(members, "pool")
+    shared = links.select("video_id", "tag_id").join(_numbered(sizes, "pool"), "video_id")
+    degrees = shared.groupBy("tag_id").agg(F.sum(F.col("size") - 1).alias("degree"), F.count("*").alias("uses"))
+    tags = _numbered(degrees, "tag")
+    in_videos = spread_join(shared, tags, "tag_id", spread_by=["pool"], skewed_like=links)
+    video_pools = in_videos.selectExpr("tag", "degree", "pool", "1 AS draws")
+    members = materialize(video_pools.union(tags.selectExpr("tag", "degree", "-1 - tag", "-uses")), "pools")
+    hot_tags, hot_pools = hot_keys(members, "tag"), hot_keys(members, "pool")
 
     even_share = 1 / max(tags.count(), 1)
-    ranks = tags.select("tag_id", "weighted_degree", F.lit(even_share).alias("influence"))
+    held = F.sum(F.col("influence") / F.col("degree")).alias("held")
+    received = (F.sum(F.col("held") * F.col("draws")) * damping + (1 - damping) * even_share).alias("influence")
+    ranks = tags.select("tag", F.lit(even_share).alias("influence"))
     for iteration in range(1, iterations + 1):
-        # Merge joins let the iterations between two checkpoints share their shuffles of the members.
-        shares = ranks.select("tag_id", (F.col("influence") / F.col("weighted_degree")).alias("share")).hint("merge")
-        paid = salted_join(members, shares, ["tag_id"], "inner", spread_by=["pool"], hot=hot_tags)
-        pools = paid.groupBy("pool").agg(F.sum("share").alias("held")).hint("merge")
-        drawn = salted_join(members, pools, ["pool"], "inner", spread_by=["tag_id"], hot=hot_pools)
-        ranks = drawn.groupBy("tag_id").agg(
-            F.max("weighted_degree").alias("weighted_degree"),
-            (F.sum(F.col("held") * F.col("draws")) * damping + (1 - damping) * even_share).alias("influence"),
-        )
+        paid = salted_join(members, ranks, ["tag"], "inner", spread_by=["pool"], hot=hot_tags)
+        pools = paid.groupBy("pool").agg(held)
+        drawn = salted_join(members, pools, ["pool"], "inner", spread_by=["tag"], hot=hot_pools)
+        ranks = drawn.groupBy("tag").agg(received)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, "ranks")
-    return ranks
+    return tags.join(ranks, "tag").select("tag_id", F.col("degree").alias("weighted_degree"), "influence")

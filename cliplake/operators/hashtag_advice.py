@@ -73,6 +73,17 @@ def recommend_trending(accounts: DataFrame, candidates: DataFrame, limit: int =
     return listed.select("user_id", "influencer_id", F.inline("advice"))
 
 
+def with_reasoning(advice: DataFrame) -> DataFrame:
+    """Add a sentence that tells the user what a trending tag's score rests on."""
+    sentence = F.format_string(
+        "Videos under this tag average %d views at an engagement rate of %s, against %s competition.",
+        "expected_reach",
+        F.col("expected_engagement_rate").cast("string"),
+        "competition_level",
+    )
+    return advice.withColumn("reasoning", sentence)
+
+
 def rank_own_hashtags(videos: DataFrame, links: DataFrame, scored: DataFrame, limit: int = 10) -> DataFrame:
     """Per creator, the best-scored of the tags that its videos use. ``limit`` is held within 1..50."""
     tags = scored.select(

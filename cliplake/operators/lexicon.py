@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cliplake.functions import text
 from cliplake.functions.numbers import or_zero
-from cliplake.operators.ranking import first_per_key
 from cliplake.operators.skew import spread_join
 
 # A lexicon up to this size travels inside the query plan. A larger one is joined.
 MAX_INLINE_ENTRIES = 20_000
+MAX_INLINE_CATEGORIES = 50
+
 MAX_CATEGORIES = 1_000
 
 BASE_CONFIDENCE = 0.70
@@ -36,46 +37,43 @@ BRIEF_FIRST = TaggingRules({"title_full": 1.5, "title_brief": 3.0})
 
 
 class Lexicon:
-    """A table of ``keyword``, ``category`` and ``priority``, ready to classify. Only single words can match."""
+    """A table of ``keyword``, ``category`` and ``priority``, ready to tag. Only single words can match."""
 
-    def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES) -> None:
+    def __init__(self, table: DataFrame, rules: TaggingRules = STANDARD) -> None:
+        self._rules = rules
         is_word = F.col("keyword").rlike(rf"^{text.WORD}\z")
         self._entries = table.select(F.when(is_word, F.col("keyword")).alias("keyword"), "category", "priority")
-        entries = self._entries.take(max_inline_entries + 1)
-        self._keywords: dict[str, set[str]] | None = None
-        if len(entries) <= max_inline_entries:
-            self._keywords = {entry.category: set() for entry in entries}
-            for entry in entries:
-                self._keywords[entry.category].add(entry.keyword or "")
-        else:
+        entries = self._entries.limit(MAX_INLINE_ENTRIES + 1).collect()
+        is_whole = len(entries) <= MAX_INLINE_ENTRIES
+        if not is_whole:
             entries = table.groupBy("category").agg(F.min("priority").alias("priority")).take(MAX_CATEGORIES + 1)
         in_tie_order = sorted((entry.priority, entry.category) for entry in entries)
         self.categories = list(dict.fromkeys(category for _, category in in_tie_order))
         if not 0 < len(self.categories) <= MAX_CATEGORIES:
             raise ValueError(f"a lexicon needs between 1 and {MAX_CATEGORIES} categories")
+        self._keywords: dict[str, set[str]] = {}
+        if is_whole and len(self.categories) <= MAX_INLINE_CATEGORIES:
+            for entry in entries:
+                self._keywords.setdefault(entry.category, set()).add(entry.keyword or "")
 
-    def classify(self, rows: DataFrame, key: str, rules: TaggingRules = STANDARD) -> DataFrame:
-        """Add ``category``, its ``score`` and a ``confidence_score`` to rows with a unique ``key``.
+    def tag(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``category``, its ``score``, ``confidence_score`` and ``tagging_method`` to rows with a unique ``key``.
 
         Every occurrence of a keyword adds its column's weight to each category that lists it. Ties go to the
-        category with the smaller priority. A weighted column that ``rows`` lacks counts as empty.
+        category with the smaller priority.
         """
-        weights = {name: weight for name, weight in rules.weights.items() if name in rows.columns}
-        scored = self._score_by_join(rows, key, weights) if self._keywords is None else self._score(rows, weights)
+        weights, fallback = self._rules.weights, self._rules.fallback
+        scored = self._score(rows, weights) if self._keywords else self._score_by_join(rows, key, weights)
         names, score = F.lit(self.categories), F.col("score")
         winner = F.element_at(names, F.array_position("_scores", score).cast("int"))
-        unmatched = F.lit(rules.fallback) if rules.fallback else F.get(names, self._bucket())
-        return (
-            scored.withColumn("score", or_zero(F.array_max("_scores")))
-            .withColumns(
-                {
-                    # Declared never null, so that Spark drops a later null test instead of scoring again for it.
-                    "category": text.or_empty(F.when(score > 0, winner).otherwise(unmatched)),
-                    "confidence_score": F.least(score * CONFIDENCE_PER_POINT + BASE_CONFIDENCE, F.lit(MAX_CONFIDENCE)),
-                }
-            )
-            .drop("_scores")
-        )
+        unmatched = F.lit(fallback) if fallback else F.get(names, self._bucket())
+        verdict = {
+            # Declared never null, so that Spark drops a later null test instead of scoring again for it.
+            "category": text.or_empty(F.when(score > 0, winner).otherwise(unmatched)),
+            "confidence_score": F.least(score * CONFIDENCE_PER_POINT + BASE_CONFIDENCE, F.lit(MAX_CONFIDENCE)),
+            "tagging_method": F.lit("rule_based"),
+        }
+        return scored.withColumn("score", or_zero(F.array_max("_scores"))).withColumns(verdict).drop("_scores")
 
     def _bucket(self) -> Column:
         digest = F.md5(F.concat(text.or_empty("title_full"), F.lit("_"), text.or_empty("title_brief")))
@@ -108,54 +106,3 @@ class Lexicon:
         hits = spread_join(tokens, self._entries.select("keyword", "category").distinct(), "keyword", spread_by=[key])
         totals = (F.sum(F.when(F.col("category") == name, F.col("weight")).otherwise(0)) for name in self.categories)
         return rows.join(hits.groupBy(key).agg(F.array(*totals).alias("_scores")), key, "left")
-
-
-def tag_records(records: DataFrame, lexicon: Lexicon, rules: TaggingRules = STANDARD) -> DataFrame:
-    """Classify the normalised records of one video feed. Library records also count their caption's hashtags."""
-    if "extracted_hashtags" in records.columns:
-        records = records.withColumn("hashtag_text", F.array_join("extracted_hashtags", " "))
-    return lexicon.classify(records, "arrival_id", rules).drop("hashtag_text", "score")
-
-
-def category_tags(classified: DataFrame, method: str, version: str, *carried: str) -> DataFrame:
-    """Classified videos as rows of the category table."""
-    return classified.select(
-        "video_id",
-        *carried,
-        F.col("category").alias("core_category"),
-        "confidence_score",
-        F.lit(method).alias("tagging_method"),
-        F.lit(version).alias("model_version"),
-    )
-
-
-def tag_hashtags(
-    hashtags: DataFrame, tagged_library: DataFrame, lexicon: Lexicon, rules: TaggingRules = STANDARD
-) -> DataFrame:
-    """Add ``tag_name``, ``category``, ``votes`` and ``method`` to hashtag records.
-
-    Each use of a tag in a caption of the same run is a vote for that video's category; ties go to the category
-    that was voted for first. A tag that no caption uses is classified by its own name.
-    """
-    uses = tagged_library.select("run_at", "arrival_id", "category", F.explode_outer("extracted_hashtags").alias("tag"))
-    tallies = uses.groupBy(F.lower("tag").alias("tag_name"), "run_at", F.col("category").alias("elected")).agg(
-        F.count("*").alias("votes"), F.min("arrival_id").alias("first_vote")
-    )
-    winners = first_per_key(tallies, ["tag_name", "run_at"], [-F.col("votes"), "first_vote"], ["elected", "votes"])
-    named = hashtags.withColumn("tag_name", text.tag_name(text.or_empty("tag_title")))
-    as_captions = named.withColumns({"title_full": F.col("tag_name"), "title_brief": F.col("tag_name")})
-    classified = lexicon.classify(as_captions, "arrival_id", rules)
-    return spread_join(classified, winners, ["tag_name", "run_at"], "left", spread_by=["arrival_id"]).select(
-        *named.columns,
-        F.coalesce("elected", "category").alias("category"),
-        or_zero("votes").alias("votes"),
-        F.when(F.isnull("elected"), "lexicon").otherwise("votes").alias("method"),
-    )
-
-
-def category_distribution(tags: DataFrame, lexicon_table: DataFrame) -> DataFrame:
-    """The ``video_count`` and ``percentage`` of each lexicon category among ``tags``, empty categories included."""
-    counts = tags.groupBy(F.col("core_category").alias("category")).agg(F.count("*").alias("video_count"))
-    share = F.try_divide(F.col("video_count") * 100, counts.agg(F.sum("video_count")).scalar())
-    shares = counts.withColumn("percentage", share)
-    return lexicon_table.select("category").distinct().join(shares, "category", "left").fillna(0)

@@ -35,6 +35,10 @@ def _flag(value: Column) -> Column:
     return or_zero(value.cast("int"))
 
 
+def _texts(values: Column) -> Column:
+    return F.transform(F.coalesce(values, F.array()), or_empty)
+
+
 def _project(records: DataFrame, columns: Callable[[], dict[str, Column]]) -> DataFrame:
     return records.select("arrival_id", "run_at", *_built(columns, records.sparkSession.sparkContext))
 
@@ -124,7 +128,7 @@ def _selling_columns() -> dict[str, Column]:
         "total_gmv_amt_usd": parse_usd("total_gmv_amt_fz"),
         **_read(parse_local_money, total_gmv_amt_local="total_gmv_amt"),
         **_read(currency_of, total_gmv_amt_currency="total_gmv_amt"),
-        "product_ids": F.transform(F.coalesce("video_products.product_id", F.array()), lambda key: or_empty(key)),
+        **_read(_texts, product_ids="video_products.product_id", product_names="video_products.product_name"),
         "video_products": F.coalesce("video_products", F.array()),
     }
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.session import materialize
+
 MAX_SALTS = 1000
 
 
@@ -19,6 +21,14 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())) <= threshold
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write out a result that comes from large inputs but is likely to be small, before it is joined.
+
+    Spark then knows its true size when it plans the join, and does not shuffle the other side only to find out.
+    """
+    return rows if is_small(rows) else materialize(rows, "measured")
+
+
 def _salt_count(rows: DataFrame) -> int:
     return min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 

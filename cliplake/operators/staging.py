@@ -48,6 +48,7 @@ VIDEO_COLUMNS = {
     "video_products": schemas.PRODUCT_LIST,
     "category": "string",
     "confidence_score": "double",
+    "tagging_method": "string",
 }
 
 HASHTAG_COLUMNS = {

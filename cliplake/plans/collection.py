@@ -8,7 +8,6 @@ A collection store holds, each with one partition per run:
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cliplake import schemas
 from cliplake.functions import times
-from cliplake.operators import lexicon, normalize, quality
+from cliplake.operators import normalize, quality
+from cliplake.operators.categories import Tagger, tag_hashtags, tag_records
 from cliplake.session import run_together
 from cliplake.sources.store import JSON_LINES, Change, TableStore
 from cliplake.sources.tables import Tables, empty_table
@@ -32,14 +32,6 @@ _NORMALISERS = {
 }
 
 
-@dataclass(frozen=True)
-class Tagger:
-    """A lexicon together with the rules for applying it to incoming records."""
-
-    keywords: lexicon.Lexicon
-    rules: lexicon.TaggingRules = lexicon.STANDARD
-
-
 def raw_feeds(tables: Tables) -> Feeds:
     return {feed: tables[name] for feed, name in schemas.FEED_TABLES.items()}
 
@@ -55,7 +47,7 @@ def parse(feed: str, raw: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     records = _NORMALISERS[feed](raw)
     if tagger is None or feed == "hashtags":
         return records
-    return lexicon.tag_records(records, tagger.keywords, tagger.rules)
+    return tag_records(records, tagger)
 
 
 def collect(
@@ -106,7 +98,7 @@ def _hand_off(change: Change, feed: str, runs: list[str], tagger: Tagger | None)
     if feed == "hashtags":
         checked = quality.validate_hashtags(parsed(feed))
         if tagger is not None:
-            checked = lexicon.tag_hashtags(checked, parsed("library"), tagger.keywords, tagger.rules)
+            checked = tag_hashtags(checked, parsed("library"), tagger)
     else:
         checked = quality.validate_videos(parsed(feed))
     change.replace_partitions(feed, checked, times.run_id("run_at"), clear=runs)

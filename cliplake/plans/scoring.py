@@ -57,7 +57,7 @@ def _advise(stored: StoreVersion, served: DataFrame, what_to_make: DataFrame, wh
     recommendations = {
         "content": accounts.for_accounts(served, content.with_description(what_to_make)),
         "schedule": accounts.for_accounts(served, slots.with_reasoning(when_to_post)),
-        "hashtag": hashtag_advice.recommend_trending(served, candidates),
+        "hashtag": hashtag_advice.with_reasoning(hashtag_advice.recommend_trending(served, candidates)),
     }
     return Advice(recommendations, served)
 

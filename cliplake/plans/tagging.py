@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from cliplake.models.category import CategoryModel
-from cliplake.operators import features, lexicon
+from cliplake.operators.categories import Tagger, category_distribution, category_rows
+from cliplake.operators.lexicon import BRIEF_FIRST, Lexicon
 from cliplake.plans import views
 from cliplake.plans.warehouse import DEFAULT_VERSION
 from cliplake.sources.store import Change, TableStore
@@ -11,34 +11,31 @@ from cliplake.sources.store import Change, TableStore
 CATEGORIES = "video_categories"
 
 
-def add_missing_categories(change: Change, model: CategoryModel | None, version: str) -> DataFrame:
-    """Classify the live videos without a category, by the model or else the lexicon, and return the tags added."""
-    untagged = views.untagged_videos(change)
-    if model is None:
-        classified, method = lexicon.Lexicon(change["category_lexicon"]).classify(untagged, "video_id"), "rule_based"
-    else:
-        classified, method = model.classify(features.with_combined_text(untagged)), "ml_classifier"
+def add_missing_categories(change: Change, model: Tagger | None, version: str) -> DataFrame:
+    """Tag the live videos without a category, by the model or else the lexicon, and return the tags added."""
+    tagged = (model or Lexicon(change["category_lexicon"])).tag(views.untagged_videos(change), "video_id")
     if CATEGORIES not in change:
         change.replace(CATEGORIES, views.categories(change))
-    return change.append(CATEGORIES, lexicon.category_tags(classified, method, version))
+    return change.append(CATEGORIES, category_rows(tagged, version))
 
 
-def tag_new_videos(
-    warehouse: TableStore, model: CategoryModel | None = None, version: str = DEFAULT_VERSION
-) -> DataFrame:
+def tag_new_videos(warehouse: TableStore, model: Tagger | None = None, version: str = DEFAULT_VERSION) -> DataFrame:
     """Store a category for every live video that lacks one, and return the new tags. Existing tags stay."""
     with warehouse.change() as change:
         return add_missing_categories(change, model, version)
 
 
 def reclassify_videos(warehouse: TableStore, version: str = DEFAULT_VERSION) -> DataFrame:
-    """After a change to the lexicon: tag every video anew, deleted or not, and return the category distribution."""
+    """After a change to the lexicon: tag every video anew, deleted or not, and return the category distribution.
+
+    Stored tags of videos that the warehouse does not hold are kept.
+    """
     with warehouse.change() as change:
-        videos, keywords = change["videos"], lexicon.Lexicon(change["category_lexicon"])
-        tags = lexicon.category_tags(keywords.classify(videos, "video_id", lexicon.BRIEF_FIRST), "rule_based", version)
+        videos, keywords = change["videos"], change["category_lexicon"]
+        tags = category_rows(Lexicon(keywords, BRIEF_FIRST).tag(videos, "video_id"), version)
         earlier = change[CATEGORIES] if CATEGORIES in change else None
         change.replace(CATEGORIES, tags)
-        distribution = lexicon.category_distribution(change[CATEGORIES], change["category_lexicon"])
+        distribution = category_distribution(change[CATEGORIES], keywords)
         if earlier is not None:
             change.append(CATEGORIES, earlier.join(videos, "video_id", "anti").select(*tags.columns))
     return distribution

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cliplake import schemas
 from cliplake.functions import times
-from cliplake.operators import hashtags, lexicon, merges, normalize, snapshots
+from cliplake.operators import hashtags, merges, normalize, snapshots
+from cliplake.operators.categories import category_rows
 from cliplake.plans import views
 from cliplake.sources.store import Change, TableStore
 from cliplake.sources.tables import TableFolder
@@ -64,7 +65,7 @@ class Load:
 
     def categories(self, gated_videos: DataFrame, version: str = DEFAULT_VERSION) -> None:
         tagged = gated_videos.where(F.col("is_valid") & F.isnotnull("category"))
-        tags, known = lexicon.category_tags(tagged, "rule_based", version, "run_at"), self._known("videos", "video_id")
+        tags, known = category_rows(tagged, version, "run_at"), self._known("videos", "video_id")
         self._merge("video_categories", tags, merges.merge_categories, known, start=views.categories(self.change))
 
     def snapshots(self, staged_snapshots: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.models import evaluation, summarizer
-from cliplake.operators import digests, features, insights, lexicon, normalize
+from cliplake.operators import categories, digests, features, insights, lexicon, normalize
 from cliplake.plans import exports, tagging, views
 from cliplake.queries.common import open_tables, pick, scratch_warehouse
 from cliplake.session import scratch_folder
@@ -20,7 +20,7 @@ def _described_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     live = views.live_videos(tables, hashtag_stats=True, videos=views.categorized_videos(tables))
-    return lexicon.Lexicon(tables["category_lexicon"]).classify(live, "video_id")
+    return lexicon.Lexicon(tables["category_lexicon"]).tag(live, "video_id")
 
 
 def classify_by_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def hashtag_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming hashtag's category, voted for by the videos of the same run that use it."""
     tables = open_tables(spark, data_dir)
     keywords = lexicon.Lexicon(tables["category_lexicon"])
-    videos = lexicon.tag_records(normalize.normalize_library(tables["feed_videos"]), keywords)
-    tagged = lexicon.tag_hashtags(tables["feed_hashtags"], videos, keywords)
+    videos = categories.tag_records(normalize.normalize_library(tables["feed_videos"]), keywords)
+    tagged = categories.tag_hashtags(tables["feed_hashtags"], videos, keywords)
     return pick(tagged, "arrival_id tag_name category votes method")
 
 

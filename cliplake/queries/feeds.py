@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.operators import normalize, quality, staging
+from cliplake.operators.categories import Tagger
 from cliplake.plans import collection
 from cliplake.plans import staging as staging_job
 from cliplake.queries.common import open_tables, pick, scratch_store
@@ -10,7 +11,7 @@ from cliplake.session import materialize
 from cliplake.sources.tables import Tables
 
 
-def staged_videos(tables: Tables, tagger: collection.Tagger | None = None) -> DataFrame:
+def staged_videos(tables: Tables, tagger: Tagger | None = None) -> DataFrame:
     """The records of both video feeds in the staging columns."""
     library = collection.parse("library", tables["feed_videos"], tagger)
     return staging.video_rows(library, collection.parse("selling", tables["feed_selling"], tagger))

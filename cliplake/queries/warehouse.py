@@ -100,8 +100,7 @@ def merge_video_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after tagging the videos of all runs with the lexicon."""
     with _loading(spark, data_dir, *_VIDEO_FEEDS) as (tables, load):
-        tagger = collection.Tagger(lexicon.Lexicon(tables["category_lexicon"]))
-        gated = quality.gate_videos(staged_videos(tables, tagger))
+        gated = quality.gate_videos(staged_videos(tables, lexicon.Lexicon(tables["category_lexicon"])))
         load.videos(gated)
         load.categories(gated)
     return load.change["video_categories"]

@@ -31,7 +31,7 @@ ENVELOPE_PATHS = (
     "$.data.data",
 )
 
-_RATE_FIELDS = {"library": ("engagement_rate", "likes_per_views"), "selling": ("interact_ratio",), "hashtags": ()}
+_RATE_FIELDS = (("library", "engagement_rate"), ("library", "likes_per_views"), ("selling", "interact_ratio"))
 _FEED_FOLDER = "^feed=([^/]+)/"
 
 
@@ -94,13 +94,15 @@ def feed_records(opened: DataFrame) -> DataFrame:
     A file of no known feed is read like the library feed.
     """
     read_as = F.when(F.col("feed").isin(*schemas.FEED_RECORDS), F.col("feed")).otherwise("library")
-    records = []
-    for feed, schema in schemas.FEED_RECORDS.items():
-        record = F.col("element").try_cast(f"struct<{schema}>")
-        for name in _RATE_FIELDS[feed]:
-            record = record.withField(name, rate_text("element", name))
-        records.append(F.when(read_as == feed, record).alias(feed))
-    return listed_elements(opened).select("path", "landed_at", "position", "feed", *records)
+    typed = {
+        feed: F.when(read_as == feed, F.col("element").try_cast(f"struct<{schema}>"))
+        for feed, schema in schemas.FEED_RECORDS.items()
+    }
+    with_rates = {feed: F.col(feed) for feed in typed}
+    for feed, name in _RATE_FIELDS:
+        with_rates[feed] = with_rates[feed].withField(name, rate_text("element", name))
+    records = listed_elements(opened).withColumns(typed).withColumns(with_rates)
+    return records.select("path", "landed_at", "position", "feed", *typed)
 
 
 def record_overview(records: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cliplake import schemas
 from cliplake.functions.text import is_filled
-from cliplake.operators import lexicon, normalize
+from cliplake.operators import normalize
+from cliplake.operators.categories import tag_records
+from cliplake.operators.lexicon import Lexicon
 from cliplake.operators.ranking import first_per_key
 from cliplake.plans import views
 from cliplake.sources.store import Change, TableStore
@@ -25,7 +27,7 @@ def tag_first_arrivals(change: Change, batch: DataFrame) -> None:
     untagged = firsts.join(views.categories(change), "video_id", "anti")
     if TAGS in change:
         untagged = untagged.join(change[TAGS], "video_id", "anti")
-    tagged = lexicon.tag_records(untagged, lexicon.Lexicon(change["category_lexicon"]))
+    tagged = tag_records(untagged, Lexicon(change["category_lexicon"]))
     columns = ("video_id", "arrival_id", "run_at", "category AS core_category", "confidence_score")
     change.append(TAGS, tagged.selectExpr(*columns))
     if len(change.folders(TAGS)) > MAX_FOLDERS:

@@ -23,7 +23,8 @@ TEXTS = "video_id string, title_full string, title_brief string, hashtag_text st
 
 
 @pytest.mark.parametrize("max_inline_entries", [100, 1], ids=["inline", "joined"])
-def test_lexicon_scores(spark, max_inline_entries):
+def test_lexicon_scores(spark, monkeypatch, max_inline_entries):
+    monkeypatch.setattr(lexicon, "MAX_INLINE_ENTRIES", max_inline_entries)
     rows = table(
         spark,
         TEXTS,
@@ -32,16 +33,17 @@ def test_lexicon_scores(spark, max_inline_entries):
         {"video_id": "3 accents", "title_full": "CAFÉ " * 5},
         {"video_id": "4 no match", "title_full": "street food it's lessons joke_"},
     )
-    words = lexicon.Lexicon(table(spark, "category_lexicon", *LEXICON), max_inline_entries)
+    entries = table(spark, "category_lexicon", *LEXICON)
+    words = lexicon.Lexicon(entries)
     bucket = int(hashlib.md5(b"street food it's lessons joke__").hexdigest()[:8], 16) % 4
     assert words.categories == ["education", "comedy", "food", "lifestyle"]
-    assert values(words.classify(rows, "video_id"), "video_id", "category", "score", "confidence_score") == [
+    assert values(words.tag(rows, "video_id"), "video_id", "category", "score", "confidence_score") == [
         ("1 repeats", "education", 5, pytest.approx(0.95)),
         ("2 tie", "education", 1, 0.75),
         ("3 accents", "food", 7.5, 0.999999),
         ("4 no match", words.categories[bucket], 0, 0.7),
     ]
-    caption_only = words.classify(rows, "video_id", lexicon.CAPTION_ONLY).where("score IN (0, 3)")
+    caption_only = lexicon.Lexicon(entries, lexicon.CAPTION_ONLY).tag(rows, "video_id").where("score IN (0, 3)")
     assert values(caption_only, "video_id", "category") == [("1 repeats", "education"), ("4 no match", "lifestyle")]
 
 

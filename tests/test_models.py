@@ -17,7 +17,7 @@ from cliplake.models.shelf import MissingModelError, ModelShelf
 from cliplake.models.split import stratified_split
 from cliplake.models.tier import TIERS, TierModel
 from cliplake.models.viral import ViralModel
-from cliplake.plans import outputs, readiness, registry, scoring, tagging, training, views
+from cliplake.plans import collection, ingestion, outputs, readiness, registry, scoring, tagging, training, views
 from cliplake.plans.outputs import ScoringRun
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.queries import content, features_sql, learning, recommendations_sql
@@ -116,10 +116,10 @@ def test_tiers_beat_chance_on_held_out_videos(trained):
 
 
 def test_the_tier_model_is_not_linear_and_gives_unseen_tiers_nothing(spark):
-    middle_is_high = "if(id BETWEEN 20 AND 60, 'high', 'low') AS label_engagement_tier"
-    rows = spark.range(200).selectExpr("string(id) AS video_id", "id AS x", middle_is_high)
-    scored = TierModel.fit(rows, ["x", "absent"]).score(rows)
-    assert scored.where("engagement_tier = label_engagement_tier AND p_medium + p_viral = 0").count() >= 180
+    exclusive_or = "if(id % 2 = id DIV 100, 'high', 'low') AS label_engagement_tier"
+    rows = spark.range(200).selectExpr("string(id) AS video_id", "id % 2 AS x", "id DIV 100 AS y", exclusive_or)
+    scored = TierModel.fit(rows, ["x", "y", "absent"]).score(rows)
+    assert scored.where("engagement_tier = label_engagement_tier AND p_medium + p_viral = 0").count() == 200
 
 
 def test_a_single_class_can_be_learned(spark):
@@ -177,6 +177,13 @@ def test_the_better_category_classifier_is_published(spark, tables, trained, she
     assert np.mean(values(clear_cases.selectExpr("category = core_category AS hit"), "hit")) >= 0.75
 
 
+def test_ingestion_can_tag_with_the_classifier(spark, trained, shelf, store):
+    small = TableFolder(spark, data_dir("sf0.001"))
+    model = shelf.load(CategoryModel, "v1.0")
+    ingestion.ingest(create_warehouse(store, small), collection.raw_feeds(small), tagger=model)
+    assert set(values(store["video_categories"].where("change != 'unchanged'"), "tagging_method")) == {"ml_classifier"}
+
+
 def test_the_forecaster_is_the_least_squares_fit(spark):
     chance = np.random.default_rng(1)
     x = chance.normal(size=(300, 56))
