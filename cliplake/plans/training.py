@@ -64,7 +64,8 @@ def train_clusters(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_
     """Fit the content clusters on all videos, and return every video's cluster and measures of fit."""
     model = shelf.save(ClusterModel.fit(inputs))
     columns = ("video_id", "cluster_id", "cluster_label", "distance", "baseline_distance", "silhouette")
-    assigned = materialize(model.assign(inputs).select(*columns), "clusters")
+    spread = spread_for_models(inputs, model.settings["training_data_size"])
+    assigned = materialize(model.assign(spread).select(*columns), "clusters")
     shelf.publish(model, version, assigned.agg(F.avg("silhouette").alias("silhouette_score")).first().asDict())
     return assigned
 
