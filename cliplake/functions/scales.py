@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from operator import ge, gt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,10 +31,9 @@ class Scale:
         return self._pick(value, range(len(self.floors), 0, -1), 0)
 
     def _pick(self, value: Column, results: Iterable[str | int], otherwise: str | int | None) -> Column:
-        tiers = F
-        for floor, result in zip(self.floors.values(), results, strict=True):
-            tiers = tiers.when(value >= exact(floor) if self.floor_included else value > exact(floor), result)
-        return tiers.otherwise(otherwise)
+        reaches = ge if self.floor_included else gt
+        tiers = zip(self.floors.values(), results, strict=True)
+        return F.coalesce(*(F.when(reaches(value, exact(floor)), result) for floor, result in tiers), F.lit(otherwise))
 
 
 FOLLOWERS = Scale({"mega": 1_000_000, "macro": 100_000, "mid": 10_000, "micro": 1_000, "nano": 1}, None)

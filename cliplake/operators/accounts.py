@@ -3,18 +3,20 @@
 Advice depends on the creator alone. So it is computed once per creator and only then handed to the accounts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import exact_sum, or_zero, whole_quotient
 from cliplake.operators.ranking import first_per_key
-from cliplake.operators.skew import spread_join
+from cliplake.operators.skew import computed_once, spread_join
 
 ACCOUNT = ("user_id", "influencer_id")
 
 # When a user tracks a creator several times, the earliest of these types wins; other types come after them.
 TRACKING_TYPES = ("own", "competitor", "inspiration")
 
+_LEVEL = ("user_id", "step", "remainder")
+
 
 def active_accounts(tracked_accounts: DataFrame, creators: DataFrame) -> DataFrame:
     """One row for each user and known creator that the user actively tracks, with its ``tracking_type``."""
@@ -46,69 +48,66 @@ def of_users(accounts: DataFrame, users: DataFrame) -> DataFrame:
     return spread_join(accounts, users, "user_id", spread_by=["influencer_id"])
 
 
-def competitor_benchmark(accounts: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each own account's mean views and rate beside those of its user's competitors, and its rank among them.
-
-    An agency can have very many own accounts and competitors, so the two are never paired. Mean rates are cut
-    into steps of 0.0001. The competitors above an account are those in higher steps, read from a histogram, plus
-    those with a higher remainder in its own step. Steps and remainders are integers, so ties are exact.
-    """
-    totals = videos.groupBy("influencer_id").agg(
-        F.count("*").alias("video_count"),
+def _creator_totals(videos: DataFrame) -> DataFrame:
+    """Per creator its sums, and its mean rate as two integers: a ``step`` of 0.0001 and the ``remainder`` above it."""
+    count, points = F.count("*"), (F.sum("engagement_rate_num") * 10_000).cast("bigint")
+    left_over = F.pmod(points, count)
+    return videos.groupBy("influencer_id").agg(
+        count.alias("video_count"),
         exact_sum("views_num").alias("views"),
         F.sum("engagement_rate_num").alias("rates"),
+        whole_quotient(points - left_over, count).alias("step"),
+        whole_quotient(left_over.cast("decimal(19,0)") * 10**18, count).alias("remainder"),
     )
-    count, points = F.col("video_count"), (F.col("rates") * 10_000).cast("bigint")
-    left_over = F.pmod(points, count)
-    totals = totals.withColumns(
-        {
-            "step": whole_quotient(points - left_over, count),
-            "remainder": whole_quotient(left_over.cast("decimal(19,0)") * 10**18, count),
-        }
-    )
-    is_rival = F.col("tracking_type") == "competitor"
-    compared = accounts.where(is_rival | (F.col("tracking_type") == "own"))
-    rated = spread_join(compared, totals, "influencer_id", spread_by=["user_id"])
 
+
+def _standings(rated: DataFrame) -> DataFrame:
+    """For each mean rate among a user's accounts, its rank among that user's competitors, and their pooled means.
+
+    The competitors above a rate are those in higher steps, read from the user's histogram, plus those with a
+    higher remainder in the same step. So no window holds all accounts of one user.
+    """
+
+    def above(keys: list[str], value: str) -> Column:
+        higher = Window.partitionBy(*keys).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+        return or_zero(F.sum("rivals").over(higher))
+
+    def pooled_mean(total: str) -> Column:
+        return F.sum(total).over(user).cast("double") / F.sum("video_count").over(user)
+
+    user, is_rival = Window.partitionBy("user_id"), F.col("tracking_type") == "competitor"
     pooled = ("video_count", "views", "rates")
-    levels = rated.groupBy("user_id", "step", "remainder").agg(
+    levels = rated.groupBy(*_LEVEL).agg(
         F.count_if(is_rival).alias("rivals"), *(F.sum(F.when(is_rival, F.col(name))).alias(name) for name in pooled)
     )
-    user = Window.partitionBy("user_id")
-    higher_steps = user.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    higher_remainders = (
-        Window.partitionBy("user_id", "step").orderBy(F.desc("remainder")).rowsBetween(Window.unboundedPreceding, -1)
+    histogram = levels.groupBy("user_id", "step").agg(*(F.sum(name).alias(name) for name in ("rivals", *pooled)))
+    steps = histogram.select(
+        "user_id",
+        "step",
+        above(["user_id"], "step").alias("in_higher_steps"),
+        F.sum("rivals").over(user).alias("competitor_count"),
+        pooled_mean("views").alias("competitor_avg_views"),
+        pooled_mean("rates").alias("competitor_avg_engagement_rate"),
     )
-    rival_videos = F.sum("video_count").over(user)
-    steps = (
-        levels.groupBy("user_id", "step")
-        .agg(*(F.sum(name).alias(name) for name in ("rivals", *pooled)))
-        .select(
-            "user_id",
-            "step",
-            or_zero(F.sum("rivals").over(higher_steps)).alias("in_higher_steps"),
-            F.sum("rivals").over(user).alias("competitor_count"),
-            (F.sum("views").over(user).cast("double") / rival_videos).alias("competitor_avg_views"),
-            (F.sum("rates").over(user).cast("double") / rival_videos).alias("competitor_avg_engagement_rate"),
-        )
-    )
-    standings = levels.select(
-        "user_id", "step", "remainder", or_zero(F.sum("rivals").over(higher_remainders)).alias("in_own_step")
-    ).join(steps, ["user_id", "step"])
-    own = spread_join(
-        rated.where(~is_rival),
-        standings,
-        ["user_id", "step", "remainder"],
-        spread_by=["influencer_id"],
-        skewed_like=compared,
-    )
-    return own.select(
+    rank = F.col("in_higher_steps") + above(["user_id", "step"], "remainder") + 1
+    return levels.drop(*pooled).join(steps, ["user_id", "step"]).withColumn("engagement_rank", rank)
+
+
+def competitor_benchmark(accounts: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each own account's mean views and rate beside those of its user's competitors, and its rank among them.
+
+    An agency can have very many own accounts and competitors, so the two are never paired. Ties are exact.
+    """
+    compared = accounts.where(F.col("tracking_type").isin("own", "competitor"))
+    rated = computed_once(spread_join(compared, _creator_totals(videos), "influencer_id", spread_by=["user_id"]))
+    own = rated.where(F.col("tracking_type") == "own")
+    return spread_join(own, _standings(rated), _LEVEL, spread_by=["influencer_id"]).select(
         *ACCOUNT,
         "video_count",
-        (F.col("views").cast("double") / count).alias("avg_views"),
-        (F.col("rates").cast("double") / count).alias("avg_engagement_rate"),
+        (F.col("views").cast("double") / F.col("video_count")).alias("avg_views"),
+        (F.col("rates").cast("double") / F.col("video_count")).alias("avg_engagement_rate"),
         "competitor_count",
         "competitor_avg_views",
         "competitor_avg_engagement_rate",
-        (F.col("in_higher_steps") + F.col("in_own_step") + 1).alias("engagement_rank"),
+        "engagement_rank",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import exact, or_zero
-from cliplake.operators.skew import spread_join
+from cliplake.operators.skew import computed_once, spread_join
 from cliplake.session import materialize
 
 TOP_QUANTILE = 0.75
@@ -40,9 +40,9 @@ def _quantile(cells: DataFrame, keys: list[str], value: str, fraction: float) ->
 
 def best_duration(videos: DataFrame) -> DataFrame:
     """Per creator: ``video_count``, the ``rate_cut``, the videos that reach it and their median duration."""
-    cells = videos.groupBy("influencer_id", *_rate_and_duration()).count()
+    cells = computed_once(videos.groupBy("influencer_id", *_rate_and_duration()).count())
     cuts = _quantile(cells, ["influencer_id"], "rate", TOP_QUANTILE).toDF("influencer_id", "video_count", "rate_cut")
-    with_cuts = spread_join(cells, cuts, "influencer_id", spread_by=["rate", "duration"], skewed_like=videos)
+    with_cuts = spread_join(cells, cuts, "influencer_id", spread_by=["rate", "duration"])
     top = with_cuts.where(F.col("rate") >= F.col("rate_cut"))
     return _quantile(top, cuts.columns, "duration", 0.5).select(
         "influencer_id",

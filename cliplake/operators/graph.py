@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.operators.network import EDGE
-from cliplake.operators.skew import hot_keys, salted_join, spread_join
+from cliplake.operators.skew import salted_join, salts_needed, spread_join
 from cliplake.session import materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -67,22 +67,22 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     negatively, takes their own back out. So an iteration costs as much as the links, not as the pairs.
     """
     sizes = links.groupBy("video_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = links.select("video_id", "tag_id").join(_numbered(sizes, "pool"), "video_id")
+    shared = spread_join(links, _numbered(sizes, "pool"), "video_id", spread_by=["tag_id"])
     degrees = shared.groupBy("tag_id").agg(F.sum(F.col("size") - 1).alias("degree"), F.count("*").alias("uses"))
     tags = _numbered(degrees, "tag")
     in_videos = spread_join(shared, tags, "tag_id", spread_by=["pool"], skewed_like=links)
     video_pools = in_videos.selectExpr("tag", "degree", "pool", "1 AS draws")
     members = materialize(video_pools.union(tags.selectExpr("tag", "degree", "-1 - tag", "-uses")), "pools")
-    hot_tags, hot_pools = hot_keys(members, "tag"), hot_keys(members, "pool")
+    tag_salts, pool_salts = salts_needed(members, "tag"), salts_needed(members, "pool")
 
     even_share = 1 / max(tags.count(), 1)
     held = F.sum(F.col("influence") / F.col("degree")).alias("held")
     received = (F.sum(F.col("held") * F.col("draws")) * damping + (1 - damping) * even_share).alias("influence")
     ranks = tags.select("tag", F.lit(even_share).alias("influence"))
     for iteration in range(1, iterations + 1):
-        paid = salted_join(members, ranks, ["tag"], "inner", spread_by=["pool"], hot=hot_tags)
+        paid = salted_join(members, ranks, ["tag"], spread_by=["pool"], salts=tag_salts)
         pools = paid.groupBy("pool").agg(held)
-        drawn = salted_join(members, pools, ["pool"], "inner", spread_by=["tag"], hot=hot_pools)
+        drawn = salted_join(members, pools, ["pool"], spread_by=["tag"], salts=pool_salts)
         ranks = drawn.groupBy("tag").agg(received)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks, "ranks")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cliplake.functions import text
 from cliplake.functions.numbers import RATE, clamp, half_up, whole_quotient
-from cliplake.operators.hashtags import distinct_links, with_summary
+from cliplake.operators.hashtags import links_with_videos, with_summary
 from cliplake.operators.keywords import top_keywords
 from cliplake.operators.ranking import in_rank_order, last_per_key, top_overall, top_per_key
 from cliplake.operators.skew import spread_join
+from cliplake.session import materialize
 
 # The less crowded a tag, the more a video under it stands out.
 COMPETITION_BONUS = {"low": 0.18, "medium": 0.12, "high": 0.06, "extreme": 0.02}
@@ -18,7 +19,7 @@ DEFAULT_TAGS = ("daily", "howto", "ideas", "story", "tips")
 
 
 def _list_length(wanted: int) -> int:
-    return sorted((1, wanted, MAX_LIST_LENGTH))[1]
+    return min(max(wanted, 1), MAX_LIST_LENGTH)
 
 
 def score_hashtags(hashtags: DataFrame, trend_history: DataFrame) -> DataFrame:
@@ -92,23 +93,28 @@ def rank_own_hashtags(videos: DataFrame, links: DataFrame, scored: DataFrame, li
         half_up(F.col("recommendation_score"), "decimal(7,6)").alias("recommendation_score"),
         _expected_reach(),
     )
-    candidates = own_hashtags(videos, links, tags)
+    candidates = _own_hashtags(videos, links, tags)
     best = top_per_key(candidates, ["influencer_id"], [F.desc("recommendation_score"), "tag_id"], _list_length(limit))
     return best.select("influencer_id", "rank_position", *tags.columns)
 
 
-def own_hashtags(videos: DataFrame, links: DataFrame, tags: DataFrame) -> DataFrame:
+def _own_hashtags(videos: DataFrame, links: DataFrame, tags: DataFrame) -> DataFrame:
     """One row for each creator and row of ``tags`` that is linked to one of the creator's videos."""
-    used = distinct_links(links).join(videos, "video_id").select("influencer_id", "tag_id").distinct()
+    used = links_with_videos(links, videos).select("influencer_id", "tag_id").distinct()
     return spread_join(used, tags, "tag_id", spread_by=["influencer_id"], skewed_like=links)
 
 
-def fallback_hashtags(creators: DataFrame, videos: DataFrame, limit: int = 10) -> DataFrame:
-    """Tags for creators that have none to rank: their keywords, then the tags in their newest caption.
+def fallback_hashtags(
+    creators: DataFrame, videos: DataFrame, links: DataFrame, hashtags: DataFrame, limit: int = 10
+) -> DataFrame:
+    """Tags for the creators whose videos link to no titled tag: their keywords, then their newest caption's tags.
 
     A creator with neither gets the default list. Scores fall by 0.07 a place, down to 0.3.
     """
-    theirs = spread_join(videos, creators.select("influencer_id"), "influencer_id", spread_by=["video_id"])
+    titled = hashtags.where(F.isnotnull("tag_title")).select("tag_id")
+    provided_for = _own_hashtags(videos, links, titled).select("influencer_id").distinct()
+    lacking = materialize(creators.select("influencer_id").join(provided_for, "influencer_id", "anti"), "creators")
+    theirs = spread_join(videos, lacking, "influencer_id", spread_by=["video_id"])
     words = top_keywords(theirs, "influencer_id").groupBy("influencer_id").agg(in_rank_order("keyword").alias("words"))
     newest = top_per_key(theirs, ["influencer_id"], [F.desc_nulls_last("published_at"), "video_id"], 1)
     captions = newest.select("influencer_id", text.hashtags("title_full").alias("tags"))
@@ -116,7 +122,7 @@ def fallback_hashtags(creators: DataFrame, videos: DataFrame, limit: int = 10) -
     items = F.slice(F.when(F.size(own) > 0, own).otherwise(F.lit(list(DEFAULT_TAGS))), 1, _list_length(limit))
     place = F.col("index") + 1
     return (
-        creators.join(words, "influencer_id", "left")
+        lacking.join(words, "influencer_id", "left")
         .join(captions, "influencer_id", "left")
         .select("influencer_id", F.posexplode(items).alias("index", "item"))
         .select(

@@ -43,17 +43,25 @@ def hashtag_summary(hashtags: DataFrame) -> DataFrame:
     )
 
 
-def distinct_links(links: DataFrame) -> DataFrame:
+def _distinct(links: DataFrame) -> DataFrame:
     """The links without their copies. Copies go before any join, since no salt could tell them apart."""
     return links.select("video_id", "tag_id").distinct()
 
 
+def links_with_tags(links: DataFrame, tags: DataFrame) -> DataFrame:
+    """The distinct links to rows of ``tags``, with their columns."""
+    return spread_join(_distinct(links), tags, "tag_id", spread_by=["video_id"], skewed_like=links)
+
+
+def links_with_videos(links: DataFrame, videos: DataFrame) -> DataFrame:
+    """The distinct links to rows of ``videos``, with their columns."""
+    return spread_join(_distinct(links), videos, "video_id", spread_by=["tag_id"], skewed_like=links)
+
+
 def known_links(links: DataFrame, hashtags: DataFrame, videos: DataFrame) -> DataFrame:
     """The distinct links between known tags and known videos, with the columns of ``videos``."""
-    tagged = spread_join(
-        distinct_links(links), hashtags.select("tag_id"), "tag_id", spread_by=["video_id"], skewed_like=links
-    )
-    return tagged.join(videos, "video_id")
+    tagged = links_with_tags(links, hashtags.select("tag_id"))
+    return spread_join(tagged, videos, "video_id", spread_by=["tag_id"], skewed_like=links)
 
 
 def video_hashtag_stats(links: DataFrame, hashtags: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def video_hashtag_stats(links: DataFrame, hashtags: DataFrame) -> DataFrame:
     )
     titles = F.expr("listagg(tag_title, ' ') WITHIN GROUP (ORDER BY total_views DESC, tag_id)")
     return (
-        spread_join(distinct_links(links), tags, "tag_id", spread_by=["video_id"], skewed_like=links)
+        links_with_tags(links, tags)
         .groupBy("video_id")
         .agg(
             F.count("*").alias("linked_hashtag_count"),
@@ -90,14 +98,13 @@ def missing_links(videos: DataFrame, hashtags: DataFrame, links: DataFrame) -> D
     used = videos.select("video_id", F.explode(names).alias("tag_name"))
     named = hashtags.select("tag_id", text.tag_name("tag_title").alias("tag_name"))
     matched = spread_join(used, named, "tag_name", spread_by=["video_id"])
-    return matched.join(distinct_links(links), ["video_id", "tag_id"], "anti")
+    return matched.join(_distinct(links), ["video_id", "tag_id"], "anti")
 
 
 def hashtag_revenue(hashtags: DataFrame, links: DataFrame, video_summary: DataFrame) -> DataFrame:
     """Per hashtag, the latest views, units and revenue of its videos. A video counts in full for each of its tags."""
     totals = (
-        distinct_links(links)
-        .join(video_summary, "video_id")
+        links_with_videos(links, video_summary)
         .groupBy("tag_id")
         .agg(
             F.count("*").alias("linked_videos"),

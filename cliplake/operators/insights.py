@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions import scales
-from cliplake.operators.hashtags import distinct_links
+from cliplake.operators.hashtags import links_with_videos
 from cliplake.operators.keywords import top_keywords
 from cliplake.operators.ranking import in_rank_order, top_per_key
 
@@ -35,7 +35,7 @@ def _lookup(key: Column | str, texts: Mapping[str, str], default: str = "") -> C
 
 
 def _top_hashtags(videos: DataFrame, links: DataFrame, hashtags: DataFrame) -> DataFrame:
-    uses = distinct_links(links).join(videos, "video_id").groupBy("category", "tag_id").count()
+    uses = links_with_videos(links, videos).groupBy("category", "tag_id").count()
     titled = uses.join(hashtags.where(F.isnotnull("tag_title")), "tag_id")
     best = top_per_key(titled, ["category"], [F.desc("count"), "tag_id"], LIST_LENGTH)
     return best.groupBy("category").agg(in_rank_order("tag_title").alias("top_hashtags"))

@@ -50,7 +50,8 @@ def repeated_edges(links: DataFrame, keys: Sequence[str] = (), max_use_ratio: in
     set aside only the smaller can hold both tags, and one lookup adds it back. With ``max_use_ratio``, tags whose
     uses differ by a larger factor are not paired.
     """
-    sized = links.join(links.groupBy("video_id").agg(F.count("*").alias("size")), "video_id")
+    sizes = links.groupBy("video_id").agg(F.count("*").alias("size"))
+    sized = spread_join(links, sizes, "video_id", spread_by=["tag_id"])
     tags = sized.groupBy("tag_id", *keys).agg(
         F.count("*").alias("uses"), F.max(F.struct("size", "video_id")).alias("aside")
     )

@@ -1,17 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after the
-join reuses its partitioning. Joins with an aggregate, or before one, meet neither condition, so they are salted.
+join reuses its partitioning. Joins with an aggregate, or before one, do not qualify, so they are salted.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.session import materialize
 
-MAX_SALTS = 1000
+# Keys are counted by hash bucket, so that finding the hot ones is a scan of one column and a tiny shuffle.
+BUCKETS = 2**14
+
+# The rows of a table are dealt into at most this many fair shares.
+MAX_SHARES = 1000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -21,43 +26,53 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())) <= threshold
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """Write out a result that comes from large inputs but is likely to be small, before it is joined.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Write out a reduction of large inputs that is about to be reused or joined. Small inputs are left lazy.
 
-    Spark then knows its true size when it plans the join, and does not shuffle the other side only to find out.
+    Otherwise each use would run its own, differently pruned copy of the plan. And Spark learns the true size, so
+    it does not shuffle the other side of a join only to find that it could have broadcast this one.
     """
-    return rows if is_small(rows) else materialize(rows, "measured")
+    return rows if is_small(rows) else materialize(rows, "reused")
 
 
-def _salt_count(rows: DataFrame) -> int:
-    return min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+def _bucket(key: str) -> Column:
+    # Hashed as text, so that an int key and the bigint key that it joins fall in the same bucket.
+    return F.pmod(F.hash(F.col(key).cast("string")), F.lit(BUCKETS))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with more rows than half a shuffle partition should get.
+def salts_needed(rows: DataFrame, key: str) -> dict[int, int]:
+    """The buckets of ``key`` that exceed a fair share, half a shuffle partition, with the shares that each fills.
 
-    Each holds more than one part in ``MAX_SALTS``, so there are fewer than that many. Small inputs have none.
+    There are fewer such buckets than ``MAX_SHARES``. A small input has none.
     """
     if is_small(rows):
-        return []
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return [row[key] for row in counts.where(F.col("count") * _salt_count(rows) > total).collect()]
+        return {}
+    shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+    counts = dict(rows.groupBy(_bucket(key)).count().collect())
+    fair_share = sum(counts.values()) / shares
+    return {bucket: math.ceil(count / fair_share) for bucket, count in counts.items() if count > max(fair_share, 1)}
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str], hot: list
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    salts: Mapping[int, int],
 ) -> DataFrame:
-    """Join on ``keys``, dealing the ``rows`` whose first key is ``hot`` over many tasks by a hash of ``spread_by``.
+    """Join on ``keys``, dealing the ``rows`` of each hot bucket of the first key over its number of ``salts``.
 
-    Only the hot keys' rows of ``other`` are copied. The salt is not random, so a retried task repeats itself.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Only those buckets' rows of ``other`` are copied. The salt is a hash of ``spread_by`` and not random, so a
+    retried task repeats itself. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if not hot:
+    if not salts:
         return rows.join(other, list(keys), how)
-    salts = F.when(F.col(keys[0]).isin(hot), _salt_count(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    entries = ", ".join(f"{bucket}, {count}" for bucket, count in sorted(salts.items()))
+    ways = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _bucket(keys[0])), F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -76,5 +91,5 @@ def spread_join(
     They are counted in ``skewed_like`` if given: a table with the same hot keys that is cheaper to compute.
     """
     keys = [on] if isinstance(on, str) else on
-    hot = [] if is_small(other) else hot_keys(rows if skewed_like is None else skewed_like, keys[0])
-    return salted_join(rows, other, keys, how, spread_by=spread_by, hot=hot)
+    salts = {} if is_small(other) else salts_needed(rows if skewed_like is None else skewed_like, keys[0])
+    return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)

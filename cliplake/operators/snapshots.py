@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cliplake.functions import scales
 from cliplake.functions.numbers import or_zero
 from cliplake.functions.times import moment
-from cliplake.operators.ranking import last_per_key
 
 RECENCY = ("snapshot_at", "snapshot_id")
 
@@ -38,7 +37,8 @@ def latest_snapshots(history: DataFrame, measures: Sequence[str], as_of: datetim
     """
     if as_of is not None:
         history = history.where(F.col("snapshot_at") <= moment(as_of))
-    return last_per_key(history, ["video_id"], RECENCY, ["snapshot_id", "snapshot_at", *measures])
+    newest = history.groupBy("video_id").agg(F.max(F.struct(*RECENCY, *measures)).alias("newest"))
+    return newest.select("video_id", *(f"newest.{name}" for name in ("snapshot_id", "snapshot_at", *measures)))
 
 
 def video_summary(videos: DataFrame, latest: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """A keyed merge with a policy for each column, for tables that have no ``MERGE INTO``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.operators.skew import is_small
+from cliplake.session import materialize
+
 
 @dataclass(frozen=True)
 class MergePolicy:
@@ -21,6 +25,18 @@ class MergePolicy:
     keep: tuple[str, ...] = ()
 
 
+def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a batch may touch, and those that it cannot.
+
+    The keys of a small batch are broadcast, so that the bulk of a large table is copied without a shuffle. A large
+    batch may touch any row.
+    """
+    if is_small(stored) or not is_small(batch):
+        return stored, stored.limit(0)
+    wanted = materialize(batch.select(*keys).distinct(), "keys")
+    return stored.join(wanted, list(keys), "semi"), stored.join(wanted, list(keys), "anti")
+
+
 def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) -> DataFrame:
     """The target after the merge, with ``change`` saying whether it inserted, updated or left each row.
 
@@ -50,5 +66,6 @@ def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) ->
         **{name: F.when(is_new, F.col(f"_first.{name}")).otherwise(stored(name)) for name in policy.keep},
         "change": F.when(is_new, "inserted").when(is_untouched, "unchanged").otherwise("updated"),
     }
-    joined = target.withColumn("_stored", F.lit(True)).join(reduced, list(policy.keys), "full")
+    touched, rest = split_touched(target.withColumn("_stored", F.lit(True)), source, policy.keys)
+    joined = touched.join(reduced, list(policy.keys), "full").unionByName(rest, allowMissingColumns=True)
     return joined.select(*(column.alias(name) for name, column in merged.items()))

@@ -36,10 +36,14 @@ def raw_feeds(tables: Tables) -> Feeds:
     return {feed: tables[name] for feed, name in schemas.FEED_TABLES.items()}
 
 
+def run_sizes(*records: DataFrame) -> dict[str, int]:
+    """The number of records in each run, by its name and oldest first. There are a few runs a day at any volume."""
+    counts = reduce(DataFrame.union, (rows.select("run_at") for rows in records)).groupBy("run_at").count()
+    return dict(sorted(counts.select(times.run_id("run_at"), "count").collect()))
+
+
 def runs_in(*records: DataFrame) -> list[str]:
-    """The names of the runs that the records belong to, oldest first. There are a few a day at any volume."""
-    run_times = reduce(DataFrame.union, (rows.select("run_at") for rows in records)).distinct()
-    return sorted(times.run_id_of(row.run_at) for row in run_times.collect())
+    return list(run_sizes(*records))
 
 
 def parse(feed: str, raw: DataFrame, tagger: Tagger | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +25,17 @@ RECOMMENDATIONS = {"content": "valid_until", "schedule": "valid_from", "hashtag"
 
 @dataclass(frozen=True)
 class ScoringRun:
+    """One day's scoring with one version of the models."""
+
     day: date
     version: str = DEFAULT_VERSION
 
+    @property
+    def midnight(self) -> datetime:
+        return datetime.combine(self.day, time())
+
     def stamp(self) -> dict[str, Column]:
+        """The columns that mark a recommendation as this run's."""
         return {
             "valid_from": F.lit(self.day),
             "valid_until": F.lit(self.day + timedelta(days=VALID_DAYS)),

@@ -4,7 +4,6 @@ Videos are scored and advice is built once per creator, however many users track
 """
 
 from dataclasses import dataclass
-from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -79,11 +78,10 @@ def store_advice(change: Change, advice: Advice, run: ScoringRun) -> None:
 
 def score_by_rules(warehouse: TableStore, run: ScoringRun) -> None:
     """The daily job without models. Users who track no live video get nothing, and keep what they had."""
-    deployed_at = datetime.combine(run.day, time())
     with warehouse.change() as change:
         run_together(
             warehouse.spark,
-            partial(registry.register_once, change, RULE_RECOMMENDER, "rule_based", run.version, deployed_at),
+            partial(registry.register_once, change, RULE_RECOMMENDER, "rule_based", run.version, run.midnight),
             lambda: store_advice(change, advise_by_rules(change), run),
         )
 
@@ -125,7 +123,7 @@ def score_with_models(
         served = _served_accounts(change)
 
         def score_and_advise() -> None:
-            rows = views.feature_view(change, datetime.combine(run.day, time()), tracked_only=True)
+            rows = views.feature_view(change, run.midnight, tracked_only=True)
             rows = models[ClusterModel].assign(models[TierModel].score(models[ViralModel].score(rows)))
             scored = materialize(rows.select(*ADVICE_INPUTS, "title_full", *predictions.SCORES), "scored-videos")
             digest = F.col("digest") if summarizer is None else summarized(F.col("digest"), summarizer)

@@ -1,6 +1,7 @@
 """Training jobs. Each fits a model, saves it, evaluates the reloaded copy, and only then publishes its manifest."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 from itertools import product
@@ -12,7 +13,7 @@ from cliplake.models.category import CategoryModel
 from cliplake.models.clusters import ClusterModel
 from cliplake.models.evaluation import class_report, manifest_metrics
 from cliplake.models.forecaster import Forecaster
-from cliplake.models.inputs import model_inputs, spread_for_models
+from cliplake.models.inputs import NUMERIC_FEATURES, feature_names, model_inputs, spread_for_models
 from cliplake.models.shelf import ModelShelf
 from cliplake.models.split import stratified_split
 from cliplake.models.tier import TIERS, TierModel
@@ -28,9 +29,9 @@ log = logging.getLogger(__name__)
 _TRAIN, _TEST = "split = 'train'", "split = 'test'"
 
 
-def training_inputs(tables: Tables, as_of: datetime) -> DataFrame:
+def training_inputs(tables: Tables, as_of: datetime, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The model inputs of all live videos, written once, because fitting reads them many times."""
-    return materialize(model_inputs(views.feature_view(tables, as_of)), "model-inputs")
+    return materialize(model_inputs(views.feature_view(tables, as_of), features), "model-inputs")
 
 
 def _split(rows: DataFrame, label: str) -> DataFrame:
@@ -41,7 +42,7 @@ def _split(rows: DataFrame, label: str) -> DataFrame:
 def train_viral(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
     """Train the virality classifier on 80% of each class, and return every video's split and scores."""
     rows = _split(inputs, "label_is_viral")
-    model = shelf.save(ViralModel.fit(rows.where(_TRAIN)))
+    model = shelf.save(ViralModel.fit(rows.where(_TRAIN), feature_names(inputs)))
     columns = ("video_id", "label_is_viral", "split", "viral_prediction", "viral_probability")
     scored = materialize(model.score(rows).select(*columns), "viral-scores")
     report = class_report(scored.where(_TEST), "label_is_viral", "viral_prediction").collect()
@@ -52,7 +53,7 @@ def train_viral(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VER
 def train_tier(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
     """Train the engagement-tier classifier on 80% of each class, and return every video's split and scores."""
     rows = _split(inputs, "label_engagement_tier")
-    model = shelf.save(TierModel.fit(rows.where(_TRAIN)))
+    model = shelf.save(TierModel.fit(rows.where(_TRAIN), feature_names(inputs)))
     columns = ("video_id", "label_engagement_tier", "split", "engagement_tier", "engagement_confidence")
     scored = materialize(model.score(rows).select(*columns, *(f"p_{tier}" for tier in TIERS)), "tier-scores")
     report = class_report(scored.where(_TEST), "label_engagement_tier", "engagement_tier").collect()
@@ -62,7 +63,7 @@ def train_tier(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERS
 
 def train_clusters(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
     """Fit the content clusters on all videos, and return every video's cluster and measures of fit."""
-    model = shelf.save(ClusterModel.fit(inputs))
+    model = shelf.save(ClusterModel.fit(inputs, feature_names(inputs)))
     columns = ("video_id", "cluster_id", "cluster_label", "distance", "baseline_distance", "silhouette")
     spread = spread_for_models(inputs, model.settings["training_data_size"])
     assigned = materialize(model.assign(spread).select(*columns), "clusters")
@@ -133,11 +134,17 @@ def backtest_forecaster(
     )
 
 
-def train_all(tables: Tables, shelf: ModelShelf, as_of: datetime, version: str = DEFAULT_VERSION) -> None:
+def train_all(
+    tables: Tables,
+    shelf: ModelShelf,
+    as_of: datetime,
+    version: str = DEFAULT_VERSION,
+    features: Sequence[str] = NUMERIC_FEATURES,
+) -> None:
     """Train and publish the five models that daily scoring needs, side by side."""
 
     def train_on_features() -> None:
-        inputs = training_inputs(tables, as_of)
+        inputs = training_inputs(tables, as_of, features)
         jobs = (train_viral, train_tier, train_clusters)
         run_together(shelf.spark, *(partial(job, inputs, shelf, version) for job in jobs))
 

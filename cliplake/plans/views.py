@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cliplake.functions.times import moment
 from cliplake.operators import features, hashtag_advice, hashtags, merges, snapshots
 from cliplake.operators.accounts import active_accounts, of_users, served_users
+from cliplake.operators.skew import computed_once
+from cliplake.sources.store import StoreVersion
 from cliplake.sources.tables import Tables
 
 FEATURE_COLUMNS = """
@@ -26,6 +28,9 @@ FEATURE_COLUMNS = """
     monetization_score revenue_tier_encoded label_is_viral label_engagement_tier published_at snapshot_at
 """.split()
 
+# The store's mark that lists the history folders which ``latest_snapshots`` covers.
+FOLDED_HISTORY = "history folders in latest_snapshots"
+
 
 def accounts(tables: Tables) -> DataFrame:
     return active_accounts(tables["tracked_accounts"], tables["creators"])
@@ -39,7 +44,7 @@ def tracked_creators(tables: Tables) -> DataFrame:
 
 def served_accounts(tables: Tables) -> DataFrame:
     """All accounts, also those without videos, of the users who track at least one live video."""
-    tracked = accounts(tables)
+    tracked = computed_once(accounts(tables))
     return of_users(tracked, served_users(tracked, tables["videos"].where(F.col("is_delete") == 0)))
 
 
@@ -56,6 +61,25 @@ def categorized_videos(tables: Tables) -> DataFrame:
     return tables["videos"].drop("core_category", "tagging_method").join(current, "video_id", "left")
 
 
+def newest_history(tables: Tables) -> DataFrame:
+    """The least history that is sure to hold each video's newest snapshot.
+
+    The history is append-only. So once a load has stored ``latest_snapshots``, that table and the history folders
+    added since are enough. Otherwise, or if the history was rewritten, it takes the whole history.
+    """
+    if isinstance(tables, StoreVersion):
+        history, folded = tables.folders("metric_snapshots"), tables.mark(FOLDED_HISTORY)
+        if folded and history[: len(folded)] == folded:
+            added = tables.read_folders("metric_snapshots", history[len(folded) :])
+            return tables["latest_snapshots"].unionByName(added)
+    return tables["metric_snapshots"]
+
+
+def video_summary(tables: Tables) -> DataFrame:
+    latest = snapshots.latest_snapshots(newest_history(tables), list(snapshots.SUMMARY_MEASURES))
+    return snapshots.video_summary(tables["videos"], latest)
+
+
 def live_videos(
     tables: Tables,
     measures: Sequence[str] = (),
@@ -67,7 +91,7 @@ def live_videos(
     """The live ones among ``videos``, by default all, with their creator and the newest ``measures``."""
     rows = tables["videos"] if videos is None else videos
     if measures:
-        rows = features.with_latest(rows, tables["metric_snapshots"], measures)
+        rows = features.with_latest(rows, newest_history(tables), measures)
     if hashtag_stats:
         stats = hashtags.video_hashtag_stats(tables["video_hashtags"], tables["hashtags"])
         rows = features.with_hashtag_stats(rows, stats)

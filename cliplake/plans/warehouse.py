@@ -9,9 +9,11 @@ from cliplake import schemas
 from cliplake.functions import times
 from cliplake.operators import hashtags, merges, normalize, snapshots
 from cliplake.operators.categories import category_rows
+from cliplake.operators.staging import conform
 from cliplake.plans import views
+from cliplake.sources.starter_lexicon import starter_lexicon
 from cliplake.sources.store import Change, TableStore
-from cliplake.sources.tables import TableFolder
+from cliplake.sources.tables import TableFolder, empty_table
 
 DEFAULT_VERSION = "v1.0"
 
@@ -21,16 +23,29 @@ OUTSIDE_TABLES = ("video_hashtags", "hashtag_trend_history", "tracked_accounts",
 
 
 def create_warehouse(store: TableStore, start_from: TableFolder | None = None) -> TableStore:
-    """Declare the tables that the store lacks. Those that ``start_from`` holds are read in place, never changed."""
+    """Declare the tables that the store lacks.
+
+    Those that ``start_from`` holds are read in place and never changed. The others start empty, except that there
+    is a starter lexicon.
+    """
     declared = {**schemas.TABLES, "audit_log": schemas.AUDIT_LOG}
     with store.change() as change:
-        for name in (*TARGET_TABLES, *OUTSIDE_TABLES):
-            if name not in change:
-                existing = [start_from.location(name)] if start_from is not None and name in start_from else []
-                change.adopt(name, declared[name], *existing)
+        for name in (name for name in (*TARGET_TABLES, *OUTSIDE_TABLES) if name not in change):
+            if start_from is not None and name in start_from:
+                change.adopt(name, declared[name], start_from.location(name))
+            elif name == "category_lexicon":
+                change.replace(name, starter_lexicon(store.spark))
+            else:
+                change.adopt(name, declared[name])
     return store
 
 
+def import_table(warehouse: TableStore, name: str, rows: DataFrame) -> None:
+    """Replace one of the declared tables with rows from elsewhere, matching and casting their columns by name."""
+    with warehouse.change() as change:
+        change.replace(name, conform(rows, dict(empty_table(change.spark, schemas.TABLES[name]).dtypes)))
+
+
 class Load:
     """Merges the rows of some runs into the tables of one change.
 
@@ -108,21 +123,16 @@ class Load:
             self.change.replace(table, merge(stored, rows.where(times.in_runs(F.col("run_at"), pending)), *lookups))
 
 
-def refresh_video_summary(change: Change) -> None:
-    """Rebuild the video revenue summary.
+def refresh_latest_snapshots(change: Change) -> None:
+    """Store each video's newest snapshot, so that summaries, features and scoring need not read the history."""
+    rows = views.newest_history(change)
+    measures = [name for name in rows.columns if name not in ("video_id", *snapshots.RECENCY)]
+    change.replace("latest_snapshots", snapshots.latest_snapshots(rows, measures))
+    change.set_mark(views.FOLDED_HISTORY, change.folders("metric_snapshots"))
 
-    The history is append-only, so it is read only once: ``latest_snapshots`` keeps each video's newest row, and a
-    refresh folds in just the history folders that were added since.
-    """
-    history = change.folders("metric_snapshots")
-    folded = change.mark("history folders in latest_snapshots")
-    if folded != len(history):
-        rows = change.read_folders("metric_snapshots", history[folded:])
-        if folded is not None:
-            rows = rows.unionByName(change["latest_snapshots"], allowMissingColumns=True)
-        change.replace("latest_snapshots", snapshots.latest_snapshots(rows, list(snapshots.SUMMARY_MEASURES)))
-        change.set_mark("history folders in latest_snapshots", len(history))
-    change.replace("video_summary", snapshots.video_summary(change["videos"], change["latest_snapshots"]))
+
+def refresh_video_summary(change: Change) -> None:
+    change.replace("video_summary", views.video_summary(change))
 
 
 def refresh_hashtag_summary(change: Change) -> None:

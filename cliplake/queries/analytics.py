@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliplake.operators import accounts, correlation, durations, features, graph, hashtags, keywords, network, snapshots
+from cliplake.operators import accounts, correlation, durations, features, graph, hashtags, keywords, network
 from cliplake.plans import views
 from cliplake.queries.common import open_tables, pick
 from cliplake.session import materialize
@@ -61,9 +61,7 @@ def competitor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest views, units and revenue of videos, attributed to their hashtags."""
     tables = open_tables(spark, data_dir)
-    latest = snapshots.latest_snapshots(tables["metric_snapshots"], list(snapshots.SUMMARY_MEASURES))
-    summary = snapshots.video_summary(tables["videos"], latest)
-    return hashtags.hashtag_revenue(tables["hashtags"], tables["video_hashtags"], summary)
+    return hashtags.hashtag_revenue(tables["hashtags"], tables["video_hashtags"], views.video_summary(tables))
 
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:

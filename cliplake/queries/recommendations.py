@@ -10,7 +10,7 @@ from cliplake.operators import content, hashtag_advice, slots
 from cliplake.operators.accounts import for_accounts
 from cliplake.plans import outputs, readiness, scoring, training, views
 from cliplake.plans.outputs import ScoringRun
-from cliplake.queries.common import MIDNIGHT, TODAY, open_tables, pick, scratch_shelf, scratch_warehouse
+from cliplake.queries.common import TODAY, open_tables, pick, scratch_shelf, scratch_warehouse
 from cliplake.session import materialize
 
 
@@ -47,11 +47,9 @@ def rank_account_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -
 def fallback_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Hashtags from keywords and the newest caption, for the accounts that have no hashtags to rank."""
     tables = open_tables(spark, data_dir)
-    undeleted = tables["videos"].where(F.col("is_delete") == 0)
-    titled = tables["hashtags"].where(F.isnotnull("tag_title")).select("tag_id")
-    ranked = hashtag_advice.own_hashtags(undeleted, tables["video_hashtags"], titled).select("influencer_id").distinct()
-    lacking = views.tracked_creators(tables).select("influencer_id").join(ranked, "influencer_id", "anti")
-    return for_accounts(views.accounts(tables), hashtag_advice.fallback_hashtags(lacking, undeleted, limit))
+    creators, undeleted = views.tracked_creators(tables), tables["videos"].where(F.col("is_delete") == 0)
+    advice = hashtag_advice.fallback_hashtags(creators, undeleted, tables["video_hashtags"], tables["hashtags"], limit)
+    return for_accounts(views.accounts(tables), advice)
 
 
 def _slots(spark: SparkSession, data_dir: str, formula: slots.SlotFormula) -> DataFrame:
@@ -117,6 +115,6 @@ def scoring_readiness(spark: SparkSession, data_dir: str, day: date = TODAY) ->
 def daily_scoring(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """Train all models, run the daily job with them, and return how many rows it stored for each user."""
     warehouse, shelf, run = scratch_warehouse(spark, data_dir), scratch_shelf(spark), ScoringRun(day)
-    training.train_all(warehouse.current(), shelf, MIDNIGHT, run.version)
+    training.train_all(warehouse.current(), shelf, run.midnight, run.version)
     scoring.score_with_models(warehouse, shelf, run)
     return outputs.rows_per_user(warehouse.current(), run)

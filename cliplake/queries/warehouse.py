@@ -175,9 +175,9 @@ def backfill_periods(
 
 
 def recent_period_videos(
-    spark: SparkSession, data_dir: str, today: date = TODAY, overrides: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, day: date = TODAY, overrides: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The videos published yesterday, last week and last month. Each period can be overridden or skipped."""
-    wanted = periods.reporting_periods(today, overrides)
+    wanted = periods.reporting_periods(day, overrides)
     selected = periods.in_periods(open_tables(spark, data_dir)["videos"], "published_at", wanted)
     return pick(selected, "period video_id start_date end_date influencer_id published_at")

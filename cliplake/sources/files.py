@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
@@ -12,7 +13,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(root).toString()
@@ -33,6 +35,15 @@ class Folder:
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def row_groups(self, name: str) -> int | None:
+        """The number of row groups in a Parquet file, or ``None`` if the name is not that of a single file."""
+        if not self._files.isFile(self._at(name)):
+            return None
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._at(name), self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRowGroups().size()
+
     def make(self, name: str) -> str:
         """The path of a subfolder, which is made if it is missing."""
         self._files.mkdirs(self._at(name))
@@ -52,20 +63,14 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def read_json(self, name: str) -> Any:
-        stream = self._files.open(self._at(name))
-        try:
+        with closing(self._files.open(self._at(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a JSON file, so that readers see all of it or nothing. Fails if the name is taken."""
         draft = f"{name.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(draft), False)
-        try:
+        with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
         self.reveal(draft, name)
 
     def relative_path(self) -> Column:

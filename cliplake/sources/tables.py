@@ -11,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cliplake import schemas
 from cliplake.sources.files import Folder
 
+# The tables whose text costs far more to parse than to shuffle, each with its unique key.
+_TEXT_HEAVY = {"feed_videos": "arrival_id", "feed_selling": "arrival_id", "videos": "video_id", "landed_files": "path"}
+_WORTH_SPREADING = 512 * 1024
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a :class:`TableFolder`, a table store or a plain dict."""
@@ -35,7 +39,16 @@ class TableFolder:
         return name in schemas.TABLES and self._folder.has(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.location(name))
+        rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self.location(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _TEXT_HEAVY and self._is_unsplittable(f"{name}.parquet", cores):
+            return rows.repartition(cores, _TEXT_HEAVY[name])
+        return rows
+
+    def _is_unsplittable(self, file: str, cores: int) -> bool:
+        """A row group is read by one task, so a single export of a few large ones would leave most cores idle."""
+        row_groups = self._folder.row_groups(file)
+        return row_groups is not None and row_groups * 2 <= cores and self._folder.size(file) >= _WORTH_SPREADING
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cliplake import schemas
 from cliplake.operators import snapshots
 from cliplake.operators.ranking import last_per_key
+from cliplake.operators.upsert import split_touched
 from cliplake.sources.store import Change, TableStore
 from cliplake.streaming import files
 
@@ -24,7 +25,8 @@ def fold_into_summary(change: Change, batch: DataFrame) -> None:
     rows = snapshots.video_summary(change["videos"], latest)
     if VIDEO_SUMMARY in change:
         values = [name for name in rows.columns if name != "video_id"]
-        rows = last_per_key(rows.unionByName(change[VIDEO_SUMMARY]), ["video_id"], snapshots.RECENCY, values)
+        touched, rest = split_touched(change[VIDEO_SUMMARY], batch, ["video_id"])
+        rows = last_per_key(rows.unionByName(touched), ["video_id"], snapshots.RECENCY, values).unionByName(rest)
     change.replace(VIDEO_SUMMARY, rows)
 
 

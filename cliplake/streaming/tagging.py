@@ -9,6 +9,7 @@ from cliplake.operators import normalize
 from cliplake.operators.categories import tag_records
 from cliplake.operators.lexicon import Lexicon
 from cliplake.operators.ranking import first_per_key
+from cliplake.operators.upsert import split_touched
 from cliplake.plans import views
 from cliplake.sources.store import Change, TableStore
 from cliplake.streaming import files
@@ -23,10 +24,11 @@ def tag_first_arrivals(change: Change, batch: DataFrame) -> None:
     """Append a tag for each video of the batch that has none yet, from its earliest record, valid or not."""
     records = normalize.normalize_library(batch.where(is_filled("video_id")))
     needed = ["arrival_id", "run_at", "title_full", "title_brief", "extracted_hashtags"]
-    firsts = first_per_key(records, ["video_id"], ["arrival_id"], needed)
-    untagged = firsts.join(views.categories(change), "video_id", "anti")
+    known = views.categories(change).select("video_id")
     if TAGS in change:
-        untagged = untagged.join(change[TAGS], "video_id", "anti")
+        known = known.union(change[TAGS].select("video_id"))
+    known_in_batch, _ = split_touched(known, batch, ["video_id"])
+    untagged = first_per_key(records, ["video_id"], ["arrival_id"], needed).join(known_in_batch, "video_id", "anti")
     tagged = tag_records(untagged, Lexicon(change["category_lexicon"]))
     columns = ("video_id", "arrival_id", "run_at", "category AS core_category", "confidence_score")
     change.append(TAGS, tagged.selectExpr(*columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.times import run_id_of
 from cliplake.operators import merges, quality
-from cliplake.plans import collection, ingestion, staging
+from cliplake.plans import collection, ingestion, staging, views
 from cliplake.plans.staging import Retention
 from cliplake.plans.warehouse import Load, create_warehouse, link_hashtags
 from cliplake.queries import features, feeds
@@ -23,6 +23,7 @@ from tests.support import (
     feed_record,
     records,
     snapshot,
+    table,
     values,
     video,
     write_tables,
@@ -171,6 +172,20 @@ def test_features_of_a_loaded_warehouse_use_its_link_table(spark, loaded):
     assert values(view, "video_id", "total_products_linked") == [("late", 0), ("new", 0), ("old", 2)]
 
 
+def test_stored_latest_snapshots_are_used_only_while_they_are_right(spark, loaded, store):
+    def latest_views(change):
+        return values(views.video_summary(change), "video_id", "latest_views")
+
+    newer = table(spark, "metric_snapshots", snapshot(1, "new", datetime(2028, 1, 1), views_num=3))
+    with store.change() as change:
+        change.clone(loaded.current())
+        assert all("latest_snapshots" in file for file in views.newest_history(change).inputFiles())
+        change.append("metric_snapshots", newer)
+        assert latest_views(change) == [("late", 7), ("new", 3), ("old", 10)]
+        change.replace("metric_snapshots", newer)
+        assert latest_views(change) == [("new", 3)]
+
+
 def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, loaded, store):
     raw = collection.raw_feeds(tables)
     create_warehouse(store, tables)
@@ -185,6 +200,14 @@ def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, load
     assert store.current().number == version
 
 
+def test_a_finished_run_that_has_grown_is_reported(tables, loaded, caplog):
+    raw = collection.raw_feeds(tables)
+    assert ingestion.ingest(loaded, raw) == [] and "now has" not in caplog.text
+    late = raw["library"].where("arrival_id = 9").withColumn("arrival_id", F.lit(10))
+    assert ingestion.ingest(loaded, {**raw, "library": raw["library"].union(late)}) == []
+    assert f"run {run_id_of(SECOND)} was loaded with 3 records and now has 4" in caplog.text
+
+
 def test_the_stream_equals_the_batch_across_restarts_and_a_replay(tables, loaded, store, tmp_path):
     raw, landing = collection.raw_feeds(tables), str(tmp_path / "landing")
     create_warehouse(store, tables)

@@ -2,13 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from cliplake.cli import QUERIES
+from cliplake.operators.upsert import MergePolicy, upsert
 from cliplake.plans import views
 from cliplake.queries.common import MIDNIGHT
 from cliplake.sources.tables import TableFolder
-from tests.support import data_dir
+from tests.support import data_dir, values
 
 REPORTS = """
     normalize_selling validate_videos model_inputs tracked_features weekly_feature_backfill creator_daily_totals
@@ -41,12 +43,33 @@ def test_parsing_shuffles_nothing_and_reads_only_what_it_needs(spark, plan_of):
     assert "Exchange" not in plan and "ReadSchema: struct<arrival_id:bigint,video_title:string>" in plan
 
 
+@pytest.mark.parametrize(("rows_per_group", "is_spread"), [(10**6, True), (20, False)])
+def test_only_a_file_that_cannot_be_split_is_spread_before_parsing(spark, plan_of, tmp_path, rows_per_group, is_spread):
+    feed = pq.read_table(f"{data_dir('sf0.1')}/feed_videos.parquet")
+    pq.write_table(feed, tmp_path / "feed_videos.parquet", row_group_size=rows_per_group)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(QUERIES["caption_features"](spark, str(tmp_path)))) == (is_spread and has_idle_cores)
+
+
 def test_the_latest_snapshot_filters_at_the_scan_and_shrinks_before_its_one_shuffle(spark, plan_of):
     plan = plan_of(query(spark, "latest_snapshots"))
-    assert "LessThanOrEqual(snapshot_at" in plan and "partial_max_by" in plan
+    assert "LessThanOrEqual(snapshot_at" in plan and "partial_max(" in plan
     assert plan.count("hashpartitioning") == 1
 
 
+def test_a_small_batch_merges_without_shuffling_the_large_table(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    target = spark.range(100_000).selectExpr("id", "'old' AS name")
+    source = spark.range(99_999, 100_001).selectExpr("id", "'new' AS name")
+    merged = upsert(target, source, MergePolicy(keys=("id",), order=("name",), overwrite=("name",)))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(merged) and "BroadcastHashJoin LeftSemi" in plan_of(merged)
+    assert values(merged.groupBy("change", "name").count(), "change", "name", "count") == [
+        ("inserted", "new", 1),
+        ("unchanged", "old", 99_999),
+        ("updated", "new", 1),
+    ]
+
+
 def test_a_top_list_is_limited_before_the_shuffle(spark, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(query(spark, "creator_digest")))
 

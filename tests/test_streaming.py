@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from cliplake.operators import upsert
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.sources.tables import TableFolder
 from cliplake.streaming import files, snapshots, tagging
@@ -30,6 +31,14 @@ def deliveries(spark):
     return {"first": table(spark, "metric_snapshots", *first), "second": table(spark, "metric_snapshots", *second)}
 
 
+@pytest.fixture(params=["whole table", "touched rows"])
+def either_merge(request, monkeypatch):
+    """Run a test also as if the stored tables were large and each batch small."""
+    if request.param == "touched rows":
+        monkeypatch.setattr(upsert, "is_small", lambda rows: not rows.inputFiles())
+
+
+@pytest.mark.usefixtures("either_merge")
 @pytest.mark.parametrize("max_files", [None, 1])
 def test_a_late_row_does_not_replace_a_newer_summary(spark, warehouse, landing, max_files):
     for name, rows in deliveries(spark).items():
@@ -67,6 +76,7 @@ def test_daily_totals_count_a_replayed_batch_once(spark, warehouse, landing, mon
     ]
 
 
+@pytest.mark.usefixtures("either_merge")
 def test_a_video_is_tagged_once_by_its_first_record(spark, warehouse, landing, monkeypatch):
     monkeypatch.setattr(tagging, "MAX_FOLDERS", 1)
     batches = {
