@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import exact_sum, or_zero, whole_quotient
 from cliplake.operators.ranking import first_per_key
-from cliplake.operators.skew import computed_once, spread_join
+from cliplake.operators.skew import computed_once, many_to_many_join, spread_join
 
 ACCOUNT = ("user_id", "influencer_id")
 
@@ -35,7 +35,7 @@ def for_accounts(accounts: DataFrame, per_creator: DataFrame) -> DataFrame:
 
 def account_videos(accounts: DataFrame, videos: DataFrame) -> DataFrame:
     """One row for each account and video of its creator."""
-    return spread_join(videos, accounts, "influencer_id", spread_by=["video_id"])
+    return many_to_many_join(videos, accounts, "influencer_id", left_id="video_id", right_id="user_id")
 
 
 def served_users(accounts: DataFrame, live: DataFrame) -> DataFrame:

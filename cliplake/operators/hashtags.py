@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cliplake.functions import scales, text
 from cliplake.functions.numbers import or_zero, ratio
 from cliplake.operators.normalize import hashtag_reach
-from cliplake.operators.skew import spread_join
+from cliplake.operators.skew import many_to_many_join, spread_join
 
 MAX_ENGAGEMENT_RATE = 99.9999
 UNKNOWN_COMPETITION_SCORE = 0.5
@@ -97,7 +97,7 @@ def missing_links(videos: DataFrame, hashtags: DataFrame, links: DataFrame) -> D
     names = F.array_distinct(F.transform(text.hashtags("title_full"), lambda tag: F.lower(tag)))
     used = videos.select("video_id", F.explode(names).alias("tag_name"))
     named = hashtags.select("tag_id", text.tag_name("tag_title").alias("tag_name"))
-    matched = spread_join(used, named, "tag_name", spread_by=["video_id"])
+    matched = many_to_many_join(used, named, "tag_name", left_id="video_id", right_id="tag_id")
     return matched.join(_distinct(links), ["video_id", "tag_id"], "anti")
 
 

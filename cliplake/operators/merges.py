@@ -167,13 +167,8 @@ def merge_categories(stored: DataFrame | None, tags: DataFrame, known_videos: Da
 
 def listed_product_links(videos: DataFrame) -> DataFrame:
     """The links that ``videos.product_ids`` holds, each at its first position."""
-    return videos.select(
-        "video_id", "product_ids", F.explode(F.array_distinct(F.array_compact("product_ids"))).alias("product_id")
-    ).select(
-        "video_id",
-        "product_id",
-        F.array_position("product_ids", F.col("product_id")).cast("int").alias("position_in_video"),
-    )
+    listed = videos.select("video_id", F.posexplode("product_ids").alias("index", "product_id")).dropna()
+    return listed.groupBy("video_id", "product_id").agg((F.min("index") + 1).alias("position_in_video"))
 
 
 def listed_categories(videos: DataFrame) -> DataFrame:

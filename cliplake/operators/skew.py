@@ -53,6 +53,20 @@ def salts_needed(rows: DataFrame, key: str) -> dict[int, int]:
     return {bucket: math.ceil(count / fair_share) for bucket, count in counts.items() if count > max(fair_share, 1)}
 
 
+def _ways(key: str, salts: Mapping[int, int]) -> Column:
+    entries = ", ".join(f"{bucket}, {count}" for bucket, count in sorted(salts.items()))
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _bucket(key)), F.lit(1)) if salts else F.lit(1)
+
+
+def _one_salt(ways: Column, spread_by: Sequence[str]) -> Column:
+    """A hash and not a random number, so that a retried task repeats itself."""
+    return F.pmod(F.xxhash64(*spread_by), ways).cast("int")
+
+
+def _every_salt(ways: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), ways - 1))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -64,15 +78,13 @@ def salted_join(
 ) -> DataFrame:
     """Join on ``keys``, dealing the ``rows`` of each hot bucket of the first key over its number of ``salts``.
 
-    Only those buckets' rows of ``other`` are copied. The salt is a hash of ``spread_by`` and not random, so a
-    retried task repeats itself. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    They are dealt by the ``spread_by`` columns, and only those buckets' rows of ``other`` are copied. ``how`` is
+    ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if not salts:
         return rows.join(other, list(keys), how)
-    entries = ", ".join(f"{bucket}, {count}" for bucket, count in sorted(salts.items()))
-    ways = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _bucket(keys[0])), F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    ways = _ways(keys[0], salts)
+    dealt, copied = rows.withColumn("_salt", _one_salt(ways, spread_by)), other.withColumn("_salt", _every_salt(ways))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,3 +105,16 @@ def spread_join(
     keys = [on] if isinstance(on, str) else on
     salts = {} if is_small(other) else salts_needed(rows if skewed_like is None else skewed_like, keys[0])
     return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, *, left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
+
+    Each side is dealt by its own id and copied for the other's salts, which cuts a hot key's output into a grid.
+    """
+    if is_small(left) or is_small(right):
+        return left.join(right, key)
+    down, across = _ways(key, salts_needed(left, key)), _ways(key, salts_needed(right, key))
+    rows = left.withColumn("_row", _one_salt(down, [left_id])).withColumn("_column", _every_salt(across))
+    columns = right.withColumn("_column", _one_salt(across, [right_id])).withColumn("_row", _every_salt(down))
+    return rows.join(columns, [key, "_row", "_column"]).drop("_row", "_column")

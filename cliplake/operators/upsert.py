@@ -28,12 +28,12 @@ class MergePolicy:
 def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a batch may touch, and those that it cannot.
 
-    The keys of a small batch are broadcast, so that the bulk of a large table is copied without a shuffle. A large
+    Spark broadcasts the keys of a small batch, so the bulk of a large table is copied without a shuffle. A large
     batch may touch any row.
     """
     if is_small(stored) or not is_small(batch):
         return stored, stored.limit(0)
-    wanted = materialize(batch.select(*keys).distinct(), "keys")
+    wanted = batch.select(*keys).distinct()
     return stored.join(wanted, list(keys), "semi"), stored.join(wanted, list(keys), "anti")
 
 
@@ -53,6 +53,8 @@ def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) ->
         ).alias("_present"),
     )
     target = source.select(*policy.keys).limit(0) if target is None else target.drop("change")
+    if is_small(source) and not is_small(target):
+        reduced = materialize(reduced, "batch")
     columns = {name: F.col(name) for name in target.columns}
 
     def stored(name: str) -> Column:
@@ -66,6 +68,6 @@ def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) ->
         **{name: F.when(is_new, F.col(f"_first.{name}")).otherwise(stored(name)) for name in policy.keep},
         "change": F.when(is_new, "inserted").when(is_untouched, "unchanged").otherwise("updated"),
     }
-    touched, rest = split_touched(target.withColumn("_stored", F.lit(True)), source, policy.keys)
+    touched, rest = split_touched(target.withColumn("_stored", F.lit(True)), reduced, policy.keys)
     joined = touched.join(reduced, list(policy.keys), "full").unionByName(rest, allowMissingColumns=True)
     return joined.select(*(column.alias(name) for name, column in merged.items()))

@@ -104,41 +104,60 @@ def retrain_and_forecast(warehouse: TableStore, shelf: ModelShelf, run: ScoringR
     return warehouse["forecasts"]
 
 
+@dataclass(frozen=True)
+class Models:
+    """The saved models of one version. Without a category classifier, the lexicon tags."""
+
+    viral: ViralModel
+    tier: TierModel
+    clusters: ClusterModel
+    forecaster: Forecaster
+    category: CategoryModel | None = None
+
+    @classmethod
+    def load(cls, shelf: ModelShelf, version: str) -> "Models":
+        kinds = [ViralModel, TierModel, ClusterModel, Forecaster]
+        if shelf.entry(CategoryModel, version):
+            kinds.append(CategoryModel)
+        return cls(*run_together(shelf.spark, *(partial(shelf.load, kind, version) for kind in kinds)))
+
+    def score(self, videos: DataFrame) -> DataFrame:
+        return self.clusters.assign(self.tier.score(self.viral.score(videos)))
+
+
+def _score_and_advise(
+    change: Change, models: Models, served: DataFrame, run: ScoringRun, summarizer: Summarizer | None
+) -> None:
+    videos = models.score(views.feature_view(change, run.midnight, tracked_only=True))
+    scored = materialize(videos.select(*ADVICE_INPUTS, "title_full", *predictions.SCORES), "scored-videos")
+    digest = F.col("digest") if summarizer is None else summarized(F.col("digest"), summarizer)
+    briefs = digests.creator_digest(scored).select("influencer_id", digest.alias("digest"))
+    what_to_make = content.advice_from_scores(scored).join(briefs, "influencer_id")
+    advice = _advise(change, served, what_to_make, slots.best_slots(scored, slots.WITH_MODELS))
+    run_together(
+        change.spark,
+        partial(store_advice, change, advice, run),
+        partial(outputs.upsert_predictions, change, accounts.account_videos(served, scored), run),
+    )
+
+
 def score_with_models(
     warehouse: TableStore, shelf: ModelShelf, run: ScoringRun, summarizer: Summarizer | None = None
 ) -> None:
     """The daily job: tag new videos, score tracked ones, and replace predictions, advice and forecasts.
 
     It fails, and publishes nothing, if input is missing, a model is missing or broken, or no current
-    recommendation would be left. Only the category classifier is optional: without it, the lexicon tags.
-    Content advice carries a digest of the creator's best videos, shortened by the summariser if one is given.
+    recommendation would be left. Content advice carries a digest of the creator's best videos, shortened by the
+    summariser if one is given.
     """
-    together = partial(run_together, warehouse.spark)
     with warehouse.change() as change:
         counts = readiness.require(readiness.input_counts(change))
-        kinds = [ViralModel, TierModel, ClusterModel, Forecaster]
-        if shelf.entry(CategoryModel, run.version):
-            kinds.append(CategoryModel)
-        models = dict(zip(kinds, together(*(partial(shelf.load, kind, run.version) for kind in kinds)), strict=True))
-        served = _served_accounts(change)
-
-        def score_and_advise() -> None:
-            rows = views.feature_view(change, run.midnight, tracked_only=True)
-            rows = models[ClusterModel].assign(models[TierModel].score(models[ViralModel].score(rows)))
-            scored = materialize(rows.select(*ADVICE_INPUTS, "title_full", *predictions.SCORES), "scored-videos")
-            digest = F.col("digest") if summarizer is None else summarized(F.col("digest"), summarizer)
-            briefs = digests.creator_digest(scored).select("influencer_id", digest.alias("digest"))
-            what_to_make = content.advice_from_scores(scored).join(briefs, "influencer_id")
-            advice = _advise(change, served, what_to_make, slots.best_slots(scored, slots.WITH_MODELS))
-            together(
-                partial(store_advice, change, advice, run),
-                partial(outputs.upsert_predictions, change, accounts.account_videos(served, scored), run),
-            )
-
-        together(
-            score_and_advise,
-            partial(tagging.add_missing_categories, change, models.get(CategoryModel), run.version),
-            partial(_store_forecasts, change, models[Forecaster], views.daily_totals(change), served, run),
+        models, served = Models.load(shelf, run.version), _served_accounts(change)
+        run_together(
+            warehouse.spark,
+            partial(_score_and_advise, change, models, served, run, summarizer),
+            partial(tagging.add_missing_categories, change, models.category, run.version),
+            partial(_store_forecasts, change, models.forecaster, views.daily_totals(change), served, run),
         )
         counts |= readiness.require(readiness.output_counts(change, run))
     readiness.write_summary(warehouse, run, counts)

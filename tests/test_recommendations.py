@@ -116,7 +116,7 @@ def test_predictions_keep_their_first_day_and_other_versions(spark, folder, stor
     tables, earlier = TableFolder(spark, folder), date(2026, 5, 10)
     scored = accounts.account_videos(views.accounts(tables), views.scored_without_models(tables))
     rescored = scored.where("video_id = 'a'").withColumn("cluster_id", F.lit(3))
-    for rows, run in [(scored, ScoringRun(earlier, "v0.9")), (scored, ScoringRun(earlier)), (rescored, RUN)]:
+    for rows, run in [(scored, ScoringRun(earlier, "v0.9")), (scored, ScoringRun(earlier)), *[(rescored, RUN)] * 2]:
         with store.change() as change:
             outputs.upsert_predictions(change, rows, run)
 
