@@ -37,21 +37,24 @@ def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> t
     return stored.join(wanted, list(keys), "semi"), stored.join(wanted, list(keys), "anti")
 
 
+def _one_row_per_key(source: DataFrame, policy: MergePolicy) -> DataFrame:
+    order = F.struct(*policy.order)
+    present = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in policy.overwrite_if_present)
+    groups = [
+        (policy.keep, F.min_by(F.struct(*policy.keep), order).alias("_first")),
+        (policy.overwrite, F.max_by(F.struct(*policy.overwrite), order).alias("_last")),
+        (policy.overwrite_if_present, F.struct(*present).alias("_present")),
+    ]
+    return source.groupBy(*policy.keys).agg(F.lit(True).alias("_merged"), *(value for names, value in groups if names))
+
+
 def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) -> DataFrame:
     """The target after the merge, with ``change`` saying whether it inserted, updated or left each row.
 
     The source is first reduced to one row per key by an aggregate, so a hot key costs one row per task, and any
     number of runs merge in a single pass with the same outcome as one after the other. A missing target is empty.
     """
-    order = F.struct(*policy.order)
-    reduced = source.groupBy(*policy.keys).agg(
-        F.lit(True).alias("_merged"),
-        F.min_by(F.struct(*policy.keep), order).alias("_first"),
-        F.max_by(F.struct(*policy.overwrite), order).alias("_last"),
-        F.struct(
-            *(F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in policy.overwrite_if_present)
-        ).alias("_present"),
-    )
+    reduced = _one_row_per_key(source, policy)
     target = source.select(*policy.keys).limit(0) if target is None else target.drop("change")
     if is_small(source) and not is_small(target):
         reduced = materialize(reduced, "batch")

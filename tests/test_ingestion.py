@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliplake.functions.times import run_id_of
-from cliplake.operators import merges, quality
+from cliplake.operators import merges, quality, upsert
 from cliplake.plans import collection, ingestion, staging, views
 from cliplake.plans.staging import Retention
 from cliplake.plans.warehouse import Load, create_warehouse, link_hashtags
@@ -200,6 +200,15 @@ def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, load
     assert store.current().number == version
 
 
+def test_a_small_load_into_a_large_warehouse_gives_the_same_tables(tables, loaded, store, monkeypatch):
+    def is_from_the_batch(rows):
+        return any("/staged_" in file or "/batch-" in file for file in rows.inputFiles())
+
+    monkeypatch.setattr(upsert, "is_small", is_from_the_batch)
+    ingestion.ingest(create_warehouse(store, tables), collection.raw_feeds(tables))
+    assert_same_warehouse(store, loaded)
+
+
 def test_a_finished_run_that_has_grown_is_reported(tables, loaded, caplog):
     raw = collection.raw_feeds(tables)
     assert ingestion.ingest(loaded, raw) == [] and "now has" not in caplog.text
