@@ -5,6 +5,7 @@ a tree: bounded bundles of passages first, then bundles of their summaries, unti
 is read in full, and the bundles of one report spread over the whole cluster.
 """
 
+import math
 import re
 import textwrap
 from collections import Counter
@@ -25,6 +26,12 @@ from cliplake.session import materialize
 MIN_LENGTH = 50
 PASSAGES_PER_BUNDLE = 64
 
+_SENTENCE_END = r"(?<=[.!?])\s+"
+# A run-on sentence counts as several, so that choosing sentences always shortens a full window.
+_SENTENCE_PIECE = r"(?s)\S.{0,499}"
+# Words of four letters or more, except the labels in a passage.
+_CONTENT_WORD = r"\b[^\W\d]{4,}\b(?!:)"
+
 Summarize = Callable[[list[str]], list[str]]
 
 
@@ -64,18 +71,25 @@ def key_sentences(count: int = 3, window: int = 20_000) -> Summarizer:
     """For use without a language model: the opening sentence, and those whose words recur most in the text."""
 
     def extract(text: str) -> str:
-        pieces = (piece for part in re.split(r"(?<=[.!?])\s+", text) for piece in re.findall(r"(?s)\S.{0,499}", part))
-        opening, *rest = list(dict.fromkeys(pieces)) or [""]
-        words = {sentence: set(re.findall(r"\b[^\W\d]{4,}\b(?!:)", sentence.lower())) for sentence in rest}
+        sentences = (piece for part in re.split(_SENTENCE_END, text) for piece in re.findall(_SENTENCE_PIECE, part))
+        opening, *rest = list(dict.fromkeys(sentences)) or [""]
+        words = {sentence: set(re.findall(_CONTENT_WORD, sentence.lower())) for sentence in rest}
         recurrence = Counter(word for found in words.values() for word in found)
+
+        def worth(sentence: str) -> float:
+            return sum(recurrence[word] for word in words[sentence]) / math.sqrt(len(words[sentence]) + 1)
+
         chosen = [opening]
         while words and len(chosen) < count:
-            chosen.append(max(words, key=lambda one: sum(map(recurrence.get, words[one])) / (len(words[one]) + 5)))
+            chosen.append(max(words, key=worth))
             for covered in words.pop(chosen[-1]):
-                recurrence[covered] = 0
+                del recurrence[covered]
         return " ".join(chosen)
 
-    return Summarizer("key_sentences", lambda: lambda texts: [extract(text) for text in texts], window)
+    def load() -> Summarize:
+        return lambda texts: [extract(text) for text in texts]
+
+    return Summarizer("key_sentences", load, window)
 
 
 def summarized(text: Column, summarizer: Summarizer) -> Column:
@@ -106,6 +120,8 @@ def summarized(text: Column, summarizer: Summarizer) -> Column:
 
 def summarize_reports(passages: DataFrame, summarizer: Summarizer, bundle_size: int = PASSAGES_PER_BUNDLE) -> DataFrame:
     """Per creator and period of the report passages: ``video_count``, ``summary`` and the ``summarizer`` used."""
+    if bundle_size < 2:
+        raise ValueError("a bundle must hold at least two passages")
     sizes = passages.groupBy(*REPORT).agg(F.count("*").alias("video_count"))
     bundles, is_last = F.col("bundles"), F.col("bundles") == 1
     level = (

@@ -7,6 +7,8 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ log = logging.getLogger(__name__)
 _SLICE = "feed string, slice_no int, start_date date, end_date date"
 
 
+class FailedSliceError(RuntimeError):
+    """A slice could not be written. All slices before it are finished."""
+
+
 @dataclass(frozen=True)
 class History:
     """The ``rows`` of one feed, the ``day`` that dates each of them, their entity ``key`` and how to slice them."""
@@ -64,8 +70,9 @@ def backfill(
     """Write the unfinished slices in order, and return all finished slices with their counts.
 
     One step scans a feed once, writes up to ``slices_per_step`` slices and records them as finished together with
-    their data. A failure stops the job, and the next start redoes only that step. A slice whose dates have changed,
-    such as a clipped last one, counts as unfinished. A dry run returns the unfinished slices and writes nothing.
+    their data. The job stops at the first slice that fails, and the next start resumes there. A slice whose dates
+    have changed, such as a clipped last one, counts as unfinished. A dry run returns the unfinished slices and
+    writes nothing.
     """
     pending = {history.feed: _pending(store, history) for history in histories}
     if dry_run:
@@ -73,10 +80,22 @@ def backfill(
     for history in histories:
         slices = list(pending[history.feed].items())
         for first in range(0, len(slices), slices_per_step):
-            _write_slices(store, history, dict(slices[first : first + slices_per_step]))
+            _write_until_failure(store, history, slices[first : first + slices_per_step])
     return store["finished_slices"]
 
 
+def _write_until_failure(store: TableStore, history: History, slices: list[tuple[int, Period]]) -> None:
+    """Write slices in one step. If it fails, halve it, so that the slices before the bad one are still finished."""
+    try:
+        _write_slices(store, history, dict(slices))
+    except (PySparkException, Py4JJavaError) as error:
+        if len(slices) == 1:
+            raise FailedSliceError(f"{history.feed} slice {slices[0][0]} ({slices[0][1]}) failed") from error
+        middle = len(slices) // 2
+        _write_until_failure(store, history, slices[:middle])
+        _write_until_failure(store, history, slices[middle:])
+
+
 def _write_slices(store: TableStore, history: History, slices: dict[int, Period]) -> None:
     number = F.col("slice_no")
     rows = history.rows.withColumn("slice_no", history.slicing.number(history.day)).where(number.isin(*slices))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliplake.operators.periods import Period, Slicing, in_periods, reporting_periods
-from cliplake.plans.backfill import History, backfill
+from cliplake.plans.backfill import FailedSliceError, History, backfill
 from tests.support import table, values
 
 
@@ -62,13 +62,15 @@ def test_a_dry_run_lists_the_slices_and_writes_nothing(store, history):
     assert store.folder.names() == []
 
 
-def test_a_backfill_stops_at_a_failed_slice_and_resumes_there(store, history):
+@pytest.mark.parametrize("slices_per_step", [1, 32])
+def test_a_backfill_stops_at_a_failed_slice_and_resumes_there(store, history, slices_per_step):
     breaks_on_the_fifth = F.when(F.dayofmonth("day") == 5, F.raise_error(F.lit("bad day"))).otherwise(F.col("key"))
     with store.change() as change:
         change.replace("source", history.rows)
     failing = replace(history, rows=store["source"].withColumn("key", breaks_on_the_fifth))
-    with pytest.raises(Exception, match="bad day"):
-        backfill(store, [failing], slices_per_step=1)
+    with pytest.raises(FailedSliceError, match="library slice 3") as failure:
+        backfill(store, [failing], slices_per_step=slices_per_step)
+    assert "bad day" in str(failure.value.__cause__)
     assert counts(store["finished_slices"]) == [(1, 3, 1), (2, 0, 0)]
     written_before = store.current().folders("library")
 
