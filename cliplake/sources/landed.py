@@ -31,7 +31,7 @@ ENVELOPE_PATHS = (
     "$.data.data",
 )
 
-_RATE_FIELDS = (("library", "engagement_rate"), ("library", "likes_per_views"), ("selling", "interact_ratio"))
+_RATE_FIELDS = {"library": ("engagement_rate", "likes_per_views"), "selling": ("interact_ratio",)}
 _FEED_FOLDER = "^feed=([^/]+)/"
 
 
@@ -98,10 +98,13 @@ def feed_records(opened: DataFrame) -> DataFrame:
         feed: F.when(read_as == feed, F.col("element").try_cast(f"struct<{schema}>"))
         for feed, schema in schemas.FEED_RECORDS.items()
     }
-    with_rates = {feed: F.col(feed) for feed in typed}
-    for feed, name in _RATE_FIELDS:
-        with_rates[feed] = with_rates[feed].withField(name, rate_text("element", name))
-    records = listed_elements(opened).withColumns(typed).withColumns(with_rates)
+    records = listed_elements(opened).withColumns(typed)
+    for feed, names in _RATE_FIELDS.items():
+        record = F.col(feed)
+        for name in names:
+            record = record.withField(name, rate_text("element", name))
+        # The null test is a second use of the column. With only one, Spark would repeat its cast for every field.
+        records = records.withColumn(feed, F.when(F.isnotnull(feed), record))
     return records.select("path", "landed_at", "position", "feed", *typed)
 
 

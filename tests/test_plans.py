@@ -51,6 +51,11 @@ def test_only_a_file_that_cannot_be_split_is_spread_before_parsing(spark, plan_o
     assert ("Exchange" in plan_of(QUERIES["caption_features"](spark, str(tmp_path)))) == (is_spread and has_idle_cores)
 
 
+def test_a_page_is_parsed_once_and_each_record_is_cast_once_per_feed(spark, plan_of):
+    plan = plan_of(query(spark, "unwrap_response_pages"))
+    assert (plan.count("parseJson"), plan.count("try_cast(element")) == (1, 3)
+
+
 def test_the_latest_snapshot_filters_at_the_scan_and_shrinks_before_its_one_shuffle(spark, plan_of):
     plan = plan_of(query(spark, "latest_snapshots"))
     assert "LessThanOrEqual(snapshot_at" in plan and "partial_max(" in plan
