@@ -101,8 +101,8 @@ def _write_slices(store: TableStore, history: History, slices: dict[int, Period]
     rows = history.rows.withColumn("slice_no", history.slicing.number(history.day)).where(number.isin(*slices))
     names = [str(slice_no) for slice_no in slices]
     with store.change() as change:
-        # Rebalancing gathers each slice into few files, and still splits a slice that is too large for one task.
-        change.replace_partitions(history.feed, rows.hint("rebalance", "slice_no"), number, clear=names)
+        # Every task writes its own rows of each slice, so nothing is shuffled and a large slice holds nobody up.
+        change.replace_partitions(history.feed, rows, number, clear=names)
         counts = (
             change.read(history.feed, names)
             .groupBy("slice_no")
