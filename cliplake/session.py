@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.sources.files import Folder
 
-# The library gives the same results without these; they make it faster or more lenient.
+# The library gives the same results without these; they make it faster.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
+_scope: ContextVar[list[str] | None] = ContextVar("scratch folders of the current scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -42,8 +45,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder in shared storage. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    """Make a new, uniquely named folder in shared storage. It goes when its scope or the application ends."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    if (made := _scope.get()) is not None:
+        made.append(name)
+    return Folder(spark, shared_folder(spark)).make_temporary(name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends, so that a long job does not pile them up."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for name in made:
+            Folder(spark, shared_folder(spark)).release(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -59,5 +78,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order. The first failure is raised."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -1,12 +1,14 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Folders and small metadata files on whatever file system Spark is configured for."""
 
 import json
 import uuid
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+# What this process has made. It is all that the library ever removes.
+_OWN_PATHS: set[str] = set()
 
 
 class Folder:
@@ -35,15 +37,6 @@ class Folder:
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
 
-    def row_groups(self, name: str) -> int | None:
-        """The number of row groups in a Parquet file, or ``None`` if the name is not that of a single file."""
-        if not self._files.isFile(self._at(name)):
-            return None
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._at(name), self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(source)) as reader:
-            return reader.getRowGroups().size()
-
     def make(self, name: str) -> str:
         """The path of a subfolder, which is made if it is missing."""
         self._files.mkdirs(self._at(name))
@@ -55,8 +48,23 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         path = self.make(name)
         self._files.deleteOnExit(self._at(name))
+        self.note_own(name)
         return path
 
+    def note_own(self, name: str) -> None:
+        """Record that this process has just made a file or folder."""
+        _OWN_PATHS.add(f"{self.path}/{name}")
+
+    def is_own(self, name: str) -> bool:
+        return f"{self.path}/{name}" in _OWN_PATHS
+
+    def release(self, name: str) -> None:
+        """Remove a file or folder if this process made it. Anything else is left alone."""
+        if self.is_own(name):
+            _OWN_PATHS.discard(f"{self.path}/{name}")
+            self._files.cancelDeleteOnExit(self._at(name))
+            self._files.delete(self._at(name), True)
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its final name in one step. Fails if that name is taken."""
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
@@ -72,8 +80,3 @@ class Folder:
         with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
         self.reveal(draft, name)
-
-    def relative_path(self) -> Column:
-        """In a file scan below this folder, the path of the current file from here."""
-        decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self.path.rstrip("/")) + 2))

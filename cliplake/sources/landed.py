@@ -5,15 +5,17 @@ gets a ``problem`` and yields no records.
 """
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake import schemas
-from cliplake.functions.documents import first_array, rate_text
+from cliplake.functions.documents import allow_repeated_keys, first_array, rate_text
 from cliplake.functions.figures import parse_count, parse_rate
 from cliplake.functions.text import empty_as_null
 from cliplake.sources.files import Folder
+from cliplake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,26 @@ ENVELOPE_PATHS = (
 
 _RATE_FIELDS = {"library": ("engagement_rate", "likes_per_views"), "selling": ("interact_ratio",)}
 _FEED_FOLDER = "^feed=([^/]+)/"
+_SCHEME_AND_HOST = "^[^/:]+:(//[^/]*)?"
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """One row for each matching file below ``folder``: its ``path`` from there, ``landed_at`` and ``content``.
+
+    Spark's scan passes over files of no bytes. They are added from its listing, with null time and content.
+    """
+    root = Folder(spark, folder).path
+    scan = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+    def relative(address: str) -> Column:
+        decoded = F.url_decode(F.replace(F.regexp_replace(address, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2)).alias("path")
+
+    landed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at")
+    files = scan.select(relative("_metadata.file_path"), landed_at, "content")
+    listed = small_table(spark, [(address,) for address in scan.inputFiles()], "address string")
+    empty = listed.select(relative("address")).join(files.select("path"), "path", "anti")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def read_json_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -40,18 +62,16 @@ def read_json_files(spark: SparkSession, folder: str, pattern: str = "*.json") -
 
     Files under a subfolder named ``feed=<name>`` belong to that feed, and their path counts from there.
     """
-    root = Folder(spark, folder)
-    files = spark.read.load(root.path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    path = root.relative_path()
-    return files.select(
-        F.regexp_replace(path, _FEED_FOLDER, "").alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        empty_as_null(F.regexp_extract(path, _FEED_FOLDER, 1)).alias("feed"),
+    return read_files(spark, folder, pattern).select(
+        F.regexp_replace("path", _FEED_FOLDER, "").alias("path"),
+        "landed_at",
+        empty_as_null(F.regexp_extract("path", _FEED_FOLDER, 1)).alias("feed"),
         F.col("content").cast("string").alias("body"),
     )
 
 
 def _with_elements(files: DataFrame, paths: tuple[str, ...]) -> DataFrame:
+    allow_repeated_keys(files.sparkSession)
     return files.withColumn("body", first_array("body", paths)).select("*", "body.*").drop("body")
 
 

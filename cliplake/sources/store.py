@@ -8,11 +8,13 @@ So every write goes to a new folder, and a small numbered JSON file says which f
     <root>/metric_snapshots/<write id>/part=2026-05-24/*.parquet
 
 Creating the next numbered file publishes a change. Until then readers see the earlier state, and a job that
-fails leaves nothing but unlisted folders. Files are never overwritten or deleted.
+fails leaves nothing but unlisted folders. Files are never overwritten.
 """
 
 import copy
+import threading
 import uuid
+from collections import deque
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -26,13 +28,16 @@ from cliplake.sources.tables import empty_table
 
 _PARTITION = "part"
 
+# On some file systems a rename replaces its target, so the jobs of one process publish in turn.
+_PUBLISHING = threading.Lock()
+
 
 class MissingTableError(KeyError):
     """A job needs a table that the store does not hold."""
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job published first. Nothing was changed; run the job again."""
+    """Another job changed the same table first. Nothing was changed; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -129,7 +134,14 @@ class Change(StoreVersion):
         self._list(name, rows, file_format, self._write(name, rows, None, file_format))
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows without touching the stored ones, and return a scan of what was added."""
+        """Add rows without touching the stored ones, and return a scan of what was added.
+
+        Stored columns keep their place and type. A column that only one side has is null on the other.
+        """
+        if name in self:
+            stored = self.read_folders(name, [])
+            typed = rows.withColumns({key: rows[key].cast(kind) for key, kind in stored.dtypes if key in rows.columns})
+            rows = stored.unionByName(typed, allowMissingColumns=True)
         written = self._write(name, rows, partition, PARQUET)
         self._list(name, rows, PARQUET, self._without(name, ()) | written)
         return self.read_folders(name, list(written))
@@ -168,23 +180,35 @@ class Change(StoreVersion):
         path = f"{self._folder.path}/{subfolder}"
         if partition is None:
             rows.write.save(path, file_format.name, **file_format.options)
-            return {path: None}
-        keyed = rows.withColumn(_PARTITION, partition.cast("string"))
-        keyed.write.save(path, file_format.name, partitionBy=_PARTITION, **file_format.options)
-        return {f"{path}/{entry}": unquote(entry.partition("=")[2]) for entry in self._folder.names(subfolder)}
+            written = {subfolder: None}
+        else:
+            keyed = rows.withColumn(_PARTITION, partition.cast("string"))
+            keyed.write.save(path, file_format.name, partitionBy=_PARTITION, **file_format.options)
+            written = {f"{subfolder}/{part}": unquote(part.partition("=")[2]) for part in self._folder.names(subfolder)}
+        for folder in written:
+            self._folder.note_own(folder)
+        return {f"{self._folder.path}/{folder}": key for folder, key in written.items()}
 
     def _list(self, name: str, rows: DataFrame, file_format: FileFormat, folders: dict[str, str | None]) -> None:
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         self._state["tables"][name] = {"schema": schema, "format": asdict(file_format), "folders": folders}
 
 
+def _listed(state: dict[str, Any]) -> set[str]:
+    return {path for table in state["tables"].values() for path in table["folders"]}
+
+
 class TableStore:
-    """A folder of stored tables. It is meant for one writer at a time and any number of readers."""
+    """A folder of stored tables, for any number of readers and of writers that change different tables.
+
+    A folder that this process wrote is removed once it has been out of use for ``keep_versions`` of its changes.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 8) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._newest = max((int(name.removesuffix(".json")) for name in self.folder.names("versions")), default=0)
+        self._retired: deque[set[str]] = deque([set()] * keep_versions)
 
     def __contains__(self, name: str) -> bool:
         return name in self.current()
@@ -203,15 +227,30 @@ class TableStore:
         after = copy.deepcopy(before)
         yield Change(self.spark, self.folder, number + 1, after)
         if after != before:
-            try:
-                self.folder.write_json(_version_file(number + 1), after)
-            except FileExistsError as error:
-                raise ConcurrentChangeError(f"version {number + 1} of {self.folder.path} exists already") from error
+            with _PUBLISHING:
+                self._publish(before, after)
+
+    def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
+        """Apply a change on top of whatever was published meanwhile, unless that touched the same entries."""
+        number, state = self._load()
+        in_use = _listed(state) | _listed(after)
+        for section, entries in after.items():
+            for name in (name for name, entry in entries.items() if entry != before[section].get(name)):
+                if state[section].get(name) != before[section].get(name):
+                    raise ConcurrentChangeError(f"{name} of {self.folder.path} was changed meanwhile")
+                state[section][name] = entries[name]
+        try:
+            self.folder.write_json(_version_file(number + 1), state)
+        except FileExistsError:
+            return self._publish(before, after)
+        self._retired.append(in_use - _listed(state))
+        for path in self._retired.popleft() - _listed(state):
+            self.folder.release(path.removeprefix(f"{self.folder.path}/"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version no longer uses, for the storage's own clean-up to reclaim.
 
-        The writes of a change that is still in the making are not listed.
+        The writes of a change that began at the newest version are not listed. Ask while no older one is running.
         """
         current = self.current()
         superseded = []

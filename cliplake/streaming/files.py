@@ -1,13 +1,17 @@
 """File streams that feed a table store exactly once."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cliplake.session import scratch_scope
 from cliplake.sources.files import Folder
-from cliplake.sources.store import Change, TableStore
+from cliplake.sources.store import Change, ConcurrentChangeError, TableStore
+
+log = logging.getLogger(__name__)
 
 
 def land(rows: DataFrame, landing: str, name: str) -> None:
@@ -39,11 +43,21 @@ def start(
 ) -> StreamingQuery:
     """Start a stream whose progress is saved inside the store.
 
-    It takes what has landed and stops, or, given an interval such as ``1 minute``, keeps running.
+    It takes what has landed and stops, or, given an interval such as ``1 minute``, keeps running. A batch that
+    loses a table to another job is worked again on the newer state. Its scratch space is freed as soon as it is done.
     """
+
+    def handle_until_published(batch: DataFrame, batch_id: int) -> None:
+        while True:
+            try:
+                with scratch_scope(store.spark):
+                    return handle(batch, batch_id)
+            except ConcurrentChangeError as error:
+                log.info("batch %d of %s starts again: %s", batch_id, name, error)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{store.folder.path}/stream_progress/{name}"
-    return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=progress)
+    return stream.writeStream.foreachBatch(handle_until_published).trigger(**trigger).start(checkpointLocation=progress)
 
 
 def once_per_batch(

@@ -50,6 +50,40 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store["a"].count() == 2
 
 
+def test_writers_of_different_tables_both_publish(spark, store):
+    with store.change() as slow:
+        slow.replace("a", spark.range(1))
+        with TableStore(spark, store.folder.path).change() as fast:
+            fast.replace("b", spark.range(2))
+            fast.set_mark("progress", 1)
+    assert (store["a"].count(), store["b"].count(), store.current().mark("progress")) == (1, 2, 1)
+
+
+def test_appending_other_columns_hides_none(spark, store):
+    with store.change() as change:
+        change.append("a", spark.range(1).selectExpr("id", "'kept' AS old"))
+        change.append("a", spark.range(1).selectExpr("'added' AS new", "7 AS id"))
+    assert values(store["a"], "id", "old", "new") == [(0, "kept", None), (7, None, "added")]
+
+
+def test_repeated_changes_keep_few_copies_and_remove_only_their_own(spark, tmp_path):
+    store, foreign = TableStore(spark, str(tmp_path), keep_versions=1), tmp_path / "a" / "0000000000-foreign"
+    spark.range(1).write.parquet(str(foreign))
+    with store.change() as change:
+        change.adopt("a", "id long", f"{store.folder.path}/a/{foreign.name}")
+    for _ in range(4):
+        with store.change() as change:
+            change.replace("a", change["a"].selectExpr("id + 1 AS id"))
+    assert values(store["a"], "id") == [4] and foreign.exists() and len(store.folder.names("a")) == 3
+
+
+def test_a_scope_releases_its_own_scratch_folders(spark):
+    outside = session.scratch_folder(spark, "outside")
+    with session.scratch_scope(spark):
+        [inside] = session.run_together(spark, lambda: session.scratch_folder(spark, "inside"))
+    assert [Path(path.removeprefix("file:")).exists() for path in (outside, inside)] == [True, False]
+
+
 def test_partitions_are_replaced_cleared_and_dropped_one_by_one(spark, store):
     with store.change() as change:
         change.append("a", spark.range(4), F.expr(BY_PARITY))
