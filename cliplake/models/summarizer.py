@@ -1,14 +1,11 @@
 """Weekly and monthly reports condensed by a language model.
 
 A model reads only a page at a time, and a prolific creator's report fits in no task. So reports are summarised as
-a tree: bounded bundles of passages first, then bundles of their summaries, until one text is left. Every passage
-is read in full, and the bundles of one report spread over the whole cluster.
+a tree: bounded bundles of consecutive passages first, then bundles of their summaries, until one text is left.
+Every passage is read in full and in order, and the bundles of one report spread over the whole cluster.
 """
 
-import math
-import re
 import textwrap
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.numbers import whole_quotient
 from cliplake.operators.digests import REPORT
+from cliplake.operators.ranking import total_before
 from cliplake.operators.skew import spread_join
 from cliplake.session import materialize
 
@@ -26,12 +24,6 @@ from cliplake.session import materialize
 MIN_LENGTH = 50
 PASSAGES_PER_BUNDLE = 64
 
-_SENTENCE_END = r"(?<=[.!?])\s+"
-# A run-on sentence counts as several, so that choosing sentences always shortens a full window.
-_SENTENCE_PIECE = r"(?s)\S.{0,499}"
-# Words of four letters or more, except the labels in a passage.
-_CONTENT_WORD = r"\b[^\W\d]{4,}\b(?!:)"
-
 Summarize = Callable[[list[str]], list[str]]
 
 
@@ -67,31 +59,6 @@ def pretrained(model_path: str, max_tokens: int = 140, min_tokens: int = 20, bat
     return Summarizer(model_path, load)
 
 
-def key_sentences(count: int = 3, window: int = 20_000) -> Summarizer:
-    """For use without a language model: the opening sentence, and those whose words recur most in the text."""
-
-    def extract(text: str) -> str:
-        sentences = (piece for part in re.split(_SENTENCE_END, text) for piece in re.findall(_SENTENCE_PIECE, part))
-        opening, *rest = list(dict.fromkeys(sentences)) or [""]
-        words = {sentence: set(re.findall(_CONTENT_WORD, sentence.lower())) for sentence in rest}
-        recurrence = Counter(word for found in words.values() for word in found)
-
-        def worth(sentence: str) -> float:
-            return sum(recurrence[word] for word in words[sentence]) / math.sqrt(len(words[sentence]) + 1)
-
-        chosen = [opening]
-        while words and len(chosen) < count:
-            chosen.append(max(words, key=worth))
-            for covered in words.pop(chosen[-1]):
-                del recurrence[covered]
-        return " ".join(chosen)
-
-    def load() -> Summarize:
-        return lambda texts: [extract(text) for text in texts]
-
-    return Summarizer("key_sentences", load, window)
-
-
 def summarized(text: Column, summarizer: Summarizer) -> Column:
     """The summary of a whole text. One that exceeds the window is condensed piece by piece until it fits."""
     load, window = summarizer.load, summarizer.window
@@ -122,12 +89,13 @@ def summarize_reports(passages: DataFrame, summarizer: Summarizer, bundle_size:
     """Per creator and period of the report passages: ``video_count``, ``summary`` and the ``summarizer`` used."""
     if bundle_size < 2:
         raise ValueError("a bundle must hold at least two passages")
+    passages = total_before(passages, REPORT, ["place"], F.lit(1), "number")
     sizes = passages.groupBy(*REPORT).agg(F.count("*").alias("video_count"))
     bundles, is_last = F.col("bundles"), F.col("bundles") == 1
     level = (
         spread_join(passages, sizes, REPORT, spread_by=["place"])
         .withColumn("bundles", F.ceil(F.col("video_count") / bundle_size))
-        .withColumn("bundle", F.pmod(F.xxhash64("place"), bundles))
+        .withColumn("bundle", whole_quotient(F.col("number"), F.lit(bundle_size)))
     )
     finished = []
     while True:

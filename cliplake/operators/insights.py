@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cliplake.functions import scales
 from cliplake.operators.hashtags import links_with_videos
 from cliplake.operators.keywords import top_keywords
-from cliplake.operators.ranking import in_rank_order, top_per_key
+from cliplake.operators.ranking import in_rank_order, top_per_key, total_before
+from cliplake.operators.skew import computed_once
+from cliplake.session import materialize
 
 LIST_LENGTH = 5
 SHARED_PER_SIDE = 3
@@ -46,6 +48,8 @@ def category_insights(
 ) -> DataFrame:
     """Per ``core_category``: size, mean rate and viral score with their bands, top tags and keywords, and advice."""
     tagged = videos.where(F.isnotnull("core_category")).withColumnRenamed("core_category", "category")
+    measures = ("views_num", "likes_num", "comments_num", "shares_num", "engagement_rate_num")
+    tagged = computed_once(tagged.select("video_id", "category", "title_brief", *measures))
     totals = tagged.groupBy("category").agg(
         F.count("*").alias("total_videos"),
         F.sum("views_num").alias("total_views"),
@@ -79,7 +83,7 @@ def category_insights(
 def category_pair_insights(insights: DataFrame, angles: Mapping[str, str] = CATEGORY_ANGLES) -> DataFrame:
     """Per unordered pair of categories: the plain means of their figures, their leading terms together, and advice.
 
-    The input has one row per category, a short list that does not grow with the videos, so it is paired in one row.
+    Categories are numbered, and each is joined to the numbers before its own, so no task has to hold them all.
     """
 
     def mean(name: str) -> Column:
@@ -89,10 +93,13 @@ def category_pair_insights(insights: DataFrame, angles: Mapping[str, str] = CATE
         return F.array_sort(F.array_union(*(F.slice(f"{side}.{name}", 1, SHARED_PER_SIDE) for side in "ab")))
 
     angle_a, angle_b = (_lookup(f"{side}.category", angles, DEFAULT_ANGLE) for side in "ab")
+    numbered = total_before(materialize(insights, "insights"), [], ["category"], F.lit(1), "place")
+    numbered = materialize(numbered, "numbered")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("place") - 1)).alias("place")
     return (
-        insights.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("categories"))
-        .select("categories", F.posexplode("categories").alias("index", "a"))
-        .select("a", F.explode(F.slice("categories", F.col("index") + 2, F.size("categories"))).alias("b"))
+        numbered.where(F.col("place") > 0)
+        .select(earlier, F.struct(*insights.columns).alias("b"))
+        .join(numbered.select("place", F.struct(*insights.columns).alias("a")), "place")
         .select(
             F.col("a.category").alias("category_a"),
             F.col("b.category").alias("category_b"),

@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions import text
-from cliplake.functions.numbers import or_zero
-from cliplake.operators.skew import spread_join
-
-# A lexicon up to this size travels inside the query plan. A larger one is joined.
-MAX_INLINE_ENTRIES = 20_000
-MAX_INLINE_CATEGORIES = 50
-
-MAX_CATEGORIES = 1_000
 
 BASE_CONFIDENCE = 0.70
 CONFIDENCE_PER_POINT = 0.05
@@ -37,24 +29,23 @@ BRIEF_FIRST = TaggingRules({"title_full": 1.5, "title_brief": 3.0})
 
 
 class Lexicon:
-    """A table of ``keyword``, ``category`` and ``priority``, ready to tag. Only single words can match."""
+    """A table of ``keyword``, ``category`` and ``priority``, ready to tag. Only single words can match.
+
+    A lexicon is written by hand and does not grow with the videos. It travels inside the query plan, so tagging
+    shuffles nothing and works on streams.
+    """
 
     def __init__(self, table: DataFrame, rules: TaggingRules = STANDARD) -> None:
         self._rules = rules
-        is_word = F.col("keyword").rlike(rf"^{text.WORD}\z")
-        self._entries = table.select(F.when(is_word, F.col("keyword")).alias("keyword"), "category", "priority")
-        entries = self._entries.limit(MAX_INLINE_ENTRIES + 1).collect()
-        is_whole = len(entries) <= MAX_INLINE_ENTRIES
-        if not is_whole:
-            entries = table.groupBy("category").agg(F.min("priority").alias("priority")).take(MAX_CATEGORIES + 1)
-        in_tie_order = sorted((entry.priority, entry.category) for entry in entries)
-        self.categories = list(dict.fromkeys(category for _, category in in_tie_order))
-        if not 0 < len(self.categories) <= MAX_CATEGORIES:
-            raise ValueError(f"a lexicon needs between 1 and {MAX_CATEGORIES} categories")
-        self._keywords: dict[str, set[str]] = {}
-        if is_whole and len(self.categories) <= MAX_INLINE_CATEGORIES:
-            for entry in entries:
-                self._keywords.setdefault(entry.category, set()).add(entry.keyword or "")
+        word = F.when(F.col("keyword").rlike(rf"^{text.WORD}\z"), F.col("keyword")).otherwise("")
+        entries = sorted(table.select("priority", "category", word).collect())
+        self.categories = list(dict.fromkeys(category for _, category, _ in entries))
+        if not self.categories:
+            raise ValueError("a lexicon needs at least one category")
+        places = {category: place for place, category in enumerate(self.categories)}
+        self._listed_in: dict[str, set[int]] = {}
+        for _, category, keyword in entries:
+            self._listed_in.setdefault(keyword, set()).add(places[category])
 
     def tag(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``category``, its ``score``, ``confidence_score`` and ``tagging_method`` to rows with a unique ``key``.
@@ -62,8 +53,7 @@ class Lexicon:
         Every occurrence of a keyword adds its column's weight to each category that lists it. Ties go to the
         category with the smaller priority.
         """
-        weights, fallback = self._rules.weights, self._rules.fallback
-        scored = self._score(rows, weights) if self._keywords else self._score_by_join(rows, key, weights)
+        fallback = self._rules.fallback
         names, score = F.lit(self.categories), F.col("score")
         winner = F.element_at(names, F.array_position("_scores", score).cast("int"))
         unmatched = F.lit(fallback) if fallback else F.get(names, self._bucket())
@@ -73,36 +63,27 @@ class Lexicon:
             "confidence_score": F.least(score * CONFIDENCE_PER_POINT + BASE_CONFIDENCE, F.lit(MAX_CONFIDENCE)),
             "tagging_method": F.lit("rule_based"),
         }
-        return scored.withColumn("score", or_zero(F.array_max("_scores"))).withColumns(verdict).drop("_scores")
+        return self._score(rows).withColumn("score", F.array_max("_scores")).withColumns(verdict).drop("_scores")
 
     def _bucket(self) -> Column:
         digest = F.md5(F.concat(text.or_empty("title_full"), F.lit("_"), text.or_empty("title_brief")))
         return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % len(self.categories)).cast("int")
 
-    def _score(self, rows: DataFrame, weights: dict[str, float]) -> DataFrame:
-        """Score inside each row, by hash-set lookups: no shuffle, and it works on streams."""
+    def _score(self, rows: DataFrame) -> DataFrame:
+        """A hash set picks out each text's keywords, and each of those votes for the categories that list it."""
+        # Keywords hold word characters only, so they need no escaping.
+        keywords = ", ".join(f"'{keyword}'" for keyword in self._listed_in)
+        listings = ", ".join(f"'{word}', array({str(list(places))[1:-1]})" for word, places in self._listed_in.items())
+        weights = self._rules.weights
 
-        def among(tokens: str, keywords: set[str]) -> str:
-            # Keywords hold word characters only, so they need no escaping.
-            listed = ", ".join(f"'{keyword}'" for keyword in sorted(keywords))
-            return f"filter({tokens}, token -> token IN ({listed}))"
+        def votes(words: str) -> Column:
+            hits = f"filter({words}, token -> token IN ({keywords}))"
+            return F.expr(f"flatten(transform({hits}, token -> map({listings})[token]))")
 
-        every_keyword = set().union(*self._keywords.values())
-        totals = (
-            " + ".join(f"{weight}D * size({among(f'_hits_{name}', keywords)})" for name, weight in weights.items())
-            for keywords in map(self._keywords.get, self.categories)
-        )
+        points = (f"{weight}D * size(filter(_votes_{name}, vote -> vote = place))" for name, weight in weights.items())
+        scores = F.expr(f"transform(sequence(0, {len(self.categories) - 1}), place -> {' + '.join(points)})")
         return (
             rows.withColumns({f"_words_{name}": text.words(F.lower(name)) for name in weights})
-            .withColumns({f"_hits_{name}": F.expr(among(f"_words_{name}", every_keyword)) for name in weights})
-            .select(*rows.columns, F.array(*map(F.expr, totals)).alias("_scores"))
-        )
-
-    def _score_by_join(self, rows: DataFrame, key: str, weights: dict[str, float]) -> DataFrame:
-        texts = (F.struct(F.lower(name).alias("text"), F.lit(weights[name]).alias("weight")) for name in weights)
-        tokens = rows.select(key, F.inline(F.array(*texts))).select(
-            key, "weight", F.explode(text.words("text")).alias("keyword")
+            .withColumns({f"_votes_{name}": votes(f"_words_{name}") for name in weights})
+            .select(*rows.columns, scores.alias("_scores"))
         )
-        hits = spread_join(tokens, self._entries.select("keyword", "category").distinct(), "keyword", spread_by=[key])
-        totals = (F.sum(F.when(F.col("category") == name, F.col("weight")).otherwise(0)) for name in self.categories)
-        return rows.join(hits.groupBy(key).agg(F.array(*totals).alias("_scores")), key, "left")

@@ -18,12 +18,19 @@ BUCKETS = 2**14
 # The rows of a table are dealt into at most this many fair shares.
 MAX_SHARES = 1000
 
+# Hot buckets by the plan that was counted. A stale entry could only unbalance a join, never change its rows.
+_known_salts: dict[tuple[int, int, int], dict[int, int]] = {}
+_MAX_KNOWN_PLANS = 256
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
 
 def is_small(rows: DataFrame) -> bool:
     """True if everything that ``rows`` reads fits under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())) <= threshold
+    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -43,14 +50,23 @@ def _bucket(key: str) -> Column:
 def salts_needed(rows: DataFrame, key: str) -> dict[int, int]:
     """The buckets of ``key`` that exceed a fair share, half a shuffle partition, with the shares that each fills.
 
-    There are fewer such buckets than ``MAX_SHARES``. A small input has none.
+    There are fewer such buckets than ``MAX_SHARES``. A small input has none. The same rows and key are counted
+    only once, however many joins of a job ask.
     """
     if is_small(rows):
         return {}
     shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    counts = dict(rows.groupBy(_bucket(key)).count().collect())
-    fair_share = sum(counts.values()) / shares
-    return {bucket: math.ceil(count / fair_share) for bucket, count in counts.items() if count > max(fair_share, 1)}
+    counted = rows.groupBy(_bucket(key)).count()
+    plan = counted.semanticHash(), _input_bytes(rows), shares
+    salts = _known_salts.get(plan)
+    if salts is None:
+        counts = dict(counted.collect())
+        fair_share = sum(counts.values()) / shares
+        salts = {bucket: math.ceil(size / fair_share) for bucket, size in counts.items() if size > max(fair_share, 1)}
+        if len(_known_salts) >= _MAX_KNOWN_PLANS:
+            _known_salts.clear()
+        _known_salts[plan] = salts
+    return salts
 
 
 def _ways(key: str, salts: Mapping[int, int]) -> Column:

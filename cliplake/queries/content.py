@@ -71,12 +71,12 @@ def period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def abstractive_summaries(spark: SparkSession, data_dir: str, model: summarizer.Summarizer | None = None) -> DataFrame:
     """A weekly and a monthly summary of each creator's videos by the caller's language model.
 
-    The model is ``model``, or else the one in the folder that ``spark.cliplake.summaryModel`` names. With neither,
-    key sentences are extracted instead. The ``summarizer`` column says which it was.
+    The model is ``model``, or else the one in the folder that ``spark.cliplake.summaryModel`` names.
     """
     if model is None:
-        folder = spark.conf.get(SUMMARY_MODEL_SETTING, None)
-        model = summarizer.pretrained(folder) if folder else summarizer.key_sentences()
+        if not (folder := spark.conf.get(SUMMARY_MODEL_SETTING, None)):
+            raise ValueError(f"pass a model or set {SUMMARY_MODEL_SETTING}; period_summaries needs none")
+        model = summarizer.pretrained(folder)
     return summarizer.summarize_reports(digests.report_passages(_described_videos(spark, data_dir)), model)
 
 
