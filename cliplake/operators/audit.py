@@ -32,7 +32,9 @@ def run_counts(
         "hashtags": hashtags.where("is_valid"),
         "creators": loaded.select("run_at", "influencer_id").distinct(),
     }
+    files = videos.select("run_at", "source_file").union(hashtags.select("run_at", "source_file")).dropna().distinct()
     log = [
+        events(files, F.lit("file")),
         events(videos, verdict),
         events(hashtags, verdict),
         events(appended_snapshots, F.lit("snapshot"), "snapshot_at"),
@@ -51,5 +53,6 @@ def run_counts(
             count("invalid").alias("invalid_records"),
             *changes,
             count("snapshot").alias("snapshots_inserted"),
+            count("file").alias("files_read"),
         )
     )

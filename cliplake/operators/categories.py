@@ -23,6 +23,8 @@ class Tagger(Protocol):
 
 def tag_records(records: DataFrame, tagger: Tagger) -> DataFrame:
     """Tag the parsed records of one video feed. Library records also count their caption's hashtags."""
+    if "hashtag_text" in records.columns:
+        return tagger.tag(records, "arrival_id")
     hashtags = F.array_join("extracted_hashtags", " ") if "extracted_hashtags" in records.columns else F.lit("")
     return tagger.tag(records.withColumn("hashtag_text", hashtags), "arrival_id").drop("hashtag_text")
 

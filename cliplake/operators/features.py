@@ -36,7 +36,7 @@ FALLBACK_PROBABILITY = {1: 0.75, 0: 0.35}
 FALLBACK_TIER_CONFIDENCE = 0.5
 
 
-def live_videos(videos: DataFrame, creators: DataFrame) -> DataFrame:
+def live_videos(videos: DataFrame, creators: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """The videos that are not deleted and whose creator is known, with the creator's features.
 
     Apply this after the joins on ``video_id``: it leaves each creator's videos together, so that grouping by
@@ -50,7 +50,8 @@ def live_videos(videos: DataFrame, creators: DataFrame) -> DataFrame:
         followers.alias("follower_count_num"),
         scales.FOLLOWERS.code(followers).alias("follower_tier_encoded"),
     )
-    return spread_join(videos.where(F.col("is_delete") == 0), profiles, "influencer_id", spread_by=["video_id"])
+    undeleted = videos.where(F.col("is_delete") == 0)
+    return spread_join(undeleted, profiles, "influencer_id", spread_by=["video_id"], skewed_like=skewed_like)
 
 
 def with_publishing_slot(videos: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 Every merge takes the stored table, or ``None`` if there is none yet, and rows of any number of runs. Merged rows
 record the run that inserted them in ``first_run_at``, which lets a later step tell what was known by which run.
+They record the newest run merged in ``last_run_at``, so that a missed run, loaded later, cannot bring back old values.
+With ``sparse``, as for sheets that lack columns, a null leaves the stored value alone.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +15,26 @@ from cliplake.functions import scales
 from cliplake.functions.text import blank_as_null, empty_as_null, is_filled, or_empty
 from cliplake.operators.normalize import hashtag_reach
 from cliplake.operators.skew import spread_join
-from cliplake.operators.staging import VIDEO_ARRIVAL, VIDEO_FLAGS
+from cliplake.operators.staging import VIDEO_ARRIVAL, VIDEO_FLAGS, VIDEO_ORDER
 from cliplake.operators.upsert import MergePolicy, upsert
 
 VIDEO_BRIEF_LENGTH = 255
 HASHTAG_BRIEF_LENGTH = 100
 
-_VIDEO_ORDER = ("run_at", *VIDEO_ARRIVAL)
+_VIDEO_ORDER = ("run_at", *VIDEO_ORDER)
 _HASHTAG_ORDER = ("run_at", "arrival_id")
 _ITEM_ORDER = ("run_at", "arrival_id", "position")
+_by_run = partial(MergePolicy, stamp="last_run_at")
 
-REGIONS = MergePolicy(("region_key",), _HASHTAG_ORDER, keep=("region_code", "region_name", "first_run_at"))
-CREATORS = MergePolicy(
+REGIONS = _by_run(("region_key",), _HASHTAG_ORDER, keep=("region_code", "region_name", "first_run_at"))
+CREATORS = _by_run(
     ("influencer_id",),
     _VIDEO_ORDER,
     overwrite=("display_name", "follower_count_num", "sales_flag"),
     overwrite_if_present=("avatar_url",),
     keep=("unique_id", "region_id", "first_run_at"),
 )
-VIDEOS = MergePolicy(
+VIDEOS = _by_run(
     ("video_id",),
     _VIDEO_ORDER,
     overwrite=(
@@ -45,13 +50,13 @@ VIDEOS = MergePolicy(
     ),
     keep=("influencer_id", "published_at", "is_delete", "first_run_at"),
 )
-HASHTAGS = MergePolicy(
+HASHTAGS = _by_run(
     ("tag_id",),
     _HASHTAG_ORDER,
     overwrite=("tag_title", "tag_title_brief", "video_count_num", "views_count_num", "likes_count_num"),
     keep=("comments_count_num", "shares_count_num", "favorites_count_num", "region_id", "first_run_at"),
 )
-PRODUCTS = MergePolicy(
+PRODUCTS = _by_run(
     ("product_id",),
     _ITEM_ORDER,
     overwrite=(
@@ -64,25 +69,25 @@ PRODUCTS = MergePolicy(
     ),
     keep=("category_name", "cover_url", "real_price_num", "avg_price_local", "avg_price_currency"),
 )
-VIDEO_PRODUCTS = MergePolicy(
+VIDEO_PRODUCTS = _by_run(
     ("video_id", "product_id"),
     _ITEM_ORDER,
     overwrite=("video_sale_cnt_num", "video_gmv_amt_usd"),
     keep=("position_in_video", "video_gmv_amt_local"),
 )
-CATEGORIES = MergePolicy(
+CATEGORIES = _by_run(
     ("video_id",), ("run_at",), overwrite=("core_category", "confidence_score", "tagging_method", "model_version")
 )
 
 
-def _brief(brief: str, title: str, length: int) -> Column:
-    """The stored short title: the brief, or the title if there is none, at the column's width."""
-    return F.substring(or_empty(F.coalesce(empty_as_null(brief), title)), 1, length)
+def _brief(text: str, length: int) -> Column:
+    """A short title at the stored column's width; null if there is none."""
+    return F.substring(empty_as_null(text), 1, length)
 
 
 def loadable_videos(gated: DataFrame) -> DataFrame:
     """The rows that create or change a video and its creator: those that passed the gate and name a creator."""
-    return gated.where(F.col("is_valid") & (F.col("influencer_id") > 0)).fillna(0, list(VIDEO_FLAGS))
+    return gated.where(F.col("is_valid") & (F.col("influencer_id") > 0))
 
 
 def merge_regions(stored: DataFrame | None, hashtags: DataFrame) -> DataFrame:
@@ -97,7 +102,9 @@ def merge_regions(stored: DataFrame | None, hashtags: DataFrame) -> DataFrame:
     return upsert(stored, source, REGIONS)
 
 
-def merge_creators(stored: DataFrame | None, videos: DataFrame, known_regions: DataFrame) -> DataFrame:
+def merge_creators(
+    stored: DataFrame | None, videos: DataFrame, known_regions: DataFrame, sparse: bool = False
+) -> DataFrame:
     """Refresh names, followers and avatars from gated video rows. Handle and region stay as first seen.
 
     ``known_regions`` has ``region_key`` and ``known_from``, which is null for a region known all along.
@@ -106,35 +113,37 @@ def merge_creators(stored: DataFrame | None, videos: DataFrame, known_regions: D
     regions = known_regions.withColumn("region_id", F.col("region_key"))
     source = spread_join(rows, regions, "region_key", "left", spread_by=VIDEO_ARRIVAL).withColumns(
         {
-            "display_name": F.coalesce(blank_as_null("influencer_name"), F.lit("Unknown")),
+            "display_name": blank_as_null("influencer_name"),
             "unique_id": F.coalesce(blank_as_null("unique_id"), F.concat(F.lit("unknown_"), "influencer_id")),
             "avatar_url": blank_as_null("avatar_url"),
             "region_id": F.when(_is_known_by("run_at"), F.col("region_id")),
             "first_run_at": F.col("run_at"),
         }
     )
-    merged = upsert(stored, source, CREATORS)
+    merged = upsert(stored, source, CREATORS, {"display_name": F.lit("Unknown"), "sales_flag": F.lit(0)}, sparse=sparse)
     return merged.withColumn("follower_tier", scales.FOLLOWERS.label(F.col("follower_count_num")))
 
 
-def merge_videos(stored: DataFrame | None, videos: DataFrame) -> DataFrame:
+def merge_videos(stored: DataFrame | None, videos: DataFrame, sparse: bool = False) -> DataFrame:
     """Refresh titles, links, duration and flags. Creator, publishing time and deletion stay as first seen."""
     source = loadable_videos(videos).withColumns(
-        {"title_brief": _brief("title_brief", "title_full", VIDEO_BRIEF_LENGTH), "first_run_at": F.col("run_at")}
+        {"title_brief": _brief("title_brief", VIDEO_BRIEF_LENGTH), "first_run_at": F.col("run_at")}
     )
-    return upsert(stored, source, VIDEOS)
+    fallbacks = {"title_brief": or_empty(_brief("title_full", VIDEO_BRIEF_LENGTH))}
+    return upsert(stored, source, VIDEOS, fallbacks | dict.fromkeys(VIDEO_FLAGS, F.lit(0)), sparse=sparse)
 
 
-def merge_hashtags(stored: DataFrame | None, hashtags: DataFrame) -> DataFrame:
+def merge_hashtags(stored: DataFrame | None, hashtags: DataFrame, sparse: bool = False) -> DataFrame:
     """Refresh titles, videos, views and likes. The other counters and the region stay as first seen."""
     source = hashtags.where("is_valid").withColumns(
         {
-            "tag_title_brief": _brief("tag_title_brief", "tag_title", HASHTAG_BRIEF_LENGTH),
+            "tag_title_brief": _brief("tag_title_brief", HASHTAG_BRIEF_LENGTH),
             "region_id": F.lower(blank_as_null("region_code")),
             "first_run_at": F.col("run_at"),
         }
     )
-    return upsert(stored, source, HASHTAGS).withColumns(hashtag_reach())
+    fallbacks = {"tag_title_brief": _brief("tag_title", HASHTAG_BRIEF_LENGTH)}
+    return upsert(stored, source, HASHTAGS, fallbacks, sparse=sparse).withColumns(hashtag_reach())
 
 
 def merge_products(stored: DataFrame | None, items: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from cliplake.functions.figures import (
 from cliplake.functions.numbers import or_zero, ratio
 from cliplake.functions.text import is_filled, or_empty, trimmed
 from cliplake.functions.times import parse_feed_time
+from cliplake.operators.staging import SOURCE
 
 
 def _read(rule: Callable[[Column], Column], **fields: str) -> dict[str, Column]:
@@ -40,7 +41,8 @@ def _texts(values: Column) -> Column:
 
 
 def _project(records: DataFrame, columns: Callable[[], dict[str, Column]]) -> DataFrame:
-    return records.select("arrival_id", "run_at", *_built(columns, records.sparkSession.sparkContext))
+    source = (name for name in SOURCE if name in records.columns)
+    return records.select("arrival_id", "run_at", *source, *_built(columns, records.sparkSession.sparkContext))
 
 
 @lru_cache(maxsize=8)

@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import is_filled, or_empty
-from cliplake.operators.staging import VIDEO_ARRIVAL
+from cliplake.operators.staging import VIDEO_ARRIVAL, VIDEO_ORDER
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """Add ``is_repeat``: true unless the row is the first of its key by the unique ``arrival`` columns.
+def mark_repeats(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_repeat``: true unless the row is the first of its key by ``order``, or by the unique ``arrival``.
 
     A window would put all copies of a key, or all blank keys, in one task. Here the first arrivals are found by an
     aggregate and joined back on the arrival itself, which no two rows share.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*arrival)).alias("first")).select("first.*", F.lit(0).alias("_hit"))
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*(order or arrival))).alias("first"))
+    firsts = firsts.select(*(f"first.{name}" for name in arrival), F.lit(0).alias("_hit"))
     return rows.join(firsts, list(arrival), "left").withColumn("is_repeat", F.isnull("_hit")).drop("_hit")
 
 
@@ -69,7 +70,7 @@ def validate_hashtags(hashtags: DataFrame) -> DataFrame:
 def gate_videos(staged: DataFrame) -> DataFrame:
     """Add one ``validation_error`` and ``is_valid``. A run keeps at most one valid row per video, of either feed."""
     return _first_error(
-        mark_repeats(staged, ["run_at", "video_id"], VIDEO_ARRIVAL),
+        mark_repeats(staged, ["run_at", "video_id"], VIDEO_ARRIVAL, VIDEO_ORDER),
         {
             "missing_video_id": ~is_filled("video_id"),
             "duplicate_in_batch": F.col("is_repeat"),

@@ -9,16 +9,25 @@ from cliplake import schemas
 from cliplake.functions.numbers import MONEY, RATE, decimal_or_zero
 from cliplake.functions.text import is_filled
 
-# "library" sorts before "shop", which is the order in which a run's feeds count.
+# What tells the video rows apart. "library" sorts before "shop", which is the order in which a run's feeds count.
 VIDEO_ARRIVAL = ("data_source", "arrival_id")
 
+# A workbook holds both feeds, so there the file comes first. Rows from elsewhere have no workbook.
+VIDEO_ORDER = ("workbook_no", *VIDEO_ARRIVAL)
+
+# Where a row that came from a landed file stands.
+SOURCE = {"source_file": "string", "source_row": "int"}
+
 VIDEO_FLAGS = ("sales_flag", "is_ai_video", "is_promote", "is_latest", "is_delete")
 
 VIDEO_COLUMNS = {
     "run_at": "timestamp_ntz",
     "data_source": "string",
     "arrival_id": "bigint",
+    "workbook_no": "bigint",
+    **SOURCE,
     "video_id": "string",
+    "category_name": "string",
     "title_full": "string",
     "title_brief": "string",
     "cover_url": "string",
@@ -54,6 +63,7 @@ VIDEO_COLUMNS = {
 HASHTAG_COLUMNS = {
     "run_at": "timestamp_ntz",
     "arrival_id": "bigint",
+    **SOURCE,
     "tag_id": "string",
     "tag_title": "string",
     "tag_title_brief": "string",
@@ -110,7 +120,7 @@ def snapshot_rows(videos: DataFrame) -> DataFrame:
         videos.where(is_filled("video_id"))
         .groupBy("run_at", "video_id")
         .agg(
-            F.min_by(first, F.struct(*VIDEO_ARRIVAL)).alias("first"),
+            F.min_by(first, F.struct(*VIDEO_ORDER)).alias("first"),
             F.min_by(F.struct(*sales), F.when(is_shop, F.col("arrival_id"))).alias("shop"),
         )
         .select(

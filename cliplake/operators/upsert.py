@@ -1,12 +1,12 @@
 """A keyed merge with a policy for each column, for tables that have no ``MERGE INTO``."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.operators.skew import is_small
+from cliplake.operators.skew import computed_once, is_small
 from cliplake.session import materialize
 
 
@@ -16,6 +16,9 @@ class MergePolicy:
 
     ``overwrite`` columns take the last value, ``overwrite_if_present`` the last that is not null, and ``keep``
     columns are set only by the row that inserts the key. Other target columns stay as they are.
+
+    The ``stamp`` column, if named, records the leading ``order`` value of the newest row merged. A row that is older
+    than that, because it is merged late, overwrites nothing.
     """
 
     keys: tuple[str, ...]
@@ -23,52 +26,76 @@ class MergePolicy:
     overwrite: tuple[str, ...] = ()
     overwrite_if_present: tuple[str, ...] = ()
     keep: tuple[str, ...] = ()
+    stamp: str | None = None
 
 
 def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a batch may touch, and those that it cannot.
 
-    Spark broadcasts the keys of a small batch, so the bulk of a large table is copied without a shuffle. A large
-    batch may touch any row.
+    If the batch's keys are few enough to broadcast, the bulk of a large table is copied without a shuffle. A batch
+    with more keys may touch any row.
     """
-    if is_small(stored) or not is_small(batch):
+    if is_small(stored) or not is_small(wanted := computed_once(batch.select(*keys).distinct())):
         return stored, stored.limit(0)
-    wanted = batch.select(*keys).distinct()
     return stored.join(wanted, list(keys), "semi"), stored.join(wanted, list(keys), "anti")
 
 
-def _one_row_per_key(source: DataFrame, policy: MergePolicy) -> DataFrame:
+def _one_row_per_key(source: DataFrame, policy: MergePolicy, fallbacks: Mapping[str, Column]) -> DataFrame:
+    def filled(names: Sequence[str]) -> Column:
+        return F.struct(*(F.coalesce(name, fallbacks.get(name, name)).alias(name) for name in names))
+
     order = F.struct(*policy.order)
+    on_insert = [*policy.keep, *(name for name in policy.overwrite_if_present if name in fallbacks)]
     present = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in policy.overwrite_if_present)
     groups = [
-        (policy.keep, F.min_by(F.struct(*policy.keep), order).alias("_first")),
-        (policy.overwrite, F.max_by(F.struct(*policy.overwrite), order).alias("_last")),
+        (on_insert, F.min_by(filled(on_insert), order).alias("_first")),
+        (policy.overwrite, F.max_by(filled(policy.overwrite), order).alias("_last")),
         (policy.overwrite_if_present, F.struct(*present).alias("_present")),
+        (policy.stamp, F.max(policy.order[0]).alias("_newest")),
     ]
     return source.groupBy(*policy.keys).agg(F.lit(True).alias("_merged"), *(value for names, value in groups if names))
 
 
-def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) -> DataFrame:
+def upsert(
+    target: DataFrame | None,
+    source: DataFrame,
+    policy: MergePolicy,
+    fallbacks: Mapping[str, Column] | None = None,
+    *,
+    sparse: bool = False,
+) -> DataFrame:
     """The target after the merge, with ``change`` saying whether it inserted, updated or left each row.
 
     The source is first reduced to one row per key by an aggregate, so a hot key costs one row per task, and any
     number of runs merge in a single pass with the same outcome as one after the other. A missing target is empty.
+
+    ``fallbacks`` stand in for the source's nulls. In a ``sparse`` source a null means "not reported" instead: it
+    leaves the stored value alone, and the fallback serves new keys only.
     """
-    reduced = _one_row_per_key(source, policy)
+    if sparse:
+        policy = replace(policy, overwrite=(), overwrite_if_present=policy.overwrite + policy.overwrite_if_present)
+    reduced = _one_row_per_key(source, policy, fallbacks or {})
     target = source.select(*policy.keys).limit(0) if target is None else target.drop("change")
-    if is_small(source) and not is_small(target):
+    if not is_small(target):
         reduced = materialize(reduced, "batch")
     columns = {name: F.col(name) for name in target.columns}
 
-    def stored(name: str) -> Column:
+    def stored(name: str | None) -> Column:
         return columns.get(name, F.lit(None))
 
     is_new, is_untouched = F.isnull("_stored"), F.isnull("_merged")
+    stays = is_untouched | (F.col("_newest") < stored(policy.stamp)) if policy.stamp else is_untouched
+
+    def if_present(name: str) -> Column:
+        first = F.when(is_new, F.col(f"_first.{name}")) if name in (fallbacks or {}) else F.lit(None)
+        return F.coalesce(F.when(stays, stored(name)), f"_present.{name}", stored(name), first)
+
     merged = {
         **columns,
-        **{name: F.when(is_untouched, stored(name)).otherwise(F.col(f"_last.{name}")) for name in policy.overwrite},
-        **{name: F.coalesce(f"_present.{name}", stored(name)) for name in policy.overwrite_if_present},
+        **{name: F.when(stays, stored(name)).otherwise(F.col(f"_last.{name}")) for name in policy.overwrite},
+        **{name: if_present(name) for name in policy.overwrite_if_present},
         **{name: F.when(is_new, F.col(f"_first.{name}")).otherwise(stored(name)) for name in policy.keep},
+        **({policy.stamp: F.greatest("_newest", stored(policy.stamp))} if policy.stamp else {}),
         "change": F.when(is_new, "inserted").when(is_untouched, "unchanged").otherwise("updated"),
     }
     touched, rest = split_touched(target.withColumn("_stored", F.lit(True)), reduced, policy.keys)

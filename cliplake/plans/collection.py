@@ -69,14 +69,19 @@ def collect(
     wanted = {feed: records for feed, records in raw.items() if feed not in skip}
     if run_at is not None:
         wanted = {feed: records.where(F.col("run_at") == times.moment(run_at)) for feed, records in wanted.items()}
-    if not wanted:
-        return []
-    runs = runs_in(*wanted.values())
     with store.change() as change:
-        run_together(store.spark, *(partial(_land, change, feed, rows, runs) for feed, rows in wanted.items()))
-        run_together(store.spark, *(partial(_hand_off, change, feed, runs, tagger) for feed in wanted))
-        report = quality.validation_report(*(change.read(feed, runs) for feed in schemas.FEEDS if feed in change))
-        change.replace_partitions("validation_report", report, times.run_id("run_at"), clear=runs)
+        return collect_into(change, wanted, tagger)
+
+
+def collect_into(change: Change, raw: Feeds, tagger: Tagger | None = None) -> list[str]:
+    """:func:`collect` all runs of the given feeds as part of a larger change."""
+    if not raw:
+        return []
+    runs = runs_in(*raw.values())
+    run_together(change.spark, *(partial(_land, change, feed, rows, runs) for feed, rows in raw.items()))
+    run_together(change.spark, *(partial(_hand_off, change, feed, runs, tagger) for feed in raw))
+    report = quality.validation_report(*(change.read(feed, runs) for feed in schemas.FEEDS if feed in change))
+    change.replace_partitions("validation_report", report, times.run_id("run_at"), clear=runs)
     return runs
 
 

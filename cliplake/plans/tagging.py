@@ -16,7 +16,8 @@ def add_missing_categories(change: Change, model: Tagger | None, version: str) -
     tagged = (model or Lexicon(change["category_lexicon"])).tag(views.untagged_videos(change), "video_id")
     if CATEGORIES not in change:
         change.replace(CATEGORIES, views.categories(change))
-    return change.append(CATEGORIES, category_rows(tagged, version))
+    tags = category_rows(tagged, version)
+    return change.append(CATEGORIES, tags).select(*tags.columns)
 
 
 def tag_new_videos(warehouse: TableStore, model: Tagger | None = None, version: str = DEFAULT_VERSION) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cliplake.functions.times import moment
 from cliplake.operators import features, hashtag_advice, hashtags, merges, snapshots
 from cliplake.operators.accounts import active_accounts, of_users, served_users
-from cliplake.operators.skew import computed_once
+from cliplake.operators.skew import computed_once, spread_join
 from cliplake.sources.store import StoreVersion
 from cliplake.sources.tables import Tables
 
@@ -31,6 +31,8 @@ FEATURE_COLUMNS = """
 # The store's mark that lists the history folders which ``latest_snapshots`` covers.
 FOLDED_HISTORY = "history folders in latest_snapshots"
 
+STREAMED_TAGS = "streamed_video_tags"
+
 
 def accounts(tables: Tables) -> DataFrame:
     return active_accounts(tables["tracked_accounts"], tables["creators"])
@@ -49,30 +51,43 @@ def served_accounts(tables: Tables) -> DataFrame:
 
 
 def categories(tables: Tables) -> DataFrame:
-    """The category table. Until a job has stored one, it is what the videos themselves list."""
-    return tables["video_categories"] if "video_categories" in tables else merges.listed_categories(tables["videos"])
+    """Every video's category. Until a job has stored a category table, it is what the videos themselves list.
+
+    The tagging stream appends to a table of its own, so that it never collides with a load or a scoring job. Its
+    tags count for the videos that have no other.
+    """
+    known = tables["video_categories"] if "video_categories" in tables else merges.listed_categories(tables["videos"])
+    if STREAMED_TAGS not in tables:
+        return known
+    method = F.lit("rule_based").alias("tagging_method")
+    streamed = tables[STREAMED_TAGS].select("video_id", "core_category", "confidence_score", method)
+    return known.unionByName(streamed.join(known, "video_id", "anti"), allowMissingColumns=True)
 
 
 def categorized_videos(tables: Tables) -> DataFrame:
     """``videos`` with their current ``core_category`` and ``tagging_method``."""
-    if "video_categories" not in tables:
+    if "video_categories" not in tables and STREAMED_TAGS not in tables:
         return tables["videos"]
-    current = tables["video_categories"].select("video_id", "core_category", "tagging_method")
+    current = categories(tables).select("video_id", "core_category", "tagging_method")
     return tables["videos"].drop("core_category", "tagging_method").join(current, "video_id", "left")
 
 
+def unfolded_history(tables: Tables) -> DataFrame | None:
+    """The snapshots added since ``latest_snapshots`` was stored; ``None`` if that table is absent or outdated."""
+    if isinstance(tables, StoreVersion):
+        history, folded = tables.folders("metric_snapshots"), tables.mark(FOLDED_HISTORY)
+        if folded and history[: len(folded)] == folded:
+            return tables.read_folders("metric_snapshots", history[len(folded) :])
+    return None
+
+
 def newest_history(tables: Tables) -> DataFrame:
     """The least history that is sure to hold each video's newest snapshot.
 
-    The history is append-only. So once a load has stored ``latest_snapshots``, that table and the history folders
-    added since are enough. Otherwise, or if the history was rewritten, it takes the whole history.
+    The history is append-only, so ``latest_snapshots`` and what was added since are enough where they are known.
     """
-    if isinstance(tables, StoreVersion):
-        history, folded = tables.folders("metric_snapshots"), tables.mark(FOLDED_HISTORY)
-        if folded and history[: len(folded)] == folded:
-            added = tables.read_folders("metric_snapshots", history[len(folded) :])
-            return tables["latest_snapshots"].unionByName(added)
-    return tables["metric_snapshots"]
+    added = unfolded_history(tables)
+    return tables["metric_snapshots"] if added is None else tables["latest_snapshots"].unionByName(added)
 
 
 def video_summary(tables: Tables) -> DataFrame:
@@ -88,14 +103,26 @@ def live_videos(
     tracked_only: bool = False,
     videos: DataFrame | None = None,
 ) -> DataFrame:
-    """The live ones among ``videos``, by default all, with their creator and the newest ``measures``."""
+    """The live ones among ``videos``, by default all, with their creator and the newest ``measures``.
+
+    With ``tracked_only``, snapshots and links are cut down to the videos of tracked creators before any aggregation.
+    """
     rows = tables["videos"] if videos is None else videos
+    creators = tracked_creators(tables) if tracked_only else tables["creators"]
+    tracked = None
+    if tracked_only and (measures or hashtag_stats):
+        tracked = computed_once(features.live_videos(tables["videos"], creators).select("video_id"))
+        rows = rows.join(tracked, "video_id", "semi")
+
+    def wanted(facts: DataFrame, spread_by: str) -> DataFrame:
+        return facts if tracked is None else spread_join(facts, tracked, "video_id", "semi", spread_by=[spread_by])
+
     if measures:
-        rows = features.with_latest(rows, newest_history(tables), measures)
+        rows = features.with_latest(rows, wanted(newest_history(tables), "snapshot_id"), measures)
     if hashtag_stats:
-        stats = hashtags.video_hashtag_stats(tables["video_hashtags"], tables["hashtags"])
+        stats = hashtags.video_hashtag_stats(wanted(tables["video_hashtags"], "tag_id"), tables["hashtags"])
         rows = features.with_hashtag_stats(rows, stats)
-    return features.live_videos(rows, tracked_creators(tables) if tracked_only else tables["creators"])
+    return features.live_videos(rows, creators, skewed_like=tables["videos"])
 
 
 def scored_without_models(tables: Tables, *, hashtag_stats: bool = False, tracked_only: bool = False) -> DataFrame:

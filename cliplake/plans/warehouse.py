@@ -1,6 +1,7 @@
 """The stored warehouse: how it starts, how runs merge into each table, and how its summaries are rebuilt."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from cliplake.functions import times
 from cliplake.operators import hashtags, merges, normalize, snapshots
 from cliplake.operators.categories import category_rows
 from cliplake.operators.staging import conform
+from cliplake.operators.upsert import split_touched
 from cliplake.plans import views
 from cliplake.sources.starter_lexicon import starter_lexicon
 from cliplake.sources.store import Change, TableStore
@@ -21,6 +23,9 @@ DEFAULT_VERSION = "v1.0"
 TARGET_TABLES = ("creators", "videos", "hashtags", "metric_snapshots", "audit_log")
 OUTSIDE_TABLES = ("video_hashtags", "hashtag_trend_history", "tracked_accounts", "category_lexicon")
 
+# The store's mark that names the newest folders of the tables from which ``video_summary`` was built.
+SUMMARY_SOURCES = "sources of video_summary"
+
 
 def create_warehouse(store: TableStore, start_from: TableFolder | None = None) -> TableStore:
     """Declare the tables that the store lacks.
@@ -52,26 +57,31 @@ class Load:
     Every table records the runs that it has taken. Rows of those runs are ignored, so a retry or a replay changes
     nothing, not even after newer runs. Creators need the regions merged first; product links, categories and
     snapshots need the videos merged first.
+
+    In ``sparse`` rows a null means "not reported". It leaves the stored value alone, a row without any text brings
+    no category, and one without views no snapshot.
     """
 
-    def __init__(self, change: Change, runs: list[str]) -> None:
+    def __init__(self, change: Change, runs: list[str], sparse: bool = False) -> None:
         self.change = change
         self.runs = runs
+        self.sparse = sparse
 
     def regions(self, gated_hashtags: DataFrame) -> None:
         self._merge("regions", gated_hashtags, merges.merge_regions)
 
     def hashtags(self, gated_hashtags: DataFrame) -> None:
-        self._merge("hashtags", gated_hashtags, merges.merge_hashtags)
+        self._merge("hashtags", gated_hashtags, partial(merges.merge_hashtags, sparse=self.sparse))
 
     def videos(self, gated_videos: DataFrame) -> None:
-        self._merge("videos", gated_videos, merges.merge_videos)
+        self._merge("videos", gated_videos, partial(merges.merge_videos, sparse=self.sparse))
 
     def products(self, selling: DataFrame) -> None:
         self._merge("products", normalize.product_items(selling), merges.merge_products)
 
     def creators(self, gated_videos: DataFrame) -> None:
-        self._merge("creators", gated_videos, merges.merge_creators, self._known("regions", "region_key"))
+        merge = partial(merges.merge_creators, sparse=self.sparse)
+        self._merge("creators", gated_videos, merge, self._known("regions", "region_key"))
 
     def video_products(self, selling: DataFrame) -> None:
         listed = merges.listed_product_links(self.change["videos"])
@@ -80,6 +90,8 @@ class Load:
 
     def categories(self, gated_videos: DataFrame, version: str = DEFAULT_VERSION) -> None:
         tagged = gated_videos.where(F.col("is_valid") & F.isnotnull("category"))
+        if self.sparse:
+            tagged = tagged.dropna("all", subset=["title_full", "title_brief"])
         tags, known = category_rows(tagged, version, "run_at"), self._known("videos", "video_id")
         self._merge("video_categories", tags, merges.merge_categories, known, start=views.categories(self.change))
 
@@ -89,6 +101,8 @@ class Load:
         if not pending:
             return staged_snapshots.limit(0)
         fresh = staged_snapshots.where(times.in_runs(F.col("snapshot_at"), pending))
+        if self.sparse:
+            fresh = fresh.where(F.isnotnull("views_num"))
         rows = merges.of_known_videos(fresh, self._known("videos", "video_id"), "snapshot_at")
         return self.change.append("metric_snapshots", rows, F.col("snapshot_at").cast("date"))
 
@@ -124,15 +138,39 @@ class Load:
 
 
 def refresh_latest_snapshots(change: Change) -> None:
-    """Store each video's newest snapshot, so that summaries, features and scoring need not read the history."""
-    rows = views.newest_history(change)
+    """Store each video's newest snapshot, so that summaries, features and scoring need not read the history.
+
+    Only the stored rows of videos with new snapshots are compared again. The others are copied as they are.
+    """
+    rows, untouched = change["metric_snapshots"], None
+    if (added := views.unfolded_history(change)) is not None:
+        touched, untouched = split_touched(change["latest_snapshots"], added, ["video_id"])
+        rows = touched.unionByName(added)
     measures = [name for name in rows.columns if name not in ("video_id", *snapshots.RECENCY)]
-    change.replace("latest_snapshots", snapshots.latest_snapshots(rows, measures))
+    latest = snapshots.latest_snapshots(rows, measures)
+    change.replace("latest_snapshots", latest if untouched is None else latest.unionByName(untouched))
     change.set_mark(views.FOLDED_HISTORY, change.folders("metric_snapshots"))
 
 
-def refresh_video_summary(change: Change) -> None:
-    change.replace("video_summary", views.video_summary(change))
+def _summary_sources(change: Change) -> list[list[str]]:
+    return [change.folders(name)[-1:] for name in ("videos", "metric_snapshots")]
+
+
+def is_summary_current(change: Change) -> bool:
+    return change.mark(SUMMARY_SOURCES) == _summary_sources(change)
+
+
+def refresh_video_summary(change: Change, changed: DataFrame | None = None) -> None:
+    """Rebuild the revenue summary, or only its rows for the ``changed`` videos if no others changed since it was."""
+    if changed is None:
+        summary = views.video_summary(change)
+    else:
+        names = {"videos": "videos", "metric_snapshots": "latest_snapshots"}
+        touched = {role: split_touched(change[name], changed, ["video_id"])[0] for role, name in names.items()}
+        fresh = views.video_summary(touched).join(changed, "video_id", "semi")
+        summary = fresh.unionByName(change["video_summary"].join(changed, "video_id", "anti"))
+    change.replace("video_summary", summary)
+    change.set_mark(SUMMARY_SOURCES, _summary_sources(change))
 
 
 def refresh_hashtag_summary(change: Change) -> None:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.functions.text import is_filled, trimmed
 from cliplake.operators import sheets, staging
-from cliplake.plans import arrivals, collection, ingestion, registry
+from cliplake.plans import arrivals, ingestion, registry
+from cliplake.plans import staging as staging_job
 from cliplake.queries.common import open_tables, pick, scratch_store, scratch_warehouse
 from cliplake.sources import landed, workbooks
 
@@ -54,14 +56,43 @@ def collect_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection job on the records of all landed dumps and pages, and return its validation report."""
     dumps, pages = _files(spark, data_dir, "dump"), _files(spark, data_dir, "page")
     batches = scratch_store(spark, "batches")
-    collection.collect(batches, arrivals.file_feeds(landed.open_arrays(dumps).unionByName(landed.open_pages(pages))))
+    arrivals.collect_files(batches, landed.open_arrays(dumps).unionByName(landed.open_pages(pages)))
     return batches["validation_report"]
 
 
+def stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the full hand-off sheets, a run per landing, and return every row with its file and the gate's verdict."""
+    hand_offs = workbooks.hand_offs_among(open_tables(spark, data_dir)["handoff_workbooks"])
+    with scratch_warehouse(spark, data_dir).change() as change:
+        staging_job.stage(change, ingestion.tagged(change, arrivals.workbook_feeds(change, hand_offs, run_hours=None)))
+    videos = change["staged_videos"].withColumnsRenamed({**sheets.VIDEO_HEADERS, "category": "core_category"})
+    hashtags = change["staged_hashtags"].withColumnsRenamed(sheets.HASHTAG_HEADERS)
+    listed = F.filter("products_json.product_id", lambda key: is_filled(key))
+    derived = {
+        "path": F.col("source_file"),
+        "sheet": F.expr("decode(data_source, 'library', 'video_library', 'shop', 'video_selling', 'hashtags')"),
+        "row_no": F.col("source_row"),
+        "product_ids": F.coalesce(F.transform(listed, lambda key: trimmed(key)), F.array()),
+    }
+    return pick(
+        videos.unionByName(hashtags, allowMissingColumns=True).withColumns(derived),
+        """path sheet row_no run_at video_id influencer_id influencer_name influencer_unique_id influencer_avatar_url
+        influencer_region follower_count_num title_full published_at views_num gmv_usd total_gmv_amt_usd tag_id
+        tag_title region_id region_name core_category product_ids validation_error""",
+    )
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all hand-off workbooks into the warehouse, and return the audit log."""
+    """Load the hand-off workbooks among the landed files into the warehouse, and return the audit log."""
     warehouse = scratch_warehouse(spark, data_dir)
-    ingestion.load(warehouse, arrivals.workbook_feeds(_files(spark, data_dir, "workbook")))
+    arrivals.load_workbooks(warehouse, workbooks.hand_offs_among(_files(spark, data_dir, "workbook")))
+    return warehouse["audit_log"].drop("duration_seconds")
+
+
+def ingest_handoff_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the full hand-off sheets, with creators, regions and products, a run per landing; return the audit log."""
+    warehouse, landed_books = scratch_warehouse(spark, data_dir), open_tables(spark, data_dir)["handoff_workbooks"]
+    arrivals.load_workbooks(warehouse, workbooks.hand_offs_among(landed_books), run_hours=None)
     return warehouse["audit_log"].drop("duration_seconds")
 
 

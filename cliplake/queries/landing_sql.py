@@ -81,7 +81,8 @@ SELECT path, if(sheet = 'video_library', 'library', 'shop') AS data_source, row_
 FROM ({SHEET_ROWS}) WHERE sheet IN ('video_library', 'video_selling')"""
 
 CONFORM_WORKBOOK_HASHTAGS = f"""
-SELECT path, row_no, {_cells("VARCHAR", "tag_id", "tag_title", "tag_title_brief", "region_code", "region_name")},
+SELECT path, row_no, {_cells("VARCHAR", "tag_id", "tag_title", "tag_title_brief")}, {_cell("region_id")} AS region_code,
+    {_cells("VARCHAR", "region_name")},
     {_cells("BIGINT", "video_count_num", "views_count_num", "likes_count_num")},
     {_cells("BIGINT", "comments_count_num", "shares_count_num", "favorites_count_num")}
 FROM ({SHEET_ROWS}) WHERE sheet = 'hashtags'"""

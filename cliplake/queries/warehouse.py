@@ -103,7 +103,7 @@ def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         gated = quality.gate_videos(staged_videos(tables, lexicon.Lexicon(tables["category_lexicon"])))
         load.videos(gated)
         load.categories(gated)
-    return load.change["video_categories"]
+    return load.change["video_categories"].drop("last_run_at")
 
 
 def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,20 +148,16 @@ def ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingestion job over every run, and return the audit log."""
     store = scratch_warehouse(spark, data_dir)
     ingestion.ingest(store, collection.raw_feeds(open_tables(spark, data_dir)))
-    return store["audit_log"].drop("duration_seconds")
+    return store["audit_log"].drop("duration_seconds", "files_read")
 
 
 def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw feeds to the warehouse in one call, and return the loaded videos with their tag and summary."""
     store, raw = scratch_warehouse(spark, data_dir), collection.raw_feeds(open_tables(spark, data_dir))
     ingestion.collect_and_load(scratch_store(spark, "batches"), store, raw, retention=Retention.KEEP_FOREVER)
-    loaded = (
-        merges.loadable_videos(store["staged_videos"])
-        .groupBy("video_id")
-        .agg(F.count("*").alias("runs_loaded"), F.max_by("category", "run_at").alias("core_category"))
-    )
+    loaded = merges.loadable_videos(store["staged_videos"]).groupBy("video_id").agg(F.count("*").alias("runs_loaded"))
     return pick(
-        loaded.join(store["video_summary"], "video_id"),
+        loaded.join(store["video_categories"], "video_id").join(store["video_summary"], "video_id"),
         "video_id runs_loaded core_category latest_views latest_likes latest_sales latest_gmv_usd revenue_tier",
     )
 

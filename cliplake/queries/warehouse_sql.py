@@ -214,10 +214,11 @@ LEFT JOIN (
 COLLECT_AND_LOAD = f"""
 SELECT video_id, runs_loaded, core_category, views_num AS latest_views, likes_num AS latest_likes,
     sales_count AS latest_sales, gmv_usd AS latest_gmv_usd, {summary_tier("gmv_usd")} AS revenue_tier
-FROM (
-    SELECT video_id, count(*) AS runs_loaded, last(core_category ORDER BY run_at) AS core_category
-    FROM ({LOADED_VIDEOS}) JOIN ({_record_tags(hashtags=False, fallback="'lifestyle'")}) USING (data_source, arrival_id)
-    GROUP BY video_id)
+FROM (SELECT video_id, count(*) AS runs_loaded FROM ({LOADED_VIDEOS}) GROUP BY video_id)
+JOIN (
+    SELECT video_id, last(core_category ORDER BY run_at) AS core_category
+    FROM ({GATED_VIDEOS}) JOIN ({_record_tags(hashtags=False, fallback="'lifestyle'")}) USING (data_source, arrival_id)
+    WHERE is_valid GROUP BY video_id) USING (video_id)
 JOIN ({LATEST_AFTER_LOADING}) USING (video_id)"""
 
 BACKFILL_PERIODS = f"""

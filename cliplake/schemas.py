@@ -41,11 +41,12 @@ AUDIT_LOG = """
     run_at timestamp_ntz, total_records_read bigint, valid_records bigint, invalid_records bigint,
     videos_inserted bigint, videos_updated bigint, hashtags_inserted bigint, hashtags_updated bigint,
     creators_inserted bigint, creators_updated bigint, snapshots_inserted bigint, status string,
-    duration_seconds double"""
+    duration_seconds double, files_read bigint"""
 
 TABLES = {
     **{FEED_TABLES[feed]: schema for feed, schema in FEEDS.items()},
     "landed_files": f"path string, landed_at timestamp_ntz, kind string, feed string, body string, sheets {SHEETS}",
+    "handoff_workbooks": f"path string, landed_at timestamp_ntz, sheets {SHEETS}",
     "creators": """
         influencer_id bigint, unique_id string, display_name string, avatar_url string, follower_count_num bigint,
         sales_flag int, region_id string""",

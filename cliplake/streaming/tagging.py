@@ -14,7 +14,7 @@ from cliplake.plans import views
 from cliplake.sources.store import Change, TableStore
 from cliplake.streaming import files
 
-TAGS = "streamed_video_tags"
+TAGS = views.STREAMED_TAGS
 
 # Every batch adds a folder, and the next has to list them all. Beyond this many they are rewritten as one.
 MAX_FOLDERS = 256
@@ -25,8 +25,6 @@ def tag_first_arrivals(change: Change, batch: DataFrame) -> None:
     records = normalize.normalize_library(batch.where(is_filled("video_id")))
     needed = ["arrival_id", "run_at", "title_full", "title_brief", "extracted_hashtags"]
     known = views.categories(change).select("video_id")
-    if TAGS in change:
-        known = known.union(change[TAGS].select("video_id"))
     known_in_batch, _ = split_touched(known, batch, ["video_id"])
     untagged = first_per_key(records, ["video_id"], ["arrival_id"], needed).join(known_in_batch, "video_id", "anti")
     tagged = tag_records(untagged, Lexicon(change["category_lexicon"]))

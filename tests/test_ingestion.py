@@ -1,5 +1,6 @@
 """Collection, staging, gates and merges, on three small runs that walk through the merge rules."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliplake.functions.times import run_id_of
-from cliplake.operators import merges, quality, upsert
+from cliplake.operators import merges, quality
 from cliplake.plans import collection, ingestion, staging, views
 from cliplake.plans.staging import Retention
 from cliplake.plans.warehouse import Load, create_warehouse, link_hashtags
 from cliplake.queries import features, feeds
-from cliplake.sources.store import MissingTableError, TableStore
+from cliplake.queries.warehouse import collect_and_load
+from cliplake.sources.store import Change, MissingTableError, TableStore
 from cliplake.sources.tables import TableFolder
 from cliplake.streaming.ingestion import follow_runs, land_run
 from tests.support import (
@@ -163,7 +165,8 @@ def test_the_audit_log_has_a_row_per_run(loaded):
         (SECOND, 3, 0, 0, 1, 1, "SUCCESS"),
         (THIRD, 3, 0, 1, 1, 3, "SUCCESS"),
     ]
-    assert min(values(loaded["audit_log"], "duration_seconds")) > 0
+    first, second, third = (seconds for _, seconds in values(loaded["audit_log"], "run_at", "duration_seconds"))
+    assert first / 10 == pytest.approx(second / 3) and second == third > 0
     assert loaded.current().partitions("staged_videos") == [run_id_of(THIRD)]
 
 
@@ -200,13 +203,65 @@ def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, load
     assert store.current().number == version
 
 
-def test_a_small_load_into_a_large_warehouse_gives_the_same_tables(tables, loaded, store, monkeypatch):
-    def is_from_the_batch(rows):
-        return any("/staged_" in file or "/batch-" in file for file in rows.inputFiles())
+def test_a_small_load_copies_the_bulk_of_a_large_warehouse_without_a_shuffle(
+    spark, tables, loaded, store, configure, monkeypatch
+):
+    raw, plans, replace = collection.raw_feeds(tables), {}, Change.replace
+    bulk = spark.range(20_000).selectExpr("'bulk' || md5(string(id)) AS video_id")
+    with create_warehouse(store, tables).change() as change:
+        change.append("videos", bulk.selectExpr("*", "array('p') AS product_ids", "'food' AS core_category"))
+        change.append("metric_snapshots", bulk)
+    ingestion.ingest(store, raw, FIRST)
 
-    monkeypatch.setattr(upsert, "is_small", is_from_the_batch)
-    ingestion.ingest(create_warehouse(store, tables), collection.raw_feeds(tables))
-    assert_same_warehouse(store, loaded)
+    def replace_and_note_the_plan(change, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(change, name, rows)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "200k")
+    monkeypatch.setattr(Change, "replace", replace_and_note_the_plan)
+    ingestion.ingest(store, raw)
+    for name in ("videos", "video_categories", "video_products", "latest_snapshots", "video_summary"):
+        copied = re.search(r"\n +\+- BroadcastHashJoin [^\n]*LeftAnti(.*?)FileScan", plans[name], re.DOTALL)
+        assert copied and "Exchange" not in copied[1], name
+
+    def without_bulk(rows):
+        return rows.where("video_id NOT LIKE 'bulk%'") if "video_id" in rows.columns else rows
+
+    assert_same_warehouse({name: without_bulk(store[name]) for name in LOADED_TABLES}, loaded)
+    assert store["video_summary"].count() == 20_003
+
+
+def test_a_missed_run_that_comes_late_overwrites_nothing_newer(tables, store):
+    raw = collection.raw_feeds(tables)
+    ingestion.ingest(create_warehouse(store, tables), raw, THIRD, version="v2")
+    ingestion.ingest(store, raw)
+    assert [title[:8] for title in values(store["videos"], "title_full")] == ["#joke éé", "a lesson", "title"]
+    assert values(store["video_categories"].where("video_id = 'old'"), "core_category", "model_version") == [
+        ("comedy", "v2")
+    ]
+    assert store["audit_log"].count() == 3
+
+
+def test_the_gate_report_counts_each_reason(spark, tables):
+    first_run = feeds.gate_report(spark, tables.path).where("run_at = TIMESTAMP_NTZ '2026-05-24'")
+    assert dict(values(first_run, "metric", "value")) == {
+        "total": 10,
+        "valid": 3,
+        "invalid": 7,
+        "error:duplicate_in_batch": 3,
+        "error:missing_video_id": 2,
+        "error:missing_published_at": 1,
+        "error:missing_tag_title": 1,
+    }
+
+
+def test_the_single_command_reports_the_stored_category_even_from_a_record_without_a_creator(spark, tables):
+    result = collect_and_load(spark, tables.path)
+    assert values(result, "video_id", "runs_loaded", "core_category", "latest_views", "revenue_tier") == [
+        ("late", 1, "lifestyle", 7, "no_sales"),
+        ("new", 3, "comedy", 10, "no_sales"),
+        ("old", 1, "comedy", 10, "no_sales"),
+    ]
 
 
 def test_a_finished_run_that_has_grown_is_reported(tables, loaded, caplog):

@@ -2,10 +2,10 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from cliplake.cli import QUERIES
+from cliplake.operators.skew import salts_needed
 from cliplake.operators.upsert import MergePolicy, upsert
 from cliplake.plans import views
 from cliplake.queries.common import MIDNIGHT
@@ -43,17 +43,9 @@ def test_parsing_shuffles_nothing_and_reads_only_what_it_needs(spark, plan_of):
     assert "Exchange" not in plan and "ReadSchema: struct<arrival_id:bigint,video_title:string>" in plan
 
 
-@pytest.mark.parametrize(("rows_per_group", "is_spread"), [(10**6, True), (20, False)])
-def test_only_a_file_that_cannot_be_split_is_spread_before_parsing(spark, plan_of, tmp_path, rows_per_group, is_spread):
-    feed = pq.read_table(f"{data_dir('sf0.1')}/feed_videos.parquet")
-    pq.write_table(feed, tmp_path / "feed_videos.parquet", row_group_size=rows_per_group)
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(QUERIES["caption_features"](spark, str(tmp_path)))) == (is_spread and has_idle_cores)
-
-
-def test_a_page_is_parsed_once_and_each_record_is_cast_once_per_feed(spark, plan_of):
+def test_a_page_is_never_one_variant_and_each_record_is_cast_once_per_feed(spark, plan_of):
     plan = plan_of(query(spark, "unwrap_response_pages"))
-    assert (plan.count("parseJson"), plan.count("try_cast(element")) == (1, 3)
+    assert (plan.count("parseJson"), plan.count("from_json"), plan.count("try_cast(element")) == (0, 4, 3)
 
 
 def test_the_latest_snapshot_filters_at_the_scan_and_shrinks_before_its_one_shuffle(spark, plan_of):
@@ -83,3 +75,19 @@ def test_unused_parts_of_the_feature_view_are_not_read(spark, plan_of):
     view = views.feature_view(TableFolder(spark, data_dir("sf0.001")), MIDNIGHT)
     plan = plan_of(view.select("video_id", "title_length"))
     assert set(re.findall(r"(\w+)\.parquet", plan)) == {"videos", "creators"}
+
+
+def test_scoring_cuts_history_and_links_down_to_tracked_videos_before_it_aggregates(spark, capsys):
+    tables = TableFolder(spark, data_dir("sf0.001"))
+    views.scored_without_models(tables, hashtag_stats=True, tracked_only=True).explain("cost")
+    steps = capsys.readouterr().out.split("== Physical Plan")[0].splitlines()
+    for scanned in (r"Relation \[snapshot_id", r"Relation \[video_id#\d+,tag_id"):
+        above = steps[: next(place for place, step in enumerate(steps) if re.search(scanned, step))]
+        assert "LeftSemi" in next(step for step in reversed(above) if re.search("Join|Aggregate", step))
+
+
+def test_hot_keys_are_counted_once_per_table_and_key(spark, no_broadcast):
+    tables = TableFolder(spark, data_dir("sf0.001"))
+    salts = salts_needed(tables["metric_snapshots"], "video_id")
+    assert salts and salts_needed(tables["metric_snapshots"], "video_id") is salts
+    assert salts_needed(tables["video_hashtags"], "video_id") is not salts

@@ -1,20 +1,22 @@
 """Reading real JSON files and workbooks. All file contents, the corrupt ones included, are made up for the tests."""
 
 import json
+import os
 import zipfile
+from datetime import datetime
 from decimal import Decimal
 from unittest.mock import MagicMock
 
 import pytest
 
 from cliplake.operators import sheets
-from cliplake.plans import arrivals, collection, ingestion
+from cliplake.plans import arrivals
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.queries import landing, landing_sql
 from cliplake.sources import landed, workbooks
 from cliplake.sources.database import Database
 from cliplake.sources.tables import TableFolder
-from tests.support import LEXICON, data_dir, sql_rows, table, values, write_tables
+from tests.support import LEXICON, creator, data_dir, snapshot, sql_rows, table, values, video, write_tables
 
 
 def write(path, content):
@@ -51,7 +53,7 @@ def test_dumps_keep_order_and_tell_numbers_from_strings(spark, tmp_path, caplog)
     ]
     write(folder / "feed=library" / "day 1" / "a+b.json", library)
     write(folder / "feed=hashtags" / "h.json", [{"tag_id": "007", "tag_title": "x", "views_count": True}])
-    for name, body in {"cut": '[{"video_id": ', "trailing": "[{}] and more", "object": "{}"}.items():
+    for name, body in {"cut": '[{"video_id": ', "trailing": "[{}] and more", "object": "{}", "void": ""}.items():
         write(folder / f"{name}.json", body)
 
     opened = landed.open_arrays(landed.read_json_files(spark, str(folder)))
@@ -63,10 +65,22 @@ def test_dumps_keep_order_and_tell_numbers_from_strings(spark, tmp_path, caplog)
         ("day 1/a+b.json", 4, "library", None, 'é\n"', 0, Decimal("0.0001")),
         ("h.json", 1, "hashtags", "007", "x", 0, None),
     ]
-    assert landed.report_problems(opened, shown=2) == 3
+    assert landed.report_problems(opened, shown=2) == 4
     assert "cut.json (unreadable); object.json (no_record_list)" in caplog.text
 
 
+def test_a_dump_beyond_the_size_of_a_variant_gives_all_its_records(spark):
+    record = """'{"video_id": "' || repeat('x', 1000000) || '"}'"""
+    dump = spark.range(1, 2).selectExpr(f"'[' || repeat({record} || ',', int(id) * 135) || '{{}}]' AS body")
+    assert landed.listed_elements(landed.open_arrays(dump)).count() == 136
+
+
+def test_the_last_of_repeated_keys_counts_in_a_plain_session(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", "false")
+    dump = table(spark, "landed_files", {"body": '[{"video_id": "a", "video_id": "b"}, {"video_id": "c"}]'})
+    assert values(landed.record_overview(landed.feed_records(landed.open_arrays(dump))), "entity_id") == ["b", "c"]
+
+
 def test_envelopes_are_tried_in_a_fixed_order(spark):
     one, two = [{"video_id": "1"}], [{"video_id": "2"}]
     bodies = {
@@ -89,7 +103,7 @@ def test_workbook_scan_reads_every_kind_of_cell_and_survives_corrupt_files(spark
     cells = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="D1" t="s"><v>0</v></c>
             <c r="AA1" t="str"><v>far</v></c></row>
-        <row r="3"><c r="A3" t="inlineStr"><is><t>007_x000D_é</t></is></c><c r="B3"><v>9</v></c>
+        <row r="3"><c r="A3" t="inlineStr"><is><t>007_x000D_é_xD83D__xDE00__xD83D_</t></is></c><c r="B3"><v>9</v></c>
             <c r="C3" s="1"><v>46166.5</v></c><c r="D3"><v>1</v></c><c r="AA3" t="b"><v>1</v></c></row>
         <row r="4"><c r="A4" s="0"><v>4000000200745871361</v></c></row>"""
     write_workbook(
@@ -102,12 +116,13 @@ def test_workbook_scan_reads_every_kind_of_cell_and_survives_corrupt_files(spark
     for ignored in ("copy_of_batch_2.xlsx", "processed/batch_3.xlsx"):
         write_workbook(tmp_path / ignored, {"hashtags": text_rows(["id"], ["ignored"])})
     write(tmp_path / "batch_4.xlsx", "not a workbook")
+    write(tmp_path / "batch_5.xlsx", "")
 
     scanned = workbooks.scan_workbooks(spark, str(tmp_path))
-    assert values(landed.problem_files(scanned), "path") == ["batch_4.xlsx"]
+    assert values(landed.problem_files(scanned), "path") == ["batch_4.xlsx", "batch_5.xlsx"]
     assert values(workbooks.sheet_cells(workbooks.sheet_rows(scanned)), "row_no", "column_name", "value") == [
         (2, "far", "true"),
-        (2, "id", "007\ré"),
+        (2, "id", "007\ré😀\ufffd"),
         (2, "when", "2026-05-24T12:00:00"),
         (3, "id", "4000000200745871361"),
     ]
@@ -130,25 +145,114 @@ def test_sheets_conform_whatever_their_columns(spark):
     ]
 
 
-def test_workbooks_load_into_the_warehouse_in_file_order(spark, tmp_path, store):
+def test_every_workbook_loads_once_in_file_order(spark, tmp_path, store):
     header = ["video_id", "influencer_id", "published_at", "title_full", "extracted_hashtags", "views_num"]
-    for name, title in {"batch_2": "later", "batch_1": "earlier"}.items():
+    folder = tmp_path / "books"
+
+    def land(name, title, seconds):
         row = ["v", "7", "2026-05-01T10:00:00", title, "['joke']", "12.0"]
-        write_workbook(tmp_path / "books" / f"{name}.xlsx", {"video_library": text_rows(header, row)})
-    create_warehouse(store, TableFolder(spark, write_tables(spark, tmp_path / "tables", category_lexicon=LEXICON)))
+        write_workbook(folder / f"{name}.xlsx", {"video_library": text_rows(header, row)})
+        os.utime(folder / f"{name}.xlsx", (seconds, seconds))
 
-    ingestion.load(store, arrivals.workbook_feeds(workbooks.scan_workbooks(spark, str(tmp_path / "books"))))
+    land("batch_2", "later", 3600)
+    land("batch_1", "earlier", 7200)
+    create_warehouse(store, TableFolder(spark, write_tables(spark, tmp_path / "tables", category_lexicon=LEXICON)))
+    assert arrivals.load_workbook_folder(store, str(folder)) == ["1970-01-01T020000"]
     assert values(store["videos"], "video_id", "title_full") == [("v", "earlier")]
-    assert values(store["rejected_videos"], "title_full", "validation_error") == [("later", "duplicate_in_batch")]
+    assert values(store["rejected_videos"], "source_file", "source_row", "title_full", "validation_error") == [
+        ("batch_2.xlsx", 1, "later", "duplicate_in_batch")
+    ]
     assert values(store["video_categories"], "core_category") == ["comedy"]
     assert values(store["video_summary"], "latest_views") == [12]
 
+    land("batch_0", "same half day", 7200)
+    land("batch_1", "touched", 9000)
+    assert arrivals.load_workbook_folder(store, str(folder)) == ["1970-01-01T020000.000001"]
+    version = store.current().number
+    assert arrivals.load_workbook_folder(store, str(folder)) == [] and store.current().number == version
+    assert values(store["videos"], "title_full") == ["same half day"]
+    assert values(store["audit_log"], "files_read") == [1, 2]
+    assert len(set(values(store["metric_snapshots"], "snapshot_id"))) == 2
+
+
+def test_a_full_sheet_reaches_every_merge_and_a_thin_one_erases_nothing(spark, tmp_path, store):
+    def sheet(name, **cells):
+        return {"name": name, "cells": [list(cells), list(cells.values())]}
+
+    old_video = video("old", title_full="title", title_brief="brief", video_url="u", is_promote=1, core_category="food")
+    folder = write_tables(
+        spark,
+        tmp_path / "tables",
+        category_lexicon=LEXICON,
+        creators=[creator(1, follower_count_num=5000, sales_flag=1)],
+        videos=[old_video],
+        metric_snapshots=[snapshot(1, "old", views_num=9)],
+        hashtags=[{"tag_id": "known", "tag_title": "a", "likes_count_num": 3}],
+    )
+    published = {"published_at": "2026-05-01 10:00:00"}
+    profile = {"id": "2", "unique_id": "h", "avatar_url": "p", "region": "MY"}
+    newcomer = {f"influencer_{name}": cell for name, cell in profile.items()} | published
+    full = [
+        sheet("video_selling", video_id="new", title_full="joke", products_json='[{"product_id": 7}]', **newcomer),
+        sheet("hashtags", tag_id="fresh", tag_title="b", region_id="MY", region_name="Malaysia"),
+    ]
+    thin = [
+        sheet("video_library", video_id="old", influencer_id="1", **published),
+        sheet("hashtags", tag_id="known", tag_title="renamed"),
+    ]
+    landed_at = {"landed_at": datetime(2026, 5, 24)}
+    books = [{"path": "full", "sheets": full, **landed_at}, {"path": "thin", "sheets": thin, **landed_at}]
+    create_warehouse(store, TableFolder(spark, folder))
+    arrivals.load_workbooks(store, table(spark, "handoff_workbooks", *books))
+
+    assert values(store["regions"], "region_key", "region_name") == [("my", "Malaysia")]
+    columns = "unique_id display_name avatar_url follower_count_num sales_flag region_id".split()
+    assert values(store["creators"], *columns) == [
+        ("h", "Unknown", "p", None, 0, "my"),
+        ("handle1", "Creator 1", None, 5000, 1, None),
+    ]
+    assert values(store["videos"], "video_id", "title_full", "title_brief", "video_url", "is_promote", "change") == [
+        ("new", "joke", "joke", None, 0, "inserted"),
+        ("old", "title", "brief", "u", 1, "updated"),
+    ]
+    hashtags = values(store["hashtags"], "tag_title", "likes_count_num", "region_id")
+    assert hashtags == [("b", None, "my"), ("renamed", 3, None)]
+    assert values(store["video_categories"], "video_id", "core_category") == [("new", "comedy"), ("old", "food")]
+    assert values(store["products"], "product_id") == values(store["video_products"], "product_id") == ["7"]
+    assert values(store["video_summary"], "video_id", "latest_views") == [("old", 9)]
+
+
+def test_staged_sheets_are_gated_by_file_then_sheet_then_row(spark, tmp_path):
+    def book(path, hour, **rows):
+        header = ["video_id", "title_full", "products_json", "extracted_hashtags", "tag_id", "published_at"]
+        cells = {name: [header, *([*row, "2026-05-01 10:00:00"] for row in own)] for name, own in rows.items()}
+        found = [{"name": name, "cells": grid} for name, grid in cells.items()]
+        return {"path": f"workbooks/{path}.xlsx", "landed_at": datetime(2026, 5, 24, hour), "sheets": found}
+
+    products = '[{"product_id": " p "}, null, {"product_id": " "}, {"product_id": "p"}]'
+    books = [
+        book("batch_2", 1, video_library=[["v", "joke", "", "['lesson'", ""]], hashtags=[["", "", "", "", "t"]]),
+        book("batch_1", 1, video_selling=[["v", "joke", products, "lesson", ""], ["w", "café", products[:-1], "", ""]]),
+        book("batch_0", 2, video_selling=[["v", "joke", '{"product_id": "p"}', "", ""]]),
+        *(book(path, 1, video_library=[["x"] * 5]) for path in ("processed/batch_3", "copy_of_batch_4", "batch_5/x")),
+    ]
+    folder = write_tables(spark, tmp_path, handoff_workbooks=books, category_lexicon=LEXICON)
+    staged = landing.stage_workbooks(spark, folder)
+    assert values(staged, "path", "sheet", "row_no", "core_category", "product_ids", "validation_error") == [
+        ("workbooks/batch_0.xlsx", "video_selling", 1, "comedy", [], None),
+        ("workbooks/batch_1.xlsx", "video_selling", 1, "comedy", ["p", "p"], None),
+        ("workbooks/batch_1.xlsx", "video_selling", 2, "food", [], None),
+        ("workbooks/batch_2.xlsx", "hashtags", 1, None, [], "missing_tag_title"),
+        ("workbooks/batch_2.xlsx", "video_library", 1, "education", [], "duplicate_in_batch"),
+    ]
+
 
 def test_landed_files_are_collected_in_file_order(spark, tmp_path, store):
     write(tmp_path / "in" / "feed=library" / "b.json", {"data": [{"video_id": "v", "engagement_rate": "5"}]})
     write(tmp_path / "in" / "feed=library" / "a.json", [{"video_id": "v", "engagement_rate": 0.2}])
     opened = landed.open_pages(landed.read_json_files(spark, str(tmp_path / "in")))
-    collection.collect(store, arrivals.file_feeds(opened))
+    assert len(arrivals.collect_files(store, opened)) == 1 and arrivals.collect_files(store, opened) == []
+    assert values(store["library"], "source_file", "source_row") == [("a.json", 1), ("b.json", 1)]
     duplicates = store["library"].selectExpr("engagement_rate_num", "array_contains(errors, 'duplicate') AS repeated")
     assert values(duplicates, *duplicates.columns) == [(Decimal("0.05"), True), (Decimal("0.2"), False)]
 
@@ -157,6 +261,7 @@ def test_no_landed_record_is_lost_on_the_way_in(spark):
     folder = data_dir("sf0.01")
     in_files = f"FROM ({landing_sql.FEED_RECORDS}) WHERE feed IS NOT NULL"
     in_sheets = f"FROM ({landing_sql.SHEET_ROWS}) WHERE sheet IN {workbooks.DATA_SHEETS}"
+    in_sheets += " AND path LIKE 'workbooks/batch%'"
     report = landing.collect_landed_files(spark, folder).where("metric = 'total'")
     assert sum(values(report, "value")) == len(sql_rows(in_files, folder))
     audit_log = landing.ingest_workbooks(spark, folder)

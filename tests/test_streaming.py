@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from cliplake.operators import upsert
+from cliplake.plans import scoring, views
+from cliplake.plans.outputs import ScoringRun
+from cliplake.plans.tagging import tag_new_videos
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.sources.tables import TableFolder
 from cliplake.streaming import files, snapshots, tagging
-from tests.support import LEXICON, RUNS, feed_record, snapshot, table, values, video, write_tables
+from tests.support import LEXICON, RUNS, account, creator, feed_record, snapshot, table, values, video, write_tables
 
 MARCH, APRIL, MAY = (datetime(2026, month, 15) for month in (3, 4, 5))
 
@@ -16,7 +18,8 @@ MARCH, APRIL, MAY = (datetime(2026, month, 15) for month in (3, 4, 5))
 @pytest.fixture
 def warehouse(spark, tmp_path, store):
     videos = [video("a"), video("b", is_delete=1, core_category="food")]
-    folder = write_tables(spark, tmp_path / "tables", videos=videos, category_lexicon=LEXICON)
+    tracked = {"creators": [creator(1)], "tracked_accounts": [account(1, 1, 1)]}
+    folder = write_tables(spark, tmp_path / "tables", videos=videos, category_lexicon=LEXICON, **tracked)
     return create_warehouse(store, TableFolder(spark, folder))
 
 
@@ -32,10 +35,10 @@ def deliveries(spark):
 
 
 @pytest.fixture(params=["whole table", "touched rows"])
-def either_merge(request, monkeypatch):
-    """Run a test also as if the stored tables were large and each batch small."""
+def either_merge(request, configure):
+    """Run a test also with a broadcast threshold that a batch's keys are below and the stored tables above."""
     if request.param == "touched rows":
-        monkeypatch.setattr(upsert, "is_small", lambda rows: not rows.inputFiles())
+        configure("spark.sql.autoBroadcastJoinThreshold", "1k")
 
 
 @pytest.mark.usefixtures("either_merge")
@@ -93,6 +96,38 @@ def test_a_video_is_tagged_once_by_its_first_record(spark, warehouse, landing, m
     ]
 
 
+def test_streams_and_scoring_share_a_warehouse_and_a_streamed_tag_stays(spark, warehouse, landing, tmp_path):
+    records, run = str(tmp_path / "records"), ScoringRun(date(2026, 5, 24))
+    files.land(deliveries(spark)["first"], landing, "first")
+    files.land(table(spark, "feed_videos", feed_record(1, RUNS[0], "a", video_title="joke")), records, "first")
+    with warehouse.change() as long_job:
+        streams = [
+            snapshots.follow_video_summary(warehouse, landing),
+            snapshots.follow_daily_totals(warehouse, landing),
+            tagging.follow_new_videos(warehouse, records),
+        ]
+        scoring.store_advice(long_job, scoring.advise_by_rules(long_job), run)
+        for stream in streams:
+            stream.awaitTermination()
+    tables = (snapshots.VIDEO_SUMMARY, snapshots.DAILY_TOTALS, "content_recommendations")
+    assert [warehouse[name].count() for name in tables] == [1, 2, 2]
+    assert tag_new_videos(warehouse).isEmpty()
+    assert values(views.categories(warehouse), "video_id", "core_category") == [("a", "comedy"), ("b", "food")]
+
+
+def test_a_batch_that_loses_its_table_to_another_job_starts_again(spark, warehouse, landing):
+    def add(change, batch):
+        change.append("numbers", batch)
+        if "numbers" not in warehouse:
+            with warehouse.change() as rival:
+                rival.append("numbers", spark.range(5, 6))
+
+    files.land(spark.range(1), landing, "first")
+    stream = files.read_landed(spark, landing, "id long")
+    files.start(stream, warehouse, "numbers", files.once_per_batch(warehouse, "numbers", add)).awaitTermination()
+    assert values(warehouse["numbers"], "id") == [0, 5]
+
+
 def test_a_delivery_is_never_overwritten(spark, landing):
     files.land(spark.range(1), landing, "once")
     with pytest.raises(FileExistsError):
