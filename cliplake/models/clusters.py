@@ -40,7 +40,7 @@ def _fit_centres(vectors: DataFrame) -> tuple[KMeansModel, list[Row]]:
 
 
 class ClusterModel(Model):
-    name = "content_clusters"
+    name = "kmeans_content_cluster"
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "ClusterModel":

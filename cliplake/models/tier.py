@@ -15,8 +15,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import NUMERIC_FEATURES, SEED, balanced, feature_array, on_matrix
+from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, SEED, balanced, feature_array, on_matrix
 from cliplake.models.shelf import Model
+from cliplake.models.split import bounded_sample
 
 TIERS = ("low", "medium", "high", "viral")
 C = 2.0
@@ -41,14 +42,17 @@ def _with_kernel_features(rows: DataFrame, settings: dict[str, Any]) -> DataFram
 
 
 class TierModel(Model):
-    name = "engagement_tier"
+    name = "svm_engagement_tier"
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "TierModel":
-        """Learn ``label_engagement_tier``, with all classes weighted equally.
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, max_rows: int = MAX_TRAINING_ROWS
+    ) -> "TierModel":
+        """Learn ``label_engagement_tier`` from at most ``max_rows``, with all classes weighted equally.
 
         Counts such as followers span many orders of magnitude, so features are standardised on a log scale.
         """
+        rows = bounded_sample(rows, "label_engagement_tier", max_rows)
         training = balanced(rows, "label_engagement_tier")
         moments = Summarizer.metrics("mean", "std").summary(array_to_vector(_log_features(rows, features)))
         means, deviations = (vector.toArray().tolist() for vector in rows.agg(moments).first()[0])
@@ -56,8 +60,8 @@ class TierModel(Model):
         gamma = 1 / max(sum(deviation > NO_SPREAD for deviation in deviations), 1)
         frequencies = np.random.default_rng(SEED).normal(0, np.sqrt(2 * gamma), (FOURIER_FEATURES // 2, len(features)))
         settings = {
-            "model_type": "rbf_kernel_approximation",
-            "hyperparameters": {"C": C, "gamma": gamma, "fourier_features": FOURIER_FEATURES},
+            "model_type": "svm",
+            "hyperparameters": {"C": C, "gamma": gamma, "fourier_features": FOURIER_FEATURES, "loss": "logistic"},
             "feature_columns": list(features),
             "training_data_size": training.size,
             "classes": training.classes,
@@ -66,7 +70,7 @@ class TierModel(Model):
             "frequencies": frequencies.tolist(),
         }
         linear = LogisticRegression(
-            family="multinomial", weightCol="weight", regParam=1 / (C * training.size), standardization=False, tol=1e-4
+            family="multinomial", weightCol="weight", regParam=1 / (C * training.size), standardization=False
         )
         return cls(settings, PipelineModel([linear.fit(_with_kernel_features(training.rows, settings))]))
 

@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import NUMERIC_FEATURES, SEED, balanced, feature_array
+from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, SEED, balanced, feature_array
 from cliplake.models.shelf import Model
+from cliplake.models.split import bounded_sample
 
 FOREST = {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 2}
 
@@ -19,12 +20,14 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 class ViralModel(Model):
-    name = "viral_forest"
+    name = "rf_viral_prediction"
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "ViralModel":
-        """Learn ``label_is_viral``, with both classes weighted equally."""
-        training = balanced(rows, "label_is_viral")
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, max_rows: int = MAX_TRAINING_ROWS
+    ) -> "ViralModel":
+        """Learn ``label_is_viral`` from at most ``max_rows``, with both classes weighted equally."""
+        training = balanced(bounded_sample(rows, "label_is_viral", max_rows), "label_is_viral")
         forest = RandomForestClassifier(weightCol="weight", seed=SEED, cacheNodeIds=True, **FOREST)
         settings = {
             "model_type": "random_forest",

@@ -9,6 +9,7 @@ from cliplake.functions import text, times
 from cliplake.functions.numbers import RATE, clamp, exact, or_zero
 from cliplake.operators import keywords
 from cliplake.operators.durations import best_duration
+from cliplake.operators.predictions import cluster_label
 from cliplake.operators.ranking import in_rank_order
 
 TOPIC_SUGGESTIONS = 8
@@ -22,7 +23,7 @@ REPEAT_SHARE = 0.75
 def _evidence(videos: DataFrame, scores: Sequence[str], lead: Sequence[Column], stop_words: Sequence[str]) -> DataFrame:
     """Per creator: its ``top`` video, ``video_count``, ``mean_rate``, ``keywords`` and ``suggested_duration``."""
     best_first = F.struct(*lead, -F.col("engagement_rate_num"), F.bitwise_not("views_num"), "video_id")
-    video = F.struct("video_id", "engagement_rate_num", "hashtag_text", "published_at", *scores)
+    video = F.struct("video_id", "views_num", "engagement_rate_num", "hashtag_text", "published_at", *scores)
     count = F.count("*").cast("decimal(13,0)")
     totals = videos.groupBy("influencer_id").agg(
         F.min_by(video, best_first).alias("top"),
@@ -35,7 +36,7 @@ def _evidence(videos: DataFrame, scores: Sequence[str], lead: Sequence[Column],
     return totals.join(durations, "influencer_id").join(word_lists, "influencer_id", "left")
 
 
-def _advise(evidence: DataFrame, confidence: Column, is_urgent: Column) -> DataFrame:
+def _advise(evidence: DataFrame, confidence: Column, is_urgent: Column, reasons: Sequence[str] = ()) -> DataFrame:
     def advice(content_type: str, size: int, score: Column, expected: Column, priority: Column) -> Column:
         return F.struct(
             F.lit(content_type).alias("content_type"),
@@ -65,6 +66,8 @@ def _advise(evidence: DataFrame, confidence: Column, is_urgent: Column) -> DataF
     return evidence.withColumns(lists).select(
         "influencer_id",
         F.col("top.video_id").alias("top_video_id"),
+        F.col("video_count").cast("bigint"),
+        *(f"top.{name}" for name in ("views_num", "engagement_rate_num", *reasons)),
         "suggested_duration",
         or_zero(times.day_of_week("top.published_at")).alias("best_day"),
         or_zero(F.hour("top.published_at")).alias("best_hour"),
@@ -74,8 +77,8 @@ def _advise(evidence: DataFrame, confidence: Column, is_urgent: Column) -> DataF
 
 def advice_from_scores(scored: DataFrame) -> DataFrame:
     """Two rows per creator. The top video has the highest viral probability, then rate, then views."""
-    scores = ["viral_probability", "engagement_tier"]
-    evidence = _evidence(scored, scores, [-F.col("viral_probability")], keywords.STOP_WORDS)
+    reasons, labelled = ["viral_probability", "cluster_label"], scored.withColumn("cluster_label", cluster_label())
+    evidence = _evidence(labelled, [*reasons, "engagement_tier"], [-F.col("viral_probability")], keywords.STOP_WORDS)
     probability, rate = F.col("top.viral_probability").cast("decimal(7,6)"), F.col("top.engagement_rate_num")
     confidence = (
         exact(0.5)
@@ -84,7 +87,7 @@ def advice_from_scores(scored: DataFrame) -> DataFrame:
         + F.least(rate * 2, exact(0.2))
     )
     is_urgent = (probability >= exact(0.7)) | F.col("top.engagement_tier").isin("high", "viral")
-    return _advise(evidence, confidence, is_urgent)
+    return _advise(evidence, confidence, is_urgent, reasons)
 
 
 def advice_by_rules(videos: DataFrame) -> DataFrame:
@@ -95,8 +98,17 @@ def advice_by_rules(videos: DataFrame) -> DataFrame:
 
 
 def with_description(advice: DataFrame) -> DataFrame:
-    """Add the advice as a sentence for the user."""
+    """Add the advice as a sentence for the user. Advice from scores names the top video's content cluster."""
     topic = F.format_string("Build on the subject of video %s, the most promising of this account.", "top_video_id")
+    if "cluster_label" in advice.columns:
+        topic = F.format_string(
+            "Focus on %s. Its video %s has %s views, an engagement rate of %s and a viral probability of %s.",
+            "cluster_label",
+            "top_video_id",
+            F.format_number("views_num", 0),
+            F.format_number("engagement_rate_num", 4),
+            F.format_number("viral_probability", 4),
+        )
     layout = F.format_string(
         "Aim for about %d seconds, and post on a %s at %02d:00.",
         "suggested_duration",

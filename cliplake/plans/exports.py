@@ -1,7 +1,8 @@
 """Export jobs that hand training data to model training and to other tools.
 
-An export folder is a table store: a new export replaces the earlier one in a single step, so a reader never meets
-half of it, and a failed export leaves the earlier one in place. ``export_location`` gives the plain files.
+An export is plain Parquet or CSV directly in the given folder. A new one replaces an export that the same
+application made there, and only once it is complete. The library removes nothing that it did not make, so a folder
+that holds any other file is refused: clear it first, or export to a new one.
 """
 
 from datetime import datetime
@@ -9,41 +10,47 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.plans import views
-from cliplake.sources.store import CSV, TableStore
+from cliplake.session import materialize
+from cliplake.sources.files import Folder
+from cliplake.sources.store import CSV, PARQUET, FileFormat
 from cliplake.sources.tables import Tables
 
-FEATURES = "features"
-CATEGORY_DATASET = "category_dataset"
+CATEGORY_DATASET = "video_id string, combined_text string, core_category string"
 
 
 class EmptyExportError(ValueError):
     """No row qualified for an export that would be useless when empty."""
 
 
+def _export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
+    folder = Folder(rows.sparkSession, path)
+    earlier = set(folder.names())
+    if not all(map(folder.is_own, earlier)):
+        raise FileExistsError(f"{folder.path} holds files that this application did not write")
+    rows.write.save(folder.path, file_format.name, "append", **file_format.options)
+    for name in folder.names():
+        if name in earlier:
+            folder.release(name)
+        else:
+            folder.note_own(name)
+
+
 def export_features(tables: Tables, as_of: datetime, folder: str) -> DataFrame:
     """Write the whole feature view as Parquet, and return a scan of the export."""
     view = views.feature_view(tables, as_of)
-    exports = TableStore(view.sparkSession, folder)
-    with exports.change() as change:
-        change.replace(FEATURES, view)
-    return exports[FEATURES]
+    _export(view, folder, PARQUET)
+    return view.sparkSession.read.schema(view.schema).parquet(folder)
 
 
 def export_category_dataset(tables: Tables, folder: str) -> DataFrame:
     """Write the rule-tagged live videos as UTF-8 CSV with a header, and return a scan of the export."""
-    dataset = views.category_dataset(tables)
-    with TableStore(dataset.sparkSession, folder).change() as change:
-        change.replace(CATEGORY_DATASET, dataset, CSV)
-        if change[CATEGORY_DATASET].isEmpty():
-            raise EmptyExportError("no live video has a rule-based category")
+    dataset = materialize(views.category_dataset(tables), "category-dataset")
+    if dataset.isEmpty():
+        raise EmptyExportError("no live video has a rule-based category")
+    _export(dataset, folder, CSV)
     return read_category_dataset(dataset.sparkSession, folder)
 
 
 def read_category_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The exported CSV by its declared schema. No field of it is null, so what CSV reads as null is empty text."""
-    return TableStore(spark, folder)[CATEGORY_DATASET].fillna("")
-
-
-def export_location(spark: SparkSession, folder: str, name: str) -> str:
-    """The folder of plain files that holds the current export of that name."""
-    return TableStore(spark, folder).current().folders(name)[0]
+    return spark.read.load(folder, CSV.name, CATEGORY_DATASET, **CSV.options).fillna("")

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.operators.accounts import ACCOUNT
 from cliplake.operators.predictions import merge_predictions
 from cliplake.operators.skew import spread_join
 from cliplake.plans.warehouse import DEFAULT_VERSION
@@ -121,3 +122,29 @@ def rows_per_user(stored: StoreVersion, run: ScoringRun) -> DataFrame:
         *(F.count_if(F.col("output") == kind).alias(f"{kind}_rows") for kind in kinds),
         F.avg("viral_probability").alias("mean_viral_probability"),
     )
+
+
+def rows_per_account(stored: StoreVersion, accounts: DataFrame, earlier_videos: DataFrame, version: str) -> DataFrame:
+    """For each of the ``accounts``: its rows in every output table, of whatever day, and the gist of its newest advice.
+
+    ``new_video_rows`` counts its predictions for videos that ``earlier_videos`` lacks.
+    """
+    known = earlier_videos.select("video_id", F.lit(True).alias("was_known"))
+    predictions = spread_join(stored.read("predictions", [version]), known, "video_id", "left", spread_by=["user_id"])
+    tables = {"prediction": predictions, **{name: stored[table_of(name)] for name in RECOMMENDATIONS}}
+    tables["forecast"] = stored["forecasts"]
+    labelled = (rows.withColumn("output", F.lit(kind)) for kind, rows in tables.items())
+
+    def newest(column: str, among: str) -> Column:
+        return F.max_by(column, F.when(F.expr(among), F.col("valid_from")))
+
+    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).groupBy(*ACCOUNT)
+    totals = totals.agg(
+        *(F.count_if(F.col("output") == kind).alias(f"{kind}_rows") for kind in tables),
+        F.count_if((F.col("output") == "prediction") & F.isnull("was_known")).alias("new_video_rows"),
+        newest("expected_engagement", "content_type = 'format'").alias("expected_engagement"),
+        newest("tag_id", "output = 'hashtag' AND rank_position = 1").alias("top_tag_id"),
+        F.min("forecast_date").alias("first_forecast_date"),
+        F.avg(F.when(F.col("output") == "prediction", F.col("viral_probability"))).alias("mean_viral_probability"),
+    )
+    return totals.join(accounts, list(ACCOUNT), "semi")

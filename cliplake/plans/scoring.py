@@ -104,6 +104,19 @@ def retrain_and_forecast(warehouse: TableStore, shelf: ModelShelf, run: ScoringR
     return warehouse["forecasts"]
 
 
+def advise_topics(warehouse: TableStore, shelf: ModelShelf, run: ScoringRun) -> DataFrame:
+    """Replace only the content advice, by the saved viral and cluster models, and return the run's stored topics."""
+    viral, clusters = shelf.load(ViralModel, run.version), shelf.load(ClusterModel, run.version)
+    with warehouse.change() as change:
+        videos = clusters.assign(viral.score(views.feature_view(change, run.midnight, tracked_only=True)))
+        tier = F.col("label_engagement_tier").alias("engagement_tier")
+        scored = materialize(videos.select(*ADVICE_INPUTS, "viral_probability", "cluster_id", tier), "scored-videos")
+        served = _served_accounts(change)
+        what_to_make = accounts.for_accounts(served, content.with_description(content.advice_from_scores(scored)))
+        store_advice(change, Advice({"content": what_to_make}, served), run)
+    return warehouse[outputs.table_of("content")].where(run.owns("content") & (F.col("content_type") == "topic"))
+
+
 @dataclass(frozen=True)
 class Models:
     """The saved models of one version. Without a category classifier, the lexicon tags."""
@@ -142,7 +155,7 @@ def _score_and_advise(
 
 
 def score_with_models(
-    warehouse: TableStore, shelf: ModelShelf, run: ScoringRun, summarizer: Summarizer | None = None
+    warehouse: TableStore, saved: ModelShelf | Models, run: ScoringRun, summarizer: Summarizer | None = None
 ) -> None:
     """The daily job: tag new videos, score tracked ones, and replace predictions, advice and forecasts.
 
@@ -152,7 +165,8 @@ def score_with_models(
     """
     with warehouse.change() as change:
         counts = readiness.require(readiness.input_counts(change))
-        models, served = Models.load(shelf, run.version), _served_accounts(change)
+        models = saved if isinstance(saved, Models) else Models.load(saved, run.version)
+        served = _served_accounts(change)
         run_together(
             warehouse.spark,
             partial(_score_and_advise, change, models, served, run, summarizer),

@@ -1,4 +1,8 @@
-"""Training jobs. Each fits a model, saves it, evaluates the reloaded copy, and only then publishes its manifest."""
+"""Training jobs. Each fits a model, saves it, evaluates the reloaded copy, and only then publishes its manifest.
+
+A classifier is fitted on at most ``max_rows`` of its labelled training rows. Evaluation and scoring cover all rows,
+and a manifest's ``training_data_size`` counts all rows that the job was given.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -13,15 +17,16 @@ from cliplake.models.category import CategoryModel
 from cliplake.models.clusters import ClusterModel
 from cliplake.models.evaluation import class_report, manifest_metrics
 from cliplake.models.forecaster import Forecaster
-from cliplake.models.inputs import NUMERIC_FEATURES, feature_names, model_inputs, spread_for_models
+from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, feature_names, model_inputs, spread_for_models
 from cliplake.models.shelf import ModelShelf
 from cliplake.models.split import stratified_split
 from cliplake.models.tier import TIERS, TierModel
 from cliplake.models.viral import ViralModel
 from cliplake.operators import series
-from cliplake.plans import exports, views
+from cliplake.plans import exports, registry, views
 from cliplake.plans.warehouse import DEFAULT_VERSION
 from cliplake.session import materialize, run_together, scratch_folder
+from cliplake.sources.store import TableStore
 from cliplake.sources.tables import Tables, small_table
 
 log = logging.getLogger(__name__)
@@ -39,25 +44,29 @@ def _split(rows: DataFrame, label: str) -> DataFrame:
     return materialize(spread_for_models(stratified_split(rows, label), rows.count()), "split")
 
 
-def train_viral(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
+def train_viral(
+    inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train the virality classifier on 80% of each class, and return every video's split and scores."""
     rows = _split(inputs, "label_is_viral")
-    model = shelf.save(ViralModel.fit(rows.where(_TRAIN), feature_names(inputs)))
+    model = shelf.save(ViralModel.fit(rows.where(_TRAIN), feature_names(inputs), max_rows))
     columns = ("video_id", "label_is_viral", "split", "viral_prediction", "viral_probability")
     scored = materialize(model.score(rows).select(*columns), "viral-scores")
     report = class_report(scored.where(_TEST), "label_is_viral", "viral_prediction").collect()
-    shelf.publish(model, version, manifest_metrics(report, of_class="1"))
+    shelf.publish(model, version, manifest_metrics(report, of_class="1"), training_data_size=rows.count())
     return scored
 
 
-def train_tier(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
+def train_tier(
+    inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train the engagement-tier classifier on 80% of each class, and return every video's split and scores."""
     rows = _split(inputs, "label_engagement_tier")
-    model = shelf.save(TierModel.fit(rows.where(_TRAIN), feature_names(inputs)))
+    model = shelf.save(TierModel.fit(rows.where(_TRAIN), feature_names(inputs), max_rows))
     columns = ("video_id", "label_engagement_tier", "split", "engagement_tier", "engagement_confidence")
     scored = materialize(model.score(rows).select(*columns, *(f"p_{tier}" for tier in TIERS)), "tier-scores")
     report = class_report(scored.where(_TEST), "label_engagement_tier", "engagement_tier").collect()
-    shelf.publish(model, version, manifest_metrics(report))
+    shelf.publish(model, version, manifest_metrics(report), training_data_size=rows.count())
     return scored
 
 
@@ -71,13 +80,15 @@ def train_clusters(inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_
     return assigned
 
 
-def train_category(dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
+def train_category(
+    dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Fit both category classifiers, publish the one with the better held-out F1, and return the comparison.
 
     The SVM wins a tie, being far cheaper to apply. The manifest lists the winner's scores for each class.
     """
     rows = _split(materialize(dataset, "category-dataset"), "core_category")
-    candidates = CategoryModel.fit_candidates(rows.where(_TRAIN))
+    candidates = CategoryModel.fit_candidates(rows.where(_TRAIN), max_rows)
 
     def evaluate(model: CategoryModel) -> list[Row]:
         return class_report(model.classify(rows.where(_TEST)), "core_category", "category").collect()
@@ -87,9 +98,8 @@ def train_category(dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT
     best = max(range(len(candidates)), key=lambda index: metrics[index]["f1_score"])
     per_class = [row.asDict() for row in sorted(reports[best]) if row.scope == "class"]
     log.info("category scores by class: %s", per_class)
-    shelf.publish(shelf.save(candidates[best]), version, metrics[best], class_scores=per_class)
-
     size, kinds = rows.count(), [model.settings["model_type"] for model in candidates]
+    shelf.publish(shelf.save(candidates[best]), version, metrics[best], class_scores=per_class, training_data_size=size)
     return small_table(
         shelf.spark,
         [(kind, size, *metrics[index].values(), index == best) for index, kind in enumerate(kinds)],
@@ -98,10 +108,12 @@ def train_category(dataset: DataFrame, shelf: ModelShelf, version: str = DEFAULT
     )
 
 
-def train_category_from_export(tables: Tables, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> DataFrame:
+def train_category_from_export(
+    tables: Tables, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Export the training set as CSV, and :func:`train_category` on that export."""
     dataset = exports.export_category_dataset(tables, scratch_folder(shelf.spark, "category-export"))
-    return train_category(dataset, shelf, version)
+    return train_category(dataset, shelf, version, max_rows)
 
 
 def train_forecaster(daily_totals: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> Forecaster:
@@ -134,23 +146,43 @@ def backtest_forecaster(
     )
 
 
+def train_video_models(
+    inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
+) -> None:
+    """Train and publish the viral, tier and cluster models, side by side."""
+    classifiers = (partial(job, inputs, shelf, version, max_rows) for job in (train_viral, train_tier))
+    run_together(shelf.spark, *classifiers, partial(train_clusters, inputs, shelf, version))
+
+
+def retrain_from_export(
+    warehouse: TableStore,
+    shelf: ModelShelf,
+    export: str,
+    as_of: datetime,
+    version: str = DEFAULT_VERSION,
+    max_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Export the features, train the three video models from those files alone, and register them.
+
+    Each model's earlier active version is closed. Returns the registry.
+    """
+    exported = exports.export_features(warehouse.current(), as_of, export)
+    train_video_models(model_inputs(exported), shelf, version, max_rows)
+    return registry.register_manifests(warehouse, shelf.manifests())
+
+
 def train_all(
     tables: Tables,
     shelf: ModelShelf,
     as_of: datetime,
     version: str = DEFAULT_VERSION,
     features: Sequence[str] = NUMERIC_FEATURES,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> None:
     """Train and publish the five models that daily scoring needs, side by side."""
-
-    def train_on_features() -> None:
-        inputs = training_inputs(tables, as_of, features)
-        jobs = (train_viral, train_tier, train_clusters)
-        run_together(shelf.spark, *(partial(job, inputs, shelf, version) for job in jobs))
-
     run_together(
         shelf.spark,
-        train_on_features,
-        partial(train_category_from_export, tables, shelf, version),
+        lambda: train_video_models(training_inputs(tables, as_of, features), shelf, version, max_rows),
+        partial(train_category_from_export, tables, shelf, version, max_rows),
         partial(train_forecaster, views.daily_totals(tables), shelf, version),
     )

@@ -2,16 +2,18 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.operators import content, hashtag_advice, slots
+from cliplake.operators import content, hashtag_advice, predictions, slots
 from cliplake.operators.accounts import for_accounts
-from cliplake.plans import outputs, readiness, scoring, training, views
+from cliplake.plans import collection, cycle, outputs, readiness, scoring, training, views
 from cliplake.plans.outputs import ScoringRun
-from cliplake.queries.common import TODAY, open_tables, pick, scratch_shelf, scratch_warehouse
-from cliplake.session import materialize
+from cliplake.plans.warehouse import DEFAULT_VERSION
+from cliplake.queries.common import MIDNIGHT, TODAY, open_tables, pick, scratch_shelf, scratch_store, scratch_warehouse
+from cliplake.session import materialize, run_together
 
 
 def score_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def recommend_slots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def _content(spark: SparkSession, data_dir: str, advise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     tables = open_tables(spark, data_dir)
     scored = views.scored_without_models(tables, hashtag_stats=True, tracked_only=True)
-    videos = materialize(scored.select(*scoring.ADVICE_INPUTS, "viral_probability", "engagement_tier"), "videos")
+    videos = materialize(scored.select(*scoring.ADVICE_INPUTS, *predictions.SCORES), "videos")
     return pick(
         for_accounts(views.accounts(tables), advise(videos)),
         """user_id influencer_id content_type top_video_id suggested_keywords suggested_hashtags suggested_duration
@@ -118,3 +120,28 @@ def daily_scoring(spark: SparkSession, data_dir: str, day: date = TODAY) -> Data
     training.train_all(warehouse.current(), shelf, run.midnight, run.version)
     scoring.score_with_models(warehouse, shelf, run)
     return outputs.rows_per_user(warehouse.current(), run)
+
+
+def topic_advice(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
+    """The content cluster that each tracked account should focus on: that of its video most likely to go viral."""
+    warehouse, shelf, run = scratch_warehouse(spark, data_dir), scratch_shelf(spark), ScoringRun(day)
+    inputs = training.training_inputs(warehouse.current(), run.midnight)
+    run_together(spark, *(partial(job, inputs, shelf) for job in (training.train_viral, training.train_clusters)))
+    return pick(
+        scoring.advise_topics(warehouse, shelf, run),
+        """user_id influencer_id video_count top_video_id views_num engagement_rate_num viral_probability cluster_label
+        description""",
+    )
+
+
+def load_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all models, take every run through the cycle, and return what is then stored for each account."""
+    tables, warehouse, shelf = open_tables(spark, data_dir), scratch_warehouse(spark, data_dir), scratch_shelf(spark)
+    training.train_all(warehouse.current(), shelf, MIDNIGHT)
+    cycle.load_and_score(scratch_store(spark, "batches"), warehouse, shelf, collection.raw_feeds(tables))
+    stored = warehouse.current()
+    return pick(
+        outputs.rows_per_account(stored, views.served_accounts(stored), tables["videos"], DEFAULT_VERSION),
+        """user_id influencer_id prediction_rows new_video_rows content_rows schedule_rows hashtag_rows forecast_rows
+        expected_engagement top_tag_id first_forecast_date mean_viral_probability""",
+    )

@@ -8,6 +8,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +23,7 @@ from tests.support import LEXICON, creator, data_dir, table, values, video, writ
 TEXTS = "video_id string, title_full string, title_brief string, hashtag_text string"
 
 
-@pytest.mark.parametrize("max_inline_entries", [100, 1], ids=["inline", "joined"])
-def test_lexicon_scores(spark, monkeypatch, max_inline_entries):
-    monkeypatch.setattr(lexicon, "MAX_INLINE_ENTRIES", max_inline_entries)
+def test_lexicon_scores(spark):
     rows = table(
         spark,
         TEXTS,
@@ -47,6 +46,12 @@ def test_lexicon_scores(spark, monkeypatch, max_inline_entries):
     assert values(caption_only, "video_id", "category") == [("1 repeats", "education"), ("4 no match", "lifestyle")]
 
 
+def test_a_lexicon_may_have_any_number_of_categories(spark):
+    entries = spark.range(1200).selectExpr("'w' || id AS keyword", "'c' || id AS category", "int(id) AS priority")
+    rows = table(spark, TEXTS, {"video_id": "v", "title_full": "w1199 w3 w1199"})
+    assert values(lexicon.Lexicon(entries).tag(rows, "video_id"), "category", "score") == [("c1199", 3)]
+
+
 def test_keywords(spark):
     briefs = ["Ölçek with_zebra re-zebra abc", "ZEBRA ölçek this слово apple", None]
     videos = table(spark, "videos", *(video(str(n), title_brief=brief) for n, brief in enumerate(briefs)))
@@ -89,11 +94,22 @@ def test_the_category_export_reads_back_and_is_replaced_only_by_a_good_one(spark
         change.replace("videos", change["videos"].where("core_category IS NULL"))
     with pytest.raises(exports.EmptyExportError):
         exports.export_category_dataset(warehouse, folder)
-    files = spark.read.text(exports.export_location(spark, folder, exports.CATEGORY_DATASET))
+    files = spark.read.text(folder)
     assert '"video_id","combined_text","core_category"' in values(files, "value")
     assert exports.read_category_dataset(spark, folder).count() == 2
 
 
+def test_a_feature_export_is_plain_parquet_and_never_removes_the_files_of_others(warehouse, tmp_path):
+    folder = tmp_path / "export"
+    for _ in range(2):
+        exports.export_features(warehouse, datetime(2026, 5, 24), str(folder))
+    assert pq.read_table(folder).num_rows == 3
+    (folder / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        exports.export_features(warehouse, datetime(2026, 5, 24), str(folder))
+    assert (folder / "notes.txt").exists()
+
+
 def described(spark, titles, name="Dr. . Who"):
     schema = f"""{TEXTS}, influencer_id bigint, influencer_display_name string, published_at timestamp_ntz,
         views_num bigint, engagement_rate_num decimal(6,4)"""
@@ -146,8 +162,21 @@ def test_a_pretrained_model_gets_its_input_uncut(monkeypatch):
     assert summarizer.pretrained("folder", batch_size=2).load()(list("abc")) == [(text, False) for text in "abc"]
 
 
-def test_without_a_model_every_report_gets_its_key_sentences(spark):
-    key = (*digests.REPORT, "video_count")
-    summaries = content.abstractive_summaries(spark, data_dir("sf0.001"))
-    assert values(summaries, *key) == values(content.period_summaries(spark, data_dir("sf0.001")), *key)
-    assert summaries.where("summarizer != 'key_sentences' OR NOT startswith(summary, period || ' report')").isEmpty()
+@pytest.mark.parametrize("videos", [65, 5000])
+def test_passages_reach_the_model_in_order(spark, videos):
+    def load():
+        def span(text):
+            ends = [int(number) for pair in re.findall("<([0-9]+):([0-9]+)>", text) for number in pair]
+            assert ends[1:-1:2] == ends[2::2]
+            return f"<{ends[0]}:{ends[-1]}>" if ends else ""
+
+        return lambda texts: list(map(span, texts))
+
+    passages = digests.report_passages(described(spark, [f"<{n}:{n + 1}>" for n in range(videos)], "x" * 50))
+    summaries = summarizer.summarize_reports(passages, summarizer.Summarizer("spans", load))
+    assert values(summaries, "summary") == [f"<0:{videos}>"] * 2
+
+
+def test_abstractive_summaries_need_a_model(spark):
+    with pytest.raises(ValueError, match="summaryModel"):
+        content.abstractive_summaries(spark, data_dir("sf0.001"))

@@ -1,7 +1,7 @@
 """The models: exact parts against NumPy, fitted ones by held-out accuracy, and the daily job that uses them all."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -14,15 +14,16 @@ from cliplake.models.category import CategoryModel
 from cliplake.models.clusters import ClusterModel
 from cliplake.models.forecaster import Forecaster, NoTrainingWindowsError
 from cliplake.models.shelf import MissingModelError, ModelShelf
-from cliplake.models.split import stratified_split
+from cliplake.models.split import bounded_sample, stratified_split
 from cliplake.models.tier import TIERS, TierModel
 from cliplake.models.viral import ViralModel
-from cliplake.plans import collection, ingestion, outputs, readiness, registry, scoring, tagging, training, views
+from cliplake.plans import collection, cycle, ingestion, outputs, readiness, registry, scoring, tagging, training, views
 from cliplake.plans.outputs import ScoringRun
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.queries import content, features_sql, learning, recommendations_sql
 from cliplake.queries.common import MIDNIGHT, TODAY
 from cliplake.session import run_together
+from cliplake.sources.store import TableStore
 from cliplake.sources.tables import TableFolder
 from tests.support import data_dir, sql_rows, table, values
 
@@ -65,6 +66,18 @@ def test_the_split_is_exact_repeatable_and_not_by_id(spark):
     assert values(reshuffled.where("split = 'test'"), "label", "video_id") == held_out
 
 
+def test_training_rows_are_bounded_but_every_row_is_scored(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS video_id", "id % 5 AS x", "int(id % 5 = 0) AS label_is_viral")
+    assert Counter(values(bounded_sample(rows, "label_is_viral", 50), "label_is_viral")) == {0: 40, 1: 10}
+    model = ViralModel.fit(rows, ["x"], max_rows=50)
+    assert model.settings["training_data_size"] == 50
+    assert model.score(rows).where("viral_prediction = label_is_viral").count() == 1000
+
+
+def test_any_number_of_classes_can_be_weighted(spark):
+    assert len(inputs.balanced(spark.range(150).selectExpr("id", "string(id) AS video_id"), "id").classes) == 150
+
+
 def test_the_category_split_covers_the_training_set(spark, tables):
     split, dataset = learning.stratified_split(spark, tables.path), views.category_dataset(tables)
     assert values(split, "video_id", "core_category") == values(dataset, "video_id", "core_category")
@@ -255,3 +268,46 @@ def test_the_daily_job_writes_nothing_without_input_or_models(spark, tables, sto
     with pytest.raises(readiness.NotReadyError, match="active_accounts"):
         scoring.score_with_models(store, bare_shelf, RUN)
     assert store.folder.names() == ["tracked_accounts", "versions"]
+
+
+def test_topic_advice_names_the_cluster_of_the_most_promising_video(tables, trained, shelf, store):
+    advice = scoring.advise_topics(create_warehouse(store, tables), shelf, RUN).collect()
+    chances = dict(values(trained["viral"], "video_id", "viral_probability"))
+    labels, tracked = dict(values(trained["clusters"], "video_id", "cluster_label")), {}
+    for row in sql_rows(features_sql.TRACKED_FEATURES, tables.path):
+        order = -chances[row["video_id"]], -row["engagement_rate_num"], -row["views_num"], row["video_id"]
+        tracked.setdefault((row["user_id"], row["influencer_id"]), []).append(order)
+    assert len(advice) == len(tracked)
+    for row in advice:
+        videos = tracked[row.user_id, row.influencer_id]
+        chance, rate, seen, top = min(videos)
+        assert (row.top_video_id, row.video_count, row.cluster_label) == (top, len(videos), labels[top])
+        assert all(part in row.description for part in (labels[top], f"{-seen:,}", f"{-rate:.4f}", f"{-chance:.4f}"))
+
+
+def test_the_cycle_keeps_a_load_whose_scoring_fails_and_then_scores_it(spark, trained, shelf, store, tmp_path):
+    small, batches = TableFolder(spark, data_dir("sf0.001")), TableStore(spark, str(tmp_path / "batches"))
+    raw, run_at = collection.raw_feeds(small), datetime(2026, 5, 25, 12)
+    with pytest.raises(MissingModelError):
+        cycle.load_and_score(batches, create_warehouse(store, small), ModelShelf(spark, str(tmp_path)), raw, run_at)
+    assert values(store["audit_log"], "run_at") == [run_at] and "predictions" not in store
+
+    cycle.load_and_score(batches, store, shelf, raw, run_at)
+    served = views.served_accounts(store)
+    report = outputs.rows_per_account(store.current(), served, small["videos"], RUN.version).toPandas()
+    assert store["audit_log"].count() == 1 and len(report) == served.count()
+    assert report.new_video_rows.sum() == store["predictions"].join(small["videos"], "video_id", "anti").count() > 0
+    assert set(report.first_forecast_date) == {date(2026, 5, 26)} and set(report.forecast_rows) == {7}
+    assert (report.content_rows == 2 * (report.prediction_rows > 0)).all() and report.top_tag_id.nunique() == 1
+
+
+def test_retraining_registers_three_models_from_one_export(spark):
+    folder = data_dir("sf0.001")
+    kmeans, forest, svm = sorted(learning.retrain_models(spark, folder).collect())
+    live = views.live_videos(TableFolder(spark, folder)).count()
+    assert [row[1:5] for row in (kmeans, forest, svm)] == [
+        (kind, "v1.0", 1, live) for kind in ("kmeans", "random_forest", "svm")
+    ]
+    both = forest.precision_score, forest.recall_score
+    assert forest.f1_score * sum(both) == pytest.approx(2 * np.prod(both))
+    assert kmeans.f1_score is svm.silhouette_score is None and -1 <= kmeans.silhouette_score <= 1
