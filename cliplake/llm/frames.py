@@ -1,12 +1,8 @@
-"""DataFrame building blocks that stay balanced when one key holds most of the rows. None of them runs Python."""
+"""DataFrame building blocks that several operators share. None of them runs Python."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.session import materialize
-
 
 def wrapped(rows: DataFrame, **helpers: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, where no working column can clash with them, beside ``helpers``."""
@@ -24,27 +20,6 @@ def text_digest() -> Column:
     return F.unhex(F.md5(F.col("text").cast("string")))
 
 
-def total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of each key. With an amount of 1 it is a rank from 0.
-
-    A window over the keys would send a whole key to one task. Here the rows are cut into even ranges instead. Only
-    the first key of a range can have begun in an earlier one, so at most one total per range is broadcast.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_amount": amount})
-    cut = materialize(cut, "ranges").withColumn("_key", F.struct(F.lit(0), *keys))
-
-    def earlier(within: Sequence[str], by: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_amount").over(frame), F.lit(0))
-
-    totals = cut.groupBy("_key", "_range").agg(F.sum("_amount").alias("_amount"))
-    carried = totals.select("_key", "_range", earlier(["_key"], ["_range"]).alias("_carried")).where("_carried != 0")
-    local = cut.repartitionById(ranges, "_range").withColumn(name, earlier(["_range", *keys], order))
-    joined = local.join(F.broadcast(carried), ["_key", "_range"], "left")
-    return joined.select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
-
-
 def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Copy each row to the tiles in which its ``block`` meets the blocks 0 to ``partners`` - 1.
 

@@ -90,7 +90,7 @@ class PlaneReader:
         return np.concatenate([np.zeros(0, ID_TYPE), *chunks])[start - first * self._chunk_length :][: end - start]
 
     def scan(self, tokens: int = 2**21) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Whole documents, about ``tokens`` ids at a time: their ``doc_id``, their ids and their offsets in the file."""
+        """Whole documents, about ``tokens`` ids at a time: their ``doc_id``, ids and offsets in the file."""
         first = 0
         while first < len(self.doc_ids):
             last = min(int(np.searchsorted(self.offsets, self.offsets[first] + tokens)), len(self.doc_ids))

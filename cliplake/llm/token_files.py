@@ -94,7 +94,7 @@ def _read_files(batches: Batches, path: str) -> Batches:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Per document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
     folder = Folder(spark, path)
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder.path}/manifest")
     one_each = manifest.repartitionById(max(manifest.count(), 1), "number")
