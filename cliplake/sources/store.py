@@ -14,7 +14,7 @@ fails leaves nothing but unlisted folders. Files are never overwritten.
 import copy
 import threading
 import uuid
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -31,6 +31,9 @@ _PARTITION = "part"
 # On some file systems a rename replaces its target, so the jobs of one process publish in turn.
 _PUBLISHING = threading.Lock()
 
+# For each change in the making, the folders that it may still read.
+_BEING_READ: list[set[str]] = []
+
 
 class MissingTableError(KeyError):
     """A job needs a table that the store does not hold."""
@@ -201,14 +204,15 @@ def _listed(state: dict[str, Any]) -> set[str]:
 class TableStore:
     """A folder of stored tables, for any number of readers and of writers that change different tables.
 
-    A folder that this process wrote is removed once it has been out of use for ``keep_versions`` of its changes.
+    A folder that this process wrote is removed once it has been out of use for ``keep_versions`` of its changes,
+    and no change that began earlier is still in the making.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_versions: int = 8) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._newest = max((int(name.removesuffix(".json")) for name in self.folder.names("versions")), default=0)
-        self._retired: deque[set[str]] = deque([set()] * keep_versions)
+        self._retired: deque[set[str]] = deque([set()] * max(keep_versions, 1))
 
     def __contains__(self, name: str) -> bool:
         return name in self.current()
@@ -225,7 +229,11 @@ class TableStore:
         """Collect writes and publish them together when the block ends without an error."""
         number, before = self._load()
         after = copy.deepcopy(before)
-        yield Change(self.spark, self.folder, number + 1, after)
+        _BEING_READ.append(_listed(before))
+        try:
+            yield Change(self.spark, self.folder, number + 1, after)
+        finally:
+            _BEING_READ.remove(_listed(before))
         if after != before:
             with _PUBLISHING:
                 self._publish(before, after)
@@ -243,8 +251,9 @@ class TableStore:
             self.folder.write_json(_version_file(number + 1), state)
         except FileExistsError:
             return self._publish(before, after)
-        self._retired.append(in_use - _listed(state))
-        for path in self._retired.popleft() - _listed(state):
+        expired, being_read = self._retired.popleft() - _listed(state), set().union(*_BEING_READ)
+        self._retired.append(in_use - _listed(state) | expired & being_read)
+        for path in expired - being_read:
             self.folder.release(path.removeprefix(f"{self.folder.path}/"))
 
     def superseded_folders(self) -> list[str]:

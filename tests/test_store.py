@@ -77,6 +77,18 @@ def test_repeated_changes_keep_few_copies_and_remove_only_their_own(spark, tmp_p
     assert values(store["a"], "id") == [4] and foreign.exists() and len(store.folder.names("a")) == 3
 
 
+def test_a_long_job_keeps_the_folders_that_it_reads(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), keep_versions=1)
+    with store.change() as change:
+        change.replace("a", spark.range(1))
+    with store.change() as long_job:
+        for size in (2, 3, 4):
+            with store.change() as change:
+                change.replace("a", spark.range(size))
+        long_job.replace("b", long_job["a"])
+    assert (store["a"].count(), store["b"].count()) == (4, 1)
+
+
 def test_a_scope_releases_its_own_scratch_folders(spark):
     outside = session.scratch_folder(spark, "outside")
     with session.scratch_scope(spark):
