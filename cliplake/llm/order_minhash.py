@@ -27,11 +27,13 @@ from cliplake.llm.arrays import (
     ranges,
     row_sums,
     scramble,
+    slices,
     to_binary,
 )
+from cliplake.llm.bitmap import IdBitmap
 from cliplake.llm.components import connected_components
 from cliplake.llm.frames import in_tiles, text_digest, unwrapped, wrapped
-from cliplake.llm.tasks import map_groups, map_texts
+from cliplake.llm.tasks import Batches, map_batches, map_groups, map_texts, valid_text
 from cliplake.llm.texts import shingles, split_words
 from cliplake.operators.skew import spread_join
 from cliplake.session import materialize
@@ -87,9 +89,22 @@ class Similarity:
         return edit_distance_within(left, right, limit) is not None
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    return to_binary(words.hashes.astype(np.uint32), words.offsets)
+def _marked_word_codes(batches: Batches, bitmap: IdBitmap) -> Batches:
+    for batch in batches:
+        marked = batch.filter(bitmap.passes(batch["spot"]))
+        for part in slices(marked["text"]):
+            words = split_words(marked["text"][part])
+            codes = to_binary(words.hashes.astype(np.uint32), words.offsets)
+            yield pa.record_batch({"doc_id": marked["doc_id"][part], "words": codes})
+
+
+def _words_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``words`` and ``weight`` of every member, and of a few other documents that do no harm."""
+    bitmap = IdBitmap(members)
+    spotted = docs.select("doc_id", bitmap.spot(), valid_text().alias("text"))
+    texts = map_batches(spotted, partial(_marked_word_codes, bitmap=bitmap), "doc_id long, words binary")
+    weight = F.greatest(F.expr("length(words) div 4"), F.lit(MIN_WEIGHT))
+    return materialize(texts.distinct().withColumn("weight", weight), "words")
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -202,11 +217,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity, block_words: int) -> Da
     )
     distinct = materialize(distinct, "distinct")
     members = _neighbourhoods(distinct)
-
-    involved = docs.join(members.select("doc_id").distinct(), "doc_id", "semi")
-    texts = involved.select("doc_id", map_texts(spark, _word_codes, "binary").alias("words")).distinct()
-    weight = F.greatest(F.expr("length(words) div 4"), F.lit(MIN_WEIGHT))
-    verifier = _Verifier(members, materialize(texts.withColumn("weight", weight), "words"), similarity, block_words)
+    verifier = _Verifier(members, _words_of(docs, members), similarity, block_words)
 
     roots = connected_components(verifier.within_blocks().union(_copy_links(sketched, distinct)))
     more_links = verifier.across_blocks(roots)
