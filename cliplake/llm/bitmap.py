@@ -2,9 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.llm.tasks import map_column
+
 BITS_PER_ID = 32
 MAX_BYTES = 2**25
 
@@ -30,3 +32,7 @@ class IdBitmap:
     def passes(self, spots: pa.Array) -> pa.Array:
         places = spots.to_numpy()
         return pa.array(self._marks.value[places >> 6] >> (places & 63) & 1 == 1)
+
+    def may_hold(self) -> Column:
+        """:meth:`passes` for a row's ``doc_id``, where no other column has to leave the JVM."""
+        return map_column(SparkSession.active(), self.passes, self.spot(), "boolean")

@@ -118,7 +118,7 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     _, codes, uses = np.unique(labelled, return_inverse=True, return_counts=True)
     is_common = uses[codes] > 1
     codes, common = codes[is_common], row_sums(is_common, offsets, np.int64)
-    starts, hopeful = offsets_of(common), np.flatnonzero(common >= threshold * sizes)
+    starts, hopeful = offsets_of(common), np.flatnonzero(common >= np.maximum(threshold * sizes, 1))
 
     texts, held_by = np.split(words, word_offsets[1:-1]), np.full(len(uses), -1, np.int32)
     for place, one in enumerate(hopeful[:-1]):
@@ -206,18 +206,23 @@ class _Verifier:
         return map_groups(with_words, tile, verify, "label long, merged_into long")
 
 
-def _duplicates(docs: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").dropna()
+
+
+def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    sketches = map_texts(docs.sparkSession, similarity.sketch, "array<long>").alias("sketches")
+    return materialize(_identified(docs).select("doc_id", text_digest().alias("digest"), sketches), "sketches")
+
+
+def _duplicates(docs: DataFrame, sketched: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
     """Each ``doc_id`` that is not the smallest of its class, with that ``class_id``."""
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    sketches = map_texts(spark, similarity.sketch, "array<long>").alias("sketches")
-    sketched = materialize(docs.select("doc_id", text_digest().alias("digest"), sketches), "sketches")
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketches").alias("sketches")
     )
     distinct = materialize(distinct, "distinct")
     members = _neighbourhoods(distinct)
-    verifier = _Verifier(members, _words_of(docs, members), similarity, block_words)
+    verifier = _Verifier(members, _words_of(_identified(docs), members), similarity, block_words)
 
     roots = connected_components(verifier.within_blocks().union(_copy_links(sketched, distinct)))
     more_links = verifier.across_blocks(roots)
@@ -234,7 +239,8 @@ def near_duplicate_classes(
     its texts. Rows without an id become one kept row without a class. A tile holds about twice ``block_words``.
     """
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
-    return ids.join(_duplicates(docs, similarity, block_words), "doc_id", "left").select(
+    duplicates = _duplicates(docs, _sketched(docs, similarity), similarity, block_words)
+    return ids.join(duplicates, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.col("class_id").isNull().alias("kept")
     )
 
@@ -244,12 +250,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of the documents that :func:`near_duplicate_classes` keeps, with their columns unchanged.
 
-    Of several rows with the same id and text, one stays. Rows without an id are compared only in that way.
+    Of several rows with the same id and text, one stays. Rows without an id are compared only in that way. Only the
+    rows that may have to go are shuffled; all others pass straight through.
     """
-    rows = wrapped(docs, id=F.array(F.col("doc_id").cast("long")), digest=text_digest())
-    dropped = _duplicates(docs, similarity, block_words).select(F.array("doc_id").alias("id"))
-    repeated = materialize(rows.groupBy("id").count().where("count > 1").select("id"), "repeated")
-    if repeated.isEmpty():
-        return unwrapped(rows.join(dropped, "id", "anti"))
-    one_each = rows.join(repeated, "id", "semi").dropDuplicates(["id", "digest"])
-    return unwrapped(rows.join(repeated, "id", "anti").union(one_each).join(dropped, "id", "anti"))
+    sketched, key = _sketched(docs, similarity), ["doc_id", "digest"]
+    duplicates = _duplicates(docs, sketched, similarity, block_words).select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    in_doubt = IdBitmap(materialize(duplicates.union(repeated), "doubtful")).may_hold()
+    rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"), digest=text_digest(), in_doubt=in_doubt)
+    settled = rows.where("in_doubt").dropDuplicates(key).join(sketched.join(duplicates, "doc_id", "semi"), key, "anti")
+    return unwrapped(rows.where("NOT in_doubt").unionByName(settled))

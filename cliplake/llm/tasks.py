@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import slices
-from cliplake.session import scratch_folder
+from cliplake.session import shared_folder
+from cliplake.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,7 +33,10 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(SparkSession.active(), 'code')}/{name}")
+    # Not in scratch space, which a scope may release: executors that start later need the archive too.
+    spark = SparkSession.active()
+    folder = Folder(spark, shared_folder(spark)).make_temporary(f"code-{uuid.uuid4().hex}")
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     with closing(path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)) as stream:
         stream.write(content.getvalue())
     context.addPyFile(path.toString())
@@ -55,14 +60,23 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """``function`` of the ``text`` column, given a megabyte at a time. No other column leaves the JVM."""
+def map_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], column: Column, result: str) -> Column:
+    """``function`` of one column, with the type ``result``. No other column leaves the JVM."""
     _ship_library(spark.sparkContext)
 
+    def by_batch(values: pa.Array) -> pa.Array:
+        return function(values)
+
+    return F.arrow_udf(by_batch, result)(column)
+
+
+def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
+    """``function`` of the ``text`` column, given a megabyte at a time."""
+
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
-    return F.arrow_udf(by_slice, result_type)(valid_text())
+    return map_column(spark, by_slice, valid_text(), result)
 
 
 def valid_text() -> Column:
