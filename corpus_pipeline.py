@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Every stage learns what it needs from the documents
-that it is given, and its result is written as Parquet before the next one starts.
+that it is given, and its result is written as Parquet and its working files are freed before the next one starts.
 """
 
 import argparse
@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from cliplake.llm import language, mixing, order_minhash, quality, queries
-from cliplake.session import build_session, materialize
+from cliplake.session import build_session, scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder, and return the result of the last."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
