@@ -18,7 +18,8 @@ class IdBitmap:
     """
 
     def __init__(self, ids: DataFrame) -> None:
-        self._longs = min(ids.count() * BITS_PER_ID // 64 + 1, MAX_BYTES // 8)
+        self.rows = ids.count()
+        self._longs = min(self.rows * BITS_PER_ID // 64 + 1, MAX_BYTES // 8)
         spots = ids.select(self.spot()).groupBy(F.expr("spot div 64"))
         used = spots.agg(F.expr("bit_or(1L << int(spot % 64))")).toArrow()
         marks = np.zeros(self._longs, np.int64)

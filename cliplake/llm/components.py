@@ -69,11 +69,13 @@ def _take_offers(batches: Batches, homes: int) -> Batches:
     yield pa.record_batch(list(columns), names=["node", "parent", "root", "unsettled"])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links given as two long columns: each linked ``node`` but the smallest of its group, with that ``root``."""
+def connected_components(links: DataFrame, expected: int | None = None) -> DataFrame:
+    """For links given as two long columns: each linked ``node`` but the smallest of its group, with that ``root``.
+
+    The links are counted to size the partitions. If about as many are ``expected``, they are computed only once.
+    """
     ordered = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b"), F.least("a", "b"))
-    offers = materialize(ordered.toDF("node", "parent"), "links")
-    homes = partitions_for(links.sparkSession, offers.count(), LINKS_PER_TASK)
+    homes = partitions_for(links.sparkSession, links.count() if expected is None else expected, LINKS_PER_TASK)
 
     def home(column: str) -> Column:
         return _home(F.col(column), homes).cast("int")
@@ -83,7 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         schema = "node long, parent long, root long, unsettled boolean"
         return map_batches(dealt, partial(_take_offers, homes=homes), schema)
 
-    forest = taken(offers)
+    forest = taken(ordered.toDF("node", "parent"))
     while True:
         both_homes = F.explode(F.array_distinct(F.array(home("node"), home("parent"))))
         dealt = forest.select("node", "parent", both_homes.alias("home")).repartitionById(homes, "home")

@@ -98,9 +98,8 @@ def _marked_word_codes(batches: Batches, bitmap: IdBitmap) -> Batches:
             yield pa.record_batch({"doc_id": marked["doc_id"][part], "words": codes})
 
 
-def _words_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``words`` and ``weight`` of every member, and of a few other documents that do no harm."""
-    bitmap = IdBitmap(members)
+def _words_of(docs: DataFrame, bitmap: IdBitmap) -> DataFrame:
+    """The ``words`` and ``weight`` of the documents that pass the bitmap. The few needless ones do no harm."""
     spotted = docs.select("doc_id", bitmap.spot(), valid_text().alias("text"))
     texts = map_batches(spotted, partial(_marked_word_codes, bitmap=bitmap), "doc_id long, words binary")
     weight = F.greatest(F.expr("length(words) div 4"), F.lit(MIN_WEIGHT))
@@ -161,18 +160,21 @@ class _Verifier:
 
     def within_blocks(self) -> DataFrame:
         """The leader visits every block, so that the blocks of one large group end up in one class."""
-        members = self._with_sizes(self._members, self._large, "left").fillna({"blocks": 1})
+        members = self._with_words(self._members, self._large, "left").fillna({"blocks": 1})
         every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(self._block_among("blocks"))
         visits = F.explode(F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(own_block))
         return self._verified(members.withColumn("low", visits).selectExpr("*", "low AS high", "doc_id AS label"))
 
     def across_blocks(self, roots: DataFrame) -> DataFrame | None:
-        """Blocks of strays meet each other and the blocks of the largest class. ``None`` if that links nothing."""
+        """Blocks of strays meet each other and the blocks of the largest class. ``None`` if there is no stray."""
         if self._large.isEmpty():
             return None
-        members = self._with_sizes(self._members, self._large, "semi").join(self._texts.drop("words"), "doc_id")
-        members = members.join(roots.toDF("doc_id", "label"), "doc_id", "left")
-        members = materialize(members.withColumn("label", F.coalesce("label", "doc_id")), "labelled")
+        members = spread_join(self._members, self._large, "leader", "semi", spread_by=["doc_id"])
+        known = self._texts.drop("words").unionByName(roots.toDF("doc_id", "label"), allowMissingColumns=True)
+        known = known.groupBy("doc_id").agg(
+            F.sum("weight").alias("weight"), F.coalesce(F.min("label"), "doc_id").alias("label")
+        )
+        members = materialize(members.join(known.hint("merge"), "doc_id"), "labelled")
         classes = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
         sizes = classes.groupBy("leader").agg(
             F.max(F.struct("weight", "label"))["label"].alias("main_label"),
@@ -185,8 +187,7 @@ class _Verifier:
         is_stray, strays = F.col("label") != F.col("main_label"), F.col("stray_blocks")
         block = F.when(is_stray, self._block_among("stray_blocks")).otherwise(strays + self._block_among("main_blocks"))
         partners = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays)
-        links = materialize(self._verified(in_tiles(self._with_sizes(members, sizes), block, partners)), "links")
-        return None if links.isEmpty() else links
+        return self._verified(in_tiles(self._with_words(members, sizes), block, partners))
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._block_words).cast("int")
@@ -195,15 +196,15 @@ class _Verifier:
     def _block_among(blocks: str) -> Column:
         return F.pmod(F.hash("leader", "doc_id"), blocks)
 
-    @staticmethod
-    def _with_sizes(members: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:
-        return spread_join(members, sizes, "leader", how, spread_by=["doc_id"])
+    def _with_words(self, members: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:
+        """Stored ``members`` are joined first: Spark knows their size, and moves no words for a few of them."""
+        with_words = members.join(self._texts.select("doc_id", "words"), "doc_id")
+        return spread_join(with_words, sizes, "leader", how, spread_by=["doc_id"], skewed_like=members)
 
     def _verified(self, visits: DataFrame) -> DataFrame:
         tile = ["leader", "low", "high"]
-        with_words = visits.join(self._texts.select("doc_id", "words"), "doc_id").select(*tile, "label", "words")
         verify = partial(_verify_tile, similarity=self._similarity)
-        return map_groups(with_words, tile, verify, "label long, merged_into long")
+        return map_groups(visits.select(*tile, "label", "words"), tile, verify, "label long, merged_into long")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -222,11 +223,14 @@ def _duplicates(docs: DataFrame, sketched: DataFrame, similarity: Similarity, bl
     )
     distinct = materialize(distinct, "distinct")
     members = _neighbourhoods(distinct)
-    verifier = _Verifier(members, _words_of(_identified(docs), members), similarity, block_words)
+    bitmap = IdBitmap(members)
+    verifier = _Verifier(members, _words_of(_identified(docs), bitmap), similarity, block_words)
 
-    roots = connected_components(verifier.within_blocks().union(_copy_links(sketched, distinct)))
-    more_links = verifier.across_blocks(roots)
-    return (roots if more_links is None else connected_components(roots.union(more_links))).toDF("doc_id", "class_id")
+    most_links = bitmap.rows + sketched.count()
+    roots = connected_components(verifier.within_blocks().union(_copy_links(sketched, distinct)), most_links)
+    if (more_links := verifier.across_blocks(roots)) is not None:
+        roots = connected_components(roots.union(more_links), most_links)
+    return roots.toDF("doc_id", "class_id")
 
 
 def near_duplicate_classes(
