@@ -1,7 +1,7 @@
 """Connected components of a link table of any size and shape.
 
 Every node has a home partition. Two steps alternate, as the large and small stars of Kiveris et al. (2014) do, and
-each runs a union-find over all that its partition sees, so shallow groups settle in a round or two. Members point
+each runs a union-find over all that its partition sees, so shallow groups settle in a pass or two. Members point
 to the smallest member of their own home, and only those point to the group's root (Park et al., 2016). A group
 with a third of all nodes therefore never gathers in one task.
 """

@@ -99,7 +99,7 @@ def mix_sources(
     """Add each document's ``size`` in words, its ``source_size`` and source's ``target``, and its ``copies``.
 
     ``weights`` maps sources to weights, where a source that is not named gets none; or it is a list that is dealt
-    round and round to the sources in code point order, null last. The sources share ``budget`` times all words, but
+    over and over to the sources in code point order, null last. The sources share ``budget`` times all words, but
     none gets more than ``max_copies`` times its own. Each misses its target by half a document at most.
 
     ``preference`` turns the size into a number to which the chance of the extra copy is proportional; it may also

@@ -5,7 +5,7 @@ that are smallest under one hash function and keeps them in text order, so two t
 those shingles in the same order. Texts with a common sketch are candidates.
 
 Candidate pairs are never listed. The buckets that have the same smallest document form its neighbourhood, to which
-each member is sent once. A neighbourhood is verified in tiles of bounded size, and in two rounds if it is large:
+each member is sent once. A neighbourhood is verified in tiles of bounded size, and in two passes if it is large:
 first block by block, then across blocks, but only for the documents that are not yet in its largest class. A group
 of near copies thus costs linear work whatever its size, and still every pair that could change a class is examined.
 """

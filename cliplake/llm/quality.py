@@ -135,7 +135,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the label model on the votes of all documents, and the scorer on a bounded sample that it labels.
 
-    The driver receives one row per pattern of votes, at most 3 to the number of labellers, and the features of the
+    Collected are one row per pattern of votes, at most 3 to the number of labellers, and the features of the
     sample: whole texts drawn by a hash, no more than ``max_examples`` of them with ``max_words`` in all. Repeated
     rows count as often as they occur. Texts without a vote, such as null and empty ones, teach nothing; if there
     are no others, the scorer gives every text 0.5.

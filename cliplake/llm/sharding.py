@@ -2,7 +2,7 @@
 
 Groups are taken from the largest down, and each goes to the shard that holds the least so far. Groups of one size
 are interchangeable, so the heap only needs to know how many there are of each size. That histogram has fewer than
-``sqrt(2 * total size)`` rows, because different sizes add up. No group ever reaches the driver, and the loads are
+``sqrt(2 * total size)`` rows, because different sizes add up. No group is ever collected, and the loads are
 still exactly those of the sequential algorithm.
 """
 

@@ -89,7 +89,7 @@ def add_up(
 ) -> np.ndarray:
     """A vector of ``size`` sums over all rows. ``amounts`` yields cells and what a batch adds to them.
 
-    Each task sends on one row per cell that it touched, and the driver receives at most ``size`` rows.
+    Each task sends on one row per cell that it touched, and at most ``size`` rows are collected.
     """
 
     def task_sums(batches: Batches) -> Batches:

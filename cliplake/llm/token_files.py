@@ -65,7 +65,7 @@ def write_token_files(
 
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. A file is closed at the end of a document once it holds
     ``file_tokens`` ids. A null or empty text is stored as its end id alone. Every row is stored, repeated or not:
-    equal ids in the order of a hash of their texts, and null ids last. The driver receives one row per file.
+    equal ids in the order of a hash of their texts, and null ids last. One row per file is collected.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

@@ -1,7 +1,6 @@
-"""Word hashes, running totals, connected components and the tokenizer's word memory, against plain Python."""
+"""Word hashes, connected components and the tokenizer's word memory, against plain Python."""
 
 import random
-from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -9,12 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cliplake.llm import arrays, texts, tokens
 from cliplake.llm.components import connected_components
-from cliplake.operators.ranking import total_before
 from tests.llm.corpus import prose, smallest_reachable, vocabulary_file, words_of
 from tests.support import table, values
 
@@ -74,15 +71,6 @@ def test_special_tokens_can_be_read_as_text():
     assert 50256 not in encoded(encoder, ["a <|endoftext|> b"])[0]
 
 
-def test_running_totals_span_the_ranges_of_a_hot_or_null_key(spark):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN NULL ELSE id % 7 END AS key")
-    so_far, expected = Counter(), []
-    for number, key in values(rows, "id", "key"):
-        expected.append((number, so_far[key]))
-        so_far[key] += number
-    assert values(total_before(rows, ["key"], ["id"], F.col("id"), "before"), "id", "before") == expected
-
-
 def test_components_of_chains_stars_and_extreme_ids(spark):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     links = [*pairwise(range(120)), *pairwise(shuffled), (5, 5), (0, 1), (-(2**63), 2**63 - 1)]

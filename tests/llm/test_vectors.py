@@ -2,14 +2,16 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cliplake.llm import queries, queries_sql
 from cliplake.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cliplake.llm.search import quantize, top_inner_products
 from tests.llm.corpus import embeddings, smallest_reachable
-from tests.support import values
+from tests.support import data_dir, values
 
 UNUSABLE = [None, [1.0, None], [1.0, math.nan], [1.0, math.inf]]
 
@@ -94,6 +96,13 @@ def test_quantizing_rounds_down_and_drops_what_is_not_finite(spark):
         top_inner_products(vectors, vectors, 1)
 
 
+def test_the_search_report_matches_its_statement(spark):
+    found = queries.nearest_vectors(spark, data_dir("sf0.1"))
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW embeddings AS FROM '{data_dir('sf0.1')}/embeddings.parquet'")
+        assert values(found, *found.columns) == sorted(database.execute(queries_sql.NEAREST_VECTORS).fetchall())
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
     assert top_inner_products(embeddings(spark, [], "long"), embeddings(spark, [], "long"), 5).isEmpty()
