@@ -31,7 +31,7 @@ def _export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
     for name in folder.names():
         if name in earlier:
             folder.release(name)
-        else:
+        elif name.startswith("part-"):
             folder.note_own(name)
 
 
