@@ -133,12 +133,12 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return merged.filter(labels != tile["label"].to_numpy())
 
 
-def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+def _neighbourhoods(sketched: DataFrame, distinct: DataFrame) -> DataFrame:
     """Each ``leader``, the smallest document of some bucket, with every ``doc_id`` of its buckets."""
-    entries = distinct.select("doc_id", F.explode("sketches").alias("bucket"))
+    bucket = F.explode("sketches").alias("bucket")
+    entries, with_copies = distinct.select("doc_id", bucket), sketched.select(bucket)
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where("size > 1").drop("size"), "buckets")
-    members = spread_join(entries, shared, "bucket", spread_by=["doc_id"])
+    members = spread_join(entries, buckets.where("size > 1"), "bucket", spread_by=["doc_id"], skewed_like=with_copies)
     return materialize(members.select("leader", "doc_id").distinct(), "neighbours")
 
 
@@ -221,8 +221,7 @@ def _duplicates(docs: DataFrame, sketched: DataFrame, similarity: Similarity, bl
     distinct = sketched.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketches").alias("sketches")
     )
-    distinct = materialize(distinct, "distinct")
-    members = _neighbourhoods(distinct)
+    members = _neighbourhoods(sketched, distinct)
     bitmap = IdBitmap(members)
     verifier = _Verifier(members, _words_of(_identified(docs), bitmap), similarity, block_words)
 
