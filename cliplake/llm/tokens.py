@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cliplake.llm.arrays import from_binary, offsets_of, slices, to_binary
@@ -33,7 +34,7 @@ class Encoder:
         self.end_id = end_id
         self._definition = Path(vocabulary_file).read_text(encoding="utf-8")
         self._specials_as_text = specials_as_text
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,6 +86,8 @@ class Encoder:
                 ids, offsets = self._by_library(texts[part].fill_null("").to_pylist())
             else:
                 ids, offsets = self._by_word(texts[part])
+            # Arrow would keep what its hash tables have freed, which doubles the size of a worker.
+            pa.default_memory_pool().release_unused()
             yield part, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +106,17 @@ class Encoder:
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full memory forgets its newer part, since frequent words turn up early."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        recalled = np.array(list(map(self._known.get, words)), object)
-        unknown = np.flatnonzero(np.equal(recalled, None))
+        """The ids of distinct words. A full memory forgets the words that it has not met for longest."""
+        places = pc.index_in(self._known["word"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        parts = [self._known["ids"].filter(places.is_valid())]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            recalled[places] = self._in_a_row(distinct.take(places)).to_numpy(zero_copy_only=False)
-        while self._known and len(self._known) + len(unknown) > CACHED_WORDS:
-            self._known.popitem()
-        self._known.update(zip(words[unknown], recalled[unknown], strict=True))
-        return pa.array(recalled, pa.binary())
+            parts.append(self._in_a_row(distinct.take(unknown[start : start + _WORDS_PER_CALL])))
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, unknown])))
+        newest_first = [pa.record_batch({"word": distinct, "ids": ids}), self._known.filter(places.is_null())]
+        self._known = pa.concat_batches(newest_first)[:CACHED_WORDS]
+        return ids
 
     def _in_a_row(self, words: pa.Array) -> pa.Array:
         """Encode words as running text wherever they begin with a safe cut, and part the ids by their bytes."""
