@@ -5,10 +5,12 @@ children. The planes pass through the origin, so the chance that a pair shares a
 number of trees follows from that chance and the wanted recall, whatever the data look like.
 
 Pairs are never listed. A pair is counted in the first leaf that holds both its vectors, and a leaf reports one row
-per linked vector. A crowded leaf is cut into tiles that together cover all its pairs.
+per linked vector. A crowded leaf is cut into tiles that together cover all its pairs, except those within a clique
+(:mod:`cliplake.llm.cliques`), which are known to be linked. A huge group of close copies thus costs linear work.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from statistics import NormalDist, fmean
@@ -19,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import offsets_of, runs, scramble
+from cliplake.llm.cliques import NO_CLIQUE, Cliques, clique_links
 from cliplake.llm.components import connected_components, local_roots
 from cliplake.llm.frames import in_tiles
 from cliplake.llm.tasks import Batches, map_batches, map_groups
-from cliplake.llm.vectors import is_finite, to_matrix
+from cliplake.llm.vectors import is_finite, to_scaled, to_units
 from cliplake.operators.skew import spread_join
-from cliplake.session import materialize
+from cliplake.session import materialize, scratch_folder, scratch_scope
 
 MIN_DEPTH = 3
 
@@ -64,6 +67,12 @@ class Forest:
         missed_by_a_tree = max(1 - (1 - _chance_of_parting(threshold, margin)) ** depth, 1e-12)
         return cls(width, depth, math.ceil(math.log(1 - recall, missed_by_a_tree)), margin, seed)
 
+    def passes(self, count: int, pass_values: int) -> Iterator[range]:
+        """The trees in groups whose leaves hold about ``pass_values`` components of ``count`` vectors at most."""
+        leaves_per_vector = (2 * NormalDist().cdf(self.margin)) ** self.depth
+        step = max(int(pass_values / (max(count, 1) * self.width * leaves_per_vector)), 1)
+        return (range(self.trees)[first : first + step] for first in range(0, self.trees, step))
+
     def tree_of(self, leaf: int) -> int:
         return (leaf >> self.depth) - self.trees
 
@@ -78,18 +87,10 @@ class Forest:
         return rows, nodes.astype(np.int64)
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors in double precision and their squared lengths. Exact powers of two keep both from overflowing."""
-    matrix = to_matrix(vectors, width).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.square(matrix).sum(axis=1)
-
-
-def _with_leaves(batches: Batches, forest: Forest) -> Batches:
+def _with_leaves(batches: Batches, forest: Forest, trees: range) -> Batches:
     for batch in batches:
-        matrix, squares = _scaled(batch["embedding"], forest.width)
-        units = matrix / np.sqrt(squares)[:, None]
-        rows, leaves = np.concatenate([forest.descend(units, tree) for tree in range(forest.trees)], axis=1)
+        units = to_units(batch["embedding"], forest.width)
+        rows, leaves = np.concatenate([forest.descend(units, tree) for tree in trees], axis=1)
         offsets = offsets_of(np.bincount(rows)).astype(np.int32)
         yield batch.append_column("leaves", pa.ListArray.from_arrays(offsets, leaves[np.argsort(rows)]))
 
@@ -110,12 +111,13 @@ def _forget_pairs_met_before(linked: np.ndarray, units: np.ndarray, leaf: int, f
 def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     """Per linked point: how many vectors it is first linked with here, and the smallest point these links reach."""
     tile = tile.sort_by("point")
-    points, copies, blocks = (tile[name].to_numpy() for name in ("point", "copies", "block"))
-    matrix, squares = _scaled(tile["embedding"], forest.width)
+    points, copies, blocks, cliques = (tile[name].to_numpy() for name in ("point", "copies", "block", "clique"))
+    matrix, squares = to_scaled(tile["embedding"], forest.width)
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     cosines = matrix[left] @ matrix[right].T
     cosines /= np.sqrt(np.outer(squares[left], squares[right]))
-    down, across = np.nonzero(cosines >= threshold)
+    is_known = (cliques[left, None] == cliques[right]) & (cliques[right] != NO_CLIQUE)
+    down, across = np.nonzero((cosines >= threshold) & ~is_known)
     linked = np.zeros((len(points), len(points)), bool)
     linked[left[down], right[across]] = linked[right[across], left[down]] = True
     np.fill_diagonal(linked, False)
@@ -127,12 +129,38 @@ def _compare_tile(tile: pa.Table, forest: Forest, threshold: float) -> pa.Table:
     return found.filter(counts > 0)
 
 
-def _leaf_tiles(points: DataFrame, block_size: int) -> DataFrame:
-    members = points.select("point", "copies", "embedding", F.explode("leaves").alias("leaf"))
-    sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded")
-    members = spread_join(members, crowded, "leaf", "left", spread_by=["point"]).fillna({"blocks": 1})
-    return in_tiles(members, F.pmod(F.hash("point"), "blocks"), F.col("blocks")).drop("blocks")
+def leaf_tiles(points: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of all ``leaves``. Blocks of strays meet each other and the blocks of a leaf's largest clique."""
+    members = points.select("point", "copies", "clique", "embedding", F.explode("leaves").alias("leaf"))
+    clique_size = F.when(F.col("clique") != NO_CLIQUE, F.col("count"))
+    main_size = F.coalesce(F.max(clique_size), F.lit(0))
+    sizes = members.groupBy("leaf", "clique").count().groupBy("leaf")
+    sizes = sizes.agg(
+        F.max_by("clique", clique_size).alias("main_clique"),
+        F.ceil(main_size / block_size).cast("int").alias("main_blocks"),
+        F.ceil((F.sum("count") - main_size) / block_size).cast("int").alias("stray_blocks"),
+        F.sum("count").alias("size"),
+    )
+    crowded = materialize(sizes.where(F.col("size") > block_size), "crowded")
+    members = spread_join(members, crowded, "leaf", "left", spread_by=["point"]).fillna({"stray_blocks": 1})
+
+    is_main, strays, lot = F.col("clique") == F.col("main_clique"), F.col("stray_blocks"), F.hash("point")
+    block = F.when(is_main, strays + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, strays))
+    partners = F.when(is_main, strays).otherwise(strays + F.coalesce("main_blocks", F.lit(0)))
+    return in_tiles(members.where(strays > 0), block, partners).drop(*crowded.columns[1:])
+
+
+def _leaf_links(points: DataFrame, forest: Forest, threshold: float, block_size: int, pass_values: int) -> DataFrame:
+    """What the leaves report. One pass is over, and its working files are freed, before the next begins."""
+    spark, found = points.sparkSession, "point long, root long, links long"
+    path, routed = scratch_folder(spark, "neighbours"), f"{points.schema.toDDL()}, leaves array<long>"
+    compare = partial(_compare_tile, forest=forest, threshold=threshold)
+    for trees in forest.passes(points.count(), pass_values):
+        with scratch_scope(spark):
+            leaves = map_batches(points, partial(_with_leaves, forest=forest, trees=trees), routed)
+            tiles = leaf_tiles(materialize(leaves, "leaves"), block_size)
+            map_groups(tiles, ["leaf", "low", "high"], compare, found).write.mode("append").parquet(path)
+    return spark.read.schema(found).parquet(path)
 
 
 def near_duplicate_vectors(
@@ -142,6 +170,7 @@ def near_duplicate_vectors(
     recall: float = 0.999,
     leaf_size: int = 512,
     spill: float = 0.08,
+    pass_values: int = 2**34,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``, and keep the smallest ``vec_id`` of each linked group.
@@ -149,7 +178,8 @@ def near_duplicate_vectors(
     Returns per ``vec_id`` the number of other vectors linked directly (``n_links``), the smallest id that links lead
     to (``component_id``), and ``kept``. Every link is verified in double precision. A pair right at the threshold is
     found with probability ``recall``, and closer pairs more surely. ``spill`` is the share of vectors that a split
-    sends both ways, and ``leaf_size`` the most that an average leaf holds.
+    sends both ways, and ``leaf_size`` the most that an average leaf holds. The trees are searched in passes that each
+    shuffle about ``pass_values`` components, or one tree if that is more. The passes change no result.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing. Shorter vectors
     count as ending in zeros. Rows with the same id are one row, with the smallest of their vectors. Rows without an
@@ -164,12 +194,8 @@ def near_duplicate_vectors(
     distinct = usable.groupBy("digest", "embedding").agg(
         F.min("vec_id").cast("long").alias("point"), F.count("*").alias("copies")
     )
-    schema = f"{distinct.schema.toNullable().toDDL()}, leaves array<long>"
-    points = materialize(map_batches(distinct, partial(_with_leaves, forest=forest), schema), "points")
-    compare = partial(_compare_tile, forest=forest, threshold=threshold)
-    tiles = _leaf_tiles(points, 2 * leaf_size)
-    found = map_groups(tiles, ["leaf", "low", "high"], compare, "point long, root long, links long")
-    found = materialize(found, "neighbours")
+    points = materialize(Cliques.sampled(usable, count, forest.width, threshold).assign(distinct), "points")
+    found = _leaf_links(points, forest, threshold, 2 * leaf_size, pass_values).union(clique_links(points))
 
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
     links = found.groupBy("point").agg(F.sum("links").alias("links"))

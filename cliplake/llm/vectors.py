@@ -18,3 +18,16 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
+
+
+def to_scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in double precision and their squared lengths. Exact powers of two keep both from overflowing."""
+    matrix = to_matrix(vectors, width).astype(np.float64)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix, np.square(matrix).sum(axis=1)
+
+
+def to_units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The directions of vectors that are not zero."""
+    matrix, squares = to_scaled(vectors, width)
+    return matrix / np.sqrt(squares)[:, None]

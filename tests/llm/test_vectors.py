@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cliplake.llm import queries, queries_sql
-from cliplake.llm.embedding_dedup import Forest, near_duplicate_vectors
+from cliplake.llm.cliques import NO_CLIQUE, Cliques
+from cliplake.llm.embedding_dedup import Forest, leaf_tiles, near_duplicate_vectors
 from cliplake.llm.search import quantize, top_inner_products
 from tests.llm.corpus import embeddings, smallest_reachable
 from tests.support import data_dir, values
@@ -43,6 +44,49 @@ def test_links_and_components_equal_those_of_all_pairs(spark, no_broadcast):
     assert values(found, *found.columns) == [(key, linked[key].sum(), root, key == root) for key, root in roots.items()]
 
 
+def test_cliques_and_passes_change_no_link(spark):
+    chance = np.random.default_rng(7)
+    plain = units(chance.normal(size=(100, 24)))
+    hubs = np.repeat(np.concatenate([plain[:1], turned(plain[:1], 0.9, chance)]), 60, axis=0)
+    shells = [turned(hubs, cosine, chance) for cosine in (0.999, 0.99, 0.976, 0.973, 0.95, 0.9)]
+    matrix = chance.permutation(np.concatenate([plain, hubs, *shells]))
+
+    linked = (matrix @ matrix.T >= 0.901) & ~np.eye(len(matrix), dtype=bool)
+    roots = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
+    forest = Forest.sized_for(len(matrix), 24, 0.901, recall=1 - 1e-8, leaf_size=100, spill=0.08, seed=0)
+    assert len(list(forest.passes(len(np.unique(matrix, axis=0)), 300_000))) > 1
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    found = near_duplicate_vectors(vectors, 0.901, recall=1 - 1e-8, leaf_size=100, pass_values=300_000)
+    assert values(found, *found.columns) == [(key, linked[key].sum(), root, key == root) for key, root in roots.items()]
+
+
+def test_a_clique_takes_in_a_tight_crowd_and_no_pair_below_the_threshold(spark):
+    chance = np.random.default_rng(3)
+    hub = np.repeat(units(chance.normal(size=(1, 3))), 200, axis=0)
+    matrix = np.concatenate([turned(hub, cosine, chance) for cosine in (0.995, 0.976, 0.973)])
+    assigned = Cliques.around_crowds(matrix, 0.9).assign(embeddings(spark, enumerate(matrix.tolist())))
+    members = values(assigned.where("clique = 0"), "vec_id")
+    assert members[:200] == list(range(200)) and 200 < len(members) < 600
+    assert (matrix[members] @ matrix[members].T).min() >= 0.9
+
+
+def test_the_members_of_a_huge_clique_meet_only_the_strays(spark):
+    clique = f"IF(id < 10, {NO_CLIQUE}, 0) AS clique"
+    leaves = "IF(id < 10, array(1L), array(1L, 2L)) AS leaves"
+    points = spark.range(5010).selectExpr("id AS point", "1L AS copies", clique, "array(1D) AS embedding", leaves)
+    visits = leaf_tiles(points, block_size=100).groupBy("leaf", "clique").count()
+    # Each stray visits its own block and the 50 of the clique. A leaf without strays needs no tile.
+    assert values(visits, *visits.columns) == [(1, NO_CLIQUE, 10 * 51), (1, 0, 5000)]
+
+
+def test_the_passes_cover_every_tree_once():
+    forest = Forest.sized_for(10**9, 64, 0.9, recall=0.999, leaf_size=512, spill=0.08, seed=0)
+    for pass_values, longest in [(1, 1), (2 * 10**12, 4), (10**18, forest.trees)]:
+        passes = list(forest.passes(10**9, pass_values))
+        assert [tree for trees in passes for tree in trees] == list(range(forest.trees))
+        assert max(map(len, passes)) == longest
+
+
 def test_the_forest_reaches_its_recall_right_at_the_threshold():
     chance = np.random.default_rng(1)
     left = units(chance.normal(size=(2000, 32)))
