@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import SparseRows, from_binary, offsets_of, owners, slices
 from cliplake.llm.frames import unwrapped, wrapped
+from cliplake.llm.saved import load_arrays, save_arrays
 from cliplake.llm.tasks import add_up, map_texts, valid_text
 from cliplake.llm.texts import LETTER, MARK, character_kinds, code_points, framed
 
@@ -77,6 +78,14 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_letter, best, len(self.languages)))
         return pa.StructArray.from_arrays([names, posterior * has_letter], ["lang_pred", "score"])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, "language", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        saved = load_arrays(spark, path, "language")
+        return cls(**saved | {name: saved[name].tolist() for name in ("languages", "longest", "bits")})
+
 
 def _labelled_counts(batch: pa.RecordBatch, languages: list[str], longest: int, bits: int):
     labels = np.asarray(pc.index_in(batch["lang"], pa.array(languages))).astype(np.int64)

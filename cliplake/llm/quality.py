@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import SparseRows, from_binary, to_binary
 from cliplake.llm.heuristics import BAD, GOOD, LABELLERS, Labeller, Profile, cast_votes
+from cliplake.llm.saved import load_arrays, save_arrays
 from cliplake.llm.tasks import map_texts
 from cliplake.session import materialize
 
@@ -67,6 +68,16 @@ class QualityModel:
         logits = profile.features(len(self.weights).bit_length() - 1).times(self.weights) + self.bias
         return pa.array(_sigmoid(logits) * (profile.sizes > 0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        scorer = {"weights": self.weights, "bias": self.bias, "examples": self.examples}
+        save_arrays(spark, path, "quality", **vars(self.labels), **scorer)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = load_arrays(spark, path, "quality")
+        labels = LabelModel(float(saved["good_share"]), saved["accuracies"])
+        return cls(labels, saved["weights"], float(saved["bias"]), int(saved["examples"]))
+
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:
     """L-BFGS with backtracking, for a strongly convex function that returns its value and gradient."""

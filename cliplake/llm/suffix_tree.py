@@ -18,11 +18,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import SLICE_ROWS, from_binary, look_up, owners, runs, slices, to_binary
 from cliplake.llm.contexts import ROOT, ContextTree, Successors, by_shard, lengthen, symbols_of, unpack
+from cliplake.llm.saved import load_arrays, save_arrays
 from cliplake.llm.tasks import Batches, add_up, map_batches, map_groups, partitions_for, valid_text
 from cliplake.session import materialize
 from cliplake.sources.tables import small_table
@@ -34,6 +35,7 @@ TOKENS_PER_SHARD = 2**22
 WEIGHTS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 
 _PACKED = "shard int, symbols binary, spans binary, states binary"
+_COUNTS = f"{_PACKED}, counts binary, tokens long"
 _DOCUMENTS = "documents array<struct<doc_id: long, n_tokens: long>>"
 _SUMS = {"n_known": np.uint32, "base_score": np.float64, "score": np.float64}
 
@@ -59,6 +61,20 @@ class SuffixTreeModel:
     def train_tokens(self) -> int:
         return int(self.smoothing.totals[ROOT])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Copy the counts out of scratch space, shard by shard. The tree comes last, so half a model never loads."""
+        self.counts.write.parquet(f"{path}/counts")
+        tree, totals, weights, vocabulary = self.smoothing
+        sizes = {"totals": totals, "vocabulary": vocabulary, "shards": self.shards}
+        save_arrays(spark, path, "suffix tree", **vars(tree), weights=weights, **sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
+        saved = load_arrays(spark, path, "suffix tree")
+        tree = ContextTree(saved["keys"], saved["nodes"], saved["parents"], int(saved["depth"]))
+        smoothing = Smoothing(tree, saved["totals"], saved["weights"], int(saved["vocabulary"]))
+        return cls(smoothing, spark.read.schema(_COUNTS).parquet(f"{path}/counts"), int(saved["shards"]))
+
 
 def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
@@ -149,7 +165,7 @@ def fit_suffix_tree(
     layout = {"tree": spark.sparkContext.broadcast(tree), "shards": partitions_for(spark, tokens, TOKENS_PER_SHARD)}
     blocks = map_batches(texts, partial(_count_blocks, **layout), f"{_PACKED}, counts binary")
     dealt = blocks.repartitionById(layout["shards"], "shard")
-    counts = map_batches(dealt, partial(_merge_shard, **layout), f"{_PACKED}, counts binary, tokens long")
+    counts = map_batches(dealt, partial(_merge_shard, **layout), _COUNTS)
     counts = materialize(counts, "successors")
 
     totals = add_up(counts, partial(_totals, nodes=tree.size), tree.size)
