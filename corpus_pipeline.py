@@ -2,14 +2,21 @@
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Every stage learns what it needs from the documents
 that it is given, and its result is written as Parquet and its working files are freed before the next one starts.
+With ``--stages FOLDER`` those results outlast the application, and a run that was cut short goes on where it stopped.
 """
 
 import argparse
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cliplake.llm import language, mixing, order_minhash, quality, queries
 from cliplake.session import build_session, scratch_folder, scratch_scope
+from cliplake.sources.files import Folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +53,44 @@ STAGES = [
 ]
 
 
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        stage(spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder, and return the result of the last."""
     docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{scratch_folder(spark, name)}/rows"
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = _write_stage(stage, docs, sf_dir, f"{scratch_folder(spark, name)}/rows")
+    return docs
+
+
+def _fingerprint(docs: DataFrame) -> int | None:
+    """Changes when a file with rows of the table is added, removed or rewritten."""
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result in ``stages_dir`` and skip the stages that are finished there.
+
+    A stage is finished once ``finished/<name>.json`` exists, which gives its folder and number of rows. Every attempt
+    writes a new folder, so nothing is overwritten. Results that came from other input files are refused.
+    """
+    docs, folder = queries.read_documents(spark, sf_dir), Folder(spark, stages_dir)
+    fingerprint = _fingerprint(docs)
+    for name, stage in STAGES:
+        if not folder.has(f"finished/{name}.json"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            rows = _write_stage(stage, docs, sf_dir, f"{folder.path}/{attempt}").count()
+            folder.write_json(f"finished/{name}.json", {"input": fingerprint, "folder": attempt, "rows": rows})
+        finished = folder.read_json(f"finished/{name}.json")
+        if finished["input"] != fingerprint:
+            raise ValueError(f"{folder.path} holds stages of other documents than those in {sf_dir}")
+        docs = spark.read.parquet(f"{folder.path}/{finished['folder']}")
     return docs
 
 
@@ -61,5 +98,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a rerun can go on from it")
+    options, session = parser.parse_args(), build_session()
+    pieces = resume(session, options.tables, options.stages) if options.stages else run(session, options.tables)
+    pieces.write.parquet(options.output)

@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cliplake.llm import queries
 from cliplake.session import materialize
@@ -39,6 +41,30 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).isEmpty()
 
 
+def test_a_broken_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, folder):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_large(spark, docs, folder):
+        calls.append("large")
+        return docs.where("doc_id > 4" if calls.count("large") > 1 else "raise_error('cut short') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("large", keep_large)])
+    folder, stages = write_documents(spark, tmp_path, [(key, "text") for key in range(10)]), str(tmp_path / "stages")
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.resume(spark, folder, stages)
+    for _ in range(2):
+        assert values(corpus_pipeline.resume(spark, folder, stages), "doc_id") == [6, 8]
+    assert calls == ["even", "large", "large"]
+
+    documents(spark, [(10, "more")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.resume(spark, folder, stages)
+
+
 def test_the_shard_report_measures_utf8_bytes(spark, tmp_path):
     report = queries.balanced_shards(spark, write_documents(spark, tmp_path, [(1, "é"), (2, None), (3, "é")]))
     crc = zlib.crc32("é".encode())
