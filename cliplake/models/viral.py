@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, SEED, balanced, feature_array
+from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability
+from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, balanced, feature_array
 from cliplake.models.shelf import Model
 from cliplake.models.split import bounded_sample
 
@@ -28,7 +28,9 @@ class ViralModel(Model):
     ) -> "ViralModel":
         """Learn ``label_is_viral`` from at most ``max_rows``, with both classes weighted equally."""
         training = balanced(bounded_sample(rows, "label_is_viral", max_rows), "label_is_viral")
-        forest = RandomForestClassifier(weightCol="weight", seed=SEED, cacheNodeIds=True, **FOREST)
+        vectors = _with_vector(training.rows, features).select("features", "label", "weight")
+        with cached_for_passes(vectors, training.size) as cached:
+            groves = fit_forest(cached, training.size, "features", FOREST)
         settings = {
             "model_type": "random_forest",
             "hyperparameters": FOREST,
@@ -36,12 +38,12 @@ class ViralModel(Model):
             "training_data_size": training.size,
             "classes": training.classes,
         }
-        return cls(settings, PipelineModel([forest.fit(_with_vector(training.rows, features))]))
+        return cls(settings, PipelineModel(groves))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``viral_probability`` and ``viral_prediction``."""
         classes = self.settings["classes"]
-        probability = vector_to_array(F.col("probability"))[classes.index(1)] if 1 in classes else F.lit(0.0)
+        probability = forest_probability(self.pipeline, classes.index(1)) if 1 in classes else F.lit(0.0)
         return (
             self.pipeline.transform(_with_vector(rows, self.settings["feature_columns"]))
             .select(*rows.columns, F.round(probability, 6).alias("viral_probability"))
