@@ -9,18 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import is_filled, or_empty
+from cliplake.operators.skew import computed_once, spread_join
 from cliplake.operators.staging import VIDEO_ARRIVAL, VIDEO_ORDER
 
 
 def mark_repeats(rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Add ``is_repeat``: true unless the row is the first of its key by ``order``, or by the unique ``arrival``.
 
-    A window would put all copies of a key, or all blank keys, in one task. Here the first arrivals are found by an
-    aggregate and joined back on the arrival itself, which no two rows share.
+    A window would put all copies of a key, or all blank keys, in one task. Here an aggregate finds the first row of
+    the keys that repeat, and only those keys are joined back. While they are few, the wide rows are not shuffled.
     """
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*(order or arrival))).alias("first"))
-    firsts = firsts.select(*(f"first.{name}" for name in arrival), F.lit(0).alias("_hit"))
-    return rows.join(firsts, list(arrival), "left").withColumn("is_repeat", F.isnull("_hit")).drop("_hit")
+    place = F.struct(*(order or arrival))
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    firsts = keyed.groupBy("_key").agg(F.min(place).alias("_first"), F.count("*").alias("rows"))
+    repeated = computed_once(firsts.where("rows > 1").drop("rows"))
+    marked = spread_join(keyed, repeated, "_key", "left", spread_by=arrival)
+    return marked.withColumn("is_repeat", F.coalesce(place != F.col("_first"), F.lit(False))).drop("_key", "_first")
 
 
 def _list_errors(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
