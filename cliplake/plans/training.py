@@ -130,7 +130,7 @@ def backtest_forecaster(
 
     Returns a row per metric and horizon. Without windows on both sides nothing is fitted and the errors are null.
     """
-    windows = series.training_windows(materialize(daily_totals.drop("closing_views"), "daily-totals"))
+    windows = series.sliding_windows(materialize(series.training_series(daily_totals), "series"))
     is_train, is_test = F.col("last_target_date") < test_from, F.col("first_target_date") >= test_from
     counts = windows.agg(F.count_if(is_train), F.count_if(is_test)).first()
     errors = dict.fromkeys(product(series.METRICS, range(1, series.TARGET_DAYS + 1)), (None, None))
