@@ -98,14 +98,15 @@ def top_inner_products(
         raise ValueError("k must be at least 1 and fan_in at least 2")
     asking = _taking_part(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     both = asking.withColumn("asks", F.lit(True)).union(_taking_part(candidates).withColumn("asks", F.lit(False)))
-    both = materialize(both, "vectors")
+    # Rows are dealt by a stored number of their own, so that not even the repeats of one row crowd a tile.
+    both = materialize(both.withColumn("lot", F.monotonically_increasing_id()), "vectors")
     asked, offered, width = both.agg(F.count_if("asks"), F.count_if(~F.col("asks")), F.max(F.size("embedding"))).first()
     side = math.ceil(tile_values / (width or 1))
     blocks = max(math.ceil(asked / side), 1)
     shards = max(math.ceil(offered / side), math.ceil(2 * both.sparkSession.sparkContext.defaultParallelism / blocks))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
+        rows = rows.withColumn(own, F.pmod(F.hash("lot"), F.lit(own_count))).drop("lot")
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
     tiles = dealt(both.where("asks"), "block", blocks, "shard", shards)

@@ -132,6 +132,13 @@ def test_the_search_with_huge_short_repeated_and_missing_vectors(spark):
     assert values(found, *found.columns) == best_by_brute_force(dict(rows).items(), rows, 10)
 
 
+def test_the_search_ranks_every_repeat_of_a_hot_row(spark):
+    rows = [(key, [key, 1]) for key in range(200)] + [(500, [197, 1])] * 100
+    vectors = embeddings(spark, rows, "int")
+    found = top_inner_products(vectors.where("vec_id IN (1, 500)"), vectors, 6, tile_values=40)
+    assert values(found, *found.columns) == best_by_brute_force([rows[1], rows[-1]], rows, 6)
+
+
 def test_quantizing_rounds_down_and_drops_what_is_not_finite(spark):
     vectors = embeddings(spark, enumerate([[0.5, -0.001, 1e30], *UNUSABLE]), "float")
     quantized = vectors.select("vec_id", quantize(F.col("embedding"), 256).alias("steps"))
