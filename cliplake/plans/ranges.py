@@ -1,0 +1,59 @@
+"""Per-video tables stored by ranges of ids, so that a load reads and rewrites only the ranges that it touches.
+
+A video's id never changes, and platforms hand ids out in rising order. Feeds are mostly about recent videos, so
+their rows share a few leading digits, and the folders of all older videos stay as they are.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cliplake.functions.text import or_empty
+from cliplake.sources.store import Change, TableStore
+
+# The store's mark for the number of leading digits that name a range. Without it, a table is one range.
+RANGE_DIGITS = "digits of a range of video ids"
+
+# The names of the touched ranges are collected, and there are at most eleven to this power.
+MAX_DIGITS = 6
+
+
+def set_range_digits(warehouse: TableStore, digits: int) -> None:
+    """Choose the layout. Each table takes it on at its next merge, which is then its last complete rewrite."""
+    if not 0 <= digits <= MAX_DIGITS:
+        raise ValueError(f"a range is named by 0 to {MAX_DIGITS} digits")
+    with warehouse.change() as change:
+        change.set_mark(RANGE_DIGITS, digits)
+
+
+class VideoRanges:
+    """The part of each per-video table that may hold a ``video_id`` of the ``batch``; all of it without a batch.
+
+    Rows that were imported or stored in another layout always belong to that part, and so move to their ranges.
+    """
+
+    def __init__(self, change: Change, batch: DataFrame | None) -> None:
+        self._change, self._digits = change, change.mark(RANGE_DIGITS, 0)
+        self._touched = None
+        if self._digits and batch is not None:
+            self._touched = {name for (name,) in batch.select(self._range()).distinct().collect()}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._change.read(table, self._partitions(table))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of this part of the table."""
+        if not self._digits:
+            self._change.replace(table, rows)
+            return
+        if table in self._change:
+            self._change.drop_partitions(table, self._partitions(table))
+        self._change.append(table, rows, self._range())
+
+    def _range(self) -> Column:
+        return F.regexp_replace(F.rpad(or_empty("video_id"), self._digits, "x"), "[^0-9]", "x")
+
+    def _partitions(self, table: str) -> set[str | None]:
+        stored = self._change.partitions(table)
+        if self._touched is None:
+            return {None, *stored}
+        return {None, *(name for name in stored if name in self._touched or len(name) != self._digits)}

@@ -13,6 +13,7 @@ from cliplake.operators.categories import category_rows
 from cliplake.operators.staging import conform
 from cliplake.operators.upsert import split_touched
 from cliplake.plans import views
+from cliplake.plans.ranges import VideoRanges
 from cliplake.sources.starter_lexicon import starter_lexicon
 from cliplake.sources.store import Change, TableStore
 from cliplake.sources.tables import TableFolder, empty_table
@@ -74,26 +75,28 @@ class Load:
         self._merge("hashtags", gated_hashtags, partial(merges.merge_hashtags, sparse=self.sparse))
 
     def videos(self, gated_videos: DataFrame) -> None:
-        self._merge("videos", gated_videos, partial(merges.merge_videos, sparse=self.sparse))
+        merge = partial(merges.merge_videos, sparse=self.sparse)
+        self._merge("videos", gated_videos, merge, part=VideoRanges(self.change, gated_videos))
 
     def products(self, selling: DataFrame) -> None:
         self._merge("products", normalize.product_items(selling), merges.merge_products)
 
     def creators(self, gated_videos: DataFrame) -> None:
         merge = partial(merges.merge_creators, sparse=self.sparse)
-        self._merge("creators", gated_videos, merge, self._known("regions", "region_key"))
+        self._merge("creators", gated_videos, merge, self._known(self.change["regions"], "region_key"))
 
     def video_products(self, selling: DataFrame) -> None:
-        listed = merges.listed_product_links(self.change["videos"])
-        items, known = normalize.product_items(selling), self._known("videos", "video_id")
-        self._merge("video_products", items, merges.merge_video_products, known, start=listed)
+        listed, part = merges.listed_product_links(self.change["videos"]), VideoRanges(self.change, selling)
+        items, known = normalize.product_items(selling), self._known(part["videos"], "video_id")
+        self._merge("video_products", items, merges.merge_video_products, known, start=listed, part=part)
 
     def categories(self, gated_videos: DataFrame, version: str = DEFAULT_VERSION) -> None:
         tagged = gated_videos.where(F.col("is_valid") & F.isnotnull("category"))
         if self.sparse:
             tagged = tagged.dropna("all", subset=["title_full", "title_brief"])
-        tags, known = category_rows(tagged, version, "run_at"), self._known("videos", "video_id")
-        self._merge("video_categories", tags, merges.merge_categories, known, start=views.categories(self.change))
+        listed, part = views.categories(self.change), VideoRanges(self.change, tagged)
+        tags, known = category_rows(tagged, version, "run_at"), self._known(part["videos"], "video_id")
+        self._merge("video_categories", tags, merges.merge_categories, known, start=listed, part=part)
 
     def snapshots(self, staged_snapshots: DataFrame) -> DataFrame:
         """Append the snapshots of known videos to the history, by date, and return the rows appended."""
@@ -103,17 +106,18 @@ class Load:
         fresh = staged_snapshots.where(times.in_runs(F.col("snapshot_at"), pending))
         if self.sparse:
             fresh = fresh.where(F.isnotnull("views_num"))
-        rows = merges.of_known_videos(fresh, self._known("videos", "video_id"), "snapshot_at")
+        known = self._known(VideoRanges(self.change, fresh)["videos"], "video_id")
+        rows = merges.of_known_videos(fresh, known, "snapshot_at")
         return self.change.append("metric_snapshots", rows, F.col("snapshot_at").cast("date"))
 
     def inserted(self, table: str) -> DataFrame:
         """The rows of a merged table that these runs inserted."""
         return self.change[table].where(times.in_runs(F.col("first_run_at"), self.runs))
 
-    def _known(self, table: str, key: str) -> DataFrame:
+    def _known(self, table: DataFrame, key: str) -> DataFrame:
         """A table's keys, with ``known_from`` set for those that only one of these runs brings."""
         known_from = F.when(times.in_runs(F.col("first_run_at"), self.runs), F.col("first_run_at"))
-        return self.change[table].select(key, known_from.alias("known_from"))
+        return table.select(key, known_from.alias("known_from"))
 
     def _claim(self, table: str) -> list[str]:
         """Mark the runs as taken by the table, and return those that it had not taken before."""
@@ -128,27 +132,30 @@ class Load:
         merge: Callable[..., DataFrame],
         *lookups: DataFrame,
         start: DataFrame | None = None,
+        part: VideoRanges | None = None,
     ) -> None:
         """Merge the rows of the pending runs. A table's first merge always happens, as it sets the columns."""
         is_first = self.change.mark(f"runs in {table}") is None
         pending = self._claim(table)
         if pending or is_first:
-            stored = self.change[table] if table in self.change else start
-            self.change.replace(table, merge(stored, rows.where(times.in_runs(F.col("run_at"), pending)), *lookups))
+            target = part or self.change
+            stored = target[table] if table in self.change else start
+            target.replace(table, merge(stored, rows.where(times.in_runs(F.col("run_at"), pending)), *lookups))
 
 
 def refresh_latest_snapshots(change: Change) -> None:
     """Store each video's newest snapshot, so that summaries, features and scoring need not read the history.
 
-    Only the stored rows of videos with new snapshots are compared again. The others are copied as they are.
+    Only the stored rows of videos with new snapshots are compared again. Others of their ranges are just copied.
     """
-    rows, untouched = change["metric_snapshots"], None
-    if (added := views.unfolded_history(change)) is not None:
-        touched, untouched = split_touched(change["latest_snapshots"], added, ["video_id"])
+    rows, untouched, added = change["metric_snapshots"], None, views.unfolded_history(change)
+    part = VideoRanges(change, added)
+    if added is not None:
+        touched, untouched = split_touched(part["latest_snapshots"], added, ["video_id"])
         rows = touched.unionByName(added)
     measures = [name for name in rows.columns if name not in ("video_id", *snapshots.RECENCY)]
     latest = snapshots.latest_snapshots(rows, measures)
-    change.replace("latest_snapshots", latest if untouched is None else latest.unionByName(untouched))
+    part.replace("latest_snapshots", latest if untouched is None else latest.unionByName(untouched))
     change.set_mark(views.FOLDED_HISTORY, change.folders("metric_snapshots"))
 
 
@@ -162,14 +169,15 @@ def is_summary_current(change: Change) -> bool:
 
 def refresh_video_summary(change: Change, changed: DataFrame | None = None) -> None:
     """Rebuild the revenue summary, or only its rows for the ``changed`` videos if no others changed since it was."""
+    part = VideoRanges(change, changed)
     if changed is None:
         summary = views.video_summary(change)
     else:
         names = {"videos": "videos", "metric_snapshots": "latest_snapshots"}
-        touched = {role: split_touched(change[name], changed, ["video_id"])[0] for role, name in names.items()}
+        touched = {role: split_touched(part[name], changed, ["video_id"])[0] for role, name in names.items()}
         fresh = views.video_summary(touched).join(changed, "video_id", "semi")
-        summary = fresh.unionByName(change["video_summary"].join(changed, "video_id", "anti"))
-    change.replace("video_summary", summary)
+        summary = fresh.unionByName(part["video_summary"].join(changed, "video_id", "anti"))
+    part.replace("video_summary", summary)
     change.set_mark(SUMMARY_SOURCES, _summary_sources(change))
 
 

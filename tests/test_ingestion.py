@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cliplake.functions.times import run_id_of
 from cliplake.operators import merges, quality
 from cliplake.plans import collection, ingestion, staging, views
+from cliplake.plans.ranges import set_range_digits
 from cliplake.plans.staging import Retention
 from cliplake.plans.warehouse import Load, create_warehouse, link_hashtags
 from cliplake.queries import features, feeds
@@ -203,6 +204,26 @@ def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, load
     assert store.current().number == version
 
 
+def test_a_load_leaves_the_folders_of_other_ranges_of_ids_alone(spark, tables, store, tmp_path):
+    raw, whole = collection.raw_feeds(tables), TableStore(spark, str(tmp_path / "whole"))
+    old = spark.range(770, 790).selectExpr("string(id) AS video_id").coalesce(1)
+    for warehouse in (store, whole):
+        with create_warehouse(warehouse, tables).change() as change:
+            listed = "array('p') AS product_ids", "'food' AS core_category", "0 AS is_delete"
+            change.append("videos", old.selectExpr("*", *listed))
+            change.append("metric_snapshots", old)
+    for digits, run_at in zip((1, 2), RUNS, strict=False):
+        set_range_digits(store, digits)
+        ingestion.ingest(store, raw, run_at)
+    before = store.current()
+    ingestion.ingest(store, raw)
+    for name in ("videos", "video_categories", "video_products", "latest_snapshots", "video_summary"):
+        untouched = before.folders(name, ["77", "78"])
+        assert len(untouched) == 2 and store.current().folders(name, ["77", "78"]) == untouched
+    ingestion.ingest(whole, raw)
+    assert_same_warehouse(store, whole)
+
+
 def test_a_small_load_copies_the_bulk_of_a_large_warehouse_without_a_shuffle(
     spark, tables, loaded, store, configure, monkeypatch
 ):

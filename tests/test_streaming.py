@@ -6,6 +6,7 @@ import pytest
 
 from cliplake.plans import scoring, views
 from cliplake.plans.outputs import ScoringRun
+from cliplake.plans.ranges import set_range_digits
 from cliplake.plans.tagging import tag_new_videos
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.sources.tables import TableFolder
@@ -50,6 +51,18 @@ def test_a_late_row_does_not_replace_a_newer_summary(spark, warehouse, landing,
     assert values(warehouse[snapshots.VIDEO_SUMMARY], "video_id", "latest_views") == [("a", 20), ("b", None)]
 
 
+def test_a_summary_batch_rewrites_only_its_ranges_of_ids(spark, warehouse):
+    set_range_digits(warehouse, 1)
+    with warehouse.change() as change:
+        change.append("videos", table(spark, "videos", video("10"), video("20"), video("21")))
+        first = [snapshot(int(key), key, MARCH, views_num=1) for key in ("10", "20", "21")]
+        snapshots.fold_into_summary(change, table(spark, "metric_snapshots", *first))
+        untouched = change.folders(snapshots.VIDEO_SUMMARY, ["1"])
+        snapshots.fold_into_summary(change, table(spark, "metric_snapshots", snapshot(30, "21", MAY, views_num=2)))
+    assert warehouse.current().folders(snapshots.VIDEO_SUMMARY, ["1"]) == untouched != []
+    assert values(warehouse[snapshots.VIDEO_SUMMARY], "video_id", "latest_views") == [("10", 1), ("20", 1), ("21", 2)]
+
+
 def test_daily_totals_count_a_replayed_batch_once(spark, warehouse, landing, monkeypatch):
     first, second = deliveries(spark).values()
     files.land(first, landing, "first")
