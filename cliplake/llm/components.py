@@ -85,7 +85,8 @@ def connected_components(links: DataFrame, expected: int | None = None) -> DataF
         schema = "node long, parent long, root long, unsettled boolean"
         return map_batches(dealt, partial(_take_offers, homes=homes), schema)
 
-    forest = taken(ordered.toDF("node", "parent"))
+    # Every home of a large group reports the same links between its hubs, which would all reach the root's home.
+    forest = taken(ordered.toDF("node", "parent")).select("node", "parent").distinct()
     while True:
         both_homes = F.explode(F.array_distinct(F.array(home("node"), home("parent"))))
         dealt = forest.select("node", "parent", both_homes.alias("home")).repartitionById(homes, "home")
