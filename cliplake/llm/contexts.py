@@ -1,10 +1,10 @@
-"""The two parts of a suffix-tree language model: the tree of contexts, and the counts of the words that follow them.
+"""The frequent contexts of a suffix-tree language model: their tree, and the counts of the words that follow them.
 
 The tree is small and goes to every task. The counts grow with the corpus and are sharded by the predicted word, so
 that a word's counts in a context and in all of that context's suffixes lie in one shard.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -53,12 +53,12 @@ class ContextTree:
     def size(self) -> int:
         return len(self.parents)
 
-    def pruned(self, retained: np.ndarray) -> "ContextTree":
-        """Only the ``retained`` nodes and the paths to them. Nodes keep their numbers."""
-        needed = retained.copy()
+    def depths(self) -> np.ndarray:
+        """The number of symbols in each node's context."""
+        depths = np.zeros(self.size, np.int64)
         for _ in range(self.depth):
-            needed[self.parents[needed]] = True
-        return replace(self, keys=self.keys[needed[self.nodes]], nodes=self.nodes[needed[self.nodes]])
+            depths[self.nodes] = depths[self.parents[self.nodes]] + 1
+        return depths
 
     def states(self, symbols: np.ndarray) -> np.ndarray:
         """For every symbol, the node of the longest suffix of the text before it."""

@@ -1,47 +1,54 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), learned from a whole corpus.
 
-Contexts that precede a minimum share of all tokens are candidates. One is retained if the words after it diverge
+Every context of the corpus is a candidate, however rare it is. One is retained if the words after it diverge
 from those after its suffix. The divergence is the gain in leave-one-out log-likelihood, which, unlike the plain
 estimate, is not inflated by a large vocabulary. The same test picks the weight with which the context's counts are
 mixed with its suffix's distribution. The root is the add-one unigram model, with one more symbol for unknown words.
 
-Only the tree is broadcast; it has at most ``2 * max_depth / min_share`` nodes. The vocabulary and the counts stay in
-a sharded table, and scoring sends each block of text to the shards as a few packed rows.
+Only the tree of the frequent contexts is broadcast. The vocabulary and that tree's counts stay in a table sharded by
+word, all other contexts in one sharded by context, and each block of text goes to the shards as a few packed rows.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
+from functools import partial, reduce
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import SLICE_ROWS, from_binary, look_up, owners, runs, slices, to_binary
+from cliplake.llm.branches import CODES, HISTORIES, Branches, Candidates, Routing, packed, unpacked
 from cliplake.llm.contexts import ROOT, ContextTree, Successors, by_shard, lengthen, symbols_of, unpack
 from cliplake.llm.saved import load_arrays, save_arrays
 from cliplake.llm.tasks import Batches, add_up, map_batches, map_groups, partitions_for, valid_text
-from cliplake.session import materialize
+from cliplake.session import materialize, scratch_folder, scratch_scope
 from cliplake.sources.tables import small_table
 
 BLOCK_BYTES = 2**23
 TOKENS_PER_SHARD = 2**22
+TOKENS_PER_HOME = 2**20
+
+# Tokens with their histories are several times the size of the text, so only a part of them is shuffled at a time.
+PASSES = 4
 
 # The weights that a context's own counts may be given against its suffix.
 WEIGHTS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 
 _PACKED = "shard int, symbols binary, spans binary, states binary"
 _COUNTS = f"{_PACKED}, counts binary, tokens long"
-_DOCUMENTS = "documents array<struct<doc_id: long, n_tokens: long>>"
+_BRANCHES = "home int, arrays array<binary>, contexts long"
+_DOCUMENTS = "documents array<struct<doc_id: long, digest: long, n_tokens: long>>"
 _SUMS = {"n_known": np.uint32, "base_score": np.float64, "score": np.float64}
 
 
 class Smoothing(NamedTuple):
-    """The retained tree, the tokens that followed each node, each node's weight, and the number of distinct tokens."""
+    """The broadcast tree, the tokens after each node, its weight (0 unless retained), and the vocabulary's size."""
 
     tree: ContextTree
     totals: np.ndarray
@@ -51,11 +58,13 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` has one packed row for each of the ``shards`` that holds any word."""
+    """``counts`` has one packed row for each of the ``shards`` that holds any word, ``branches`` one for each home."""
 
     smoothing: Smoothing
     counts: DataFrame
     shards: int
+    routing: Routing
+    branches: DataFrame
 
     @property
     def train_tokens(self) -> int:
@@ -64,16 +73,21 @@ class SuffixTreeModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Copy the counts out of scratch space, shard by shard. The tree comes last, so half a model never loads."""
         self.counts.write.parquet(f"{path}/counts")
+        self.branches.write.parquet(f"{path}/branches")
         tree, totals, weights, vocabulary = self.smoothing
         sizes = {"totals": totals, "vocabulary": vocabulary, "shards": self.shards}
-        save_arrays(spark, path, "suffix tree", **vars(tree), weights=weights, **sizes)
+        routing = {"codebook": self.routing.codebook, "homes": self.routing.homes}
+        save_arrays(spark, path, "suffix tree", **vars(tree), weights=weights, **sizes, **routing)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
         saved = load_arrays(spark, path, "suffix tree")
         tree = ContextTree(saved["keys"], saved["nodes"], saved["parents"], int(saved["depth"]))
         smoothing = Smoothing(tree, saved["totals"], saved["weights"], int(saved["vocabulary"]))
-        return cls(smoothing, spark.read.schema(_COUNTS).parquet(f"{path}/counts"), int(saved["shards"]))
+        routing = Routing(tree, saved["codebook"], int(saved["homes"]))
+        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        branches = spark.read.schema(_BRANCHES).parquet(f"{path}/branches")
+        return cls(smoothing, counts, int(saved["shards"]), routing, branches)
 
 
 def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -97,7 +111,7 @@ def _locally_frequent(batches: Batches, max_depth: int, share: float) -> Batches
             yield pa.record_batch(list(columns), names=["key", "parent", "tokens"])
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
+def _frequent(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
     """A tree that holds every context with ``min_share``, and the number of tokens.
 
     Blocks report a context where it has half that share. What they leave out is thus less than half the share of
@@ -149,47 +163,168 @@ def _gains(batch: pa.RecordBatch, parents: np.ndarray, totals: np.ndarray) -> It
             yield row * nodes + np.arange(nodes), gains + once * np.log(1 - weight)
 
 
+def _common_words(batches: Batches, nodes: int, most: int) -> Batches:
+    for shard in (shard for batch in batches for shard in _shards_in(batch, nodes)):
+        counts = shard.counts[shard.states == ROOT]
+        common = np.argsort(counts)[-most:]
+        yield pa.record_batch({"word": shard.symbols[common].view(np.int64), "tokens": counts[common]})
+
+
+def _codebook(counts: DataFrame, nodes: int, shards: int) -> np.ndarray:
+    """For each code, a common word whose hash ends in it. Other words travel in full."""
+    find = partial(_common_words, nodes=nodes, most=4 * CODES // shards + 1)
+    words = map_batches(counts, find, "word long, tokens long")
+    best = words.groupBy(F.pmod("word", F.lit(CODES))).agg(F.max(F.struct("tokens", "word"))["word"].alias("word"))
+    common, codebook = best.toArrow()["word"].to_numpy().view(np.uint64), np.zeros(CODES, np.uint64)
+    codebook[common % CODES] = common
+    return codebook
+
+
+def _passes(homes: int) -> list[range]:
+    bounds = sorted({homes * number // PASSES for number in range(PASSES + 1)})
+    return [range(*pair) for pair in pairwise(bounds)]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _at_home(rows: DataFrame, homes: range) -> DataFrame:
+    return rows.repartitionById(len(homes), F.col("home") - homes.start)
+
+
+def _send_histories(batches: Batches, routing: Broadcast, homes: range) -> Batches:
+    return (pa.record_batch(routing.value.send(symbols, homes)) for _, symbols, _ in _blocks(batches))
+
+
+def _count_branches(batches: Batches, routing: Broadcast, shards: int) -> Batches:
+    """A home's distinct pairs of word and state, by the shard that knows them. The first row has its candidates."""
+    if not (batches := list(batches)):
+        return
+    home, nodes = batches[0]["home"][0], routing.value.tree.size
+    seen = routing.value.receive(pa.Table.from_batches(batches))
+    words, places = np.unique(seen.words, return_inverse=True)
+    cells, pairs = np.unique(places * nodes + seen.states, return_inverse=True)
+    rows = by_shard(words, np.bincount(cells // nodes), shards, states=(cells % nodes).astype(seen.states.dtype))
+    arrays = packed(Candidates.counted(seen, pairs, words[cells // nodes], routing.value.codebook))
+    arrays = pa.concat_arrays([arrays, pa.nulls(len(rows["shard"]) - 1, arrays.type)])
+    yield pa.record_batch({**rows, "home": pa.repeat(home, len(arrays)), "arrays": arrays})
+
+
+def _describe_pairs(batches: Batches, smoothing: Broadcast) -> Batches:
+    """A shard's counts come first. Each pair that follows gets its leave-one-out share and its smoothed chance."""
+    model = smoothing.value
+    for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+        if not row["home"][0].is_valid:
+            shard = Successors.stored(row, model.tree.size)
+            continue
+        symbols, spans, states = unpack(row, shard.nodes)
+        counts = shard.count_of(np.repeat(np.searchsorted(shard.symbols, symbols) * shard.nodes, spans) + states)
+        left_out = (counts - 1) / np.maximum(model.totals[states] - 1, 1)
+        both = np.concatenate([left_out, 10 ** _token_scores(row, shard, model)[2]])
+        distinct, places = np.unique(both, return_inverse=True)
+        arrays = packed((distinct, places.astype(np.uint32)))
+        yield pa.record_batch({"home": row["home"], "shard": row["shard"], "arrays": arrays})
+
+
+def _test_branches(batches: Batches, routing: Broadcast, min_divergence: float) -> Batches:
+    """A home's candidates come first, then what the shards know of its pairs, in their order."""
+    if not (batches := list(batches)):
+        return
+    candidates, *described = (unpacked(row) for batch in batches for row in batch["arrays"])
+    left_out, chances = np.hstack([distinct[places].reshape(2, -1) for distinct, places in described])
+    kept = Candidates(*candidates).tested(left_out, chances, routing.value.codebook, WEIGHTS, min_divergence)
+    yield pa.record_batch({"home": batches[0]["home"][:1], "arrays": packed(kept), "contexts": [len(kept.keys)]})
+
+
+def _fit_branches(
+    texts: DataFrame, smoothing: Smoothing, counts: DataFrame, shards: int, routing: Routing, min_divergence: float
+) -> DataFrame:
+    """Test every context outside the broadcast tree, and store the retained ones."""
+    spark = texts.sparkSession
+    routes, path = spark.sparkContext.broadcast(routing), f"{scratch_folder(spark, 'branches')}/rows"
+    tally = partial(_count_branches, routing=routes, shards=shards)
+    describe = partial(_describe_pairs, smoothing=spark.sparkContext.broadcast(smoothing))
+    test = partial(_test_branches, routing=routes, min_divergence=min_divergence)
+    for homes in _passes(routing.homes):
+        with scratch_scope(spark), _freeing_shuffles(spark):
+            histories = map_batches(texts, partial(_send_histories, routing=routes, homes=homes), HISTORIES)
+            counted = map_batches(_at_home(histories, homes), tally, f"{_PACKED}, home int, arrays array<binary>")
+            counted = materialize(counted, "candidates")
+            asked = counts.drop("tokens").unionByName(counted.drop("arrays"), allowMissingColumns=True)
+            asked = asked.repartitionById(len(homes), "shard").sortWithinPartitions("shard", "home")
+            described = map_batches(asked, describe, "home int, shard int, arrays array<binary>")
+            candidates = counted.where(F.col("arrays").isNotNull()).select("home", "arrays")
+            both = _at_home(described.unionByName(candidates, allowMissingColumns=True), homes)
+            map_batches(both.sortWithinPartitions("shard"), test, _BRANCHES).write.parquet(path, mode="append")
+    return spark.read.schema(_BRANCHES).parquet(path)
+
+
 def fit_suffix_tree(
-    docs: DataFrame, *, max_depth: int = 4, min_share: float = 2e-5, min_divergence: float = 3.3
+    docs: DataFrame, *, max_depth: int = 4, min_divergence: float = 3.3, broadcast_share: float = 2e-3
 ) -> SuffixTreeModel:
     """Learn from every token of every ``text``: its words, with A to Z in lower case, and then one end token.
 
-    A context of up to ``max_depth`` tokens, the start of a text included, is retained if it precedes ``min_share``
-    of all tokens and gains ``min_divergence`` nats over all of them; the default is the 1% level of a likelihood
-    ratio test. A null text is empty, and repeated rows count as often as they occur. Without any row, the model
-    gives every token probability 1.
+    A context of up to ``max_depth`` tokens, the start of a text included, is retained if it gains ``min_divergence``
+    nats over all the tokens that it precedes; the default is the 1% level of a likelihood ratio test. Contexts that
+    precede ``broadcast_share`` of all tokens, or more than a task should hold, are broadcast, which changes no score.
+    A null text is empty, and repeated rows count as often as they occur. Without any row, the model gives every token
+    probability 1.
     """
+    if min_divergence <= 0:
+        raise ValueError("min_divergence must be positive")
     spark = docs.sparkSession
     texts = docs.select(valid_text().alias("text"))
-    tree, tokens = _candidates(texts, max_depth, min_share)
+    tree, tokens = _frequent(texts, max_depth, broadcast_share)
+    if broadcast_share * tokens > TOKENS_PER_HOME:
+        tree, _ = _frequent(texts, max_depth, TOKENS_PER_HOME / tokens)
     layout = {"tree": spark.sparkContext.broadcast(tree), "shards": partitions_for(spark, tokens, TOKENS_PER_SHARD)}
     blocks = map_batches(texts, partial(_count_blocks, **layout), f"{_PACKED}, counts binary")
     dealt = blocks.repartitionById(layout["shards"], "shard")
     counts = map_batches(dealt, partial(_merge_shard, **layout), _COUNTS)
-    counts = materialize(counts, "successors")
+    with _freeing_shuffles(spark):
+        counts = materialize(counts, "successors")
 
     totals = add_up(counts, partial(_totals, nodes=tree.size), tree.size)
     gains = add_up(counts, partial(_gains, parents=tree.parents, totals=totals), len(WEIGHTS) * tree.size)
     gains = gains.reshape(len(WEIGHTS), -1)
-    retained = (totals >= min_share * tokens) & (gains.max(axis=0) >= min_divergence)
+    retained = gains.max(axis=0) >= min_divergence
     vocabulary = counts.agg(F.sum(F.expr("length(symbols) div 8"))).first()[0] or 0
-    smoothing = Smoothing(tree.pruned(retained), totals, WEIGHTS[gains.argmax(axis=0)] * retained, vocabulary)
-    return SuffixTreeModel(smoothing, counts, layout["shards"])
+    smoothing = Smoothing(tree, totals, WEIGHTS[gains.argmax(axis=0)] * retained, vocabulary)
+    shards = layout["shards"]
+    routing = Routing(tree, _codebook(counts, tree.size, shards), partitions_for(spark, tokens, TOKENS_PER_HOME))
+    branches = _fit_branches(texts, smoothing, counts, shards, routing, min_divergence)
+    return SuffixTreeModel(smoothing, counts, shards, routing, branches)
+
+
+def _of_block(rows: dict[str, pa.Array], block: int, docs: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    """The rows with their block's number. One of them also lists its documents."""
+    size = len(rows["states"])
+    listed = pa.StructArray.from_arrays(
+        [docs["doc_id"], docs["digest"], np.diff(offsets)], ["doc_id", "digest", "n_tokens"]
+    )
+    in_one_row = (np.arange(size + 1) > hash((block, block >> 32)) % size).astype(np.int32) * len(docs)
+    documents = pa.ListArray.from_arrays(in_one_row, listed)
+    return pa.record_batch({**rows, "block": np.full(size, block), "documents": documents})
 
 
 def _ask(batches: Batches, smoothing: Broadcast, shards: int) -> Batches:
-    """Each block's tokens with their states and texts, by shard. One of its rows also lists its documents."""
+    """Each block's tokens with their states and texts, by shard."""
     task = TaskContext.get().partitionId()
     for block, (docs, symbols, offsets) in zip(count(task << 32), _blocks(batches), strict=False):
         order = np.argsort(symbols)
         bounds = runs(symbols[order])
         entries = {"states": smoothing.value.tree.states(symbols)[order], "texts": owners(offsets, np.uint16)[order]}
         rows = by_shard(symbols[order[bounds[:-1]]], np.diff(bounds), shards, **entries)
-        size = len(rows["shard"])
-        listed = pa.StructArray.from_arrays([docs["doc_id"], np.diff(offsets)], ["doc_id", "n_tokens"])
-        in_one_row = (np.arange(size + 1) > hash((block, task)) % size).astype(np.int32) * len(docs)
-        documents = pa.ListArray.from_arrays(in_one_row, listed)
-        yield pa.record_batch({**rows, "block": np.full(size, block), "documents": documents})
+        yield _of_block(rows, block, docs, offsets)
 
 
 def _token_scores(questions: pa.RecordBatch, shard: Successors, model: Smoothing) -> tuple[np.ndarray, ...]:
@@ -232,10 +367,67 @@ def _answer(batches: Batches, smoothing: Broadcast) -> Batches:
 
 def _gather(answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
-    doc_ids, sizes = answers["documents"].combine_chunks().flatten().flatten()
+    doc_ids, digests, sizes = answers["documents"].combine_chunks().flatten().flatten()
     texts, _ = from_binary(answers["texts"], np.uint16)
     sums = {name: np.bincount(texts, from_binary(answers[name], kind)[0]) for name, kind in _SUMS.items()}
-    return pa.table({"doc_id": doc_ids, "n_tokens": sizes, **sums, "n_known": sums["n_known"].astype(np.int64)})
+    sums["n_known"] = sums["n_known"].astype(np.int64)
+    return pa.table({"doc_id": doc_ids, "digest": digests, "n_tokens": sizes, **sums})
+
+
+def _ask_branches(batches: Batches, routing: Broadcast, homes: range) -> Batches:
+    task = TaskContext.get().partitionId()
+    for block, (docs, symbols, offsets) in zip(count(task << 32), _blocks(batches), strict=False):
+        rows = routing.value.send(symbols, homes, texts=owners(offsets, np.uint16))
+        if len(rows["home"]):
+            yield _of_block(rows, block, docs, offsets)
+
+
+def _answer_branches(batches: Batches, routing: Broadcast) -> Batches:
+    """A home's branches come first, if it has any. For each block that follows, their lifts are summed by text."""
+    branches = None
+    for batch in batches:
+        if not batch["block"][0].is_valid:
+            branches, batch = Branches(*unpacked(batch["arrays"][0])), batch[1:]
+        for questions in (batch[part] for part in slices(batch["texts"], 2**22)):
+            texts, offsets = from_binary(questions["texts"], np.uint16)
+            lifts = np.zeros(len(texts))
+            if branches and len(branches.keys):
+                lifts = branches.lifts(routing.value.receive(questions), routing.value.codebook, WEIGHTS)
+            starts = runs(owners(offsets, np.int32) * SLICE_ROWS + texts)[:-1]
+            bounds = np.searchsorted(starts, offsets)
+            sums = {"texts": texts[starts], "lifts": np.add.reduceat(lifts, starts)}
+            answers = {name: to_binary(values, bounds) for name, values in sums.items()}
+            yield pa.record_batch({name: questions[name] for name in ("home", "block", "documents")} | answers)
+
+
+def _gather_lifts(answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("home")
+    doc_ids, digests, _ = answers["documents"].combine_chunks().flatten().flatten()
+    texts, lifts = from_binary(answers["texts"], np.uint16)[0], from_binary(answers["lifts"], np.float64)[0]
+    return pa.table({"doc_id": doc_ids, "digest": digests, "lift": np.bincount(texts, lifts, len(doc_ids))})
+
+
+def _identity() -> Column:
+    return F.struct("doc_id", "digest").alias("identity")
+
+
+def _lifts(texts: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """By the ``identity`` of a row, the ``lift`` that the contexts outside the broadcast tree add to its score."""
+    spark, parts = texts.sparkSession, []
+    routing = spark.sparkContext.broadcast(model.routing)
+    for homes in _passes(model.routing.homes):
+        ask = partial(_ask_branches, routing=routing, homes=homes)
+        questions = map_batches(texts, ask, f"{HISTORIES}, texts binary, block long, {_DOCUMENTS}")
+        branches = model.branches.where(F.col("home").between(homes[0], homes[-1])).drop("contexts")
+        dealt = _at_home(branches.unionByName(questions, allowMissingColumns=True), homes).sortWithinPartitions("block")
+        schema = f"home int, block long, {_DOCUMENTS}, texts binary, lifts binary"
+        answers = map_batches(dealt, partial(_answer_branches, routing=routing), schema)
+        lifts = map_groups(answers, ["block"], _gather_lifts, "doc_id long, digest long, lift double")
+        with _freeing_shuffles(spark):
+            parts.append(materialize(lifts, "lifts").groupBy(_identity()).agg(F.max("lift").alias("lift")))
+    # Added in a fixed order, so that a score is the same to the last bit in every run.
+    total = F.aggregate(F.sort_array(F.collect_list("lift")), F.lit(0.0), lambda so_far, lift: so_far + lift)
+    return reduce(DataFrame.union, parts).groupBy("identity").agg(total.alias("lift"))
 
 
 def _desks(model: SuffixTreeModel) -> tuple[DataFrame, int]:
@@ -253,11 +445,12 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     (``base_score``) and by the longest retained suffix before each token (``score``).
 
     A null or empty text is its end token alone. Every row is scored, also one with a null or repeated id.
+    ``docs`` is read several times, starting with this call, and must hold the same rows each time.
     """
     smoothing = docs.sparkSession.sparkContext.broadcast(model.smoothing)
     # Texts are known by their place in a block, so a task that runs again must meet them in the same order.
-    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    texts = ordered.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).sortWithinPartitions("doc_id", "digest")
+    texts = ordered.select(F.col("doc_id").cast("long"), "digest", valid_text().alias("text"))
     ask = partial(_ask, smoothing=smoothing, shards=model.shards)
     questions = map_batches(texts, ask, f"{_PACKED}, texts binary, block long, {_DOCUMENTS}")
 
@@ -269,5 +462,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     dealt = dealt.repartitionById(tasks, F.col("first") + F.col("copy")).sortWithinPartitions("block")
     schema = f"shard int, block long, {_DOCUMENTS}, texts binary, n_known binary, base_score binary, score binary"
     answers = map_batches(dealt, partial(_answer, smoothing=smoothing), schema)
-    result = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return map_groups(answers, ["block"], _gather, result)
+    result = "doc_id long, digest long, n_tokens long, n_known long, base_score double, score double"
+    by_tree = map_groups(answers, ["block"], _gather, result).select("*", _identity())
+    score = (F.col("score") + F.coalesce("lift", F.lit(0.0))).alias("score")
+    scored = by_tree.join(_lifts(texts, model), "identity", "left")
+    return scored.select("doc_id", "n_tokens", "n_known", "base_score", score)

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import data_dir, values
 
 END = " "
-SETTINGS = {"max_depth": 3, "min_share": 0.002, "min_divergence": 3.3}
+SETTINGS = {"max_depth": 3, "min_divergence": 3.3}
 
 
 def events(text):
@@ -31,8 +31,8 @@ class PlainModel:
                 self.after[context][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
         self.weights = {}
-        for context, total in self.totals.items():
-            if context and total >= SETTINGS["min_share"] * self.totals[()]:
+        for context in self.totals:
+            if context:
                 gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHTS)
                 if gain >= SETTINGS["min_divergence"]:
                     self.weights[context] = weight
@@ -69,11 +69,14 @@ def training():
     return [(seed, phrases(seed)) for seed in range(150)] + [row for row in ODD_ROWS if row[0] != 9003]
 
 
-def test_scores_equal_those_of_the_plain_model(spark, training):
-    plain, model = PlainModel(row[1] for row in training), fit_suffix_tree(documents(spark, training), **SETTINGS)
+@pytest.mark.parametrize("share", [1e-6, 0.002, 1.0])
+def test_scores_equal_those_of_the_plain_model(spark, training, share):
+    plain = PlainModel(row[1] for row in training)
+    model = fit_suffix_tree(documents(spark, training), **SETTINGS, broadcast_share=share)
     assert {(END,), ("two",), ("four", "two"), ("six", "one", "two")} <= set(plain.weights)
     assert ("w1", "w2") not in plain.weights
-    assert (model.smoothing.weights > 0).sum() == len(plain.weights) and model.train_tokens == plain.totals[()]
+    retained = (model.smoothing.weights > 0).sum() + sum(row.contexts for row in model.branches.collect())
+    assert retained == len(plain.weights) and model.train_tokens == plain.totals[()]
 
     docs = documents(spark, [(seed, phrases(seed)) for seed in range(140, 170)] + ODD_ROWS)
     scored = score_texts(docs, model)
@@ -81,6 +84,17 @@ def test_scores_equal_those_of_the_plain_model(spark, training):
     assert values(scored, *scored.columns) == expected
 
 
+def test_a_context_seen_twice_in_a_large_corpus_is_retained(spark):
+    rows = [(key, "a b c " * 1000) for key in range(50)] + [(50, "a scarce pair"), (51, "b scarce pair")]
+    plain, model = PlainModel(row[1] for row in rows), fit_suffix_tree(documents(spark, rows), **SETTINGS)
+    assert ("scarce",) in plain.weights and plain.totals[()] > 150_000
+
+    docs = documents(spark, [(1, "c scarce pair"), (1, "c scarce pair"), (1, "c scarce a b"), (None, "scarce pair")])
+    scored = sorted(score_texts(docs, model).collect(), key=lambda row: row.n_tokens)
+    expected = sorted(((row.doc_id, *plain.score(row.text)) for row in docs.collect()), key=lambda row: row[1])
+    assert [tuple(row) for row in scored] == expected
+
+
 def test_without_training_every_token_is_unknown_and_certain(spark):
     model = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, [(1, "a b")]), model)
