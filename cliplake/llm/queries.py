@@ -5,7 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.llm import language, mixing, order_minhash, packing, quality, search, suffix_tree, token_files
+from cliplake.llm import (
+    importance,
+    language,
+    mixing,
+    negatives,
+    order_minhash,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    suffix_tree,
+    token_files,
+)
 from cliplake.llm.embedding_dedup import near_duplicate_vectors
 from cliplake.llm.frames import text_digest
 from cliplake.llm.sharding import assign_shards
@@ -111,3 +123,31 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return checksummed_pieces(read_documents(spark, folder), tokenizer_dir).drop("ids")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the ``benchmark`` texts by single words, and its rank among the tenth drawn."""
+    docs, target = read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.draw_ranks(docs, importance.fit_importance(docs, target))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: those that the rules find, and those in the formats that their finds teach."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_formats(secret_scan.labelled_by_rules(docs), docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(secret_scan.span_list(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256")
+    listed = secret_scan.span_list(F.col("spans")).alias("spans")
+    return found.select("doc_id", *map(count, secret_scan.RULES), digest, listed, count(secret_scan.BY_FORMAT))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector, five positives with ten hard negatives each, at 256 steps per unit."""
+    vectors = embeddings.select("vec_id", "label", search.quantize("embedding", 256).alias("embedding"))
+    return negatives.mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)

@@ -5,6 +5,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,14 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple], component: str = "dou
     return with_clashes(table(spark, f"vec_id long, embedding array<{component}>", *named))
 
 
+def corpus_sql_rows(sql: str, folder: str) -> list[dict]:
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        result = database.sql(sql)
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
