@@ -5,18 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.functions.times import run_id
 from cliplake.operators.merges import loadable_videos
 
 ENTITIES = ("videos", "hashtags", "creators")
 
 
 def run_counts(
-    videos: DataFrame, hashtags: DataFrame, inserted: dict[str, DataFrame], appended_snapshots: DataFrame
+    videos: DataFrame, hashtags: DataFrame, inserted: dict[str, dict[str, int]], appended_snapshots: DataFrame
 ) -> DataFrame:
     """One row per run of the gated ``videos`` and ``hashtags``.
 
-    ``inserted`` holds, for each of ``ENTITIES``, the merged rows whose ``first_run_at`` is one of those runs. Every
-    other key that a run merged counts as updated, whether or not a value changed.
+    ``inserted`` has the new keys that the merges counted, by each of ``ENTITIES`` and the name of the run. Every other
+    key that a run merged counts as updated, whether or not a value changed. No merged table is read.
     """
 
     def events(rows: DataFrame, event: Column, time: str = "run_at") -> DataFrame:
@@ -41,8 +42,9 @@ def run_counts(
     ]
     changes = []
     for entity in ENTITIES:
-        log += [events(merged[entity], F.lit(entity)), events(inserted[entity], F.lit(f"new {entity}"), "first_run_at")]
-        new = count(f"new {entity}")
+        log.append(events(merged[entity], F.lit(entity)))
+        by_run = F.create_map(*(F.lit(value) for entry in inserted[entity].items() for value in entry))
+        new = F.coalesce(F.try_element_at(by_run.cast("map<string, bigint>"), run_id("run_at")), F.lit(0))
         changes += [new.alias(f"{entity}_inserted"), (count(entity) - new).alias(f"{entity}_updated")]
     return (
         reduce(DataFrame.unionByName, log)

@@ -1,9 +1,9 @@
 """How gated feed rows change each warehouse table.
 
-Every merge takes the stored table, or ``None`` if there is none yet, and rows of any number of runs. Merged rows
-record the run that inserted them in ``first_run_at``, which lets a later step tell what was known by which run.
-They record the newest run merged in ``last_run_at``, so that a missed run, loaded later, cannot bring back old values.
-With ``sparse``, as for sheets that lack columns, a null leaves the stored value alone.
+Each function describes the merge of rows of any number of runs. Merged rows record the run that inserted them in
+``first_run_at``, which lets a later step tell what was known by which run. They record the newest run merged in
+``last_run_at``, so that a missed run, loaded later, cannot bring back old values. With ``sparse``, as for sheets that
+lack columns, a null leaves the stored value alone.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from cliplake.functions.text import blank_as_null, empty_as_null, is_filled, or_
 from cliplake.operators.normalize import hashtag_reach
 from cliplake.operators.skew import spread_join
 from cliplake.operators.staging import VIDEO_ARRIVAL, VIDEO_FLAGS, VIDEO_ORDER
-from cliplake.operators.upsert import MergePolicy, upsert
+from cliplake.operators.upsert import Merge, MergePolicy
 
 VIDEO_BRIEF_LENGTH = 255
 HASHTAG_BRIEF_LENGTH = 100
@@ -90,7 +90,7 @@ def loadable_videos(gated: DataFrame) -> DataFrame:
     return gated.where(F.col("is_valid") & (F.col("influencer_id") > 0))
 
 
-def merge_regions(stored: DataFrame | None, hashtags: DataFrame) -> DataFrame:
+def merge_regions(hashtags: DataFrame) -> Merge:
     """Add the regions that gated hashtag rows name. Codes ignore case, and a known region never changes."""
     source = hashtags.where(F.col("is_valid") & is_filled("region_code")).withColumns(
         {
@@ -99,12 +99,10 @@ def merge_regions(stored: DataFrame | None, hashtags: DataFrame) -> DataFrame:
             "first_run_at": F.col("run_at"),
         }
     )
-    return upsert(stored, source, REGIONS)
+    return Merge(source, REGIONS)
 
 
-def merge_creators(
-    stored: DataFrame | None, videos: DataFrame, known_regions: DataFrame, sparse: bool = False
-) -> DataFrame:
+def merge_creators(videos: DataFrame, known_regions: DataFrame, sparse: bool = False) -> Merge:
     """Refresh names, followers and avatars from gated video rows. Handle and region stay as first seen.
 
     ``known_regions`` has ``region_key`` and ``known_from``, which is null for a region known all along.
@@ -120,20 +118,21 @@ def merge_creators(
             "first_run_at": F.col("run_at"),
         }
     )
-    merged = upsert(stored, source, CREATORS, {"display_name": F.lit("Unknown"), "sales_flag": F.lit(0)}, sparse=sparse)
-    return merged.withColumn("follower_tier", scales.FOLLOWERS.label(F.col("follower_count_num")))
+    fallbacks = {"display_name": F.lit("Unknown"), "sales_flag": F.lit(0)}
+    tier = {"follower_tier": scales.FOLLOWERS.label(F.col("follower_count_num"))}
+    return Merge(source, CREATORS.for_source(sparse), fallbacks, tier)
 
 
-def merge_videos(stored: DataFrame | None, videos: DataFrame, sparse: bool = False) -> DataFrame:
+def merge_videos(videos: DataFrame, sparse: bool = False) -> Merge:
     """Refresh titles, links, duration and flags. Creator, publishing time and deletion stay as first seen."""
     source = loadable_videos(videos).withColumns(
         {"title_brief": _brief("title_brief", VIDEO_BRIEF_LENGTH), "first_run_at": F.col("run_at")}
     )
     fallbacks = {"title_brief": or_empty(_brief("title_full", VIDEO_BRIEF_LENGTH))}
-    return upsert(stored, source, VIDEOS, fallbacks | dict.fromkeys(VIDEO_FLAGS, F.lit(0)), sparse=sparse)
+    return Merge(source, VIDEOS.for_source(sparse), fallbacks | dict.fromkeys(VIDEO_FLAGS, F.lit(0)))
 
 
-def merge_hashtags(stored: DataFrame | None, hashtags: DataFrame, sparse: bool = False) -> DataFrame:
+def merge_hashtags(hashtags: DataFrame, sparse: bool = False) -> Merge:
     """Refresh titles, videos, views and likes. The other counters and the region stay as first seen."""
     source = hashtags.where("is_valid").withColumns(
         {
@@ -143,12 +142,12 @@ def merge_hashtags(stored: DataFrame | None, hashtags: DataFrame, sparse: bool =
         }
     )
     fallbacks = {"tag_title_brief": _brief("tag_title", HASHTAG_BRIEF_LENGTH)}
-    return upsert(stored, source, HASHTAGS, fallbacks, sparse=sparse).withColumns(hashtag_reach())
+    return Merge(source, HASHTAGS.for_source(sparse), fallbacks, hashtag_reach())
 
 
-def merge_products(stored: DataFrame | None, items: DataFrame) -> DataFrame:
+def merge_products(items: DataFrame) -> Merge:
     """Refresh the catalogue from product items, whatever became of the videos that list them."""
-    return upsert(stored, items.withColumn("last_fetched_at", F.col("run_at")), PRODUCTS)
+    return Merge(items.withColumn("last_fetched_at", F.col("run_at")), PRODUCTS)
 
 
 def _is_known_by(time: str) -> Column:
@@ -163,15 +162,15 @@ def of_known_videos(rows: DataFrame, known_videos: DataFrame, time: str = "run_a
     return rows.join(known_videos, "video_id").where(_is_known_by(time)).select(*rows.columns)
 
 
-def merge_video_products(stored: DataFrame | None, items: DataFrame, known_videos: DataFrame) -> DataFrame:
+def merge_video_products(items: DataFrame, known_videos: DataFrame) -> Merge:
     """Link known videos to the products that they sell. No link is ever removed."""
     linked = spread_join(items, known_videos, "video_id", spread_by=["arrival_id"]).where(_is_known_by("run_at"))
-    return upsert(stored, linked.withColumn("position_in_video", F.col("position")), VIDEO_PRODUCTS)
+    return Merge(linked.withColumn("position_in_video", F.col("position")), VIDEO_PRODUCTS)
 
 
-def merge_categories(stored: DataFrame | None, tags: DataFrame, known_videos: DataFrame) -> DataFrame:
+def merge_categories(tags: DataFrame, known_videos: DataFrame) -> Merge:
     """Give known videos the category of their newest tagged row."""
-    return upsert(stored, of_known_videos(tags, known_videos), CATEGORIES)
+    return Merge(of_known_videos(tags, known_videos), CATEGORIES)
 
 
 def listed_product_links(videos: DataFrame) -> DataFrame:

@@ -23,14 +23,15 @@ _known_salts: dict[tuple[int, int, int], dict[int, int]] = {}
 _MAX_KNOWN_PLANS = 256
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, before any pruning."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """True if everything that ``rows`` reads fits under the session's broadcast threshold."""
-    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def salts_needed(rows: DataFrame, key: str) -> dict[int, int]:
         return {}
     shares = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
     counted = rows.groupBy(_bucket(key)).count()
-    plan = counted.semanticHash(), _input_bytes(rows), shares
+    plan = counted.semanticHash(), input_bytes(rows), shares
     salts = _known_salts.get(plan)
     if salts is None:
         counts = dict(counted.collect())

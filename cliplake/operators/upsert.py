@@ -1,9 +1,9 @@
 """A keyed merge with a policy for each column, for tables that have no ``MERGE INTO``."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cliplake.operators.skew import computed_once, is_small
@@ -28,6 +28,12 @@ class MergePolicy:
     keep: tuple[str, ...] = ()
     stamp: str | None = None
 
+    def for_source(self, sparse: bool) -> "MergePolicy":
+        """In a ``sparse`` source a null means "not reported", and leaves the stored value alone."""
+        if not sparse:
+            return self
+        return replace(self, overwrite=(), overwrite_if_present=self.overwrite + self.overwrite_if_present)
+
 
 def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a batch may touch, and those that it cannot.
@@ -40,64 +46,104 @@ def split_touched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> t
     return stored.join(wanted, list(keys), "semi"), stored.join(wanted, list(keys), "anti")
 
 
-def _one_row_per_key(source: DataFrame, policy: MergePolicy, fallbacks: Mapping[str, Column]) -> DataFrame:
-    def filled(names: Sequence[str]) -> Column:
-        return F.struct(*(F.coalesce(name, fallbacks.get(name, name)).alias(name) for name in names))
-
-    order = F.struct(*policy.order)
-    on_insert = [*policy.keep, *(name for name in policy.overwrite_if_present if name in fallbacks)]
-    present = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in policy.overwrite_if_present)
-    groups = [
-        (on_insert, F.min_by(filled(on_insert), order).alias("_first")),
-        (policy.overwrite, F.max_by(filled(policy.overwrite), order).alias("_last")),
-        (policy.overwrite_if_present, F.struct(*present).alias("_present")),
-        (policy.stamp, F.max(policy.order[0]).alias("_newest")),
-    ]
-    return source.groupBy(*policy.keys).agg(F.lit(True).alias("_merged"), *(value for names, value in groups if names))
-
-
-def upsert(
-    target: DataFrame | None,
-    source: DataFrame,
-    policy: MergePolicy,
-    fallbacks: Mapping[str, Column] | None = None,
-    *,
-    sparse: bool = False,
-) -> DataFrame:
-    """The target after the merge, with ``change`` saying whether it inserted, updated or left each row.
-
-    The source is first reduced to one row per key by an aggregate, so a hot key costs one row per task, and any
-    number of runs merge in a single pass with the same outcome as one after the other. A missing target is empty.
-
-    ``fallbacks`` stand in for the source's nulls. In a ``sparse`` source a null means "not reported" instead: it
-    leaves the stored value alone, and the fallback serves new keys only.
+@dataclass(frozen=True)
+class Merge:
+    """Source rows of any number of runs, and how they change a table.
+
+    ``fallbacks`` stand in for the source's nulls; in an ``overwrite_if_present`` column they serve new keys only.
+    ``derived`` columns are worked out from the merged ones, for every row.
     """
-    if sparse:
-        policy = replace(policy, overwrite=(), overwrite_if_present=policy.overwrite + policy.overwrite_if_present)
-    reduced = _one_row_per_key(source, policy, fallbacks or {})
-    target = source.select(*policy.keys).limit(0) if target is None else target.drop("change")
-    if not is_small(target):
-        reduced = materialize(reduced, "batch")
-    columns = {name: F.col(name) for name in target.columns}
-
-    def stored(name: str | None) -> Column:
-        return columns.get(name, F.lit(None))
-
-    is_new, is_untouched = F.isnull("_stored"), F.isnull("_merged")
-    stays = is_untouched | (F.col("_newest") < stored(policy.stamp)) if policy.stamp else is_untouched
-
-    def if_present(name: str) -> Column:
-        first = F.when(is_new, F.col(f"_first.{name}")) if name in (fallbacks or {}) else F.lit(None)
-        return F.coalesce(F.when(stays, stored(name)), f"_present.{name}", stored(name), first)
-
-    merged = {
-        **columns,
-        **{name: F.when(stays, stored(name)).otherwise(F.col(f"_last.{name}")) for name in policy.overwrite},
-        **{name: if_present(name) for name in policy.overwrite_if_present},
-        **{name: F.when(is_new, F.col(f"_first.{name}")).otherwise(stored(name)) for name in policy.keep},
-        **({policy.stamp: F.greatest("_newest", stored(policy.stamp))} if policy.stamp else {}),
-        "change": F.when(is_new, "inserted").when(is_untouched, "unchanged").otherwise("updated"),
-    }
-    touched, rest = split_touched(target.withColumn("_stored", F.lit(True)), reduced, policy.keys)
-    joined = touched.join(reduced, list(policy.keys), "full").unionByName(rest, allowMissingColumns=True)
-    return joined.select(*(column.alias(name) for name, column in merged.items()))
+
+    source: DataFrame
+    policy: MergePolicy
+    fallbacks: Mapping[str, Column] = field(default_factory=dict)
+    derived: Mapping[str, Column] = field(default_factory=dict)
+
+    def into(self, target: DataFrame | None) -> DataFrame:
+        """The target after the merge, with ``change`` saying whether it inserted, updated or left each row.
+
+        The source is first reduced to one row per key by an aggregate, so a hot key costs one row per task, and any
+        number of runs merge in a single pass with the same outcome as one after the other. A missing target is empty.
+        """
+        target, reduced = self._marked(target), self._reduced()
+        if not is_small(target):
+            reduced = materialize(reduced, "batch")
+        touched, rest = split_touched(target, reduced, self.policy.keys)
+        joined = touched.join(reduced, list(self.policy.keys), "full").unionByName(rest, allowMissingColumns=True)
+        return self._resolved(joined, target)
+
+    def changes(self, target: DataFrame | None) -> DataFrame:
+        """One row per key and run after which its row is new or differs: ``change`` and the ``changed_columns``.
+
+        A run is a value of the leading ``order`` column. Each key's row is worked out as it stands after every run, so
+        one pass finds the same changes as a merge per run. Values compare exactly, and null equals only null.
+        """
+        policy, keys, run = self.policy, list(self.policy.keys), self.policy.order[0]
+        by_run, so_far = computed_once(self._reduced(run)), Window.partitionBy(*keys).orderBy(run)
+        latest = (F.last(f"_present.{name}", True).over(so_far).alias(name) for name in policy.overwrite_if_present)
+        carried = {"_first": F.first("_first").over(so_far), "_present": F.struct(*latest)}
+        after_runs = by_run.withColumns({name: value for name, value in carried.items() if name in by_run.columns})
+        moments = after_runs.unionByName(by_run.select(*keys).distinct(), allowMissingColumns=True)
+
+        target = self._marked(target)
+        joined = moments.join(split_touched(target, by_run, keys)[0], keys, "left").where("_merged OR _stored")
+        compared = sorted({*policy.overwrite, *policy.overwrite_if_present, *self.derived})
+        versions = self._resolved(joined, target, run).withColumn("_before", F.lag(F.struct(*compared)).over(so_far))
+        is_new = F.isnull("_before")
+        differing = (F.when(~is_new & ~F.col(name).eqNullSafe(F.col("_before")[name]), name) for name in compared)
+        return versions.select(
+            *keys,
+            run,
+            F.when(is_new, "inserted").otherwise("updated").alias("change"),
+            F.array_compact(F.array(*differing)).alias("changed_columns"),
+        ).where(f"{run} IS NOT NULL AND (change = 'inserted' OR size(changed_columns) > 0)")
+
+    def _marked(self, target: DataFrame | None) -> DataFrame:
+        stored = self.source.select(*self.policy.keys).limit(0) if target is None else target.drop("change")
+        return stored.withColumn("_stored", F.lit(True))
+
+    def _reduced(self, *also_by: str) -> DataFrame:
+        policy, fallbacks, order = self.policy, self.fallbacks, F.struct(*self.policy.order)
+
+        def filled(names: Sequence[str]) -> Column:
+            return F.struct(*(F.coalesce(name, fallbacks.get(name, name)).alias(name) for name in names))
+
+        on_insert = [*policy.keep, *(name for name in policy.overwrite_if_present if name in fallbacks)]
+        present = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in policy.overwrite_if_present)
+        groups = [
+            (on_insert, F.min_by(filled(on_insert), order).alias("_first")),
+            (policy.overwrite, F.max_by(filled(policy.overwrite), order).alias("_last")),
+            (policy.overwrite_if_present, F.struct(*present).alias("_present")),
+            (policy.stamp, F.max(policy.order[0]).alias("_newest")),
+        ]
+        values = (value for names, value in groups if names)
+        return self.source.groupBy(*policy.keys, *also_by).agg(F.lit(True).alias("_merged"), *values)
+
+    def _resolved(self, joined: DataFrame, target: DataFrame, *carried: str) -> DataFrame:
+        """The merged columns, from stored rows that are joined with reduced source rows."""
+        policy, columns = self.policy, {name: F.col(name) for name in target.columns if name != "_stored"}
+
+        def stored(name: str | None) -> Column:
+            return columns.get(name, F.lit(None))
+
+        is_new, is_untouched = F.isnull("_stored"), F.isnull("_merged")
+        stays = is_untouched | (F.col("_newest") < stored(policy.stamp)) if policy.stamp else is_untouched
+
+        def if_present(name: str) -> Column:
+            first = F.when(is_new, F.col(f"_first.{name}")) if name in self.fallbacks else F.lit(None)
+            return F.coalesce(F.when(stays, stored(name)), f"_present.{name}", stored(name), first)
+
+        merged = {
+            **columns,
+            **{name: F.when(stays, stored(name)).otherwise(F.col(f"_last.{name}")) for name in policy.overwrite},
+            **{name: if_present(name) for name in policy.overwrite_if_present},
+            **{name: F.when(is_new, F.col(f"_first.{name}")).otherwise(stored(name)) for name in policy.keep},
+            **({policy.stamp: F.greatest("_newest", stored(policy.stamp))} if policy.stamp else {}),
+            "change": F.when(is_new, "inserted").when(is_untouched, "unchanged").otherwise("updated"),
+        }
+        rows = joined.select(*(column.alias(name) for name, column in merged.items()), *carried)
+        return rows.withColumns(self.derived)
+
+
+def upsert(target: DataFrame | None, source: DataFrame, policy: MergePolicy) -> DataFrame:
+    return Merge(source, policy).into(target)

@@ -167,11 +167,12 @@ def score_with_models(
         counts = readiness.require(readiness.input_counts(change))
         models = saved if isinstance(saved, Models) else Models.load(saved, run.version)
         served = _served_accounts(change)
+        totals = views.daily_totals(change, served.select("influencer_id").distinct())
         run_together(
             warehouse.spark,
             partial(_score_and_advise, change, models, served, run, summarizer),
             partial(tagging.add_missing_categories, change, models.category, run.version),
-            partial(_store_forecasts, change, models.forecaster, views.daily_totals(change), served, run),
+            partial(_store_forecasts, change, models.forecaster, totals, served, run),
         )
         counts |= readiness.require(readiness.output_counts(change, run))
     readiness.write_summary(warehouse, run, counts)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cliplake.operators.categories import Tagger, category_distribution, category_rows
 from cliplake.operators.lexicon import BRIEF_FIRST, Lexicon
 from cliplake.plans import views
+from cliplake.plans.buckets import Buckets
 from cliplake.plans.warehouse import DEFAULT_VERSION
 from cliplake.sources.store import Change, TableStore
 
@@ -35,7 +36,7 @@ def reclassify_videos(warehouse: TableStore, version: str = DEFAULT_VERSION) ->
         videos, keywords = change["videos"], change["category_lexicon"]
         tags = category_rows(Lexicon(keywords, BRIEF_FIRST).tag(videos, "video_id"), version)
         earlier = change[CATEGORIES] if CATEGORIES in change else None
-        change.replace(CATEGORIES, tags)
+        Buckets(change, CATEGORIES).replace(tags)
         distribution = category_distribution(change[CATEGORIES], keywords)
         if earlier is not None:
             change.append(CATEGORIES, earlier.join(videos, "video_id", "anti").select(*tags.columns))

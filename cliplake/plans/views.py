@@ -5,7 +5,7 @@ left join on its unique key, which Spark removes when no column of it is used.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cliplake.functions.times import moment
 from cliplake.operators import features, hashtag_advice, hashtags, merges, snapshots
 from cliplake.operators.accounts import active_accounts, of_users, served_users
 from cliplake.operators.skew import computed_once, spread_join
-from cliplake.sources.store import StoreVersion
+from cliplake.sources.store import PART, StoreVersion
 from cliplake.sources.tables import Tables
 
 FEATURE_COLUMNS = """
@@ -72,6 +72,13 @@ def categorized_videos(tables: Tables) -> DataFrame:
     return tables["videos"].drop("core_category", "tagging_method").join(current, "video_id", "left")
 
 
+def history_until(tables: Tables, day: date) -> DataFrame:
+    """The snapshot history, without those folders of a stored warehouse whose date lies after ``day``."""
+    if not isinstance(tables, StoreVersion):
+        return tables["metric_snapshots"]
+    return tables.partitioned("metric_snapshots").where(F.isnull(PART) | (F.col(PART) <= day.isoformat())).drop(PART)
+
+
 def unfolded_history(tables: Tables) -> DataFrame | None:
     """The snapshots added since ``latest_snapshots`` was stored; ``None`` if that table is absent or outdated."""
     if isinstance(tables, StoreVersion):
@@ -166,8 +173,13 @@ def category_dataset(tables: Tables) -> DataFrame:
     return features.with_combined_text(live).select("video_id", "combined_text", "core_category")
 
 
-def daily_totals(tables: Tables) -> DataFrame:
-    return snapshots.creator_daily_totals(tables["metric_snapshots"], tables["videos"])
+def daily_totals(tables: Tables, creators: DataFrame | None = None) -> DataFrame:
+    """Every creator's totals by day, or those of the distinct ``creators``, to whom the history is cut down first."""
+    history, videos = tables["metric_snapshots"], tables["videos"].select("video_id", "influencer_id")
+    if creators is not None:
+        videos = computed_once(spread_join(videos, creators, "influencer_id", "semi", spread_by=["video_id"]))
+        history = spread_join(history, videos.select("video_id"), "video_id", "semi", spread_by=["snapshot_id"])
+    return snapshots.creator_daily_totals(history, videos)
 
 
 def scored_hashtags(tables: Tables) -> DataFrame:

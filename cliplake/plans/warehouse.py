@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from cliplake import schemas
 from cliplake.functions import times
-from cliplake.operators import hashtags, merges, normalize, snapshots
+from cliplake.operators import audit, hashtags, merges, normalize, quality, snapshots
 from cliplake.operators.categories import category_rows
-from cliplake.operators.staging import conform
-from cliplake.operators.upsert import split_touched
+from cliplake.operators.staging import HASHTAG_COLUMNS, VIDEO_COLUMNS, conform
+from cliplake.operators.upsert import Merge, split_touched
 from cliplake.plans import views
-from cliplake.plans.ranges import VideoRanges
+from cliplake.plans.buckets import Buckets, rows_near
+from cliplake.plans.changes import CHANGE_LOG, ChangeLog
+from cliplake.session import run_together
 from cliplake.sources.starter_lexicon import starter_lexicon
 from cliplake.sources.store import Change, TableStore
 from cliplake.sources.tables import TableFolder, empty_table
@@ -24,8 +26,7 @@ DEFAULT_VERSION = "v1.0"
 TARGET_TABLES = ("creators", "videos", "hashtags", "metric_snapshots", "audit_log")
 OUTSIDE_TABLES = ("video_hashtags", "hashtag_trend_history", "tracked_accounts", "category_lexicon")
 
-# The store's mark that names the newest folders of the tables from which ``video_summary`` was built.
-SUMMARY_SOURCES = "sources of video_summary"
+SUMMARY_SOURCES = {"video_summary": ("videos", "metric_snapshots"), "hashtag_summary": ("hashtags",)}
 
 
 def create_warehouse(store: TableStore, start_from: TableFolder | None = None) -> TableStore:
@@ -61,42 +62,48 @@ class Load:
 
     In ``sparse`` rows a null means "not reported". It leaves the stored value alone, a row without any text brings
     no category, and one without views no snapshot.
+
+    The merges count the keys that each run has ``inserted`` while they write. If the warehouse keeps a change log,
+    they leave their entries in ``log``, to be written once all are done.
     """
 
     def __init__(self, change: Change, runs: list[str], sparse: bool = False) -> None:
         self.change = change
         self.runs = runs
         self.sparse = sparse
+        self.log = ChangeLog(change)
+        self.inserted: dict[str, dict[str, int]] = {entity: {} for entity in audit.ENTITIES}
 
     def regions(self, gated_hashtags: DataFrame) -> None:
-        self._merge("regions", gated_hashtags, merges.merge_regions)
+        stored = self.change["regions"] if "regions" in self.change else None
+        if (pending := self._claim("regions")) or stored is None:
+            self.change.replace("regions", merges.merge_regions(_of_runs(gated_hashtags, pending)).into(stored))
 
     def hashtags(self, gated_hashtags: DataFrame) -> None:
         self._merge("hashtags", gated_hashtags, partial(merges.merge_hashtags, sparse=self.sparse))
 
     def videos(self, gated_videos: DataFrame) -> None:
-        merge = partial(merges.merge_videos, sparse=self.sparse)
-        self._merge("videos", gated_videos, merge, part=VideoRanges(self.change, gated_videos))
+        self._merge("videos", gated_videos, partial(merges.merge_videos, sparse=self.sparse))
 
     def products(self, selling: DataFrame) -> None:
         self._merge("products", normalize.product_items(selling), merges.merge_products)
 
     def creators(self, gated_videos: DataFrame) -> None:
-        merge = partial(merges.merge_creators, sparse=self.sparse)
-        self._merge("creators", gated_videos, merge, self._known(self.change["regions"], "region_key"))
+        regions = self._known(self.change["regions"], "region_key")
+        self._merge("creators", gated_videos, partial(merges.merge_creators, known_regions=regions, sparse=self.sparse))
 
     def video_products(self, selling: DataFrame) -> None:
-        listed, part = merges.listed_product_links(self.change["videos"]), VideoRanges(self.change, selling)
-        items, known = normalize.product_items(selling), self._known(part["videos"], "video_id")
-        self._merge("video_products", items, merges.merge_video_products, known, start=listed, part=part)
+        listed = None if "video_products" in self.change else merges.listed_product_links(self.change["videos"])
+        merge = partial(merges.merge_video_products, known_videos=self._known_videos(selling))
+        self._merge("video_products", normalize.product_items(selling), merge, listed)
 
     def categories(self, gated_videos: DataFrame, version: str = DEFAULT_VERSION) -> None:
         tagged = gated_videos.where(F.col("is_valid") & F.isnotnull("category"))
         if self.sparse:
             tagged = tagged.dropna("all", subset=["title_full", "title_brief"])
-        listed, part = views.categories(self.change), VideoRanges(self.change, tagged)
-        tags, known = category_rows(tagged, version, "run_at"), self._known(part["videos"], "video_id")
-        self._merge("video_categories", tags, merges.merge_categories, known, start=listed, part=part)
+        listed = None if "video_categories" in self.change else views.categories(self.change)
+        merge = partial(merges.merge_categories, known_videos=self._known_videos(tagged))
+        self._merge("video_categories", category_rows(tagged, version, "run_at"), merge, listed)
 
     def snapshots(self, staged_snapshots: DataFrame) -> DataFrame:
         """Append the snapshots of known videos to the history, by date, and return the rows appended."""
@@ -106,19 +113,21 @@ class Load:
         fresh = staged_snapshots.where(times.in_runs(F.col("snapshot_at"), pending))
         if self.sparse:
             fresh = fresh.where(F.isnotnull("views_num"))
-        known = self._known(VideoRanges(self.change, fresh)["videos"], "video_id")
-        rows = merges.of_known_videos(fresh, known, "snapshot_at")
-        return self.change.append("metric_snapshots", rows, F.col("snapshot_at").cast("date"))
+        return _append_history(self.change, merges.of_known_videos(fresh, self._known_videos(fresh), "snapshot_at"))
 
-    def inserted(self, table: str) -> DataFrame:
-        """The rows of a merged table that these runs inserted."""
-        return self.change[table].where(times.in_runs(F.col("first_run_at"), self.runs))
+    def merged(self, table: str) -> DataFrame:
+        """A merged table whose ``change`` tells what these runs did, also in the buckets that they left alone."""
+        by_these_runs = F.when(times.in_runs(F.col("last_run_at"), self.runs), F.col("change"))
+        return self.change[table].withColumn("change", by_these_runs.otherwise("unchanged"))
 
     def _known(self, table: DataFrame, key: str) -> DataFrame:
         """A table's keys, with ``known_from`` set for those that only one of these runs brings."""
         known_from = F.when(times.in_runs(F.col("first_run_at"), self.runs), F.col("first_run_at"))
         return table.select(key, known_from.alias("known_from"))
 
+    def _known_videos(self, batch: DataFrame) -> DataFrame:
+        return self._known(rows_near(self.change, "videos", batch), "video_id")
+
     def _claim(self, table: str) -> list[str]:
         """Mark the runs as taken by the table, and return those that it had not taken before."""
         taken = set(self.change.mark(f"runs in {table}", []))
@@ -126,63 +135,107 @@ class Load:
         return [run for run in self.runs if run not in taken]
 
     def _merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        merge: Callable[..., DataFrame],
-        *lookups: DataFrame,
-        start: DataFrame | None = None,
-        part: VideoRanges | None = None,
+        self, table: str, rows: DataFrame, describe: Callable[[DataFrame], Merge], start: DataFrame | None = None
     ) -> None:
-        """Merge the rows of the pending runs. A table's first merge always happens, as it sets the columns."""
-        is_first = self.change.mark(f"runs in {table}") is None
+        """Merge the rows of the pending runs. Even without any, a table gets its columns and its buckets."""
+        is_laid_out = self.change.mark(f"runs in {table}") is not None and not self.change.folders(table, [None])
+        has_columns = table in self.change and "last_run_at" in self.change.read_folders(table, []).columns
         pending = self._claim(table)
-        if pending or is_first:
-            target = part or self.change
-            stored = target[table] if table in self.change else start
-            target.replace(table, merge(stored, rows.where(times.in_runs(F.col("run_at"), pending)), *lookups))
+        if is_laid_out and not pending:
+            return
+        merge = describe(_of_runs(rows, pending))
+        part = Buckets(self.change, table, merge.source if has_columns else None, start)
+        if pending and CHANGE_LOG in self.change:
+            part, merged = self.log.record(table, merge, part, pending)
+        else:
+            merged = merge.into(part.read())
+        counted = pending if table in self.inserted else []
+        counts = part.replace(merged, *(F.count_if(times.in_runs(F.col("first_run_at"), [run])) for run in counted))
+        if counted:
+            self.inserted[table] = dict(zip(counted, counts, strict=True))
+
+
+def _of_runs(rows: DataFrame, runs: list[str]) -> DataFrame:
+    return rows.where(times.in_runs(F.col("run_at"), runs))
+
+
+def _append_history(change: Change, rows: DataFrame) -> DataFrame:
+    day = F.col("snapshot_at").cast("date")
+    return change.append("metric_snapshots", rows.withColumn("day", day).hint("rebalance", "day").drop("day"), day)
+
+
+def lay_out(warehouse: TableStore) -> TableStore:
+    """Deal imported tables into buckets and the history into dates, and build the summaries.
+
+    This is the one complete rewrite. Without it, the first load does the same for all but the history.
+    """
+    with warehouse.change() as change:
+        nothing, load = change.spark.range(0), Load(change, [])
+        videos = quality.gate_videos(conform(nothing, VIDEO_COLUMNS)).limit(0)
+        tags = quality.gate_hashtags(conform(nothing, HASHTAG_COLUMNS)).limit(0)
+
+        def history() -> None:
+            if change.folders("metric_snapshots", [None]):
+                undated = change.read("metric_snapshots", [None])
+                change.drop_partitions("metric_snapshots", [None])
+                _append_history(change, undated)
+            refresh_latest_snapshots(change)
+
+        first = {load.regions: tags, load.hashtags: tags, load.videos: videos, load.products: videos}
+        run_together(change.spark, history, *(partial(merge, rows) for merge, rows in first.items()))
+        dependants = (partial(merge, videos) for merge in (load.creators, load.video_products, load.categories))
+        summaries = (partial(refresh, change) for refresh in (refresh_video_summary, refresh_hashtag_summary))
+        run_together(change.spark, *dependants, *summaries)
+    return warehouse
 
 
 def refresh_latest_snapshots(change: Change) -> None:
     """Store each video's newest snapshot, so that summaries, features and scoring need not read the history.
 
-    Only the stored rows of videos with new snapshots are compared again. Others of their ranges are just copied.
+    Only the stored rows of videos with new snapshots are compared again. Others of their buckets are just copied.
     """
     rows, untouched, added = change["metric_snapshots"], None, views.unfolded_history(change)
-    part = VideoRanges(change, added)
+    part = Buckets(change, "latest_snapshots", added)
     if added is not None:
-        touched, untouched = split_touched(part["latest_snapshots"], added, ["video_id"])
+        touched, untouched = split_touched(part.read(), added, ["video_id"])
         rows = touched.unionByName(added)
     measures = [name for name in rows.columns if name not in ("video_id", *snapshots.RECENCY)]
     latest = snapshots.latest_snapshots(rows, measures)
-    part.replace("latest_snapshots", latest if untouched is None else latest.unionByName(untouched))
+    part.replace(latest if untouched is None else latest.unionByName(untouched))
     change.set_mark(views.FOLDED_HISTORY, change.folders("metric_snapshots"))
 
 
-def _summary_sources(change: Change) -> list[list[str]]:
-    return [change.folders(name)[-1:] for name in ("videos", "metric_snapshots")]
+def _newest_sources(change: Change, summary: str) -> list[list[str]]:
+    return [change.folders(name)[-1:] for name in SUMMARY_SOURCES[summary]]
+
+
+def is_current(change: Change, summary: str) -> bool:
+    """Whether nothing has been written to the sources of a summary since it was built."""
+    return change.mark(f"sources of {summary}") == _newest_sources(change, summary)
 
 
-def is_summary_current(change: Change) -> bool:
-    return change.mark(SUMMARY_SOURCES) == _summary_sources(change)
+def _store_summary(change: Change, summary: str, rows: DataFrame, changed: DataFrame | None) -> None:
+    part = Buckets(change, summary, changed)
+    if changed is not None:
+        rows = rows.join(changed, part.key, "semi").unionByName(part.read().join(changed, part.key, "anti"))
+    part.replace(rows)
+    change.set_mark(f"sources of {summary}", _newest_sources(change, summary))
 
 
 def refresh_video_summary(change: Change, changed: DataFrame | None = None) -> None:
     """Rebuild the revenue summary, or only its rows for the ``changed`` videos if no others changed since it was."""
-    part = VideoRanges(change, changed)
-    if changed is None:
-        summary = views.video_summary(change)
-    else:
-        names = {"videos": "videos", "metric_snapshots": "latest_snapshots"}
-        touched = {role: split_touched(part[name], changed, ["video_id"])[0] for role, name in names.items()}
-        fresh = views.video_summary(touched).join(changed, "video_id", "semi")
-        summary = fresh.unionByName(part["video_summary"].join(changed, "video_id", "anti"))
-    part.replace("video_summary", summary)
-    change.set_mark(SUMMARY_SOURCES, _summary_sources(change))
-
-
-def refresh_hashtag_summary(change: Change) -> None:
-    change.replace("hashtag_summary", hashtags.hashtag_summary(change["hashtags"]))
+
+    def touched(table: str) -> DataFrame:
+        return split_touched(rows_near(change, table, changed), changed, ["video_id"])[0]
+
+    rows = change if changed is None else {"videos": touched("videos"), "metric_snapshots": touched("latest_snapshots")}
+    _store_summary(change, "video_summary", views.video_summary(rows), changed)
+
+
+def refresh_hashtag_summary(change: Change, changed: DataFrame | None = None) -> None:
+    """Rebuild the hashtag summary, or only its rows for the ``changed`` tags if no others changed since it was."""
+    tags = change["hashtags"] if changed is None else rows_near(change, "hashtags", changed)
+    _store_summary(change, "hashtag_summary", hashtags.hashtag_summary(tags), changed)
 
 
 def link_hashtags(warehouse: TableStore) -> DataFrame:

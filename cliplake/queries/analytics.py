@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cliplake.operators import accounts, correlation, durations, features, graph, hashtags, keywords, network
+from cliplake.operators import accounts, correlation, durations, features, graph, hashtags, keywords, network, trends
 from cliplake.plans import views
 from cliplake.queries.common import open_tables, pick
 from cliplake.session import materialize
@@ -64,6 +64,14 @@ def hashtag_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_revenue(tables["hashtags"], tables["video_hashtags"], views.video_summary(tables))
 
 
+def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views that each hashtag's live videos gained in each week, its rank in that week, and whether it rises."""
+    tables = open_tables(spark, data_dir)
+    gains = trends.weekly_gains(tables["metric_snapshots"]).join(views.live_videos(tables), "video_id", "semi")
+    links = hashtags.links_with_tags(tables["video_hashtags"], tables["hashtags"].select("tag_id"))
+    return trends.hashtag_trends(links, gains, skewed_like=tables["video_hashtags"])
+
+
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different creators use each hashtag, per month and overall."""
     links = views.hashtag_links(open_tables(spark, data_dir), "influencer_id", "published_at")

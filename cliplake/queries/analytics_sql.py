@@ -1,6 +1,6 @@
 """The queries of :mod:`cliplake.queries.analytics`, restated for DuckDB. The network is built from all pairs."""
 
-from cliplake.queries.common_sql import keywords
+from cliplake.queries.common_sql import LIVE_VIDEOS, keywords
 from cliplake.queries.features_sql import FEATURE_STORE, TRACKED_FEATURES
 from cliplake.queries.warehouse_sql import VIDEO_SUMMARY
 
@@ -130,3 +130,17 @@ ranks (iteration, tag_id, influence) AS (
     FROM ranks JOIN edges USING (tag_id) WHERE iteration < 20 GROUP BY iteration, neighbour)
 SELECT tag_id, sum(weight)::BIGINT AS weighted_degree, influence
 FROM ranks JOIN edges USING (tag_id) WHERE iteration = 20 GROUP BY tag_id, influence"""
+
+HASHTAG_TRENDS = f"""
+WITH steps AS (
+    SELECT video_id, date_trunc('week', snapshot_at)::DATE AS week_start,
+        coalesce(views_num - lag(views_num) OVER (PARTITION BY video_id ORDER BY snapshot_at, snapshot_id), 0) AS step
+    FROM metric_snapshots SEMI JOIN ({LIVE_VIDEOS}) USING (video_id) WHERE views_num IS NOT NULL),
+weekly AS (
+    SELECT tag_id, week_start, count(DISTINCT video_id) AS active_videos, sum(step)::BIGINT AS views_gained
+    FROM steps JOIN (SELECT DISTINCT * FROM video_hashtags) USING (video_id) SEMI JOIN hashtags USING (tag_id)
+    GROUP BY ALL)
+SELECT w.*, coalesce(p.views_gained, 0) AS previous_gain,
+    (w.views_gained > 0 AND w.views_gained > previous_gain)::INT AS is_rising,
+    (row_number() OVER (PARTITION BY w.week_start ORDER BY w.views_gained DESC, w.tag_id))::INT AS rank_position
+FROM weekly w LEFT JOIN weekly p ON p.tag_id = w.tag_id AND p.week_start = w.week_start - 7"""

@@ -3,15 +3,17 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.operators import lexicon, merges, normalize, periods, quality, snapshots, staging
-from cliplake.plans import backfill, collection, ingestion, warehouse
+from cliplake.operators import lexicon, merges, normalize, periods, products, quality, snapshots, staging
+from cliplake.plans import backfill, changes, collection, ingestion, views, warehouse
 from cliplake.plans.staging import Retention
 from cliplake.queries.common import TODAY, open_tables, pick, scratch_store, scratch_warehouse
 from cliplake.queries.feeds import staged_videos
+from cliplake.session import run_together
 from cliplake.sources.tables import Tables
 
 _VIDEO_FEEDS = ("feed_videos", "feed_selling")
@@ -48,7 +50,7 @@ def merge_creators(spark: SparkSession, data_dir: str) -> DataFrame:
         load.regions(_gated_hashtags(tables))
         load.creators(quality.gate_videos(staged_videos(tables)))
     return pick(
-        load.change["creators"],
+        load.merged("creators"),
         "influencer_id unique_id display_name avatar_url follower_count_num follower_tier sales_flag region_id change",
     )
 
@@ -58,7 +60,7 @@ def merge_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     with _loading(spark, data_dir, *_VIDEO_FEEDS) as (tables, load):
         load.videos(quality.gate_videos(staged_videos(tables)))
     return pick(
-        load.change["videos"],
+        load.merged("videos"),
         """video_id data_source title_full title_brief cover_url video_url influencer_id duration_seconds is_ai_video
         is_promote is_latest is_delete published_at change""",
     )
@@ -69,7 +71,7 @@ def merge_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     with _loading(spark, data_dir, "feed_hashtags") as (tables, load):
         load.hashtags(_gated_hashtags(tables))
     return pick(
-        load.change["hashtags"],
+        load.merged("hashtags"),
         """tag_id tag_title tag_title_brief region_id video_count_num views_count_num likes_count_num
         comments_count_num shares_count_num favorites_count_num avg_views_per_video competition_level change""",
     )
@@ -92,7 +94,7 @@ def merge_video_products(spark: SparkSession, data_dir: str) -> DataFrame:
         load.videos(quality.gate_videos(staged_videos(tables)))
         load.video_products(tables["feed_selling"])
     return pick(
-        load.change["video_products"],
+        load.merged("video_products"),
         "video_id product_id position_in_video video_sale_cnt_num video_gmv_amt_usd video_gmv_amt_local change",
     )
 
@@ -103,7 +105,7 @@ def merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         gated = quality.gate_videos(staged_videos(tables, lexicon.Lexicon(tables["category_lexicon"])))
         load.videos(gated)
         load.categories(gated)
-    return load.change["video_categories"].drop("last_run_at")
+    return load.merged("video_categories").drop("last_run_at")
 
 
 def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def link_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 5, 10)) -> DataFrame:
     """Each video's newest snapshot at or before ``as_of``."""
     measures = "views_num likes_num comments_num shares_num engagement_rate_num sales_count gmv_usd".split()
-    return snapshots.latest_snapshots(open_tables(spark, data_dir)["metric_snapshots"], measures, as_of)
+    return snapshots.latest_snapshots(views.history_until(open_tables(spark, data_dir), as_of.date()), measures, as_of)
 
 
 def video_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +153,22 @@ def ingest_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["audit_log"].drop("duration_seconds", "files_read")
 
 
+def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run into a warehouse that keeps a change log, and return that log: what each run really changed."""
+    store = changes.keep_change_log(scratch_warehouse(spark, data_dir))
+    ingestion.ingest(store, collection.raw_feeds(open_tables(spark, data_dir)))
+    return store[changes.CHANGE_LOG]
+
+
+def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of each category after all runs, ranked by the revenue of their videos, with their best seller."""
+    with _loading(spark, data_dir, *_VIDEO_FEEDS) as (tables, load):
+        selling, videos = tables["feed_selling"], quality.gate_videos(staged_videos(tables))
+        run_together(spark, partial(load.videos, videos), partial(load.products, selling))
+        load.video_products(selling)
+    return products.product_leaderboard(*(load.change[name] for name in ("products", "video_products", "videos")))
+
+
 def collect_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw feeds to the warehouse in one call, and return the loaded videos with their tag and summary."""
     store, raw = scratch_warehouse(spark, data_dir), collection.raw_feeds(open_tables(spark, data_dir))

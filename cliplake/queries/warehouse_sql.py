@@ -245,3 +245,19 @@ FROM videos JOIN (VALUES
     ('last_week', DATE '2026-05-11', DATE '2026-05-17'),
     ('last_month', DATE '2026-04-01', DATE '2026-04-30')) p (period, start_date, end_date)
 ON published_at::DATE BETWEEN start_date AND end_date"""
+
+PRODUCT_LEADERBOARD = f"""
+WITH links AS (
+    SELECT product_id, influencer_id, coalesce(video_sale_cnt_num, 0) AS units, coalesce(video_gmv_amt_usd, 0) AS usd
+    FROM ({MERGE_VIDEO_PRODUCTS}) JOIN ({MERGE_VIDEOS}) USING (video_id)),
+best AS (
+    SELECT product_id, influencer_id AS top_influencer_id, sum(usd)::DECIMAL(25,2) AS top_creator_gmv_usd
+    FROM links GROUP BY product_id, influencer_id
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sum(usd) DESC, influencer_id) = 1)
+SELECT *, (row_number() OVER (PARTITION BY category_name ORDER BY video_gmv_usd DESC, product_id))::INT AS category_rank
+FROM (
+    SELECT product_id, product_name, category_name, count(usd) AS linked_videos,
+        count(DISTINCT influencer_id) AS linked_creators, coalesce(sum(units), 0)::BIGINT AS video_sales,
+        coalesce(sum(usd), 0)::DECIMAL(25,2) AS video_gmv_usd
+    FROM ({MERGE_PRODUCTS}) LEFT JOIN links USING (product_id) GROUP BY ALL)
+LEFT JOIN best USING (product_id)"""

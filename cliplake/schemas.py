@@ -43,6 +43,14 @@ AUDIT_LOG = """
     creators_inserted bigint, creators_updated bigint, snapshots_inserted bigint, status string,
     duration_seconds double, files_read bigint"""
 
+CHANGE_LOG = """
+    run_at timestamp_ntz, table_name string, row_key string, sub_key string, change string,
+    changed_columns array<string>"""
+
+INTAKE_LEDGER = """
+    kind string, path string, landed_at timestamp_ntz, status string, records bigint, valid_records bigint,
+    feed string, problem string, file string"""
+
 TABLES = {
     **{FEED_TABLES[feed]: schema for feed, schema in FEEDS.items()},
     "landed_files": f"path string, landed_at timestamp_ntz, kind string, feed string, body string, sheets {SHEETS}",

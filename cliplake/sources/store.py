@@ -1,39 +1,36 @@
 """Stored tables on plain files, changed all together or not at all.
 
 A Spark job cannot overwrite the files that it is reading, and a load changes a dozen tables that must agree.
-So every write goes to a new folder, and a small numbered JSON file says which folders make up each table::
+So every write goes to a new folder, and a small numbered JSON file lists the folders that make up each table::
 
     <root>/versions/0000000007.json
-    <root>/videos/<write id>/*.parquet
-    <root>/metric_snapshots/<write id>/part=2026-05-24/*.parquet
+    <root>/metric_snapshots/write=<id>/part=2026-05-24/*.parquet
 
 Creating the next numbered file publishes a change. Until then readers see the earlier state, and a job that
-fails leaves nothing but unlisted folders. Files are never overwritten.
+fails leaves nothing but unlisted folders. Files are never overwritten or removed.
 """
 
 import copy
 import threading
 import uuid
-from collections import deque
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cliplake.sources.files import Folder
 from cliplake.sources.tables import empty_table
 
-_PARTITION = "part"
+PART = "part"
 
 # On some file systems a rename replaces its target, so the jobs of one process publish in turn.
 _PUBLISHING = threading.Lock()
 
-# For each change in the making, the folders that it may still read.
-_BEING_READ: list[set[str]] = []
-
 
 class MissingTableError(KeyError):
     """A job needs a table that the store does not hold."""
@@ -108,6 +105,14 @@ class StoreVersion:
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         return self.read_folders(name, self.folders(name, partitions))
 
+    def partitioned(self, name: str) -> DataFrame:
+        """A Parquet table with its partition column ``part``, by which Spark prunes. It is null for rows in none."""
+        rows, schema = self.read(name, [None]).withColumn(PART, F.lit(None).cast("string")), self._table(name)["schema"]
+        for base, folders in groupby(self.folders(name, {*self.partitions(name)}), lambda path: path.rsplit("/", 2)[0]):
+            scan = self.spark.read.load(list(folders), "parquet", f"{schema}, {PART} string", basePath=base)
+            rows = rows.unionByName(scan.drop("write"))
+        return rows
+
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         table = self._table(name)
         if not folders:
@@ -179,40 +184,27 @@ class Change(StoreVersion):
     def _write(
         self, name: str, rows: DataFrame, partition: Column | None, file_format: FileFormat
     ) -> dict[str, str | None]:
-        subfolder = f"{name}/{self.number:010d}-{uuid.uuid4().hex}"
+        subfolder = f"{name}/write={self.number:010d}-{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{subfolder}"
         if partition is None:
             rows.write.save(path, file_format.name, **file_format.options)
-            written = {subfolder: None}
-        else:
-            keyed = rows.withColumn(_PARTITION, partition.cast("string"))
-            keyed.write.save(path, file_format.name, partitionBy=_PARTITION, **file_format.options)
-            written = {f"{subfolder}/{part}": unquote(part.partition("=")[2]) for part in self._folder.names(subfolder)}
-        for folder in written:
-            self._folder.note_own(folder)
-        return {f"{self._folder.path}/{folder}": key for folder, key in written.items()}
+            return {path: None}
+        keyed = rows.withColumn(PART, partition.cast("string"))
+        keyed.write.save(path, file_format.name, partitionBy=PART, **file_format.options)
+        return {f"{path}/{part}": unquote(part.partition("=")[2]) for part in self._folder.names(subfolder)}
 
     def _list(self, name: str, rows: DataFrame, file_format: FileFormat, folders: dict[str, str | None]) -> None:
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
         self._state["tables"][name] = {"schema": schema, "format": asdict(file_format), "folders": folders}
 
 
-def _listed(state: dict[str, Any]) -> set[str]:
-    return {path for table in state["tables"].values() for path in table["folders"]}
-
-
 class TableStore:
-    """A folder of stored tables, for any number of readers and of writers that change different tables.
-
-    A folder that this process wrote is removed once it has been out of use for ``keep_versions`` of its changes,
-    and no change that began earlier is still in the making.
-    """
+    """A folder of stored tables, for any number of readers and of writers that change different tables."""
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 8) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._newest = max((int(name.removesuffix(".json")) for name in self.folder.names("versions")), default=0)
-        self._retired: deque[set[str]] = deque([set()] * max(keep_versions, 1))
 
     def __contains__(self, name: str) -> bool:
         return name in self.current()
@@ -229,32 +221,20 @@ class TableStore:
         """Collect writes and publish them together when the block ends without an error."""
         number, before = self._load()
         after = copy.deepcopy(before)
-        _BEING_READ.append(_listed(before))
-        try:
-            yield Change(self.spark, self.folder, number + 1, after)
-        finally:
-            _BEING_READ.remove(_listed(before))
-        if after != before:
-            with _PUBLISHING:
-                self._publish(before, after)
-
-    def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
-        """Apply a change on top of whatever was published meanwhile, unless that touched the same entries."""
-        number, state = self._load()
-        in_use = _listed(state) | _listed(after)
-        for section, entries in after.items():
-            for name in (name for name, entry in entries.items() if entry != before[section].get(name)):
-                if state[section].get(name) != before[section].get(name):
+        yield Change(self.spark, self.folder, number + 1, after)
+        changed = [(kind, name) for kind in after for name, new in after[kind].items() if new != before[kind].get(name)]
+        if not changed:
+            return
+        with _PUBLISHING:
+            number, state = self._load()
+            for kind, name in changed:
+                if state[kind].get(name) != before[kind].get(name):
                     raise ConcurrentChangeError(f"{name} of {self.folder.path} was changed meanwhile")
-                state[section][name] = entries[name]
-        try:
-            self.folder.write_json(_version_file(number + 1), state)
-        except FileExistsError:
-            return self._publish(before, after)
-        expired, being_read = self._retired.popleft() - _listed(state), set().union(*_BEING_READ)
-        self._retired.append(in_use - _listed(state) | expired & being_read)
-        for path in expired - being_read:
-            self.folder.release(path.removeprefix(f"{self.folder.path}/"))
+                state[kind][name] = after[kind][name]
+            try:
+                self.folder.write_json(_version_file(number + 1), state)
+            except FileExistsError as error:
+                raise ConcurrentChangeError(f"another process has just published {error}") from error
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version no longer uses, for the storage's own clean-up to reclaim.
@@ -267,7 +247,7 @@ class TableStore:
             used = set(current.folders(name))
             for write in self.folder.names(name):
                 path = f"{self.folder.path}/{name}/{write}"
-                if int(write.partition("-")[0]) > current.number or path in used:
+                if int(write.removeprefix("write=").partition("-")[0]) > current.number or path in used:
                     continue
                 parts = [f"{path}/{entry}" for entry in self.folder.names(f"{name}/{write}")]
                 superseded += [path] if used.isdisjoint(parts) else [part for part in parts if part not in used]

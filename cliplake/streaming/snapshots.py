@@ -12,7 +12,7 @@ from cliplake import schemas
 from cliplake.operators import snapshots
 from cliplake.operators.ranking import last_per_key
 from cliplake.operators.upsert import split_touched
-from cliplake.plans.ranges import VideoRanges
+from cliplake.plans.buckets import Buckets, rows_near
 from cliplake.sources.store import Change, TableStore
 from cliplake.streaming import files
 
@@ -23,13 +23,13 @@ DAILY_TOTALS = "streamed_daily_totals"
 def fold_into_summary(change: Change, batch: DataFrame) -> None:
     """Update the revenue summary. A row replaces a video's entry only if it is newer, so late rows do no harm."""
     latest = snapshots.latest_snapshots(batch, list(snapshots.SUMMARY_MEASURES))
-    part = VideoRanges(change, batch)
-    rows = snapshots.video_summary(part["videos"], latest)
+    part = Buckets(change, VIDEO_SUMMARY, batch)
+    rows = snapshots.video_summary(rows_near(change, "videos", batch), latest)
     if VIDEO_SUMMARY in change:
         values = [name for name in rows.columns if name != "video_id"]
-        touched, rest = split_touched(part[VIDEO_SUMMARY], batch, ["video_id"])
+        touched, rest = split_touched(part.read(), batch, ["video_id"])
         rows = last_per_key(rows.unionByName(touched), ["video_id"], snapshots.RECENCY, values).unionByName(rest)
-    part.replace(VIDEO_SUMMARY, rows)
+    part.replace(rows)
 
 
 def fold_into_daily_totals(change: Change, batch: DataFrame) -> None:

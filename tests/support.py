@@ -56,6 +56,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def folders_opened(rows: DataFrame) -> set[str]:
+    """The folders that are left in the file scans of a plan once Spark has pruned their partitions."""
+    leaves, opened = rows._jdf.queryExecution().sparkPlan().collectLeaves(), set()
+    for scan in (leaves.apply(index) for index in range(leaves.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            for task in scan.inputRDD().partitions():
+                opened |= {file.toPath().getParent().toString() for file in task.files()}
+    return opened
+
+
 def sql_rows(sql: str, folder: str) -> list[dict[str, Any]]:
     with duckdb.connect() as database:
         for name in schemas.TABLES:

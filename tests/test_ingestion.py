@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cliplake.functions.times import run_id_of
 from cliplake.operators import merges, quality
 from cliplake.plans import collection, ingestion, staging, views
-from cliplake.plans.ranges import set_range_digits
+from cliplake.plans.buckets import Buckets
+from cliplake.plans.changes import keep_change_log
 from cliplake.plans.staging import Retention
-from cliplake.plans.warehouse import Load, create_warehouse, link_hashtags
+from cliplake.plans.warehouse import Load, create_warehouse, lay_out, link_hashtags
 from cliplake.queries import features, feeds
 from cliplake.queries.warehouse import collect_and_load
-from cliplake.sources.store import Change, MissingTableError, TableStore
+from cliplake.sources.store import MissingTableError, TableStore
 from cliplake.sources.tables import TableFolder
 from cliplake.streaming.ingestion import follow_runs, land_run
 from tests.support import (
@@ -204,42 +205,31 @@ def test_run_by_run_equals_all_at_once_and_a_replay_changes_nothing(tables, load
     assert store.current().number == version
 
 
-def test_a_load_leaves_the_folders_of_other_ranges_of_ids_alone(spark, tables, store, tmp_path):
-    raw, whole = collection.raw_feeds(tables), TableStore(spark, str(tmp_path / "whole"))
-    old = spark.range(770, 790).selectExpr("string(id) AS video_id").coalesce(1)
-    for warehouse in (store, whole):
-        with create_warehouse(warehouse, tables).change() as change:
-            listed = "array('p') AS product_ids", "'food' AS core_category", "0 AS is_delete"
-            change.append("videos", old.selectExpr("*", *listed))
-            change.append("metric_snapshots", old)
-    for digits, run_at in zip((1, 2), RUNS, strict=False):
-        set_range_digits(store, digits)
-        ingestion.ingest(store, raw, run_at)
-    before = store.current()
+def test_the_layout_and_the_change_log_change_no_table(tables, loaded, store):
+    raw = collection.raw_feeds(tables)
+    ingestion.ingest(keep_change_log(lay_out(create_warehouse(store, tables))), raw, FIRST)
     ingestion.ingest(store, raw)
-    for name in ("videos", "video_categories", "video_products", "latest_snapshots", "video_summary"):
-        untouched = before.folders(name, ["77", "78"])
-        assert len(untouched) == 2 and store.current().folders(name, ["77", "78"]) == untouched
-    ingestion.ingest(whole, raw)
-    assert_same_warehouse(store, whole)
+    # A run that only confirms a row is noted beside its table, and not in the row.
+    assert_same_warehouse(*({name: own[name].drop("last_run_at") for name in LOADED_TABLES} for own in (store, loaded)))
+    assert values(store["confirmed_creators"], "influencer_id", "run_at") == [(1, THIRD)]
 
 
-def test_a_small_load_copies_the_bulk_of_a_large_warehouse_without_a_shuffle(
+def test_a_small_load_joins_the_bulk_of_its_buckets_without_a_shuffle(
     spark, tables, loaded, store, configure, monkeypatch
 ):
-    raw, plans, replace = collection.raw_feeds(tables), {}, Change.replace
+    raw, plans, replace = collection.raw_feeds(tables), {}, Buckets.replace
     bulk = spark.range(20_000).selectExpr("'bulk' || md5(string(id)) AS video_id")
     with create_warehouse(store, tables).change() as change:
         change.append("videos", bulk.selectExpr("*", "array('p') AS product_ids", "'food' AS core_category"))
         change.append("metric_snapshots", bulk)
     ingestion.ingest(store, raw, FIRST)
 
-    def replace_and_note_the_plan(change, name, rows):
-        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
-        replace(change, name, rows)
+    def replace_and_note_the_plan(part, rows, *counts):
+        plans[part.table] = rows._jdf.queryExecution().executedPlan().toString()
+        return replace(part, rows, *counts)
 
     configure("spark.sql.autoBroadcastJoinThreshold", "200k")
-    monkeypatch.setattr(Change, "replace", replace_and_note_the_plan)
+    monkeypatch.setattr(Buckets, "replace", replace_and_note_the_plan)
     ingestion.ingest(store, raw)
     for name in ("videos", "video_categories", "video_products", "latest_snapshots", "video_summary"):
         copied = re.search(r"\n +\+- BroadcastHashJoin [^\n]*LeftAnti(.*?)FileScan", plans[name], re.DOTALL)

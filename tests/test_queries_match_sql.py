@@ -17,14 +17,14 @@ STATEMENTS = {
 # Between them, these reach every salted join.
 SALTED = """
     merge_creators merge_video_products link_hashtags tracked_features competitor_benchmark creator_hashtag_nodes
-    hashtag_categories rank_account_hashtags fallback_hashtags daily_scoring_rules
+    hashtag_categories rank_account_hashtags fallback_hashtags daily_scoring_rules hashtag_trends
 """.split()
 
 WITH_TIMES = "normalize_videos feature_store weekly_feature_backfill period_summaries collect_batch".split()
 
 ON_EMPTY_TABLES = """
     collect_batch ingest_warehouse merge_creators register_models backfill_periods feature_store hashtag_edges
-    hashtag_communities scoring_readiness
+    hashtag_communities scoring_readiness hashtag_trends product_leaderboard
 """.split()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cliplake import session
 from cliplake.sources.store import CSV, ConcurrentChangeError, MissingTableError, TableStore
-from tests.support import table, values
+from tests.support import folders_opened, table, values
 
 BY_PARITY = "id % 2"
 
@@ -66,19 +66,33 @@ def test_appending_other_columns_hides_none(spark, store):
     assert values(store["a"], "id", "old", "new") == [(0, "kept", None), (7, None, "added")]
 
 
-def test_repeated_changes_keep_few_copies_and_remove_only_their_own(spark, tmp_path):
-    store, foreign = TableStore(spark, str(tmp_path), keep_versions=1), tmp_path / "a" / "0000000000-foreign"
+def test_no_change_removes_a_folder(spark, tmp_path):
+    store, foreign = TableStore(spark, str(tmp_path)), tmp_path / "a" / "write=0000000000-foreign"
     spark.range(1).write.parquet(str(foreign))
     with store.change() as change:
         change.adopt("a", "id long", f"{store.folder.path}/a/{foreign.name}")
     for _ in range(4):
         with store.change() as change:
             change.replace("a", change["a"].selectExpr("id + 1 AS id"))
-    assert values(store["a"], "id") == [4] and foreign.exists() and len(store.folder.names("a")) == 3
+    assert values(store["a"], "id") == [4] and foreign.exists()
+    assert len(store.folder.names("a")) == 5 and len(store.superseded_folders()) == 4
+
+
+def test_spark_prunes_the_partitions_of_all_writes_and_of_a_cloned_store(spark, store, tmp_path):
+    with store.change() as change:
+        change.append("a", spark.range(2))
+        change.append("a", spark.range(2, 4), F.expr(BY_PARITY))
+    with TableStore(spark, str(tmp_path / "clone")).change() as clone:
+        clone.clone(store.current())
+        for start in (4, 6):
+            clone.append("a", spark.range(start, start + 2), F.expr(BY_PARITY))
+    assert values(clone.partitioned("a").where("part IS NULL"), "id") == [0, 1]
+    odd = clone.partitioned("a").where("part = '1'")
+    assert values(odd, "id") == [3, 5, 7] and folders_opened(odd) == set(clone.folders("a", ["1"]))
 
 
 def test_a_long_job_keeps_the_folders_that_it_reads(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), keep_versions=1)
+    store = TableStore(spark, str(tmp_path))
     with store.change() as change:
         change.replace("a", spark.range(1))
     with store.change() as long_job:

@@ -6,7 +6,6 @@ import pytest
 
 from cliplake.plans import scoring, views
 from cliplake.plans.outputs import ScoringRun
-from cliplake.plans.ranges import set_range_digits
 from cliplake.plans.tagging import tag_new_videos
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.sources.tables import TableFolder
@@ -51,16 +50,17 @@ def test_a_late_row_does_not_replace_a_newer_summary(spark, warehouse, landing,
     assert values(warehouse[snapshots.VIDEO_SUMMARY], "video_id", "latest_views") == [("a", 20), ("b", None)]
 
 
-def test_a_summary_batch_rewrites_only_its_ranges_of_ids(spark, warehouse):
-    set_range_digits(warehouse, 1)
+def test_a_summary_batch_rewrites_only_its_buckets(spark, warehouse):
+    keys = [str(number) for number in range(10, 40)]
     with warehouse.change() as change:
-        change.append("videos", table(spark, "videos", video("10"), video("20"), video("21")))
-        first = [snapshot(int(key), key, MARCH, views_num=1) for key in ("10", "20", "21")]
+        change.append("videos", table(spark, "videos", *map(video, keys)))
+        first = [snapshot(int(key), key, MARCH, views_num=1) for key in keys]
         snapshots.fold_into_summary(change, table(spark, "metric_snapshots", *first))
-        untouched = change.folders(snapshots.VIDEO_SUMMARY, ["1"])
-        snapshots.fold_into_summary(change, table(spark, "metric_snapshots", snapshot(30, "21", MAY, views_num=2)))
-    assert warehouse.current().folders(snapshots.VIDEO_SUMMARY, ["1"]) == untouched != []
-    assert values(warehouse[snapshots.VIDEO_SUMMARY], "video_id", "latest_views") == [("10", 1), ("20", 1), ("21", 2)]
+        before = set(change.folders(snapshots.VIDEO_SUMMARY))
+        snapshots.fold_into_summary(change, table(spark, "metric_snapshots", snapshot(50, "21", MAY, views_num=2)))
+    assert len(before - set(warehouse.current().folders(snapshots.VIDEO_SUMMARY))) == 1 < len(before)
+    expected = [(key, 2 if key == "21" else 1) for key in keys]
+    assert values(warehouse[snapshots.VIDEO_SUMMARY], "video_id", "latest_views") == expected
 
 
 def test_daily_totals_count_a_replayed_batch_once(spark, warehouse, landing, monkeypatch):
