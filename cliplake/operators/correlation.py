@@ -1,4 +1,8 @@
-"""Pearson correlation matrices, overall or per group, in one pass."""
+"""Pearson correlation matrices, overall or per group, from one aggregate of co-moments.
+
+Every task keeps one matrix of counts, extremes and central moments per group, and Spark merges those. Rows become
+cells only afterwards.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -21,34 +25,41 @@ VARIABLES = (
 NOISE = 1e-9
 
 
+def _co_moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Per group, the ``moments`` of each unordered pair of variables over the rows where both are present.
+
+    Only a variable that can be null hides rows from another, so most pairs share their aggregates.
+    """
+    numbers = rows.select(*keys, *(F.col(name).cast("double") for name in variables))
+    optional = {field.name for field in numbers.schema if field.nullable}
+
+    def beside(name: str, other: str) -> str:
+        return f"if({other} IS NULL, NULL, {name})" if other in optional and other != name else name
+
+    def moments(a: str, b: str) -> str:
+        x, y = beside(a, b), beside(b, a)
+        # Comparing the extremes finds a constant exactly, where a computed variance can be a hair above zero.
+        return f"""struct('{a}' AS a, '{b}' AS b, count({", ".join(sorted(optional & {a, b})) or 1}) AS pair_count,
+            min({x}) < max({x}) AND min({y}) < max({y}) AS both_vary, sqrt(var_pop({x})) * sqrt(var_pop({y})) AS spread,
+            {f"var_pop({a})" if a == b else f"covar_pop({a}, {b})"} AS covariance)"""
+
+    cells = ", ".join(moments(a, b) for a, b in combinations_with_replacement(variables, 2))
+    return numbers.groupBy(*keys).agg(F.expr(f"array({cells})").alias("moments"))
+
+
 def correlation_matrix(rows: DataFrame, keys: Sequence[str] = (), variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Per group, one row for each ordered pair of variables: its ``pair_count`` and ``correlation``.
 
     A pair uses the rows where both of its variables are present. An undefined correlation is 0, on the diagonal
     too. Without keys the whole matrix is returned even for empty input.
     """
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))
-    numbers = rows.select(*keys, *(F.col(name).cast("double") for name in variables))
-    if not keys:
-        all_null = rows.sparkSession.range(1).drop("id")
-        numbers = numbers.unionByName(all_null, allowMissingColumns=True)
-    cells = ", ".join(f"{a}, {b}, {variables[a]}, {variables[b]}" for a, b in pairs)
-    both = F.isnotnull("x") & F.isnotnull("y")
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    # Comparing the extremes finds a constant exactly, where a computed variance can be a hair above zero.
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    correlation = F.when(both_vary & (F.abs(pearson) >= NOISE), F.greatest(F.least(pearson, F.lit(1)), F.lit(-1)))
-    triangle = (
-        numbers.selectExpr(*keys, f"stack({len(pairs)}, {cells}) AS (a, b, x, y)")
-        .groupBy(*keys, "a", "b")
-        .agg(F.count(x).alias("pair_count"), correlation.otherwise(0).alias("correlation"))
-    )
-    names = F.lit(list(variables))
-    return triangle.withColumn("first", F.explode(F.array_distinct(F.array("a", "b")))).select(
+    triangle = _co_moments(rows, keys, variables).select(*keys, F.inline("moments"))
+    pearson = F.try_divide("covariance", "spread")
+    within_range = F.greatest(F.least(pearson, F.lit(1)), F.lit(-1))
+    return triangle.withColumn("feature_a", F.explode(F.array_distinct(F.array("a", "b")))).select(
         *keys,
-        F.get(names, "first").alias("feature_a"),
-        F.get(names, F.col("a") + F.col("b") - F.col("first")).alias("feature_b"),
+        "feature_a",
+        F.expr("if(feature_a = a, b, a)").alias("feature_b"),
         "pair_count",
-        "correlation",
+        F.when(F.col("both_vary") & (F.abs(pearson) >= NOISE), within_range).otherwise(0).alias("correlation"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.functions import text
+from cliplake.operators.skew import computed_once, spread_join
 
 BASE_CONFIDENCE = 0.70
 CONFIDENCE_PER_POINT = 0.05
@@ -31,21 +32,18 @@ BRIEF_FIRST = TaggingRules({"title_full": 1.5, "title_brief": 3.0})
 class Lexicon:
     """A table of ``keyword``, ``category`` and ``priority``, ready to tag. Only single words can match.
 
-    A lexicon is written by hand and does not grow with the videos. It travels inside the query plan, so tagging
-    shuffles nothing and works on streams.
+    The keywords stay a table, an inverted index that the words of the texts are joined to by hash, so their number
+    hardly matters. Only the names of the ``categories`` are collected.
     """
 
     def __init__(self, table: DataFrame, rules: TaggingRules = STANDARD) -> None:
         self._rules = rules
-        word = F.when(F.col("keyword").rlike(rf"^{text.WORD}\z"), F.col("keyword")).otherwise("")
-        entries = sorted(table.select("priority", "category", word).collect())
-        self.categories = list(dict.fromkeys(category for _, category, _ in entries))
+        ranked = table.groupBy("category").agg(F.min("priority").alias("priority")).select("priority", "category")
+        self.categories = [category for _, category in sorted(ranked.collect())]
         if not self.categories:
             raise ValueError("a lexicon needs at least one category")
-        places = {category: place for place, category in enumerate(self.categories)}
-        self._listed_in: dict[str, set[int]] = {}
-        for _, category, keyword in entries:
-            self._listed_in.setdefault(keyword, set()).add(places[category])
+        place = F.array_position(F.lit(self.categories), F.col("category")).cast("int") - 1
+        self._index = table.select("keyword", place.alias("place")).distinct()
 
     def tag(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``category``, its ``score``, ``confidence_score`` and ``tagging_method`` to rows with a unique ``key``.
@@ -53,37 +51,27 @@ class Lexicon:
         Every occurrence of a keyword adds its column's weight to each category that lists it. Ties go to the
         category with the smaller priority.
         """
-        fallback = self._rules.fallback
-        names, score = F.lit(self.categories), F.col("score")
-        winner = F.element_at(names, F.array_position("_scores", score).cast("int"))
+        fallback, names = self._rules.fallback, F.lit(self.categories)
+        score = F.coalesce(-F.col("_winner.cost"), F.lit(0.0))
         unmatched = F.lit(fallback) if fallback else F.get(names, self._bucket())
         verdict = {
-            # Declared never null, so that Spark drops a later null test instead of scoring again for it.
-            "category": text.or_empty(F.when(score > 0, winner).otherwise(unmatched)),
+            "score": score,
+            "category": F.coalesce(F.get(names, F.col("_winner.place")), unmatched),
             "confidence_score": F.least(score * CONFIDENCE_PER_POINT + BASE_CONFIDENCE, F.lit(MAX_CONFIDENCE)),
             "tagging_method": F.lit("rule_based"),
         }
-        return self._score(rows).withColumn("score", F.array_max("_scores")).withColumns(verdict).drop("_scores")
+        scored = rows.join(computed_once(self._winners(rows, key)), key, "left").select(*rows.columns, "_winner")
+        return scored.withColumns(verdict).drop("_winner")
 
     def _bucket(self) -> Column:
         digest = F.md5(F.concat(text.or_empty("title_full"), F.lit("_"), text.or_empty("title_brief")))
         return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % len(self.categories)).cast("int")
 
-    def _score(self, rows: DataFrame) -> DataFrame:
-        """A hash set picks out each text's keywords, and each of those votes for the categories that list it."""
-        # Keywords hold word characters only, so they need no escaping.
-        keywords = ", ".join(f"'{keyword}'" for keyword in self._listed_in)
-        listings = ", ".join(f"'{word}', array({str(list(places))[1:-1]})" for word, places in self._listed_in.items())
-        weights = self._rules.weights
-
-        def votes(words: str) -> Column:
-            hits = f"filter({words}, token -> token IN ({keywords}))"
-            return F.expr(f"flatten(transform({hits}, token -> map({listings})[token]))")
-
-        points = (f"{weight}D * size(filter(_votes_{name}, vote -> vote = place))" for name, weight in weights.items())
-        scores = F.expr(f"transform(sequence(0, {len(self.categories) - 1}), place -> {' + '.join(points)})")
-        return (
-            rows.withColumns({f"_words_{name}": text.words(F.lower(name)) for name in weights})
-            .withColumns({f"_votes_{name}": votes(f"_words_{name}") for name in weights})
-            .select(*rows.columns, scores.alias("_scores"))
-        )
+    def _winners(self, rows: DataFrame, key: str) -> DataFrame:
+        """The best category of each row with a match. Only the matches are shuffled, and only once."""
+        texts = (F.struct(F.lit(weight), F.lower(name)) for name, weight in self._rules.weights.items())
+        weighted = rows.select(key, F.inline(F.array(*texts)).alias("weight", "text"))
+        words = weighted.select(key, "weight", F.explode(text.words("text")).alias("keyword"))
+        matches = spread_join(words, self._index, "keyword", spread_by=[key]).repartition(key)
+        totals = matches.groupBy(key, "place").agg((-F.sum("weight")).alias("cost"))
+        return totals.groupBy(key).agg(F.min(F.struct("cost", "place")).alias("_winner"))

@@ -86,6 +86,22 @@ def test_scoring_cuts_history_and_links_down_to_tracked_videos_before_it_aggrega
         assert "LeftSemi" in next(step for step in reversed(above) if re.search("Join|Aggregate", step))
 
 
+def test_forecasts_cut_the_history_down_to_their_creators_before_they_aggregate(spark, capsys):
+    tables = TableFolder(spark, data_dir("sf0.001"))
+    creators = views.tracked_creators(tables).select("influencer_id").where("hash(influencer_id) > 0")
+    totals, everyone = views.daily_totals(tables, creators), views.daily_totals(tables)
+    totals.explain("cost")
+    steps = capsys.readouterr().out.split("== Physical Plan")[0].splitlines()
+    above = steps[: next(place for place, step in enumerate(steps) if "Relation [snapshot_id" in step)]
+    assert "LeftSemi" in next(step for step in reversed(above) if re.search("Join|Aggregate", step))
+    assert values(totals, *totals.columns) == values(everyone.join(creators, "influencer_id"), *totals.columns) != []
+
+
+def test_no_row_is_expanded_before_the_correlations_are_aggregated(spark, plan_of):
+    steps = re.findall(r"Generate|HashAggregate", plan_of(query(spark, "feature_correlation")).split("\n\n")[0])
+    assert "Generate" not in steps[steps.index("HashAggregate") :]
+
+
 def test_hot_keys_are_counted_once_per_table_and_key(spark, no_broadcast):
     tables = TableFolder(spark, data_dir("sf0.001"))
     salts = salts_needed(tables["metric_snapshots"], "video_id")
