@@ -38,11 +38,11 @@ def _first_error(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return judged.drop("is_repeat")
 
 
-def validate_videos(videos: DataFrame) -> DataFrame:
-    """Add ``errors`` and ``is_valid`` to normalised or staged video records. Duplicates count within feed and run."""
+def validate_videos(videos: DataFrame, run: str = "run_at") -> DataFrame:
+    """Add ``errors`` and ``is_valid`` to normalised or staged videos. Duplicates count within feed and ``run``."""
     has_id = or_empty("video_id") != ""
     return _list_errors(
-        mark_repeats(videos, ["run_at", "data_source", "video_id"], VIDEO_ARRIVAL),
+        mark_repeats(videos, [run, "data_source", "video_id"], VIDEO_ARRIVAL),
         {
             "missing_video_id": ~has_id,
             "missing_title": or_empty("title_full") == "",
@@ -56,11 +56,11 @@ def validate_videos(videos: DataFrame) -> DataFrame:
     )
 
 
-def validate_hashtags(hashtags: DataFrame) -> DataFrame:
-    """Add ``errors`` and ``is_valid`` to normalised hashtag records. Duplicates count within a run."""
+def validate_hashtags(hashtags: DataFrame, run: str = "run_at") -> DataFrame:
+    """Add ``errors`` and ``is_valid`` to normalised hashtag records. Duplicates count within a ``run``."""
     has_id = or_empty("tag_id") != ""
     return _list_errors(
-        mark_repeats(hashtags, ["run_at", "tag_id"], ["arrival_id"]),
+        mark_repeats(hashtags, [run, "tag_id"], ["arrival_id"]),
         {
             "missing_tag_id": ~has_id,
             "missing_tag_title": or_empty("tag_title") == "",

@@ -70,9 +70,12 @@ class Folder:
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def read_json(self, name: str) -> Any:
+    def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
+
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read_text(name))
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a JSON file, so that readers see all of it or nothing. Fails if the name is taken."""

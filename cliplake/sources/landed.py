@@ -1,7 +1,7 @@
 """Feed records from landed JSON files: dumps of one array, and response pages in assorted envelopes.
 
 Files are parsed where they are read, one file per row, without a shuffle. A bad file never stops the scan: it
-gets a ``problem`` and yields no records.
+gets a ``problem`` and yields no records. :mod:`cliplake.sources.dumps` reads the dumps that are too large for a row.
 """
 
 import logging
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cliplake import schemas
 from cliplake.functions.documents import allow_repeated_keys, first_array, rate_text
 from cliplake.functions.figures import parse_count, parse_rate
+from cliplake.functions.numbers import or_zero
 from cliplake.functions.text import empty_as_null
 from cliplake.sources.files import Folder
 from cliplake.sources.tables import small_table
@@ -38,36 +39,46 @@ _FEED_FOLDER = "^feed=([^/]+)/"
 _SCHEME_AND_HOST = "^[^/:]+:(//[^/]*)?"
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def path_from(root: str, address: str) -> Column:
+    """The ``path`` from a folder to the file with that URL."""
+    decoded = F.url_decode(F.replace(F.regexp_replace(address, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2)).alias("path")
+
+
+def landing_time(modified: str) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at")
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str, max_bytes: int | None = None) -> DataFrame:
     """One row for each matching file below ``folder``: its ``path`` from there, ``landed_at`` and ``content``.
 
-    Spark's scan passes over files of no bytes. They are added from its listing, with null time and content.
+    Spark's scan passes over files of no bytes. They are added from its listing, with null time and content. Files of
+    more than ``max_bytes`` are left to another reader.
     """
     root = Folder(spark, folder).path
     scan = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = scan.select(path_from(root, "_metadata.file_path"), landing_time("modificationTime"), "content", "length")
+    listed = small_table(spark, [(address,) for address in scan.inputFiles()], "address string")
+    empty = listed.select(path_from(root, "address")).join(files.select("path"), "path", "anti")
+    fitting = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
+    return fitting.drop("length").unionByName(empty, allowMissingColumns=True)
 
-    def relative(address: str) -> Column:
-        decoded = F.url_decode(F.replace(F.regexp_replace(address, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2)).alias("path")
 
-    landed_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at")
-    files = scan.select(relative("_metadata.file_path"), landed_at, "content")
-    listed = small_table(spark, [(address,) for address in scan.inputFiles()], "address string")
-    empty = listed.select(relative("address")).join(files.select("path"), "path", "anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+def with_feed(files: DataFrame) -> DataFrame:
+    """Add ``feed``. Files under a subfolder named ``feed=<name>`` belong to it, and their path counts from there."""
+    feed = empty_as_null(F.regexp_extract("path", _FEED_FOLDER, 1))
+    return files.withColumns({"feed": feed, "path": F.regexp_replace("path", _FEED_FOLDER, "")})
 
 
-def read_json_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """One row for each matching file below ``folder``: ``path``, ``landed_at``, ``feed`` and ``body``.
+def as_json_files(files: DataFrame) -> DataFrame:
+    return with_feed(files).select("path", "landed_at", "feed", F.col("content").cast("string").alias("body"))
 
-    Files under a subfolder named ``feed=<name>`` belong to that feed, and their path counts from there.
-    """
-    return read_files(spark, folder, pattern).select(
-        F.regexp_replace("path", _FEED_FOLDER, "").alias("path"),
-        "landed_at",
-        empty_as_null(F.regexp_extract("path", _FEED_FOLDER, 1)).alias("feed"),
-        F.col("content").cast("string").alias("body"),
-    )
+
+def read_json_files(
+    spark: SparkSession, folder: str, pattern: str = "*.json", max_bytes: int | None = None
+) -> DataFrame:
+    """One row for each matching file below ``folder``: ``path``, ``landed_at``, ``feed`` and ``body``."""
+    return as_json_files(read_files(spark, folder, pattern, max_bytes))
 
 
 def _with_elements(files: DataFrame, paths: tuple[str, ...]) -> DataFrame:
@@ -101,10 +112,11 @@ def report_problems(opened: DataFrame, shown: int = 20) -> int:
 
 
 def listed_elements(opened: DataFrame) -> DataFrame:
-    """One row for each ``element`` of the opened files, with its 1-based ``position``."""
+    """One row for each ``element`` of the opened files, with its 1-based ``position`` in its file."""
     # A plain explode would make Spark test each list for emptiness first, and parse the file again to do so.
     listed = opened.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
-    return listed.where(F.isnotnull("position")).withColumn("position", F.col("position") + 1)
+    before = or_zero("elements_before").cast("int") if "elements_before" in opened.columns else F.lit(0)
+    return listed.where(F.isnotnull("position")).withColumn("position", before + F.col("position") + 1)
 
 
 def feed_records(opened: DataFrame) -> DataFrame:

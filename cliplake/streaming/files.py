@@ -1,18 +1,23 @@
 """File streams that feed a table store exactly once."""
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cliplake.session import scratch_scope
 from cliplake.sources.files import Folder
 from cliplake.sources.store import Change, ConcurrentChangeError, TableStore
+from cliplake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+_LOGGED_FILE = "path string, timestamp long, batchId long"
+
 
 def land(rows: DataFrame, landing: str, name: str) -> None:
     """Deliver rows as the Parquet folder ``<landing>/ready/<name>``.
@@ -34,6 +39,30 @@ def read_landed(spark: SparkSession, landing: str, schema: str, max_files: int |
     return spark.readStream.load(ready, "parquet", schema, recursiveFileLookup=True, **limit)
 
 
+def _progress(store: TableStore, name: str) -> Folder:
+    return Folder(store.spark, f"{store.folder.path}/stream_progress/{name}")
+
+
+def offered_files(store: TableStore, name: str, batch_id: int) -> DataFrame:
+    """The ``address`` of every file in a batch of a stream and the time it was ``modified``, from the saved progress.
+
+    A file of no bytes gives no row in the batch itself. Only the list that Spark keeps for each source names it.
+    """
+    progress, found = _progress(store, name), empty_table(store.spark, _LOGGED_FILE)
+
+    def last_entries(batch: int) -> dict[int, int]:
+        offsets = progress.read_text(f"offsets/{batch}").splitlines()[2:] if batch >= 0 else []
+        return {source: json.loads(line)["logOffset"] for source, line in enumerate(offsets) if line != "-"}
+
+    before = last_entries(batch_id - 1)
+    for source, last in last_entries(batch_id).items():
+        for entry in range(before.get(source, -1) + 1, last + 1):
+            listing = next(filter(progress.has, (f"sources/{source}/{entry}{ending}" for ending in ("", ".compact"))))
+            listed = store.spark.read.json(f"{progress.path}/{listing}", _LOGGED_FILE)
+            found = found.union(listed.where(F.col("batchId") == entry))
+    return found.select(F.col("path").alias("address"), F.timestamp_millis("timestamp").alias("modified"))
+
+
 def start(
     stream: DataFrame,
     store: TableStore,
@@ -56,7 +85,7 @@ def start(
                 log.info("batch %d of %s starts again: %s", batch_id, name, error)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{store.folder.path}/stream_progress/{name}"
+    progress = _progress(store, name).path
     return stream.writeStream.foreachBatch(handle_until_published).trigger(**trigger).start(checkpointLocation=progress)
 
 
