@@ -1,44 +1,103 @@
-"""The engagement-tier classifier: an approximate radial-kernel machine.
+"""The engagement-tier classifier: a radial-kernel support-vector machine of bounded rank.
 
-An exact kernel machine compares every pair of rows. Random Fourier features (Rahimi and Recht, 2007) map each row
-on its own to a space where inner products approximate the kernel, and a linear model is fitted there.
+An exact kernel machine compares every pair of rows. The Nyström method (Williams and Seeger, 2001) compares each row
+with a few landmark rows instead, which maps it to a space where inner products approximate the kernel. One machine per
+class is fitted there by the hinge loss, and a logistic model turns their margins into probabilities (Platt, 1999).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, SEED, balanced, feature_array, on_matrix
+from cliplake.models.descent import Descent
+from cliplake.models.inputs import (
+    MAX_TRAINING_ROWS,
+    NUMERIC_FEATURES,
+    SEED,
+    TrainingSet,
+    balanced,
+    feature_array,
+    on_matrix,
+)
 from cliplake.models.shelf import Model
 from cliplake.models.split import bounded_sample
+from cliplake.operators.ranking import top_per_key
 
 TIERS = ("low", "medium", "high", "viral")
 C = 2.0
-FOURIER_FEATURES = 256
+LANDMARKS = 256
+DESCENT = Descent(passes=16, batch_size=32, rate=0.05)
 NO_SPREAD = 1e-9
 
+# Directions in which the landmarks' kernel matrix is this flat come from equal landmarks, and are left out.
+_FLAT = 1e-8
+
 
 def _log_features(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.transform(feature_array(rows, features), lambda value: F.signum(value) * F.log1p(F.abs(value)))
 
 
-def _with_kernel_features(rows: DataFrame, settings: dict[str, Any]) -> DataFrame:
-    means, deviations, frequencies = (np.array(settings[name]) for name in ("means", "deviations", "frequencies"))
+def _kernel_times(settings: dict[str, Any], weights: np.ndarray, offsets: np.ndarray | float = 0.0) -> Callable:
+    """An affine function of the kernel between each row of log features and the landmarks."""
+    means, deviations, landmarks = (np.array(settings[name]) for name in ("means", "deviations", "landmarks"))
+    gamma = settings["hyperparameters"]["gamma"]
 
-    def waves(features: np.ndarray) -> np.ndarray:
+    def apply(features: np.ndarray) -> np.ndarray:
+        points = (features - means) / deviations
         # Unlike a BLAS product, einsum gives equal rows equal bits wherever they stand in a batch.
-        angles = np.einsum("ij,kj->ik", (features - means) / deviations, frequencies)
-        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(len(frequencies))
+        products = np.einsum("ij,kj->ik", points, landmarks)
+        distances = np.square(points).sum(axis=1, keepdims=True) - 2 * products + np.square(landmarks).sum(axis=1)
+        return np.einsum("ij,kj->ik", np.exp(-gamma * distances), weights) + offsets
+
+    return apply
+
+
+def _landmarks(training: TrainingSet, features: Column) -> np.ndarray:
+    """The features of equally many rows of each class, as far as it has them, chosen by a seeded hash."""
+    per_class, order = max(LANDMARKS // len(training.classes), 1), [F.xxhash64(F.lit(SEED), "video_id"), "video_id"]
+    chosen = top_per_key(training.rows.withColumn("point", features), ["label"], order, per_class)
+    return np.array(sorted(point for (point,) in chosen.select("point").collect()))
+
+
+def _fit_margins(training: TrainingSet, features: Column, settings: dict[str, Any]) -> dict[str, list]:
+    """For each class against the rest, the ``weights`` of the landmarks' kernel values and the ``intercepts``."""
+    landmarks = np.array(settings["landmarks"])
+    distances = np.square(landmarks[:, None] - landmarks).sum(axis=2)
+    strengths, directions = np.linalg.eigh(np.exp(-settings["hyperparameters"]["gamma"] * distances))
+    whitening = np.ascontiguousarray((directions[:, strengths > _FLAT] / np.sqrt(strengths[strengths > _FLAT])).T)
+    classes, penalty = len(training.classes), 1 / (C * training.size)
+
+    def hinge_loss(parameters: np.ndarray, examples: np.ndarray) -> tuple[float, np.ndarray]:
+        (labels, shares, points), machines = np.split(examples, [1, 2], axis=1), parameters.reshape(classes, -1)
+        signs, weights = np.where(labels == np.arange(classes), 1, -1), machines[:, :-1]
+        shortfalls = np.maximum(1 - signs * (points @ weights.T + machines[:, -1]), 0)
+        pulls = -signs * (shortfalls > 0) * shares / len(points)
+        loss = np.sum(shortfalls * shares) / len(points) + penalty * np.sum(weights**2) / 2
+        return loss, np.column_stack([pulls.T @ points + penalty * weights, pulls.sum(axis=0)]).ravel()
+
+    rows = training.rows.select("video_id", "label", "weight", features.alias("features"))
+    example = F.concat(F.array("label", "weight"), on_matrix(_kernel_times(settings, whitening), F.col("features")))
+    start = np.zeros(classes * (len(whitening) + 1))
+    *_, (_, fitted) = DESCENT.minimise(hinge_loss, start, rows, example, training.size)
+    machines = fitted.reshape(classes, -1)
+    return {"weights": (machines[:, :-1] @ whitening).tolist(), "intercepts": machines[:, -1].tolist()}
 
-    mapped = on_matrix(waves, _log_features(rows, settings["feature_columns"]))
-    return rows.withColumn("features", array_to_vector(mapped))
+
+def _margins(settings: dict[str, Any]) -> Callable:
+    return _kernel_times(settings, np.array(settings["weights"]), np.array(settings["intercepts"]))
+
+
+def _fit_calibration(training: TrainingSet, features: Column, settings: dict[str, Any]) -> list[list[float]]:
+    """For each class, how its log odds follow from all margins, and a constant."""
+    margins = training.rows.withColumn("features", array_to_vector(on_matrix(_margins(settings), features)))
+    fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=1 / training.size).fit(margins)
+    return np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()]).tolist()
 
 
 class TierModel(Model):
@@ -53,35 +112,46 @@ class TierModel(Model):
         Counts such as followers span many orders of magnitude, so features are standardised on a log scale.
         """
         rows = bounded_sample(rows, "label_engagement_tier", max_rows)
-        training = balanced(rows, "label_engagement_tier")
-        moments = Summarizer.metrics("mean", "std").summary(array_to_vector(_log_features(rows, features)))
-        means, deviations = (vector.toArray().tolist() for vector in rows.agg(moments).first()[0])
+        training, logs = balanced(rows, "label_engagement_tier"), _log_features(rows, features)
+        moments = Summarizer.metrics("mean", "std").summary(array_to_vector(logs))
+        means, spreads = (vector.toArray() for vector in rows.agg(moments).first()[0])
+        deviations = np.where(spreads > NO_SPREAD, spreads, 1.0)
         # A constant feature adds nothing to any distance, so it must not widen the kernel.
-        gamma = 1 / max(sum(deviation > NO_SPREAD for deviation in deviations), 1)
-        frequencies = np.random.default_rng(SEED).normal(0, np.sqrt(2 * gamma), (FOURIER_FEATURES // 2, len(features)))
+        gamma = 1 / max(np.count_nonzero(spreads > NO_SPREAD), 1)
         settings = {
             "model_type": "svm",
-            "hyperparameters": {"C": C, "gamma": gamma, "fourier_features": FOURIER_FEATURES, "loss": "logistic"},
+            "hyperparameters": {"C": C, "kernel": "rbf", "gamma": gamma, "landmarks": LANDMARKS, "loss": "hinge"},
             "feature_columns": list(features),
             "training_data_size": training.size,
             "classes": training.classes,
-            "means": means,
-            "deviations": [deviation if deviation > NO_SPREAD else 1.0 for deviation in deviations],
-            "frequencies": frequencies.tolist(),
+            "means": means.tolist(),
+            "deviations": deviations.tolist(),
+            "landmarks": ((_landmarks(training, logs) - means) / deviations).tolist(),
         }
-        linear = LogisticRegression(
-            family="multinomial", weightCol="weight", regParam=1 / (C * training.size), standardization=False
-        )
-        return cls(settings, PipelineModel([linear.fit(_with_kernel_features(training.rows, settings))]))
+        if len(training.classes) == 1:
+            flat = {"weights": [[0.0] * len(settings["landmarks"])], "intercepts": [1.0], "calibration": [[0.0, 0.0]]}
+            return cls(settings | flat)
+        settings |= _fit_margins(training, logs, settings)
+        return cls(settings | {"calibration": _fit_calibration(training, logs, settings)})
+
+    def margins(self, rows: DataFrame) -> Column:
+        """Each class's margin against the rest, in the order of the ``classes`` setting."""
+        return on_matrix(_margins(self.settings), _log_features(rows, self.settings["feature_columns"]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``engagement_tier``, its ``engagement_confidence`` and ``p_<tier>``, which is 0 for an unseen tier."""
-        classes = self.settings["classes"]
-        shares = F.transform(vector_to_array(F.col("probability")), lambda share: F.round(share, 6))
-        scored = self.pipeline.transform(_with_kernel_features(rows, self.settings)).withColumn("shares", shares)
+        classes, calibration = self.settings["classes"], np.array(self.settings["calibration"])
+        margins = _margins(self.settings)
+
+        def probabilities(features: np.ndarray) -> np.ndarray:
+            log_odds = np.einsum("ij,kj->ik", margins(features), calibration[:, :-1]) + calibration[:, -1]
+            odds = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
+            return np.round(odds / odds.sum(axis=1, keepdims=True), 6)
+
+        shares = on_matrix(probabilities, _log_features(rows, self.settings["feature_columns"]))
         largest = F.array_max("shares")
         by_tier = {tier: F.get("shares", index) for index, tier in enumerate(classes)}
-        return scored.select(
+        return rows.withColumn("shares", shares).select(
             *rows.columns,
             F.element_at(F.lit(classes), F.array_position("shares", largest).cast("int")).alias("engagement_tier"),
             largest.alias("engagement_confidence"),

@@ -2,10 +2,11 @@
 
 An export is plain Parquet or CSV directly in the given folder. A new one replaces an export that the same
 application made there, and only once it is complete. The library removes nothing that it did not make, so a folder
-that holds any other file is refused: clear it first, or export to a new one.
+that holds any other file is refused. A scheduled job therefore exports to a :func:`dated_folder` below its fixed path,
+and its readers ask for the :func:`newest_export` there.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,20 @@ class EmptyExportError(ValueError):
     """No row qualified for an export that would be useless when empty."""
 
 
+def dated_folder(root: str) -> str:
+    """A new subfolder for one export, named by the current time in UTC so that later ones sort last."""
+    return f"{root.rstrip('/')}/exported={datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}"
+
+
+def newest_export(spark: SparkSession, root: str) -> str:
+    """The last :func:`dated_folder` whose export is complete. One that failed or is still running is passed over."""
+    folder = Folder(spark, root)
+    for name in reversed(folder.names()):
+        if name.startswith("exported=") and folder.has(f"{name}/_SUCCESS"):
+            return f"{folder.path}/{name}"
+    raise FileNotFoundError(f"{folder.path} holds no complete export")
+
+
 def _export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
     folder = Folder(rows.sparkSession, path)
     earlier = set(folder.names())

@@ -10,14 +10,22 @@ from datetime import date, datetime
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cliplake.models.category import CategoryModel
 from cliplake.models.clusters import ClusterModel
+from cliplake.models.descent import Descent
 from cliplake.models.evaluation import class_report, manifest_metrics
-from cliplake.models.forecaster import Forecaster
-from cliplake.models.inputs import MAX_TRAINING_ROWS, NUMERIC_FEATURES, feature_names, model_inputs, spread_for_models
+from cliplake.models.forecaster import LAST_VALUE, LINEAR, RECURRENT, Forecaster
+from cliplake.models.inputs import (
+    MAX_TRAINING_ROWS,
+    NUMERIC_FEATURES,
+    feature_names,
+    model_inputs,
+    spread_for_models,
+    tasks_for,
+)
 from cliplake.models.shelf import ModelShelf
 from cliplake.models.split import stratified_split
 from cliplake.models.tier import TIERS, TierModel
@@ -117,12 +125,24 @@ def train_category_from_export(
 
 
 def train_forecaster(daily_totals: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION) -> Forecaster:
-    """Fit the forecaster on all history, publish it and return the reloaded copy."""
-    model = shelf.save(Forecaster.fit(series.training_windows(daily_totals)))
+    """Fit the forecaster on all history, publish it and return the reloaded copy.
+
+    It is the linear one, unless the version's current forecaster is recurrent, as after :func:`select_forecaster`.
+    """
+    is_recurrent = (shelf.entry(Forecaster, version) or {}).get("model_type") == RECURRENT
+    fit = Forecaster.fit_recurrent if is_recurrent else Forecaster.fit
+    model = shelf.save(fit(series.training_windows(daily_totals)))
     shelf.publish(model, version, {})
     return model
 
 
+def _windows_around(daily_totals: DataFrame, test_from: date) -> tuple[DataFrame, Column, Column, Row]:
+    """All windows, the tests for those whose targets lie before that day and from it on, and the two counts."""
+    windows = series.sliding_windows(materialize(series.training_series(daily_totals), "series"))
+    is_train, is_test = F.col("last_target_date") < test_from, F.col("first_target_date") >= test_from
+    return windows, is_train, is_test, windows.agg(F.count_if(is_train), F.count_if(is_test)).first()
+
+
 def backtest_forecaster(
     daily_totals: DataFrame, shelf: ModelShelf, test_from: date, version: str = DEFAULT_VERSION
 ) -> DataFrame:
@@ -130,9 +150,7 @@ def backtest_forecaster(
 
     Returns a row per metric and horizon. Without windows on both sides nothing is fitted and the errors are null.
     """
-    windows = series.sliding_windows(materialize(series.training_series(daily_totals), "series"))
-    is_train, is_test = F.col("last_target_date") < test_from, F.col("first_target_date") >= test_from
-    counts = windows.agg(F.count_if(is_train), F.count_if(is_test)).first()
+    windows, is_train, is_test, counts = _windows_around(daily_totals, test_from)
     errors = dict.fromkeys(product(series.METRICS, range(1, series.TARGET_DAYS + 1)), (None, None))
     if all(counts):
         model = shelf.save(Forecaster.fit(windows.where(is_train)))
@@ -146,6 +164,42 @@ def backtest_forecaster(
     )
 
 
+def select_forecaster(
+    daily_totals: DataFrame,
+    shelf: ModelShelf,
+    test_from: date,
+    version: str = DEFAULT_VERSION,
+    descent: Descent = Descent(),
+) -> DataFrame:
+    """Fit and save the recurrent and the linear forecaster, and publish the best of them and "no change".
+
+    They learn from the targets before ``test_from`` and are judged on those from that day on; a tie goes to the first
+    name. The manifest lists every candidate with its errors and its artifact. Returns a row per candidate. Without
+    windows on both sides nothing is fitted or selected.
+    """
+    windows, is_train, is_test, counts = _windows_around(daily_totals, test_from)
+    errors, best = dict.fromkeys((RECURRENT, LINEAR, LAST_VALUE), (None, None)), None
+    if all(counts):
+        train = windows.where(is_train)
+        fitted = Forecaster.fit_recurrent(train, descent), Forecaster.fit(train), Forecaster.last_value()
+        saved = {model.settings["model_type"]: shelf.save(model) for model in fitted}
+        judged = windows.where(is_train | is_test)
+        judged = judged.repartition(tasks_for(shelf.spark, sum(counts)), "influencer_id", "window_no")
+        judged = judged.withColumns({kind: model.squared_error() for kind, model in saved.items()})
+        on_train, on_test = sorted(judged.groupBy(is_test).avg(*saved).collect())
+        errors = dict(zip(saved, zip(on_train[1:], on_test[1:], strict=True), strict=True))
+        best = min(errors, key=lambda kind: (errors[kind][1], kind))
+        metrics = {kind: dict(zip(("train_mse", "test_mse"), errors[kind], strict=True)) for kind in saved}
+        listed = [{"model_type": kind, "artifact_path": saved[kind].artifact_path, **metrics[kind]} for kind in saved]
+        shelf.publish(saved[best], version, metrics[best], candidates=listed)
+    return small_table(
+        shelf.spark,
+        [(kind, *counts, *error, kind == best) for kind, error in errors.items()],
+        """model_type string, train_windows bigint, test_windows bigint, train_mse double, test_mse double,
+        selected boolean""",
+    )
+
+
 def train_video_models(
     inputs: DataFrame, shelf: ModelShelf, version: str = DEFAULT_VERSION, max_rows: int = MAX_TRAINING_ROWS
 ) -> None:

@@ -12,11 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cliplake import cli
 from cliplake.models import summarizer
 from cliplake.operators import digests, keywords, lexicon
 from cliplake.plans import exports, tagging
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.queries import content
+from cliplake.sources import files
 from cliplake.sources.tables import TableFolder
 from tests.support import LEXICON, creator, data_dir, table, values, video, write_tables
 
@@ -52,6 +54,18 @@ def test_a_lexicon_may_have_any_number_of_categories(spark):
     assert values(lexicon.Lexicon(entries).tag(rows, "video_id"), "category", "score") == [("c1199", 3)]
 
 
+def test_keywords_are_joined_and_never_enter_the_plan(spark, no_broadcast, capsys):
+    entries = spark.range(20_000).selectExpr("'w' || id AS keyword", "'c' || id % 5 AS category", "1 AS priority")
+    rows = spark.range(3000).selectExpr("id", "'w0 w' || id AS title_full", "'' AS title_brief", "'w0' AS hashtag_text")
+    tagged = lexicon.Lexicon(entries).tag(rows, "id")
+    tagged.explain("extended")
+    assert "w1" not in capsys.readouterr().out
+    assert values(tagged.groupBy("category", "score").count(), "category", "score", "count") == [
+        ("c0", 3.5, 2400),
+        ("c0", 5, 600),
+    ]
+
+
 def test_keywords(spark):
     briefs = ["Ölçek with_zebra re-zebra abc", "ZEBRA ölçek this слово apple", None]
     videos = table(spark, "videos", *(video(str(n), title_brief=brief) for n, brief in enumerate(briefs)))
@@ -110,6 +124,22 @@ def test_a_feature_export_is_plain_parquet_and_never_removes_the_files_of_others
     assert (folder / "notes.txt").exists()
 
 
+def test_every_application_can_export_below_the_same_path(spark, warehouse, tmp_path, monkeypatch):
+    root = tmp_path / "exports"
+    command = ["export-features", "--warehouse", warehouse.folder.path, "--as-of", "2026-05-24", "--output", str(root)]
+    with pytest.raises(FileNotFoundError):
+        exports.newest_export(spark, str(root))
+    assert cli.main([*command, "--dated"]) == 0
+    monkeypatch.setattr(files, "_OWN_PATHS", set())
+    with warehouse.change() as change:
+        change.replace("videos", change["videos"].where("video_id = 'tagged'"))
+    assert cli.main([*command, "--dated"]) == 0
+    assert [pq.read_table(export).num_rows for export in sorted(root.iterdir())] == [3, 1]
+
+    (root / "exported=9999-unfinished").mkdir()
+    assert values(spark.read.parquet(exports.newest_export(spark, str(root))), "video_id") == ["tagged"]
+
+
 def described(spark, titles, name="Dr. . Who"):
     schema = f"""{TEXTS}, influencer_id bigint, influencer_display_name string, published_at timestamp_ntz,
         views_num bigint, engagement_rate_num decimal(6,4)"""

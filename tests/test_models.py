@@ -74,6 +74,12 @@ def test_training_rows_are_bounded_but_every_row_is_scored(spark):
     assert model.score(rows).where("viral_prediction = label_is_viral").count() == 1000
 
 
+def test_a_bounded_sample_keeps_every_class(spark):
+    label = "CASE WHEN id < 4 THEN 'tiny' WHEN id < 204 THEN 'rare' ELSE 'common' END AS label"
+    rows = spark.range(10_204).selectExpr("string(id) AS video_id", label)
+    assert Counter(values(bounded_sample(rows, "label", 1000), "label")) == {"tiny": 4, "rare": 83, "common": 913}
+
+
 def test_any_number_of_classes_can_be_weighted(spark):
     assert len(inputs.balanced(spark.range(150).selectExpr("id", "string(id) AS video_id"), "id").classes) == 150
 
@@ -135,6 +141,14 @@ def test_the_tier_model_is_not_linear_and_gives_unseen_tiers_nothing(spark):
     assert scored.where("engagement_tier = label_engagement_tier AND p_medium + p_viral = 0").count() == 200
 
 
+def test_the_tier_model_pushes_rows_past_the_margin_and_little_further(spark):
+    label = "if(id % 3 = 1, 'high', 'low') AS label_engagement_tier"
+    rows = spark.range(300).selectExpr("string(id) AS video_id", "id % 3 AS x", label)
+    margins = rows.select("x", TierModel.fit(rows, ["x"]).margins(rows).alias("margins")).distinct()
+    on_own_side = np.multiply([own for _, own in values(margins, "x", "margins")], [[-1, 1], [1, -1], [-1, 1]])
+    assert 1 <= on_own_side.min() and on_own_side.max() < 2
+
+
 def test_a_single_class_can_be_learned(spark):
     rows = spark.range(5).selectExpr("string(id) AS video_id", "0 AS label_is_viral", "'low' AS label_engagement_tier")
     assert set(values(ViralModel.fit(rows).score(rows), "viral_probability")) == {0}
