@@ -51,40 +51,44 @@ FROM (
 WHERE model_name IS NOT NULL
 WINDOW history AS (PARTITION BY model_name ORDER BY deployed_at, path, "position")"""
 
-SHEET_ROWS = f"""
-SELECT path, sheet, list_transform(grid[1], lambda title: {trim("title")}) AS titles,
-    generate_subscripts(grid[2:], 1)::INT AS row_no, unnest(grid[2:]) AS cells
-FROM (
-    SELECT path, s.name AS sheet, s.cells AS grid
+
+def sheet_rows(workbooks: str) -> str:
+    return f"""
+    SELECT path, sheet, list_transform(grid[1], lambda title: {trim("title")}) AS titles,
+        generate_subscripts(grid[2:], 1)::INT AS row_no, unnest(grid[2:]) AS cells
     FROM (
-        SELECT path, unnest(sheets) AS s, generate_subscripts(sheets, 1) AS n
-        FROM landed_files WHERE kind = 'workbook')
-    QUALIFY row_number() OVER (PARTITION BY path, s.name ORDER BY n) = 1)"""
+        SELECT path, s.name AS sheet, s.cells AS grid
+        FROM (SELECT path, unnest(sheets) AS s, generate_subscripts(sheets, 1) AS n FROM {workbooks})
+        QUALIFY row_number() OVER (PARTITION BY path, s.name ORDER BY n) = 1)"""
+
+
+SHEET_ROWS = sheet_rows("landed_files WHERE kind = 'workbook'")
 
 
-def _cell(name: str) -> str:
+def cell(name: str) -> str:
     value = f"cells[list_position(titles, '{name}')]"
     return f"if({value} IN ('', 'nan', 'NaT', 'None'), NULL, {value})"
 
 
-def _cells(data_type: str, *names: str) -> str:
-    typed = (_cell(name) if data_type == "VARCHAR" else number(trim(_cell(name))) for name in names)
+def typed_cells(data_type: str, *names: str) -> str:
+    typed = (cell(name) if data_type == "VARCHAR" else number(trim(cell(name))) for name in names)
     return ", ".join(f"TRY_CAST({value} AS {data_type}) AS {name}" for value, name in zip(typed, names, strict=True))
 
 
 CONFORM_WORKBOOK_VIDEOS = f"""
-SELECT path, if(sheet = 'video_library', 'library', 'shop') AS data_source, row_no, {_cells("VARCHAR", "video_id")},
-    {_cells("BIGINT", "influencer_id")}, {_cells("VARCHAR", "title_full")},
-    {_cells("BIGINT", "duration_seconds", "views_num", "likes_num")}, {_cells(RATE, "engagement_rate_num")},
-    {_cells(MONEY, "total_gmv_amt_usd")}, if(lower({_cell("is_promote")}) IN ('1', 'true'), 1, 0) AS is_promote,
-    try_strptime({_cell("published_at")}, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S']) AS published_at
+SELECT path, if(sheet = 'video_library', 'library', 'shop') AS data_source, row_no,
+    {typed_cells("VARCHAR", "video_id")}, {typed_cells("BIGINT", "influencer_id")},
+    {typed_cells("VARCHAR", "title_full")},
+    {typed_cells("BIGINT", "duration_seconds", "views_num", "likes_num")}, {typed_cells(RATE, "engagement_rate_num")},
+    {typed_cells(MONEY, "total_gmv_amt_usd")}, if(lower({cell("is_promote")}) IN ('1', 'true'), 1, 0) AS is_promote,
+    try_strptime({cell("published_at")}, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S']) AS published_at
 FROM ({SHEET_ROWS}) WHERE sheet IN ('video_library', 'video_selling')"""
 
 CONFORM_WORKBOOK_HASHTAGS = f"""
-SELECT path, row_no, {_cells("VARCHAR", "tag_id", "tag_title", "tag_title_brief")}, {_cell("region_id")} AS region_code,
-    {_cells("VARCHAR", "region_name")},
-    {_cells("BIGINT", "video_count_num", "views_count_num", "likes_count_num")},
-    {_cells("BIGINT", "comments_count_num", "shares_count_num", "favorites_count_num")}
+SELECT path, row_no, {typed_cells("VARCHAR", "tag_id", "tag_title", "tag_title_brief")},
+    {cell("region_id")} AS region_code, {typed_cells("VARCHAR", "region_name")},
+    {typed_cells("BIGINT", "video_count_num", "views_count_num", "likes_count_num")},
+    {typed_cells("BIGINT", "comments_count_num", "shares_count_num", "favorites_count_num")}
 FROM ({SHEET_ROWS}) WHERE sheet = 'hashtags'"""
 
 _QUOTED = """(''[^'']*''|"[^"]*")"""
@@ -97,4 +101,4 @@ FROM (
         WHEN regexp_full_match(cell, '\[\s*({_QUOTED}(\s*,\s*{_QUOTED})*)?\s*\]\s*')
             THEN list_transform(regexp_extract_all(cell, '{_QUOTED}'), lambda item: item[2:-2])
         ELSE [] END AS items
-    FROM (SELECT *, {_cell("extracted_hashtags")} AS cell FROM ({SHEET_ROWS}) WHERE sheet = 'video_library'))"""
+    FROM (SELECT *, {cell("extracted_hashtags")} AS cell FROM ({SHEET_ROWS}) WHERE sheet = 'video_library'))"""

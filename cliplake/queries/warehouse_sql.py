@@ -1,5 +1,7 @@
 """The queries of :mod:`cliplake.queries.warehouse`, restated for DuckDB."""
 
+from typing import NamedTuple
+
 from cliplake.queries.common_sql import (
     LATEST,
     MONEY,
@@ -26,15 +28,39 @@ FROM (
 GROUP BY video_id"""
 
 
-def _merged(stored: str, source: str, keys: str, order: str, columns: str) -> str:
-    """Line stored rows up before source rows. A column marked ``!`` takes its key's last value, others the first."""
-    ends = {name.rstrip("!"): "last" if name.endswith("!") else "first" for name in columns.split()}
-    chosen = ", ".join(f"{end}({name} ORDER BY is_new, {order}) AS {name}" for name, end in ends.items())
-    return f"""
-    SELECT {keys}, {chosen},
-        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END AS change
-    FROM (SELECT false AS is_new, * FROM ({stored}) UNION ALL BY NAME SELECT true AS is_new, * FROM ({source}))
-    GROUP BY {keys}"""
+class _Merge(NamedTuple):
+    """Stored rows lined up before source rows. A column marked ``!`` takes its key's last value, others the first."""
+
+    stored: str
+    source: str
+    keys: str
+    order: str
+    columns: str
+
+    def _lined_up(self) -> str:
+        return f"""SELECT false AS is_new, * FROM ({self.stored})
+        UNION ALL BY NAME SELECT true AS is_new, * FROM ({self.source})"""
+
+    def result(self) -> str:
+        ends = {name.rstrip("!"): "last" if name.endswith("!") else "first" for name in self.columns.split()}
+        chosen = ", ".join(f"{end}({name} ORDER BY is_new, {self.order}) AS {name}" for name, end in ends.items())
+        change = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'unchanged' END"
+        return f"SELECT {self.keys}, {chosen}, {change} AS change FROM ({self._lined_up()}) GROUP BY {self.keys}"
+
+    def changes(self, table: str, **derived: str) -> str:
+        """The last row of each key and run, if it is the key's first or differs from the one before."""
+        compared = {name[:-1]: name[:-1] for name in self.columns.split() if name.endswith("!")} | derived
+        test = "if(({1}) IS DISTINCT FROM lag({1}) OVER runs, '{0}', NULL)"
+        tests = (test.format(*column) for column in compared.items())
+        row_key, sub_key, *_ = *self.keys.split(", "), "''"
+        return f"""
+        SELECT run_at, '{table}' AS table_name, {row_key}::VARCHAR AS row_key, {sub_key} AS sub_key,
+            if(row_number() OVER runs = 1, 'inserted', 'updated') AS change,
+            list_sort(list_filter([{", ".join(tests)}], lambda name: name IS NOT NULL)) AS differing
+        FROM (
+            FROM ({self._lined_up()})
+            QUALIFY row_number() OVER (PARTITION BY {self.keys}, run_at ORDER BY ({self.order}) DESC) = 1)
+        WINDOW runs AS (PARTITION BY {self.keys} ORDER BY run_at NULLS FIRST)"""
 
 
 MERGE_REGIONS = f"""
@@ -54,7 +80,7 @@ SELECT run_at, data_source, arrival_id, influencer_id, v.follower_count_num, v.s
 FROM ({LOADED_VIDEOS}) v LEFT JOIN creators c USING (influencer_id)
 LEFT JOIN ({MERGE_REGIONS}) ON region_key = lower(v.region_code) AND first_run_at <= run_at"""
 
-_CREATORS = _merged(
+_CREATORS = _Merge(
     "SELECT * FROM creators",
     _CREATOR_SOURCE,
     "influencer_id",
@@ -62,13 +88,14 @@ _CREATORS = _merged(
     "unique_id display_name! avatar_url! follower_count_num! sales_flag! region_id",
 )
 
+_FOLLOWER_TIER = tiers("follower_count_num", "NULL", mega=10**6, macro=10**5, mid=10**4, micro=10**3, nano=1)
+
 MERGE_CREATORS = f"""
-SELECT influencer_id, unique_id, display_name, avatar_url, follower_count_num,
-    {tiers("follower_count_num", "NULL", mega=10**6, macro=10**5, mid=10**4, micro=10**3, nano=1)} AS follower_tier,
+SELECT influencer_id, unique_id, display_name, avatar_url, follower_count_num, {_FOLLOWER_TIER} AS follower_tier,
     sales_flag, region_id, change
-FROM ({_CREATORS})"""
+FROM ({_CREATORS.result()})"""
 
-MERGE_VIDEOS = _merged(
+_VIDEOS = _Merge(
     "SELECT * FROM videos",
     f"""SELECT * REPLACE (left(coalesce(nullif(title_brief, ''), title_full), 255) AS title_brief)
     FROM ({LOADED_VIDEOS})""",
@@ -78,7 +105,9 @@ MERGE_VIDEOS = _merged(
     is_promote! is_latest! is_delete published_at""",
 )
 
-_HASHTAGS = _merged(
+MERGE_VIDEOS = _VIDEOS.result()
+
+_HASHTAGS = _Merge(
     "SELECT * FROM hashtags",
     f"""SELECT * REPLACE (left(coalesce(nullif(tag_title_brief, ''), tag_title), 100) AS tag_title_brief),
         if({filled("region_code")}, lower(region_code), NULL) AS region_id FROM ({LOADED_HASHTAGS})""",
@@ -88,13 +117,14 @@ _HASHTAGS = _merged(
     shares_count_num favorites_count_num""",
 )
 
+_MEAN_VIEWS = "if(video_count_num > 0, coalesce(views_count_num, 0) / video_count_num, 0)"
+
 MERGE_HASHTAGS = f"""
-SELECT * EXCLUDE (change),
-    if(video_count_num > 0, coalesce(views_count_num, 0) / video_count_num, 0) AS avg_views_per_video,
+SELECT * EXCLUDE (change), {_MEAN_VIEWS} AS avg_views_per_video,
     {competition("video_count_num")} AS competition_level, change
-FROM ({_HASHTAGS})"""
+FROM ({_HASHTAGS.result()})"""
 
-_PRODUCTS = _merged(
+_PRODUCTS = _Merge(
     "SELECT '' AS product_id LIMIT 0",
     f"SELECT *, run_at AS last_fetched_at FROM ({PRODUCT_ITEMS})",
     "product_id",
@@ -103,9 +133,9 @@ _PRODUCTS = _merged(
     total_sale_cnt_num! total_gmv_amt_local! total_gmv_amt_usd! last_fetched_at!""",
 )
 
-MERGE_PRODUCTS = f"SELECT * EXCLUDE (change) FROM ({_PRODUCTS})"
+MERGE_PRODUCTS = f"SELECT * EXCLUDE (change) FROM ({_PRODUCTS.result()})"
 
-MERGE_VIDEO_PRODUCTS = _merged(
+_VIDEO_PRODUCTS = _Merge(
     """SELECT video_id, product_id, min(n)::INT AS position_in_video
     FROM (SELECT video_id, unnest(product_ids) AS product_id, generate_subscripts(product_ids, 1) AS n FROM videos)
     WHERE product_id IS NOT NULL GROUP BY video_id, product_id""",
@@ -116,6 +146,8 @@ MERGE_VIDEO_PRODUCTS = _merged(
     "position_in_video video_sale_cnt_num! video_gmv_amt_usd! video_gmv_amt_local",
 )
 
+MERGE_VIDEO_PRODUCTS = _VIDEO_PRODUCTS.result()
+
 
 def _record_tags(*, hashtags: bool, fallback: str = "NULL") -> str:
     return f"""
@@ -125,7 +157,7 @@ def _record_tags(*, hashtags: bool, fallback: str = "NULL") -> str:
     FROM ({classified_records("feed_selling", hashtags=False, fallback=fallback)})"""
 
 
-MERGE_CATEGORIES = _merged(
+_CATEGORIES = _Merge(
     "SELECT video_id, core_category, tagging_method FROM videos WHERE core_category IS NOT NULL",
     f"""SELECT *, 'rule_based' AS tagging_method, 'v1.0' AS model_version
     FROM ({GATED_VIDEOS}) JOIN ({_record_tags(hashtags=True)}) USING (data_source, arrival_id)
@@ -135,6 +167,21 @@ MERGE_CATEGORIES = _merged(
     "core_category! confidence_score! tagging_method! model_version!",
 )
 
+MERGE_CATEGORIES = _CATEGORIES.result()
+
+_CHANGES = (
+    _CREATORS.changes("creators", follower_tier=_FOLLOWER_TIER),
+    _VIDEOS.changes("videos"),
+    _HASHTAGS.changes("hashtags", avg_views_per_video=_MEAN_VIEWS, competition_level=competition("video_count_num")),
+    _PRODUCTS.changes("products"),
+    _VIDEO_PRODUCTS.changes("video_products"),
+    _CATEGORIES.changes("categories"),
+)
+
+LOAD_CHANGES = f"""
+SELECT * EXCLUDE (differing), if(change = 'inserted', [], differing) AS changed_columns
+FROM ({" UNION ALL ".join(_CHANGES)}) WHERE run_at IS NOT NULL AND (change = 'inserted' OR len(differing) > 0)"""
+
 APPEND_SNAPSHOTS = f"""
 WITH staged AS (SELECT * FROM ({STAGED_VIDEOS}) WHERE {filled("video_id")}),
 firsts AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cliplake import schemas
 from cliplake.operators import audit, merges
-from cliplake.plans import buckets, changes, ingestion, views
+from cliplake.plans import buckets, changes, collection, ingestion, views
 from cliplake.plans.buckets import Buckets
 from cliplake.plans.warehouse import create_warehouse, lay_out
 from cliplake.queries import warehouse as reports
@@ -196,7 +196,11 @@ def changes_by_comparing_whole_tables(folder):
                 before[name] = after
 
 
-def test_the_log_equals_a_comparison_of_whole_tables_after_every_run(spark):
-    folder = data_dir("sf0.01")
-    log = reports.load_changes(spark, folder)
+def test_the_log_equals_a_comparison_of_whole_tables_after_every_run(spark, store):
+    folder = data_dir("sf0.001")
+    tables = TableFolder(spark, folder)
+    warehouse, raw = changes.keep_change_log(create_warehouse(store, tables)), collection.raw_feeds(tables)
+    for run_at in (FIRST, None):
+        assert ingestion.ingest(warehouse, raw, run_at)
+    log = warehouse["change_log"]
     assert values(log, *log.columns) == sorted(changes_by_comparing_whole_tables(folder))
