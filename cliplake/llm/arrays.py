@@ -64,17 +64,45 @@ def look_up(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, places[found]
 
 
+def look_up_hashes(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`look_up` for 64-bit hashes. They are spread evenly, so their leading bits all but give their place."""
+    bits, padded = len(ordered).bit_length() + 1, np.append(ordered, ~np.uint64(0))
+    firsts = offsets_of(np.bincount((ordered >> 64 - bits).view(np.int64), minlength=2**bits))
+    places = firsts[(wanted >> 64 - bits).view(np.int64)]
+    behind = np.flatnonzero(padded[places] < wanted)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[padded[places[behind]] < wanted[behind]]
+    found = np.flatnonzero((padded[places] == wanted) & (places < len(ordered)))
+    return found, places[found]
+
+
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers, several times as fast: each index rides in the low bits."""
+    index_bits, spare_bits = len(values).bit_length(), 64 - int(values.max(initial=1)).bit_length()
+    keys = values.astype(np.uint64) << spare_bits >> index_bits << index_bits
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    order = (keys & 2**index_bits - 1).view(np.int64)
+    if index_bits <= spare_bits:
+        return order
+    nearly_sorted = values[order]
+    return order if (nearly_sorted[1:] >= nearly_sorted[:-1]).all() else order[np.argsort(nearly_sorted, kind="stable")]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ones of some non-negative integers, and the place of every value among them."""
+    order, places = sorting_order(values), np.empty(len(values), np.int64)
+    bounds = runs(values[order])
+    places[order] = owners(bounds)
+    return values[order[bounds[:-1]]], places
+
+
 def occurrence_numbers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For every hash, how often it came earlier in its own row."""
     keys = hashes + owners(offsets, np.uint64) * GOLDEN
-    order = np.argsort(keys)
-    bounds = runs(keys[order])
-    sizes = np.diff(bounds)
-    starts, sizes = bounds[:-1][sizes > 1], sizes[sizes > 1]
-    # The fast sort is not stable, so the places of each repeated key are put in order afterwards.
-    repeated = np.sort(np.repeat(starts, sizes) * len(keys) + order[ranges(starts, sizes)]) % max(len(keys), 1)
-    numbers = np.zeros(len(keys), np.uint64)
-    numbers[repeated] = ranges(0, sizes)
+    order, numbers = sorting_order(keys), np.empty(len(keys), np.uint64)
+    numbers[order] = ranges(0, np.diff(runs(keys[order])))
     return numbers
 
 

@@ -36,6 +36,19 @@ def test_occurrences_are_numbered_in_text_order(rows):
     assert numbers.tolist() == [row[:place].count(value) for row in rows for place, value in enumerate(row)]
 
 
+NUMBERS = st.lists(st.sampled_from([0, 2**40, 2**63, 2**64 - 8]).flatmap(lambda base: st.integers(base, base + 7)))
+
+
+@given(NUMBERS, NUMBERS)
+@settings(deadline=None)
+def test_fast_sorting_and_searching_equal_those_of_numpy(numbers, others):
+    numbers, others = np.array(numbers, np.uint64), np.array(others, np.uint64)
+    assert arrays.sorting_order(numbers).tolist() == np.argsort(numbers, kind="stable").tolist()
+    distinct, places = arrays.numbered(numbers)
+    assert distinct.tolist() == sorted(set(numbers.tolist())) and (distinct[places] == numbers).all()
+    assert np.array_equal(arrays.look_up_hashes(distinct, others), arrays.look_up(distinct, others))
+
+
 def test_slices_cover_a_column_and_isolate_what_is_too_long():
     column = pa.array(["ab", None, "cd", "x" * 9, "e"])
     assert list(arrays.slices(column, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
