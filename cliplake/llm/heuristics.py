@@ -1,6 +1,7 @@
 """Rules of thumb about text quality, and the hashed features from which a scorer learns to generalise them.
 
-The rules use no word lists, so they suit any language that puts spaces between words.
+The rules use no word lists, so they suit any language. In scripts without spaces each character counts as a word, and
+the rules about the lengths of words abstain.
 """
 
 from math import inf
@@ -19,6 +20,7 @@ from cliplake.llm.texts import (
     character_kinds,
     code_points,
     shingles,
+    spaced,
     split_words,
 )
 
@@ -32,7 +34,7 @@ class Profile:
     """What is known about every word of some texts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = split_words(texts)
+        words = split_words(spaced(texts))
         self.hashes, self.offsets, self.sizes = words.hashes, words.offsets, np.diff(words.offsets)
 
         kinds, wide = character_kinds().take(words.utf8), np.flatnonzero(words.utf8 >= 0x80)
@@ -42,6 +44,7 @@ class Profile:
         self.kinds = np.bitwise_or.reduceat(kinds, words.starts)
         continued = np.searchsorted(words.starts, wide[~leads]) - 1
         self.lengths = words.lengths - np.bincount(continued, minlength=len(words.starts))
+        self.characters = (self.lengths == 1) & (words.lengths >= 3) & (self.kinds & (LETTER | MARK) > 0)
 
         self.stutters = (self.hashes == np.roll(self.hashes, 1)) & (ranges(0, self.sizes) > 0)
         triples, triple_offsets = shingles(self.hashes, self.offsets, 3)
@@ -49,7 +52,7 @@ class Profile:
         self.echoes[ranges(self.offsets[:-1], np.diff(triple_offsets))] = occurrence_numbers(triples, triple_offsets)
 
     def measures(self) -> dict[str, np.ndarray]:
-        """Per text, means over its words."""
+        """Per text, means over its words. Those of their lengths are NaN where most words are lone characters."""
         plain = (self.kinds & ~np.uint8(LETTER | MARK)) == 0
         per_word = {
             "word_length": self.lengths,
@@ -62,12 +65,16 @@ class Profile:
             "stutters": self.stutters,
             "repeated_triples": self.echoes,
         }
-        return {name: row_sums(values, self.offsets) / np.maximum(self.sizes, 1) for name, values in per_word.items()}
+        means = {name: row_sums(values, self.offsets) / np.maximum(self.sizes, 1) for name, values in per_word.items()}
+        is_unspaced = 2 * row_sums(self.characters, self.offsets) > self.sizes
+        means["word_length"][is_unspaced] = means["short_plain_words"][is_unspaced] = np.nan
+        return means
 
     def features(self, bits: int) -> SparseRows:
         """Hashed words, word shapes and pairs of shapes, as the square roots of their shares. Rows have length 1."""
         shapes = self.kinds.astype(np.uint64) << 2 | self.stutters.astype(np.uint64) << 1 | self.echoes
-        sized = scramble(shapes + np.minimum(self.lengths // 2 + 1, 8).astype(np.uint64) * GOLDEN)
+        sizes = np.where(self.characters, 9, np.minimum(self.lengths // 2 + 1, 8))
+        sized = scramble(shapes + sizes.astype(np.uint64) * GOLDEN)
         before = np.roll(sized, 1)
         before[self.offsets[:-1][self.sizes > 0]] = 0
         hashed = np.stack([self.hashes, scramble(shapes), before * GOLDEN + sized]) >> (64 - bits)
@@ -85,7 +92,7 @@ class Labeller(NamedTuple):
 
     def vote(self, values: np.ndarray) -> np.ndarray:
         usual, tolerable = ((low <= values) & (values <= high) for low, high in (self.usual, self.tolerable))
-        return np.select([usual, tolerable], [GOOD, ABSTAIN], BAD)
+        return np.select([usual, tolerable | np.isnan(values)], [GOOD, ABSTAIN], BAD)
 
 
 LABELLERS = (

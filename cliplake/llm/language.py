@@ -5,7 +5,7 @@ n-grams of all labelled texts in one pass; scoring multiplies sparse counts with
 """
 
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.llm.arrays import SparseRows, from_binary, offsets_of, owners, slices
+from cliplake.llm.arrays import SparseRows, from_binary, offsets_of, owners, row_sums, slices
 from cliplake.llm.frames import unwrapped, wrapped
 from cliplake.llm.saved import load_arrays, save_arrays
 from cliplake.llm.tasks import add_up, map_texts, valid_text
@@ -21,8 +21,8 @@ from cliplake.llm.texts import LETTER, MARK, character_kinds, code_points, frame
 
 UNDETERMINED = "und"
 
-# The most cells that the broadcast matrix may have. With very many languages, each gets fewer buckets.
-MATRIX_BITS = 23
+# The broadcast matrix takes four bytes a cell, so it is at most 256 MB: 256 languages with the default buckets.
+MAX_CELLS = 2**26
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -69,14 +69,21 @@ class LanguageModel:
     longest: int
     bits: int
 
+    @cached_property
+    def entropies(self) -> np.ndarray:
+        """What an n-gram of each language costs on average in that language, in nats."""
+        return np.array([-np.exp(row[1:], dtype=np.float64) @ row[1:] for row in self.log_probabilities])
+
     def predict(self, texts: pa.Array) -> pa.Array:
         counts, has_letter = count_ngrams(texts, self.longest, self.bits)
-        best, posterior = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        best, (posterior, surprise) = np.zeros(len(texts), np.int64), np.zeros((2, len(texts)))
         if self.languages:
             joint = self.log_priors + np.column_stack([counts.times(row) for row in self.log_probabilities])
             best, posterior = joint.argmax(axis=1), 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            ngrams = np.maximum(row_sums(counts.values * (counts.columns > 0), counts.offsets), 1)
+            surprise = (self.log_priors[best] - joint.max(axis=1)) / ngrams - self.entropies[best]
         names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_letter, best, len(self.languages)))
-        return pa.StructArray.from_arrays([names, posterior * has_letter], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, posterior * has_letter, surprise], ["lang_pred", "score", "surprise"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_arrays(spark, path, "language", **vars(self))
@@ -97,43 +104,54 @@ def _labelled_counts(batch: pa.RecordBatch, languages: list[str], longest: int,
 def fit_languages(docs: DataFrame, *, longest: int = 3, bits: int = 18, smoothing: float = 0.01) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``. Rows where either is null are passed over.
 
-    Repeated rows count as often as they occur. Without any labelled row, the model knows no language.
+    Repeated rows count as often as they occur. Without any labelled row, the model knows no language. More languages
+    than fit in ``MAX_CELLS`` with ``2 ** bits`` buckets each are refused.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    examples = dict(sorted(labelled.groupBy("lang").count().collect()))
-    languages = list(examples)
-    bits = min(bits, MATRIX_BITS - len(languages).bit_length())
+    labelled, most = docs.select(F.col("lang").cast("string"), "text").dropna(), MAX_CELLS >> bits
+    examples = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
+    if len(languages := list(examples)) > most:
+        raise ValueError(f"more than {most} languages need fewer bits than {bits}")
     count = partial(_labelled_counts, languages=languages, longest=longest, bits=bits)
     counts = add_up(labelled.withColumn("text", valid_text()), count, len(languages) << bits).reshape(-1, 2**bits)
-    smoothed = counts[:, 1:] + smoothing
-    log_probabilities = np.pad(np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), ((0, 0), (1, 0)))
+    log_probabilities = np.zeros(counts.shape, np.float32)
+    for row, own in zip(log_probabilities, counts, strict=True):
+        row[1:] = np.log((own[1:] + smoothing) / (own[1:] + smoothing).sum())
     return LanguageModel(languages, np.log(list(examples.values())), log_probabilities, longest, bits)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    return map_texts(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double, surprise double")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language, ``lang_pred``, and its posterior probability, ``score``, from the text alone.
 
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so
-    is every text if the model knows no language. Nothing is shuffled, and repeated rows stay.
+    is every text if the model knows no language. Nothing is shuffled, so repeated rows stay and an empty table stays
+    empty. Other columns are kept, but any with one of those two names is replaced. A task needs memory in proportion
+    to its longest text.
     """
     predicted = wrapped(docs, found=_prediction(docs.sparkSession, model))
     return unwrapped(predicted.select("row", "found.*"), "lang_pred", "score")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.9
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: list[str] | None = None,
+    min_score: float = 0.9,
+    max_surprise: float = 4.0,
 ) -> DataFrame:
-    """The rows that are surely in a ``wanted`` language, by default any that the model knows.
+    """The rows that are surely in a ``wanted`` language, by default any that the model knows, with their own columns.
 
-    A model without languages has no ground to reject a text, unless it lacks letters.
+    The posterior only compares the known languages, and is as sure of a foreign text as of any. So a text also has to
+    cost at most ``max_surprise`` nats per n-gram more than is usual in its language. A model without languages has no
+    ground to reject a text, unless it lacks letters.
     """
     if not model.languages and wanted is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = wrapped(docs, found=_prediction(docs.sparkSession, model))
     is_wanted = F.col("found.lang_pred").isin(model.languages if wanted is None else wanted)
-    return unwrapped(rows.where(is_wanted & (F.col("found.score") >= min_score)))
+    is_sure = (F.col("found.score") >= min_score) & (F.col("found.surprise") <= max_surprise)
+    return unwrapped(rows.where(is_wanted & is_sure))

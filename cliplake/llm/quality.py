@@ -177,7 +177,9 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add the probability that a text is good, ``score``, and whether it reaches the threshold, ``kept``.
 
-    A null, empty or blank text scores 0. Nothing is shuffled, and repeated rows stay.
+    A null, empty or blank text scores 0. Nothing is shuffled, so repeated rows stay and an empty table stays empty.
+    Other columns are kept, but any with one of those two names is replaced: rename an earlier ``score`` first. A task
+    needs memory in proportion to its longest text.
     """
     return docs.withColumn("score", _score(docs.sparkSession, model)).withColumn("kept", F.col("score") >= threshold)
 

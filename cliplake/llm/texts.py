@@ -17,6 +17,9 @@ from cliplake.llm.arrays import GOLDEN, from_binary, offsets_of, ranges, scrambl
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# A character of the scripts that put no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 LOWER, UPPER, DIGIT, STOP, PUNCTUATION, SYMBOL, MARK = (1 << bit for bit in range(7))
 LETTER = LOWER | UPPER
 
@@ -46,6 +49,11 @@ def framed(texts: pa.Array, before: str, after: str) -> pa.Array:
     return pc.binary_join_element_wise(before, texts.cast(pa.string()), after, "", null_handling="replace")
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """The texts with every character of an ``UNSPACED`` script set apart as a word."""
+    return pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
+
+
 class Words(NamedTuple):
     """The words of some texts, with their place and length in the bytes of ``utf8``."""
 
@@ -56,13 +64,17 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, longest: int | None = None) -> Words:
+    """If ``longest`` is given, each byte of a run that is longer counts as a word."""
     # Eight spaces keep texts apart and let any word be read eight bytes at a time.
     padded = framed(texts, " ", " " * 8)
     utf8, bounds = from_binary(padded, np.uint8)
     inside = (utf8 != 0x20) & (utf8 - np.uint8(0x09) > 0x0D - 0x09)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    if longest and (is_cut := lengths > longest).any():
+        pieces = np.where(is_cut, lengths, 1)
+        starts, lengths = ranges(starts, pieces), np.repeat(np.where(is_cut, 1, lengths), pieces)
     lowered, _ = from_binary(pc.ascii_lower(padded), np.uint8)
     return Words(_hashes(lowered, starts, lengths), np.searchsorted(starts, bounds), utf8, starts, lengths)
 

@@ -1,15 +1,17 @@
 """Language identification and the quality classifier, by held-out accuracy and on odd rows."""
 
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cliplake.llm import language, quality, queries
-from cliplake.llm.heuristics import BAD, GOOD
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
+from cliplake.llm.heuristics import BAD, GOOD, Profile
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, words_of
 from tests.support import data_dir, values
 
 
@@ -57,6 +59,39 @@ def test_equal_languages_tie_and_no_labels_give_no_language(spark):
     assert language.identify_languages(documents(spark, []), untaught).isEmpty()
 
 
+def test_posteriors_equal_those_of_plain_naive_bayes(spark):
+    def ngrams(text):
+        spaced = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower()))
+        return Counter(f"{spaced}  "[start : start + size] for start in range(len(spaced)) for size in (1, 2, 3))
+
+    taught, unseen = [(1, "Abba cab", "x"), (2, "cabbac", "x"), (3, "bad, dab", "y")], ["ab", "da cb", "b"]
+    seen = {name: sum((ngrams(text) for _, text, lang in taught if lang == name), Counter()) for name in "xy"}
+    model = language.fit_languages(documents(spark, taught), smoothing=0.5)
+    found = language.identify_languages(documents(spark, enumerate(unseen)), model)
+    for text, predicted, score in values(found, "text", "lang_pred", "score"):
+        joint = {"x": 2.0, "y": 1.0}
+        for name, ngram in product(joint, ngrams(text).elements()):
+            joint[name] *= (seen[name][ngram] + 0.5) / (seen[name].total() + 0.5 * (2**18 - 1))
+        best = max(joint, key=joint.get)
+        assert (predicted, score) == (best, pytest.approx(joint[best] / sum(joint.values()), rel=1e-4))
+
+
+def test_many_languages_keep_the_buckets_that_were_asked_for(spark):
+    docs = spark.range(40, numPartitions=1).selectExpr("string(id) AS lang", "'abc' AS text")
+    assert language.fit_languages(docs, bits=18).log_probabilities.shape == (40, 2**18)
+    with pytest.raises(ValueError, match="fewer bits"):
+        language.fit_languages(docs, bits=22)
+
+
+def test_foreign_text_and_gibberish_are_rejected_though_their_posterior_is_high(spark):
+    known = [row for row in in_each_language(range(20), 100) if row[2] != "east"]
+    consonants = " ".join("".join(random.Random(seed).choices("bcdfghjklmnpqrstvwxz", k=6)) for seed in range(80))
+    docs = documents(spark, enumerate([prose(901), prose(902, 3, "south"), prose(903, 120, "east"), consonants], 1))
+    model = language.fit_languages(documents(spark, known))
+    assert values(language.identify_languages(docs, model).where("score > 0.9"), "doc_id") == [1, 2, 3, 4]
+    assert values(language.keep_languages(docs, model), "doc_id") == [1, 2]
+
+
 def test_bytes_that_are_not_utf8_do_no_harm(spark, languages):
     docs = spark.range(1).selectExpr("concat('the thing ', CAST(X'FFC3' AS string)) AS text")
     assert values(language.identify_languages(docs, languages), "lang_pred") == ["north"]
@@ -90,6 +125,30 @@ def junk(seed):
     return " ".join(kinds[seed % 3])
 
 
+def test_the_measures_of_the_labellers_equal_plain_python():
+    def measures(words):
+        lowered = words_of(" ".join(words))
+        triples = list(zip(lowered, lowered[1:], lowered[2:], strict=False))
+        stutters = [word == before for word, before in zip(lowered, [None, *lowered], strict=False)]
+        totals = {
+            "word_length": sum(map(len, words)),
+            "plain_words": sum(map(str.isalpha, words)),
+            "short_plain_words": sum(w.isalpha() and len(w) <= 3 and not stutters[n] for n, w in enumerate(words)),
+            "words_with_symbols": sum(bool(set(word) & set("#$%")) for word in words),
+            "words_without_letters": sum(not any(map(str.isalpha, word)) for word in words),
+            "words_in_capitals": sum(word.isupper() and len(word) > 1 for word in words),
+            "sentence_ends": sum(bool(set(word) & set(".!?")) for word in words),
+            "stutters": sum(stutters),
+            "repeated_triples": len(triples) - len(set(triples)),
+        }
+        return {name: total / max(len(words), 1) for name, total in totals.items()}
+
+    texts = [*map(junk, range(3)), *(prose(1, 200, name) for name in SYLLABLES), "", "12 345 ... !!!", "a A"]
+    found = Profile(pa.array(texts)).measures()
+    for place, text in enumerate(texts):
+        assert {name: own[place] for name, own in found.items()} == pytest.approx(measures(text.split()))
+
+
 def test_the_scorer_learns_from_a_bounded_sample_and_judges_odd_rows(spark):
     corpus = [(seed, junk(seed) if seed % 5 == 0 else prose(seed)) for seed in range(400)]
     model = quality.fit_quality(documents(spark, corpus + ODD_ROWS), max_examples=150)
@@ -103,6 +162,19 @@ def test_the_scorer_learns_from_a_bounded_sample_and_judges_odd_rows(spark):
     assert kept.columns == docs.columns and kept.where("score = 'mine'").count() == 5
 
 
+def in_characters(seed):
+    chance, characters = random.Random(seed), [chr(0x4E00 + step) for step in range(3000)]
+    return "".join("".join(chance.choices(characters, k=chance.randint(5, 14))) + sign for sign in "，，。" * 10)
+
+
+@pytest.mark.parametrize("in_training", [0, 50])
+def test_a_script_without_spaces_is_not_taken_for_junk(spark, in_training):
+    corpus = [(seed, junk(seed) if seed % 5 == 0 else prose(seed)) for seed in range(300)]
+    model = quality.fit_quality(documents(spark, corpus + [(seed, in_characters(seed)) for seed in range(in_training)]))
+    docs = documents(spark, [(seed, in_characters(seed)) for seed in range(100, 200)] + [(0, "买买买###" * 50)])
+    assert values(quality.keep_good(docs, model), "doc_id") == list(range(100, 200))
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     docs = documents(spark, [(seed, prose(seed).replace(".", "" if seed % 4 == 0 else ".")) for seed in range(200)])
     model = quality.fit_quality(docs, max_words=6000)
