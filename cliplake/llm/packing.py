@@ -151,7 +151,8 @@ def pack(
     no sequence has more padding than that, except the last of each ``LEFTOVER_TOKENS_PER_TASK`` merged leftovers.
 
     A null or empty text is its end id alone. Of equally good windows the oldest is taken. Each row is packed on its
-    own, even if its ``doc_id`` is null or repeated, and ``row_id`` tells the pieces of such rows apart.
+    own, even if its ``doc_id`` is null or repeated, and ``row_id`` tells the pieces of such rows apart. An empty table
+    gives no pieces, and other columns are ignored. A task needs memory in proportion to its longest text.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")

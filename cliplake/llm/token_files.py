@@ -1,18 +1,17 @@
-"""A corpus as binary token files in the format of :mod:`cliplake.llm.planes`, written and read in parallel.
+"""A corpus of token ids in the format of :mod:`cliplake.llm.planes`, on any file system that Spark can write to.
 
-Each task writes the files of one range of ids. A file gets its name only when it is complete, and a task that runs
-again writes the same content under the same name. The Parquet table ``manifest`` comes last and lists each ``file``
-with its ``start`` in the corpus and its ``n_tokens``. Readers go by the manifest, so they never see a partial corpus.
+Each task encodes one range of ids into segments of about a million tokens. A segment is complete in itself, with its
+compressed planes, chunk index and documents, and is one binary value of the Parquet table ``segments``. Spark's writer
+commits those files, so a task that runs again leaves nothing behind. The table ``manifest`` comes last and gives each
+range its ``start`` in the corpus. Readers go by the manifest, so they never see a partial corpus.
 """
 
-import uuid
+import io
 from functools import partial
 from itertools import accumulate, chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +23,35 @@ from cliplake.llm.tokens import Encoder
 from cliplake.sources.files import Folder
 from cliplake.sources.tables import small_table
 
-MANIFEST = "number int, file string, start long, n_tokens long"
+SEGMENTS = "range long, offset long, n_tokens long, planes binary"
+MANIFEST = "range long, start long, n_tokens long"
 
+# Segments are large and compressed already, so Parquet only has to frame them, a few to a row group.
+_FRAMING = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 2**25,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
-def _open_folder(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
 
-
-def _write_range(batches: Batches, path: str, encoder: Broadcast, file_tokens: int, **layout: int) -> Batches:
-    files, folder = _open_folder(path)
+def _encode_range(batches: Batches, encoder: Broadcast, segment_tokens: int, **layout: int) -> Batches:
     stretches = (
         (batch["doc_id"][part], ids, offsets)
         for batch in batches
         for part, ids, offsets in encoder.value.encode(batch["text"])
     )
-    for number, first in enumerate(stretches):
-        name, draft = f"tokens-{TaskContext.get().partitionId():07}-{number:05}.planes", f"_{uuid.uuid4().hex}"
-        with files.open_output_stream(f"{folder}/{draft}") as stream:
-            writer = PlaneWriter(stream, encoder.value.largest_id, **layout)
-            for stretch in chain([first], stretches):
-                writer.add(*stretch)
-                if writer.tokens >= file_tokens:
-                    break
-            writer.finish()
-        files.move(f"{folder}/{draft}", f"{folder}/{name}")
-        yield pa.record_batch({"file": [name], "n_tokens": [writer.tokens]})
+    place = {"range": [TaskContext.get().partitionId()], "offset": [0]}
+    for first in stretches:
+        writer = PlaneWriter(content := io.BytesIO(), encoder.value.largest_id, **layout)
+        for stretch in chain([first], stretches):
+            writer.add(*stretch)
+            if writer.tokens >= segment_tokens:
+                break
+        writer.finish()
+        yield pa.record_batch({**place, "n_tokens": [writer.tokens], "planes": [content.getvalue()]})
+        place["offset"][0] += writer.tokens
 
 
 def write_token_files(
@@ -59,13 +62,14 @@ def write_token_files(
     plane_bits: int = 8,
     chunk_length: int = 2**16,
     level: int = 3,
-    file_tokens: int = 2**28,
+    segment_tokens: int = 2**20,
 ) -> None:
     """Encode every text and store the ids in ascending ``doc_id`` order, in an empty or new folder.
 
-    ``plane_bits`` is 8 for byte planes or 1 for bit planes. A file is closed at the end of a document once it holds
-    ``file_tokens`` ids. A null or empty text is stored as its end id alone. Every row is stored, repeated or not:
-    equal ids in the order of a hash of their texts, and null ids last. One row per file is collected.
+    ``plane_bits`` is 8 for byte planes or 1 for bit planes. A segment is closed at the end of a document once it holds
+    ``segment_tokens`` ids, so a task needs memory in proportion to its longest text. A null or empty text is stored as
+    its end id alone. Every row is stored, repeated or not: equal ids in the order of a hash of their texts, and null
+    ids last. An empty table gives an empty corpus, and other columns are ignored. One row per task is collected.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -73,30 +77,33 @@ def write_token_files(
         raise ValueError("a plane holds 1 or 8 bits of each id")
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
-    folder.make("")
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    layout = {"plane_bits": plane_bits, "chunk_length": chunk_length, "level": level, "file_tokens": file_tokens}
-    write = partial(_write_range, path=folder.path, encoder=spark.sparkContext.broadcast(encoder), **layout)
-    written = sorted(map_batches(texts.withColumn("text", valid_text()), write, "file string, n_tokens long").collect())
-    starts = list(accumulate((size for _, size in written), initial=0))
-    listed = [(number, name, starts[number], size) for number, (name, size) in enumerate(written)]
+    layout = {"plane_bits": plane_bits, "chunk_length": chunk_length, "level": level, "segment_tokens": segment_tokens}
+    encode = partial(_encode_range, encoder=spark.sparkContext.broadcast(encoder), **layout)
+    segments = map_batches(texts.withColumn("text", valid_text()), encode, SEGMENTS)
+    segments.write.save(f"{folder.path}/segments", "parquet", **_FRAMING)
+
+    sizes = sorted(_segments(spark, path).groupBy("range").sum("n_tokens").collect())
+    starts = accumulate((size for _, size in sizes), initial=0)
+    listed = [(number, start, size) for (number, size), start in zip(sizes, starts, strict=False)]
     small_table(spark, listed, MANIFEST).coalesce(1).write.parquet(f"{folder.path}/manifest")
 
 
-def _read_files(batches: Batches, path: str) -> Batches:
-    files, folder = _open_folder(path)
-    for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with files.open_input_file(f"{folder}/{listed['file']}") as stream:
-            for doc_ids, ids, offsets in PlaneReader(stream).scan():
-                places = {"start": listed["start"] + offsets[:-1], "n_tokens": np.diff(offsets)}
+def _segments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
+
+
+def _read_segments(batches: Batches) -> Batches:
+    for batch in batches:
+        for start, planes in zip(batch["start"].to_pylist(), batch["planes"], strict=True):
+            for doc_ids, ids, offsets in PlaneReader(io.BytesIO(planes.as_py())).scan():
+                places = {"start": start + offsets[:-1], "n_tokens": np.diff(offsets)}
                 yield pa.record_batch({"doc_id": doc_ids, **places, "ids": to_binary(ids, offsets - offsets[0])})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
-    folder = Folder(spark, path)
-    manifest = spark.read.schema(MANIFEST).parquet(f"{folder.path}/manifest")
-    one_each = manifest.repartitionById(max(manifest.count(), 1), "number")
-    schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_batches(one_each, partial(_read_files, path=folder.path), schema)
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
+    placed = _segments(spark, path).join(F.broadcast(manifest), "range").selectExpr("start + offset AS start", "planes")
+    return map_batches(placed, _read_segments, "doc_id long, start long, n_tokens long, ids binary")

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -71,14 +72,21 @@ def test_token_files_hold_every_row_in_id_order(spark, tmp_path, expected):
         write_token_files(documents(spark, ROWS), path, encoder)
 
 
-def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path, configure):
+def test_a_task_starts_a_new_segment_when_one_is_full(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "1")
     docs = spark.range(10_000).selectExpr("id AS doc_id", "'a' AS text")
-    write_token_files(docs, str(tmp_path), Encoder(vocabulary_file(), 1), plane_bits=1, file_tokens=100)
-    assert len(list(tmp_path.glob("*.planes"))) == 3
+    write_token_files(docs, str(tmp_path), Encoder(vocabulary_file(), 1), plane_bits=1, segment_tokens=100)
+    segments = pq.read_table(tmp_path / "segments")["planes"].to_pylist()
+    assert [len(PlaneReader(io.BytesIO(planes)).doc_ids) for planes in segments] == [4096, 4096, 1808]
     assert read_token_files(spark, str(tmp_path)).where("start = 2 * doc_id AND n_tokens = 2").count() == 10_000
 
 
+def test_token_files_need_no_file_system_but_those_of_spark(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./corpus", tmp_path.as_uri())
+    write_token_files(documents(spark, [(1, "a b")]), "viewfs://tokens/corpus/ids", Encoder(vocabulary_file(), 1))
+    assert values(read_token_files(spark, "viewfs://tokens/corpus/ids"), "doc_id", "n_tokens") == [(1, 3)]
+
+
 def pieces_of(lengths):
     return [Piece(key, key, length, 0, np.arange(length)) for key, length in enumerate(lengths)]
 
@@ -105,6 +113,25 @@ def test_packing_loses_nothing_and_leaves_one_short_window_at_most(lengths, open
     assert all(20 - max_padding <= size for size in sizes[:-1]) and all(size <= 20 for size in sizes)
 
 
+@given(st.lists(st.integers(1, 19), max_size=60), st.integers(1, 6))
+@settings(deadline=None)
+def test_without_cuts_the_packer_is_plain_bounded_space_best_fit(lengths, open_windows):
+    emitted, windows = [], []
+    for length in lengths:
+        fitting = [window for window in windows if sum(window) + length <= 20]
+        if not fitting and len(windows) == open_windows:
+            emitted.append(windows.pop(windows.index(max(windows, key=sum))))
+        if not fitting:
+            windows.append([])
+        chosen = max(fitting, key=sum, default=windows[-1])
+        chosen.append(length)
+        if sum(chosen) == 20:
+            emitted.append(windows.pop(windows.index(chosen)))
+    packer = Packer(20, open_windows, max_padding=20)
+    assert lengths_in(packer.pack(pieces_of(lengths))) == emitted
+    assert sorted(lengths_in(packer.leftovers())) == sorted(windows)
+
+
 def test_packed_pieces_rebuild_both_documents_and_sequences(spark, expected):
     pieces = pack(documents(spark, ROWS), Encoder(vocabulary_file(), 1), 512, open_windows=8, max_padding=4)
     texts, windows = defaultdict(bytes), defaultdict(bytes)
