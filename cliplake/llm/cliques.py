@@ -25,6 +25,12 @@ SAMPLE_SIZE, MIN_SAMPLED = 2**11, 8
 _SAFETY = 1e-9
 
 
+def sample_of(vectors: DataFrame, count: int, width: int) -> np.ndarray:
+    """The directions of those of ``count`` vectors whose 64-bit ``digest`` is smallest. Exact copies count once."""
+    drawn = vectors.where((F.col("digest") / 2.0**64 + 0.5) * count <= SAMPLE_SIZE).select("digest", "embedding")
+    return to_units(drawn.distinct().orderBy("digest").limit(SAMPLE_SIZE).toArrow()["embedding"], width)
+
+
 @dataclass(frozen=True)
 class Cliques:
     """Unit ``centres``, and the cosine with one of them that makes a vector a member."""
@@ -43,13 +49,6 @@ class Cliques:
             linked[crowd] = linked[:, crowd] = False
         return cls(np.reshape(centres, (-1, units.shape[1])), math.sqrt((1 + threshold) / 2) + _SAFETY)
 
-    @classmethod
-    def sampled(cls, vectors: DataFrame, count: int, width: int, threshold: float) -> "Cliques":
-        """From those of ``count`` vectors whose 64-bit ``digest`` is smallest. Exact copies count once."""
-        drawn = vectors.where((F.col("digest") / 2.0**64 + 0.5) * count <= SAMPLE_SIZE).select("digest", "embedding")
-        sample = drawn.distinct().orderBy("digest").limit(SAMPLE_SIZE).toArrow()
-        return cls.around_crowds(to_units(sample["embedding"], width), threshold)
-
     def _numbers(self, vectors: pa.Array) -> pa.Array:
         cosines = to_units(vectors, self.centres.shape[1]) @ self.centres.T
         return pa.array(np.where(cosines.max(axis=1) >= self.min_cosine, cosines.argmax(axis=1), NO_CLIQUE), pa.int32())

@@ -1,8 +1,10 @@
 """Near-duplicate vectors, found with a forest of random-projection spill trees (Dasgupta and Sinha, 2013).
 
 Every node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the plane go to both
-children. The planes pass through the origin, so the chance that a pair shares a leaf depends on its angle alone. The
-number of trees follows from that chance and the wanted recall, whatever the data look like.
+children. All planes pass through one centre, so the chance that a pair shares a leaf depends only on its angle as seen
+from there, and the number of trees follows from that chance and the wanted recall. Where vectors share a direction,
+planes through the origin would hardly split them. So the centre lies as far toward their mean as makes the search
+cheapest on a bounded sample.
 
 Pairs are never listed. A pair is counted in the first leaf that holds both its vectors, and a leaf reports one row
 per linked vector. A crowded leaf is cut into tiles that together cover all its pairs, except those within a clique
@@ -11,7 +13,7 @@ per linked vector. A crowded leaf is cut into tiles that together cover all its
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from statistics import NormalDist, fmean
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import offsets_of, runs, scramble
-from cliplake.llm.cliques import NO_CLIQUE, Cliques, clique_links
+from cliplake.llm.cliques import NO_CLIQUE, Cliques, clique_links, sample_of
 from cliplake.llm.components import connected_components, local_roots
 from cliplake.llm.frames import in_tiles
 from cliplake.llm.tasks import Batches, map_batches, map_groups
@@ -34,6 +36,12 @@ MIN_DEPTH = 3
 # Nodes draw their normal from a pool of this size, so that no tree has to be stored or sent.
 NORMALS = 2**12
 
+# The shares of the way from the origin to the mean at which a centre is tried.
+SHIFTS = (0.5, 0.75, 0.9, 1.0)
+
+# Sending a vector to one more leaf costs about as much as comparing so many pairs.
+PAIRS_PER_COPY = 256
+
 
 @lru_cache(maxsize=1)
 def _normals(width: int, seed: int) -> np.ndarray:
@@ -57,6 +65,7 @@ class Forest:
     trees: int
     margin: float
     seed: int
+    centre: np.ndarray | float = 0.0
 
     @classmethod
     def sized_for(
@@ -67,10 +76,36 @@ class Forest:
         missed_by_a_tree = max(1 - (1 - _chance_of_parting(threshold, margin)) ** depth, 1e-12)
         return cls(width, depth, math.ceil(math.log(1 - recall, missed_by_a_tree)), margin, seed)
 
+    @classmethod
+    def fitted(cls, sample: np.ndarray, count: int, threshold: float, **sizing: float) -> "Forest":
+        """The cheapest forest for ``count`` vectors like the unit vectors of the ``sample``.
+
+        The nearer the centre, the wider the angle of a linked pair looks. Trees are added for the widest angle between
+        two vectors that are as far from the centre as 99% of the sample.
+        """
+        forests = [cls.sized_for(count, sample.shape[1], threshold, **sizing)]
+        if count <= sizing["leaf_size"] or len(sample) < 2:
+            return forests[0]
+        for centre in np.outer(SHIFTS, sample.mean(axis=0)):
+            squared_reach = np.quantile(np.square(sample - centre).sum(axis=1), 0.01)
+            if squared_reach > 2 - 2 * threshold:
+                cosine = 1 - (1 - threshold) / squared_reach
+                forests.append(replace(cls.sized_for(count, sample.shape[1], cosine, **sizing), centre=centre))
+        return min(forests, key=lambda own: own.share_of_pairs(sample) * count / 2 + own.copies * PAIRS_PER_COPY)
+
+    @property
+    def copies(self) -> float:
+        """The leaves that a vector reaches on average."""
+        return self.trees * (2 * NormalDist().cdf(self.margin)) ** self.depth
+
+    def share_of_pairs(self, units: np.ndarray, tried: int = 8) -> float:
+        """The comparisons that the leaves make of these vectors, as a share of all pairs, judged by the first trees."""
+        sizes = (np.unique_counts(self.descend(units, tree)[1]).counts for tree in range(min(tried, self.trees)))
+        return self.trees * fmean(own @ (own - 1) for own in sizes) / (len(units) * (len(units) - 1))
+
     def passes(self, count: int, pass_values: int) -> Iterator[range]:
         """The trees in groups whose leaves hold about ``pass_values`` components of ``count`` vectors at most."""
-        leaves_per_vector = (2 * NormalDist().cdf(self.margin)) ** self.depth
-        step = max(int(pass_values / (max(count, 1) * self.width * leaves_per_vector)), 1)
+        step = max(int(pass_values * self.trees / (max(count, 1) * self.width * self.copies)), 1)
         return (range(self.trees)[first : first + step] for first in range(0, self.trees, step))
 
     def tree_of(self, leaf: int) -> int:
@@ -78,6 +113,8 @@ class Forest:
 
     def descend(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``units`` and the leaves of one tree that they reach. A row that spills is listed again."""
+        units = units - self.centre
+        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1e-300)
         rows, nodes = np.arange(len(units)), np.full(len(units), self.trees + tree, np.uint64)
         for _ in range(self.depth):
             heights = np.einsum("ij,ij->i", units[rows], _normals(self.width, self.seed)[scramble(nodes) % NORMALS])
@@ -182,31 +219,33 @@ def near_duplicate_vectors(
     shuffle about ``pass_values`` components, or one tree if that is more. The passes change no result.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing. Shorter vectors
-    count as ending in zeros. Rows with the same id are one row, with the smallest of their vectors. Rows without an
-    id become one kept row without links or component.
+    count as ending in zeros. Repeated rows are one row; different vectors with the same id each take part and get a
+    row. Rows without an id become one kept row without links or component. An empty table gives no rows, and other
+    columns are ignored.
     """
-    rows = materialize(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
-    has_direction = is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(F.col("vec_id").isNotNull() & has_direction).withColumn("digest", F.xxhash64("embedding"))
+    identified = F.when(F.col("vec_id").isNotNull(), F.col("embedding")).alias("embedding")
+    rows = materialize(vectors.select("vec_id", identified).distinct(), "vectors")
+    rows = rows.withColumn("digest", F.xxhash64("embedding"))
+    usable = rows.where(is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    forest = Forest.sized_for(count, width or 1, threshold, recall, leaf_size, spill, seed)
+    sample = sample_of(usable, count, width or 1)
+    forest = Forest.fitted(sample, count, threshold, recall=recall, leaf_size=leaf_size, spill=spill, seed=seed)
 
-    distinct = usable.groupBy("digest", "embedding").agg(
-        F.min("vec_id").cast("long").alias("point"), F.count("*").alias("copies")
-    )
-    points = materialize(Cliques.sampled(usable, count, forest.width, threshold).assign(distinct), "points")
+    of_copies = F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = Cliques.around_crowds(sample, threshold).assign(usable.groupBy("digest", "embedding").agg(*of_copies))
+    points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()), "points")
     found = _leaf_links(points, forest, threshold, 2 * leaf_size, pass_values).union(clique_links(points))
 
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
     linked = points.join(links, "point", "left").where("links > 0 OR copies > 1").join(roots, "point", "left")
     results = "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, point) AS root"
-    linked = materialize(linked.selectExpr("digest", "embedding", *results), "linked")
-    everything = rows.withColumn("digest", F.xxhash64("embedding"))
-    everything = everything.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding")))
-    return spread_join(everything, linked, ["digest", "embedding"], "left", spread_by=["vec_id"]).selectExpr(
+    linked = materialize(linked.selectExpr("digest", "embedding", "first_id", *results), "linked")
+    smallest = linked.groupBy("root").agg(F.min("first_id").cast("long").alias("smallest_id"))
+    linked = materialize(spread_join(linked, smallest, "root", spread_by=["digest"]), "grouped")
+    return spread_join(rows, linked, ["digest", "embedding"], "left", spread_by=["vec_id"]).selectExpr(
         "vec_id",
         "coalesce(n_links, 0L) AS n_links",
-        "coalesce(root, vec_id) AS component_id",
-        "root IS NULL OR root = vec_id AS kept",
+        "coalesce(smallest_id, vec_id) AS component_id",
+        "smallest_id IS NULL OR smallest_id = vec_id AS kept",
     )

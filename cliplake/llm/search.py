@@ -92,7 +92,7 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. Shorter vectors count as ending in zeros. A score beyond
     the range of a long stops at its limit. Repeated candidates are each ranked; a repeated query id is asked once,
-    with the smallest of its vectors.
+    with the smallest of its vectors. If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cliplake.llm import queries, queries_sql
+from cliplake.llm import embedding_dedup, queries, queries_sql
 from cliplake.llm.cliques import NO_CLIQUE, Cliques
 from cliplake.llm.embedding_dedup import Forest, leaf_tiles, near_duplicate_vectors
 from cliplake.llm.search import quantize, top_inner_products
@@ -98,6 +98,41 @@ def test_the_forest_reaches_its_recall_right_at_the_threshold():
     assert 0.94 <= len(met) / len(left) < 0.99
 
 
+def sharing_a_direction(count, mean_cosine, chance):
+    own = units(chance.normal(size=(count, 64)))
+    return units(math.sqrt(mean_cosine) * units(chance.normal(size=(1, 64))) + math.sqrt(1 - mean_cosine) * own)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_vectors_that_share_a_direction_get_small_leaves_and_keep_their_recall(mean_cosine):
+    chance, sizing = np.random.default_rng(2), {"recall": 0.95, "leaf_size": 512, "spill": 0.08, "seed": 0}
+    sample, left, aside = np.split(sharing_a_direction(3000, mean_cosine, chance), 3)
+    plain, forest = Forest.sized_for(10**6, 64, 0.9, **sizing), Forest.fitted(sample, 10**6, 0.9, **sizing)
+    assert forest.share_of_pairs(left) < min(0.2, plain.share_of_pairs(left) / 3)
+
+    aside = units(aside - left * (aside * left).sum(axis=1, keepdims=True))
+    right, met = 0.9 * left + math.sqrt(0.19) * aside, set()
+    for tree in range(forest.trees):
+        one, other = (set(zip(*forest.descend(side, tree), strict=True)) for side in (left, right))
+        met |= {row for row, _ in one & other}
+    assert len(met) / len(left) >= 0.95
+
+
+def test_a_shifted_centre_finds_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PAIRS_PER_COPY", 0)
+    chance = np.random.default_rng(4)
+    plain = sharing_a_direction(500, 0.5, chance)
+    matrix = np.concatenate([plain, turned(plain[:100], 0.901, chance)])
+    assert np.any(Forest.fitted(matrix, len(matrix), 0.9, recall=0.9999, leaf_size=30, spill=0.08, seed=0).centre)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist())), recall=0.9999, leaf_size=30)
+    assert values(found, "vec_id", "n_links") == list(enumerate((matrix @ matrix.T >= 0.9).sum(axis=1) - 1))
+
+
+def test_different_vectors_with_one_id_all_take_part(spark):
+    found = near_duplicate_vectors(embeddings(spark, [(1, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])]))
+    assert values(found, *found.columns) == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_odd_vectors_and_ids(spark):
     at_threshold = [(1, [3.0, 1.0]), (2, [3.0, 0.0, 1.0]), (2, [3.0, 0.0, 1.0]), (None, [3.0, 1.0])]
     extreme = [(3, [-1e300, 0.0]), (4, [-1e-300])]
