@@ -106,7 +106,8 @@ def mix_sources(
     read other columns, such as a quality score. By default fragments are drawn less often than full documents. A
     null or non-positive preference rules the extra copy out. Null, empty and blank texts have size 0 and no copy.
     Rows with the same id and text share their lot and are drawn together, like one long document. The result depends
-    on the ``seed`` and the rows only, not on their order or partitions.
+    on the ``seed`` and the rows only, not on their order or partitions. An empty table stays empty. Other columns are
+    kept, but any with the name of one of the four results is replaced.
     """
     planned = _with_copies(docs, weights, budget, max_copies, preference, seed)
     return unwrapped(planned, "size", "source_size", "target", "copies")

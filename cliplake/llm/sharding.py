@@ -61,7 +61,8 @@ def assign_shards(rows: DataFrame, shards: int, *, group: Column, size: Column,
     Rows with the same ``group`` stay together; null is a group like any other. The fullest shard holds at most 4/3
     of what the best possible split would give it. A null or negative ``size`` counts as 0. Groups of equal size are
     placed in the order of their values, so reruns agree. Repeated rows get slots of their own, and a null ``order``
-    comes first. All columns of ``rows`` are shuffled along, so pass only those that are needed.
+    comes first. All columns of ``rows`` are shuffled along, so pass only those that are needed; any that is named
+    ``shard`` or ``slot`` is replaced. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")

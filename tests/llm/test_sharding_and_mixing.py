@@ -1,6 +1,7 @@
 """Sharding against the sequential heap, and the source mix against targets worked by hand."""
 
 import heapq
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cliplake.llm.mixing import mix_sources, mixed_rows
 from cliplake.llm.sharding import assign_shards, deal_largest_first, write_shards
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 from tests.support import records, values
 
 
@@ -85,6 +86,23 @@ def test_the_sample_has_a_fixed_size_and_the_preferred_chances(spark, capsys):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_draw_equals_plain_pareto_sampling_beside_a_very_long_text(spark):
+    rows = [(key, prose(key, 1 + key * 37 % 900), None, "a") for key in range(400)] + [(400, LONG_TEXT, None, "a")]
+    docs, sizes = documents(spark, rows), {row[0]: len(words_of(row[1])) for row in rows}
+    lots = dict(docs.selectExpr("doc_id", "(shiftrightunsigned(xxhash64(0, doc_id, text), 12) + 0.5D)").collect())
+    rest = 0.3 * sum(sizes.values())
+    per_pull = rest / sum(size * math.log1p(size) for size in sizes.values())
+
+    def rank(key):
+        lot, chance = lots[key] / 2**52, per_pull * math.log1p(sizes[key])
+        return lot / (1 - lot) / (chance / (1 - chance))
+
+    expected, taken = {}, 0
+    for key in sorted(sizes, key=rank):
+        expected[key], taken = 1 + (taken + sizes[key] / 2 <= rest), taken + sizes[key]
+    assert dict(values(mix_sources(docs, {"a": 1}, 1.3), "doc_id", "copies")) == expected
+
+
 def test_mixing_odd_rows_comes_near_the_targets_whatever_the_partitions(spark):
     chance = random.Random(3)
     rows = [(key, prose(key, chance.randrange(300)), None, chance.choice(["a", "a", "c", None])) for key in range(300)]
