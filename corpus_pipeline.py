@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``. Every stage learns what it needs from the documents
-that it is given, and its result is written as Parquet and its working files are freed before the next one starts.
-With ``--stages FOLDER`` those results outlast the application, and a run that was cut short goes on where it stopped.
+that it is given and reads each text whole. Its result is written as Parquet, and its working files are freed before the
+next one starts. With ``--stages FOLDER`` those results outlast the application, and a run that was cut short goes on
+where it stopped.
 """
 
 import argparse
@@ -12,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.llm import language, mixing, order_minhash, quality, queries
+from cliplake.llm import language, mixing, order_minhash, packing, quality, queries
 from cliplake.session import build_session, scratch_folder, scratch_scope
 from cliplake.sources.files import Folder
 
@@ -20,27 +21,45 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letters or are not clearly in one of the corpus's languages."""
+    """Drop the texts that are not clearly in one of the corpus's languages: foreign ones, gibberish, and ties.
+
+    Null and empty texts have no letters and go. A null ``lang`` only means that the row teaches nothing. Repeated rows
+    all stay, as do all columns, and an empty table stays empty.
+    """
     return language.keep_languages(docs, language.fit_languages(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that the weakly supervised scorer takes for junk."""
+    """Drop the texts that the weakly supervised scorer takes for junk. One that it cannot decide on stays.
+
+    Null, empty and blank texts go. Repeated rows all stay, as do all columns, and an empty table stays empty.
+    """
     return quality.keep_good(docs, quality.fit_quality(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies."""
+    """Keep the smallest id of each group of exact and near copies, and one of each repeated row.
+
+    Empty texts are copies of each other, and null texts of nothing. All columns stay, and an empty table stays empty.
+    """
     return order_minhash.drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. A repeated document keeps its id."""
+    """Repeat or leave out documents until each source has its share. A repeated document keeps its id.
+
+    Null is a source of its own, and texts without words go. Repeated rows are drawn together. All columns stay, and an
+    empty table stays empty.
+    """
     return mixing.mixed_rows(docs, **queries.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A long text fills several sequences, and a null or empty one is its end id alone. Repeated rows are each packed.
+    Other columns are left behind, and an empty table gives no pieces.
+    """
     return queries.checksummed_pieces(docs)
 
 
@@ -99,6 +118,8 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     parser.add_argument("--stages", help="a folder that keeps each stage's result, so that a rerun can go on from it")
+    parser.add_argument("--sequences", action="store_true", help="write whole padded sequences instead of pieces")
     options, session = parser.parse_args(), build_session()
     pieces = resume(session, options.tables, options.stages) if options.stages else run(session, options.tables)
-    pieces.write.parquet(options.output)
+    result = packing.sequences(pieces, queries.SEQUENCE_LENGTH) if options.sequences else pieces
+    result.write.parquet(options.output)
