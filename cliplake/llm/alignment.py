@@ -1,42 +1,63 @@
-"""Banded alignment of two sequences (Ukkonen, 1985).
+"""Banded alignment of two sequences with bit vectors (Myers, 1999; Ukkonen, 1985).
 
-For 0, 1, 2, ... edits it tracks how far each diagonal of the alignment table can be followed. Only the band of
-diagonals from which the end is still within reach is kept, so near copies cost little more than reading them.
+The alignment table is swept in strips of rows. A strip is one long integer, so a whole column of it costs a few
+operations, and it visits only the columns of the band from which the end is still within reach. The sweep stops at
+the first strip whose last row is beyond the limit everywhere, so two long texts that do not align are soon told apart.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-_COMPARED_AT_ONCE = 2**18
+STRIP_ROWS = 2**11
 
 
-def _follow_matches(left: np.ndarray, right: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
-    """Advance every diagonal for as long as the sequences agree on it. Both end in a mark that matches nothing."""
-    moving, stride = np.arange(len(reach)), 1
-    while len(moving):
-        stride = max(1, min(max(8 * stride, 512 // len(moving)), _COMPARED_AT_ONCE // len(moving)))
-        ahead = reach[moving, None] + np.arange(stride)
-        differs = left.take(ahead, mode="clip") != right.take(ahead + diagonals[moving, None], mode="clip")
-        stopped = differs.any(axis=1)
-        reach[moving] += np.where(stopped, differs.argmax(axis=1), stride)
-        moving = moving[~stopped]
+def _sweep(strip: list[int], columns: list[int], steps_above: list[int]) -> Iterator[int]:
+    """How the distance changes from column to column below a strip, given how it changes above."""
+    matches: dict[int, int] = {}
+    for row, word in enumerate(strip):
+        matches[word] = matches.get(word, 0) | 1 << row
+    all_rows, last = (1 << len(strip)) - 1, len(strip) - 1
+    rises_down, falls_down = all_rows, 0
+    for word, step in zip(columns, steps_above, strict=True):
+        equal = matches.get(word, 0)
+        free_down, equal = equal | falls_down, equal | (step < 0)
+        free_across = (((equal & rises_down) + rises_down) ^ rises_down) | equal
+        rises_across, falls_across = falls_down | (all_rows ^ (free_across | rises_down)), rises_down & free_across
+        yield (rises_across >> last & 1) - (falls_across >> last)
+        rises_across, falls_across = rises_across << 1 | (step > 0), falls_across << 1 | (step < 0)
+        rises_down = all_rows & (falls_across | (all_rows ^ (free_down | rises_across)))
+        falls_down = rises_across & free_down
 
 
-def edit_distance_within(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
-    """The Levenshtein distance of two sequences of non-negative integers, or ``None`` if it exceeds ``limit``."""
-    rows, columns = len(left), len(right)
-    goal = columns - rows
+def _distance_in_band(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
+    goal = len(right) - len(left)
     if abs(goal) > limit:
         return None
-    left, right = np.append(left.astype(np.int64), -1), np.append(right.astype(np.int64), -2)
-    reach, lowest = np.array([-1]), 0
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, -rows, goal - spare), min(edits, columns, goal + spare)
-        diagonals = np.arange(low, high + 1)
-        before = np.concatenate([[-2, -2], reach, [-2, -2]])[low - lowest + 1 : high - lowest + 4]
-        reach = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        reach, lowest = np.minimum(reach, np.minimum(rows, columns - diagonals)), low
-        _follow_matches(left, right, reach, diagonals)
-        if low <= goal <= high and reach[goal - low] == rows:
-            return edits
-    return None
+    spare, steps = (limit - abs(goal)) // 2, np.ones(len(right), np.int64)
+    start, corner, least = 0, 0, goal
+    for top in range(0, len(left), STRIP_ROWS):
+        strip, earlier_start = left[top : top + STRIP_ROWS], start
+        start, end = max(top + min(goal, 0) - spare, 0), min(top + len(strip) + max(goal, 0) + spare, len(right))
+        corner += steps[earlier_start:start].sum() + len(strip)
+        steps[start:end] = list(_sweep(strip.tolist(), right[start:end].tolist(), steps[start:end].tolist()))
+        distances = corner + np.append(0, steps[start:end].cumsum())
+        least = (distances + np.abs(np.arange(start, end + 1) - top - len(strip) - goal)).min()
+        if least > limit:
+            return None
+    return int(least)
+
+
+def edit_distance_within(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
+    """The Levenshtein distance of two sequences of integers, or ``None`` if it exceeds ``limit``.
+
+    A common start and end are skipped and narrow bands tried first, so long texts that differ little cost little.
+    """
+    for _ in ("start", "end"):
+        shorter = min(len(left), len(right))
+        same = np.append(left[:shorter] != right[:shorter], True).argmax()
+        left, right = left[same:][::-1], right[same:][::-1]
+    band = STRIP_ROWS
+    while (distance := _distance_in_band(left, right, min(band, limit))) is None and band < limit:
+        band *= 4
+    return distance

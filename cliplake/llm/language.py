@@ -121,7 +121,8 @@ def fit_languages(docs: DataFrame, *, longest: int = 3, bits: int = 18, smoothin
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    return map_texts(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double, surprise double")
+    result = "lang_pred string, score double, surprise double"
+    return map_texts(spark, lambda texts: shared.value.predict(texts), result)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

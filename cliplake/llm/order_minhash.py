@@ -1,8 +1,10 @@
 """Near-duplicate texts by Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019).
 
-Every shingle is labelled with the number of its occurrence, so repetition counts. A sketch takes the few shingles
-that are smallest under one hash function and keeps them in text order, so two texts agree on it only if they share
-those shingles in the same order. Texts with a common sketch are candidates.
+Every k-mer is labelled with the number of its occurrence, so repetition counts. A sketch takes the few k-mers that are
+smallest under one hash function and keeps them in text order, so two texts agree on it only if they share those k-mers
+in the same order. One of them is a shingle of several words, which unrelated texts do not share. The others are single
+words, which survive edits far more often, and keep apart the texts that have only a passage in common. Texts with a
+common sketch are candidates, and their edit distance decides.
 
 Candidate pairs are never listed. The buckets that have the same smallest document form its neighbourhood, to which
 each member is sent once. A neighbourhood is verified in tiles of bounded size, and in two passes if it is large:
@@ -24,77 +26,107 @@ from cliplake.llm.arrays import (
     from_binary,
     occurrence_numbers,
     offsets_of,
+    owners,
     ranges,
-    row_sums,
+    runs,
     scramble,
     slices,
+    sorting_order,
     to_binary,
 )
 from cliplake.llm.bitmap import IdBitmap
 from cliplake.llm.components import connected_components
 from cliplake.llm.frames import in_tiles, text_digest, unwrapped, wrapped
 from cliplake.llm.tasks import Batches, map_batches, map_groups, map_texts, valid_text
-from cliplake.llm.texts import shingles, split_words
+from cliplake.llm.texts import shingles, spaced, split_words
 from cliplake.operators.skew import spread_join
 from cliplake.session import materialize
 
 # In a tile a text counts as at least this many words, which bounds the number of texts as well as their size.
 MIN_WEIGHT = 256
 
+# A run of more bytes without a space is no word, and is compared byte by byte.
+LONGEST_WORD = 256
+
+# A k-mer in more texts of a tile than these few is a column of a matrix, of which so many are multiplied at a time.
+_FEW_TEXTS, _COLUMNS = 24, 1024
+
 _PLACE = np.uint64(2**32 - 1)
 _ROUNDING = 1e-9
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return split_words(spaced(texts), LONGEST_WORD)[:2]
+
+
+def _labelled_kmers(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled runs of ``size`` words, and their offsets. Texts are padded, so that short ones have some too."""
+    if size > 1:
+        words = np.insert(words, np.repeat(offsets, 2 * size - 2)[size - 1 : 1 - size], 0)
+        offsets = offsets + np.arange(len(offsets)) * (2 * size - 2)
+    hashes, offsets = shingles(words, offsets, size)
+    return scramble(hashes + occurrence_numbers(hashes, offsets)), offsets
+
+
+def _smallest(labelled: np.ndarray, starts: np.ndarray, multipliers: np.ndarray, picks: int) -> np.ndarray:
+    """By pick, text and hash function, the places of the smallest k-mers of the texts that begin at ``starts``."""
+    places, picked = np.arange(len(labelled), dtype=np.uint64), np.empty((picks, len(starts), len(multipliers)), int)
+    ranks = np.empty_like(places)
+    for number, multiplier in enumerate(multipliers):
+        # The place of a k-mer rides in the low bits of its rank, so a minimum also tells where it is.
+        np.multiply(labelled, multiplier, out=ranks)
+        ranks &= ~_PLACE
+        ranks |= places
+        for smallest in picked[:, :, number]:
+            smallest[:] = np.minimum.reduceat(ranks, starts) & _PLACE
+            ranks[smallest] |= ~_PLACE
+    return picked
+
+
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are near copies if the Jaccard similarity of their labelled shingles and their edit similarity,
-    ``1 - word edits / words of the longer``, both reach the ``threshold``.
+    """Two texts are near copies if their edit similarity, ``1 - word edits / words of the longer``, reaches the
+    ``threshold``. In scripts without spaces, each character is a word.
 
-    Each of the ``sketches`` keeps ``picks`` shingles. A pair right at the threshold shares none of them with a
-    probability of about ``(1 - threshold ** picks) ** sketches``, which is 3 in 100,000 by default.
+    Each of the ``sketches`` keeps one shingle and ``picks`` - 1 single words. By default, a pair in which a fifth of
+    the words are replaced at random shares a sketch more than nine times in ten, and one with a tenth all but surely.
+    Edits that are spaced so evenly that they leave no run of ``shingle_words`` hide a pair.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     picks: int = 4
-    sketches: int = 20
+    sketches: int = 64
     seed: int = 0
 
-    def labelled_shingles(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offsets = shingles(words, offsets, self.shingle_words)
-        return scramble(hashes + occurrence_numbers(hashes, offsets)), offsets
-
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """The hashes of each text's sketches; none for a text too short for a shingle."""
-        words = split_words(texts)
-        labelled, offsets = self.labelled_shingles(words.hashes, words.offsets)
-        has_shingles, places = np.diff(offsets) > 0, np.arange(len(labelled), dtype=np.uint64)
-        starts = offsets[:-1][has_shingles]
+        """The hashes of each text's sketches; none for a text without words."""
+        words, all_offsets = _words(texts)
+        has_words, offsets = np.diff(all_offsets) > 0, np.unique(all_offsets)
         multipliers = np.random.default_rng(self.seed).integers(2**64, size=self.sketches, dtype=np.uint64) | 1
-        keys = np.tile(multipliers, (len(starts), 1))
-        picked = np.empty((self.picks, *keys.shape), np.int64)
-        for number, multiplier in enumerate(multipliers):
-            # The place of a shingle rides in the low bits of its rank, so a minimum also tells where it is.
-            ranks = labelled * multiplier & ~_PLACE | places
-            for smallest in picked[:, :, number]:
-                smallest[:] = np.minimum.reduceat(ranks, starts) & _PLACE
-                ranks[smallest] |= ~_PLACE
-        for in_text_order in np.sort(picked, axis=0):
-            keys = scramble(keys * GOLDEN + labelled[in_text_order])
-        bounds = offsets_of(has_shingles * self.sketches).astype(np.int32)
+        kmers, positions = [], []
+        for size, picks in ((self.shingle_words, 1), (1, self.picks - 1)):
+            labelled, bounds = _labelled_kmers(words, offsets, size)
+            places = _smallest(labelled, bounds[:-1], multipliers, picks)
+            kmers.append(labelled[places])
+            positions.append(places - bounds[:-1, None])
+        text_order = np.argsort(np.concatenate(positions), axis=0, kind="stable")
+        keys = np.tile(multipliers, (len(offsets) - 1, 1))
+        for picked in np.take_along_axis(np.concatenate(kmers), text_order, axis=0):
+            keys = scramble(keys * GOLDEN + picked)
+        bounds = offsets_of(has_words * self.sketches).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
 
-    def aligns(self, left: np.ndarray, right: np.ndarray) -> bool:
-        limit = int((1 - self.threshold) * max(len(left), len(right)) + _ROUNDING)
-        return edit_distance_within(left, right, limit) is not None
+    def allowed_edits(self, longer: np.ndarray) -> np.ndarray:
+        return ((1 - self.threshold) * longer + _ROUNDING).astype(np.int32)
 
 
 def _marked_word_codes(batches: Batches, bitmap: IdBitmap) -> Batches:
     for batch in batches:
         marked = batch.filter(bitmap.passes(batch["spot"]))
         for part in slices(marked["text"]):
-            words = split_words(marked["text"][part])
-            codes = to_binary(words.hashes.astype(np.uint32), words.offsets)
+            words, offsets = _words(marked["text"][part])
+            codes = to_binary(words.astype(np.uint32), offsets)
             yield pa.record_batch({"doc_id": marked["doc_id"][part], "words": codes})
 
 
@@ -106,28 +138,47 @@ def _words_of(docs: DataFrame, bitmap: IdBitmap) -> DataFrame:
     return materialize(texts.distinct().withColumn("weight", weight), "words")
 
 
+def _shared_kmers(words: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """How many labelled k-mers each text shares with each later one.
+
+    The k-mers of many texts are counted by a matrix product, and the others pair by pair.
+    """
+    kmers, bounds = _labelled_kmers(words, offsets, size)
+    order, count = sorting_order(kmers), len(offsets) - 1
+    holders, edges = owners(bounds)[order], runs(kmers[order])
+    uses, shared = np.diff(edges), np.zeros((count, count), np.float32)
+    frequent = np.flatnonzero(uses > _FEW_TEXTS)
+    for some in (frequent[first : first + _COLUMNS] for first in range(0, len(frequent), _COLUMNS)):
+        held = np.zeros((count, len(some)), np.float32)
+        held[holders[ranges(edges[some], uses[some])], owners(offsets_of(uses[some]))] = 1
+        shared += held @ held.T
+    rare = np.flatnonzero((uses > 1) & (uses <= _FEW_TEXTS))
+    for step in range(1, uses[rare].max(initial=0)):
+        rare = rare[uses[rare] > step]
+        firsts = ranges(edges[rare], uses[rare] - step)
+        np.add.at(shared.ravel(), holders[firsts] * count + holders[firsts + step], np.float32(1))
+    return shared
+
+
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Just enough links to unite all near copies in a tile. Texts that already share a ``label`` are not compared."""
+    """Just enough links to unite all near copies in a tile. Texts that already share a ``label`` are not compared.
+
+    An edit spoils at most k k-mers (Jokinen and Ukkonen, 1991), so texts that share too few need no alignment.
+    """
     labels = tile["label"].to_numpy().copy()
-    words, word_offsets = from_binary(tile["words"], np.uint32)
-    labelled, offsets = similarity.labelled_shingles(words, word_offsets)
-    sizes, threshold = np.diff(offsets), similarity.threshold - _ROUNDING
-
-    # Only shingles that occur in two texts matter, and a text with too few of those has no partner here.
-    _, codes, uses = np.unique(labelled, return_inverse=True, return_counts=True)
-    is_common = uses[codes] > 1
-    codes, common = codes[is_common], row_sums(is_common, offsets, np.int64)
-    starts, hopeful = offsets_of(common), np.flatnonzero(common >= np.maximum(threshold * sizes, 1))
-
-    texts, held_by = np.split(words, word_offsets[1:-1]), np.full(len(uses), -1, np.int32)
-    for place, one in enumerate(hopeful[:-1]):
-        others = hopeful[place + 1 :]
-        others = others[labels[others] != labels[one]]
-        held_by[codes[starts[one] : starts[one + 1]]] = one
-        is_shared = held_by[codes[ranges(starts[others], common[others])]] == one
-        shared = row_sums(is_shared, offsets_of(common[others]), np.int64)
-        for other in others[shared >= threshold * (sizes[one] + sizes[others] - shared)]:
-            if labels[other] != labels[one] and similarity.aligns(texts[one], texts[other]):
+    words, offsets = from_binary(tile["words"], np.uint32)
+    longer = np.maximum.outer(*[np.diff(offsets).astype(np.int32)] * 2)
+    limits, hopeful = similarity.allowed_edits(longer), np.triu((labels[:, None] != labels) & (longer > 0))
+    for size in (1, 2):
+        if hopeful.any():
+            hopeful &= _shared_kmers(words, offsets, size) >= longer + size - 1 - size * limits
+
+    texts = np.split(words, offsets[1:-1])
+    for one in np.flatnonzero(hopeful.any(axis=1)):
+        for other in np.flatnonzero(hopeful[one] & (labels != labels[one])):
+            if labels[other] == labels[one]:
+                continue
+            if edit_distance_within(texts[one], texts[other], limits[one, other]) is not None:
                 labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
     merged = pa.table({"label": tile["label"], "merged_into": labels})
     return merged.filter(labels != tile["label"].to_numpy())
@@ -237,9 +288,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per ``doc_id``: the smallest id that a chain of near copies leads to, ``class_id``, and ``kept`` for that one.
 
-    Equal texts are always one class. A text too short for a shingle, even an empty one, matches only its exact
-    copies, and a null text matches nothing. Rows with the same id are one document, which matches through any of
-    its texts. Rows without an id become one kept row without a class. A tile holds about twice ``block_words``.
+    Equal texts are always one class. An empty or blank text matches only its exact copies, and a null text matches
+    nothing. Rows with the same id are one document, which matches through any of its texts. Rows without an id become
+    one kept row without a class. An empty table gives no rows, and other columns are ignored. A tile holds about twice
+    ``block_words``, and a task needs memory in proportion to its longest text.
     """
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
     duplicates = _duplicates(docs, _sketched(docs, similarity), similarity, block_words)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cliplake.llm import alignment
 from cliplake.llm.alignment import edit_distance_within
 from cliplake.llm.order_minhash import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, smallest_reachable, words_of
@@ -27,14 +29,22 @@ def edit_distance(left, right):
     return row[-1]
 
 
-@given(SEQUENCES, SEQUENCES, st.integers(0, 30))
-@settings(deadline=None, max_examples=1000)
-def test_the_banded_distance_is_exact_within_its_limit(left, right, limit):
+@given(SEQUENCES, SEQUENCES, st.integers(0, 30), st.sampled_from([1, 3, 7, 2048]))
+@settings(deadline=None, max_examples=2000)
+def test_the_banded_distance_is_exact_within_its_limit(left, right, limit, strip_rows):
     distance = edit_distance(left, right)
-    found = edit_distance_within(np.array(left, int), np.array(right, int), limit)
+    with patch.object(alignment, "STRIP_ROWS", strip_rows):
+        found = edit_distance_within(np.array(left, int), np.array(right, int), limit)
     assert found == (distance if distance <= limit else None)
 
 
+def test_long_texts_with_swapped_halves_are_told_apart_after_a_few_strips():
+    words = np.random.default_rng(0).integers(5000, size=80_000)
+    with patch.object(alignment, "_sweep", wraps=alignment._sweep) as sweep:
+        assert edit_distance_within(words, np.roll(words, 40_000), 16_000) is None
+    assert sum(len(call.args[1]) for call in sweep.call_args_list) < 3 * len(words)
+
+
 def edited(text, edits, seed):
     chance, words = random.Random(seed), text.split()
     for _ in range(edits):
@@ -50,12 +60,11 @@ def swapped_halves(text):
 
 def classes_by_brute_force(texts):
     words = [words_of(text) for text in texts]
-    shingles = [Counter(zip(*(own[step:] for step in range(5)), strict=False)) for own in words]
+    bags = [Counter(own) for own in words]
 
     def are_near(one, other):
-        shared, either = (shingles[one] & shingles[other]).total(), (shingles[one] | shingles[other]).total()
-        longer = max(len(words[one]), len(words[other]))
-        return either and 5 * shared >= 4 * either and 5 * edit_distance(words[one], words[other]) <= longer
+        longer, shared = max(len(words[one]), len(words[other])), (bags[one] & bags[other]).total()
+        return 5 * (longer - shared) <= longer and 5 * edit_distance(words[one], words[other]) <= longer
 
     links = (pair for pair in combinations(range(len(texts)), 2) if texts[pair[0]] == texts[pair[1]] or are_near(*pair))
     return smallest_reachable(range(len(texts)), links)
@@ -67,7 +76,7 @@ def test_classes_equal_those_of_all_pairs(spark, no_broadcast, block_words):
     for step in range(8):
         chain.append(edited(chain[-1], 2, step))
     crowd = [edited(prose(2, 70), 1 + seed % 3 // 2, seed) for seed in range(70)] + [prose(2, 70)]
-    same_passage = [f"{prose(3, 60)} {prose(seed, 5 + seed % 12)}" for seed in range(100, 140)]
+    same_passage = [f"{prose(3, 60)} {prose(seed, 5 + seed % 40)}" for seed in range(100, 140)]
     others = [prose(4), prose(4).upper(), swapped_halves(prose(4)), "spam " * 50, "spam " * 45, "spam " * 20]
     texts = chain + crowd + same_passage + others + [prose(5)] * 20 + [prose(seed) for seed in range(200, 220)]
     random.Random(0).shuffle(texts)
@@ -86,15 +95,36 @@ def test_sketches_notice_order_and_repetition():
     assert barely_changed > 180 and reordered < 50 and doubled < 30
 
 
+@pytest.mark.parametrize("length", [5, 30, 300, 2000])
+def test_pairs_right_at_the_threshold_share_a_sketch(length):
+    originals, copies = [prose(seed, length) for seed in range(400)], []
+    for seed, words in enumerate(map(str.split, originals)):
+        replaced = set(random.Random(seed).sample(range(length), length // 5))
+        copies.append(" ".join(f"new{place}" if place in replaced else word for place, word in enumerate(words)))
+    one, other = (Similarity().sketch(pa.array(texts)).to_pylist() for texts in (originals, copies))
+    assert (np.array(one) == np.array(other)).any(axis=1).mean() >= 0.9
+
+
+def test_short_texts_and_texts_without_spaces_are_matched(spark):
+    def drawn(first, seed):
+        return "".join(chr(first + step) for step in random.Random(seed).choices(range(26), k=2100))
+
+    short = ["one two three four five", "one two 3 four five", "one two 3 4 5"]
+    unspaced = [drawn(first, seed) for first in (0x4E00, ord("a")) for seed in (1, 2)]
+    texts = [*short, *unspaced, *(f"{text[:700]}#{text[705:]}" for text in unspaced), "今天天气很好", "今天天气真好"]
+    classes = dict(values(near_duplicate_classes(documents(spark, enumerate(texts))), "doc_id", "class_id"))
+    assert {key: root for key, root in classes.items() if key != root} == {1: 0, 7: 3, 8: 4, 9: 5, 10: 6, 12: 11}
+
+
 def test_odd_rows(spark):
     twins = [(1, None), (2, ""), (3, edited(LONG_TEXT, 50, 0)), (4, "too short"), (5, "too short"), (6, "Too short")]
     docs = documents(spark, [*ODD_ROWS, *twins, (7, prose(9006)), (9010, "12 345 ... !!!")])
     classes = dict(values(near_duplicate_classes(docs), "doc_id", "class_id"))
     assert len(classes) == 16
-    assert {key: root for key, root in classes.items() if key != root} == {5: 4, 9001: 2, 9003: 3, 9010: 9005}
+    assert {key: root for key, root in classes.items() if key != root} == {5: 4, 6: 4, 9001: 2, 9003: 3, 9010: 9005}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id") == [None, -7, 1, 2, 3, 4, 6, 7, 9000, 9002, 9004, 9005, 9005]
+    assert values(kept, "doc_id") == [None, -7, 1, 2, 3, 4, 7, 9000, 9002, 9004, 9005, 9005]
 
 
 def test_no_documents(spark):

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cliplake.llm import queries
 from cliplake.session import materialize
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, vocabulary_file
 from tests.support import values
 
 
@@ -37,6 +38,13 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert Counter(values(results[-1].where("start = 0"), "doc_id")) == mixed
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path):
+    folder = write_documents(spark, tmp_path, [(key, prose(key), "north", "a") for key in range(20)] + ODD_ROWS)
+    pieces = corpus_pipeline.run(spark, folder).where("doc_id = 9003")
+    tokens = len(Tokenizer.from_file(vocabulary_file()).encode(LONG_TEXT).ids) + 1
+    assert set(values(pieces.groupBy("row_id").sum("length"), "sum(length)")) == {tokens}
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).isEmpty()
 
