@@ -1,7 +1,8 @@
-"""The contexts of a suffix tree that are too rare to broadcast, in a table sharded by context hash.
+"""The contexts of a suffix tree that are too rare to broadcast, dealt over tasks by their hash.
 
-A branch is a context just outside the broadcast tree, with all its extensions. It precedes few tokens, so one shard
-holds it whole and can count, test and look up its contexts depth by depth.
+A branch is a context just outside the broadcast tree, with all its extensions. It precedes few tokens, so one task, its
+home, holds it whole and can count, test and look up its contexts depth by depth. Tokens bring along their counts in
+the broadcast tree, so a home needs nothing else. It works on one room of branches at a time, which fits the cache.
 """
 
 from collections.abc import Iterator
@@ -9,208 +10,184 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from cliplake.llm.arrays import GOLDEN, from_binary, offsets_of, ranges, runs, scramble, to_binary
-from cliplake.llm.contexts import END, ContextTree
+from cliplake.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    look_up_hashes,
+    numbered,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    runs,
+    scramble,
+    sorting_order,
+    to_binary,
+)
+from cliplake.llm.blocks import Block
+from cliplake.llm.contexts import WEIGHTS, ContextTree, Smoothing
+
+CODES, ROOMS = 2**16, 16
+HISTORIES = """
+    home int, rooms binary, texts binary, states binary, lengths binary, codes binary, uncoded binary, counts binary"""
+
+# The turn of a token whose whole history lies in the broadcast tree, and which is therefore never sent.
+_NEVER = 255
 
-CODES = 2**16
-HISTORIES = "home int, states binary, lengths binary, codes binary, uncoded binary"
-
-
-def _coded(symbols: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two bytes for each symbol, and in full those with code 0, which the codebook lacks."""
-    codes = symbols.astype(np.uint16)
-    codes *= codebook[codes] == symbols
-    return codes, symbols[np.flatnonzero(codes == 0)]
 
+def _longer(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return scramble(keys.astype(np.uint64, copy=False) * GOLDEN + symbols)
 
-def _decoded(codes: np.ndarray, uncoded: np.ndarray, codebook: np.ndarray) -> np.ndarray:
-    symbols = codebook[codes]
-    symbols[np.flatnonzero(codes == 0)] = uncoded
-    return symbols
 
+def _room_of(states: np.ndarray, symbols_before: np.ndarray, homes: int) -> np.ndarray:
+    """The rooms of some branches, numbered through all homes."""
+    return ((_longer(states, symbols_before) >> 32) * np.uint64(homes * ROOMS) >> 32).view(np.int64)
 
-def _find(distinct: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of those ``wanted`` values that are among the ``distinct`` ones, and their places there."""
-    places = pc.index_in(pa.array(wanted), pa.array(distinct)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(places >= 0)
-    return found, places[found]
 
-
-def _longer(keys: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return scramble(keys.astype(np.uint64, copy=False) * GOLDEN + symbols)
+def routed_block(symbols: np.ndarray, offsets: np.ndarray, tree: ContextTree, passes: list[range]) -> Block:
+    """Tokens with their states, and with the turn of the one of the ``passes`` that has the home of their branch."""
+    states, (words, ids) = tree.states(symbols), numbered(symbols)
+    (cells, pairs), depths = numbered(ids * tree.size + states), tree.depths[states]
+    before = symbols.take(np.arange(-1, len(symbols) - 1) - depths, mode="wrap")
+    turn_of_room = owners(offsets_of([len(homes) * ROOMS for homes in passes]), np.uint8)
+    turns = turn_of_room[_room_of(states, before, passes[-1].stop)]
+    turns[depths == np.minimum(ranges(1, np.diff(offsets)), tree.depth)] = _NEVER
+    return Block(words, cells, offsets, pairs.astype(np.uint32), turns)
 
 
 class Histories(NamedTuple):
-    """Tokens with their states in the tree, and for each the ``lengths`` symbols before that state, latest first."""
+    """Tokens with their states in the tree, and for each the ``lengths`` symbols before that state, latest first.
+
+    ``chances`` are their probabilities by the tree alone, and ``left_out`` their shares in their states without them.
+    """
 
     words: np.ndarray
     states: np.ndarray
     lengths: np.ndarray
     starts: np.ndarray
     symbols: np.ndarray
+    chances: np.ndarray
+    left_out: np.ndarray
 
-    def contexts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Depth by depth, the tokens that have one more context, and its key."""
-        tokens, keys = np.arange(len(self.words)), self.states
-        for level in range(1, int(self.lengths.max(initial=0)) + 1):
-            inside = np.flatnonzero(self.lengths[tokens] >= level)
-            tokens = tokens[inside]
-            keys = _longer(keys[inside], self.symbols[self.starts[tokens] + level])
-            yield tokens, keys
+    def longer(self, tokens: np.ndarray, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the tokens that have a context ``level`` symbols beyond their state, and its key."""
+        inside = np.flatnonzero(self.lengths[tokens] >= level)
+        return tokens[inside], _longer(keys[inside], self.symbols[self.starts[tokens[inside]] + level])
 
 
 class Routing(NamedTuple):
-    """How tokens reach the shards of their branches. ``codebook`` holds a common word for each 16-bit code."""
+    """How tokens reach the homes of their branches. ``codebook`` holds a common word for each 16-bit code."""
 
-    tree: ContextTree
+    smoothing: Smoothing
     codebook: np.ndarray
     homes: int
 
-    def send(self, symbols: np.ndarray, homes: range, **entries: np.ndarray) -> dict[str, pa.Array]:
-        """One row of histories for each of ``homes`` that holds the branch of some token."""
-        states = self.tree.states(symbols)
-        depths = self.tree.depths()[states]
-        befores = np.arange(-1, len(symbols) - 1) - depths
-        home = (_longer(states, symbols.take(befores, mode="wrap")) >> 32) * np.uint64(self.homes) >> 32
-        places = np.flatnonzero((home >= homes.start) & (home < homes.stop))
-        ends = np.append(-1, np.flatnonzero(symbols == END))
-        reach = places - np.repeat(ends[:-1], np.diff(np.searchsorted(places, ends, "right")))
-        lengths = np.minimum(reach, self.tree.depth) - depths[places]
-        home, order = home[places].astype(np.min_scalar_type(self.homes)), np.flatnonzero(lengths)
-        order = order[np.argsort(home[order], kind="stable")]
-        places, lengths, home = places[order], lengths[order], home[order]
-
-        sent, offsets, bounds = -ranges(-befores[places] - 1, lengths + 1), offsets_of(lengths + 1), runs(home)
+    def send(self, block: Block, counts: np.ndarray, turn: int) -> dict[str, pa.Array]:
+        """One row of histories for each home that holds the branch of a token whose ``turn`` it is.
+
+        A symbol travels as its code, and also in full if that is 0.
+        """
+        tree, places = self.smoothing.tree, np.flatnonzero(block.turns == turn)
+        symbols, states = block.words[block.cells // tree.size], tree.states_of(block.cells)
+        pairs, texts = block.pairs[places], owners(np.searchsorted(places, block.offsets), np.uint16)
+        depths = tree.depths.take(states.take(pairs))
+        room = _room_of(states.take(pairs), symbols.take(block.pairs[places - 1 - depths]), self.homes)
+        order = sorting_order(room)
+        places, pairs, texts, depths, room = (values[order] for values in (places, pairs, texts, depths, room))
+
+        lengths, bounds = np.minimum(places + 1 - block.offsets.take(texts), tree.depth) - depths, runs(room // ROOMS)
+        sent, offsets = -ranges(depths - places, lengths + 1), offsets_of(lengths + 1)
         sent[offsets[:-1]] = places
-        codes, uncoded = _coded(symbols[sent], self.codebook)
+        sent, codes = block.pairs[sent], symbols.astype(np.uint16)
+        codes = (codes * (self.codebook.take(codes) == symbols)).take(sent)
+        in_full, chains = np.flatnonzero(codes == 0), offsets_of(tree.depths.take(states) + 1).take(pairs)
         return {
-            "home": pa.array(home[bounds[:-1]].astype(np.int32)),
-            "states": to_binary(states[places], bounds),
-            "lengths": to_binary(lengths.astype(np.min_scalar_type(self.tree.depth)), bounds),
+            "home": pa.array((room[bounds[:-1]] // ROOMS).astype(np.int32)),
+            "rooms": to_binary(room.astype(np.uint8) % ROOMS, bounds),
+            "texts": to_binary(texts, bounds),
+            "states": to_binary(states.take(pairs), bounds),
+            "lengths": to_binary(lengths.astype(np.min_scalar_type(tree.depth)), bounds),
             "codes": to_binary(codes, offsets[bounds]),
-            "uncoded": to_binary(uncoded, np.searchsorted(np.flatnonzero(codes == 0), offsets[bounds])),
-            **{name: to_binary(values[places], bounds) for name, values in entries.items()},
+            "uncoded": to_binary(symbols.take(sent[in_full]), np.searchsorted(in_full, offsets[bounds])),
+            "counts": to_binary(counts[ranges(chains, depths + 1)], offsets_of(depths + 1)[bounds]),
         }
 
-    def receive(self, rows: pa.Table) -> Histories:
-        states, _ = from_binary(rows["states"], np.min_scalar_type(self.tree.size))
-        lengths, _ = from_binary(rows["lengths"], np.min_scalar_type(self.tree.depth))
-        codes, uncoded = from_binary(rows["codes"], np.uint16)[0], from_binary(rows["uncoded"], np.uint64)[0]
-        symbols, starts = _decoded(codes, uncoded, self.codebook), offsets_of(lengths + np.int64(1))[:-1]
-        return Histories(symbols[starts], states, lengths, starts, symbols)
-
-
-def packed(arrays: tuple[np.ndarray, ...]) -> pa.Array:
-    """Arrays of up to 64 bits a value as one row. Each is compressed as byte planes, most of which are empty."""
-
-    def compressed(values: np.ndarray) -> bytes:
-        planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-        return values.dtype.str.encode() + len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-    return pa.array([[compressed(values) for values in arrays]], pa.list_(pa.binary()))
-
-
-def unpacked(row: pa.ListScalar) -> Iterator[np.ndarray]:
-    for content in row.as_py():
-        kind = np.dtype(content[:3].decode())
-        planes = pa.decompress(content[11:], int.from_bytes(content[3:11]), "zstd")
-        yield np.stack(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1), axis=1).ravel().view(kind)
-
-
-class Branches(NamedTuple):
-    """The retained contexts of a shard, each with ``spans`` cells: a coded word and how often it followed.
-
-    ``chances[priors]`` is the probability that the broadcast tree alone gives a cell's word.
+    def receive(self, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, Histories]]:
+        """Each room with the places of its tokens among all that the rows hold, and with their histories."""
+        tree = self.smoothing.tree
+        types = np.uint8, *map(np.min_scalar_type, (tree.size, tree.depth)), np.uint16, np.uint64
+        names = "rooms", "states", "lengths", "codes", "uncoded"
+        rooms, states, lengths, codes, uncoded = (from_binary(rows[n], t)[0] for n, t in zip(names, types, strict=True))
+        counts, tokens = from_binary(rows["counts"], self.smoothing.count_type)[0], runs(rooms)
+        sent, chains = (offsets_of(row_sums(more, tokens, int)) + tokens for more in (lengths, tree.depths[states]))
+        in_full, rooms = offsets_of(row_sums(codes == 0, sent, np.int32)), rooms[tokens[:-1]]
+        for room in np.unique(rooms).tolist():
+            stretches = np.flatnonzero(rooms == room)
+            own, *held = (ranges(ends[stretches], np.diff(ends)[stretches]) for ends in (tokens, sent, in_full, chains))
+            symbols, starts = self.codebook.take(codes[held[0]]), offsets_of(lengths[own] + np.int64(1))[:-1]
+            symbols[np.flatnonzero(codes[held[0]] == 0)] = uncoded[held[1]]
+            _, *by_tree = self.smoothing.chances(states[own], counts[held[2]])
+            yield room, own, Histories(symbols[starts], states[own], lengths[own], starts, symbols, *by_tree)
+
+
+class Level(NamedTuple):
+    """A room's retained contexts of one length: their sorted keys and ``weights``, and the sorted keys of their
+    ``cells``, each a context with a word that followed it, with the weighted ``shares`` of those words."""
+
+    contexts: np.ndarray
+    weights: np.ndarray
+    cells: np.ndarray
+    shares: np.ndarray
+
+
+def _test(totals: np.ndarray, holders: np.ndarray, counts: np.ndarray, ratios: np.ndarray, least: float) -> np.ndarray:
+    """The best weight of each context, or 0 unless it gains the ``least`` nats.
+
+    The cells that were seen more than once are given by their ``holders``, ``counts``, and the ``ratios`` of their
+    leave-one-out shares to those in the suffix. Any other token has no share once it is left out.
     """
+    (hopeful, holders), weights = numbered(holders), np.zeros(len(totals))
+    once = totals[hopeful] - np.bincount(holders, counts)
+    gains = np.array([np.bincount(holders, counts * np.log(1 - weight + weight * ratios)) for weight in WEIGHTS])
+    gains = gains + np.outer(np.log(1 - WEIGHTS), once)
+    weights[hopeful] = WEIGHTS[gains.argmax(axis=0)] * (gains.max(axis=0) >= least)
+    return weights
 
-    keys: np.ndarray
-    choices: np.ndarray
-    spans: np.ndarray
-    codes: np.ndarray
-    uncoded: np.ndarray
-    counts: np.ndarray
-    priors: np.ndarray
-    chances: np.ndarray
 
-    def lifts(self, asked: Histories, codebook: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per token, what these contexts add to the log10 probability that the broadcast tree gives it."""
-        contexts, weights = np.repeat(np.arange(len(self.keys)), self.spans), weights[self.choices]
-        cells = _longer(self.keys[contexts], _decoded(self.codes, self.uncoded, codebook))
-        shares = (weights / np.bincount(contexts, self.counts))[contexts] * self.counts / self.chances[self.priors]
-        tokens, keys = zip(*asked.contexts(), strict=True)
-        bounds, tokens, keys = offsets_of([len(level) for level in keys]), np.concatenate(tokens), np.concatenate(keys)
-        found, contexts = _find(self.keys, keys)
-        tokens, added = tokens[found], np.zeros(len(found))
-        seen, places = _find(cells, _longer(keys[found], asked.words[tokens]))
-        added[seen] = shares[places]
-        factors, bounds = np.ones(len(asked.words)), np.searchsorted(found, bounds)
-        for level in map(slice, bounds[:-1], bounds[1:]):
-            factors[tokens[level]] = factors[tokens[level]] * (1 - weights[contexts[level]]) + added[level]
-        return np.log10(factors)
-
-
-class Candidates(NamedTuple):
-    """The contexts of a shard after which some word came twice; no other can gain when a token is left out.
-
-    Each has ``spans`` cells. A cell counts one of the shard's distinct ``pairs`` of a coded word and a state.
-    The repeated cells also have their count and total in the suffix, or 0 if the suffix is in the broadcast tree.
-    """
+def grow(seen: Histories, min_divergence: float) -> tuple[list[Level], np.ndarray]:
+    """The contexts of a room that pass the test, and the chances that they give the tokens seen.
 
-    keys: np.ndarray
-    spans: np.ndarray
-    pairs: np.ndarray
-    counts: np.ndarray
-    suffix_counts: np.ndarray
-    suffix_totals: np.ndarray
-    codes: np.ndarray
-    uncoded: np.ndarray
-
-    @classmethod
-    def counted(cls, seen: Histories, pairs: np.ndarray, words: np.ndarray, codebook: np.ndarray) -> "Candidates":
-        """``pairs`` numbers each token's word and state, and ``words`` has the word of each number."""
-        levels, in_suffix = [], np.zeros((2, len(pairs)), np.uint32)
-        alive = np.ones(len(pairs), bool)
-        for tokens, keys in seen.contexts():
-            inside = np.flatnonzero(alive[tokens])
-            order = inside[np.argsort(keys[inside])]
-            tokens, keys = tokens[order], keys[order]
-            bounds = runs(keys)
-            totals = np.diff(bounds)
-            cells = np.repeat(np.arange(len(totals)) << 32, totals) | pairs[tokens]
-            order = np.argsort(cells)
-            tokens, cells = tokens[order], cells[order]
-            cell_bounds = runs(cells)
-            cells, counts = cells[cell_bounds[:-1]], np.diff(cell_bounds)
-            contexts, repeated = cells >> 32, np.flatnonzero(counts > 1)
-            spans = np.bincount(contexts)
-            hopeful = spans < totals
-            kept = np.flatnonzero(hopeful[contexts])
-            narrow = (values.astype(np.uint32) for values in (spans[hopeful], cells[kept], counts[kept]))
-            levels.append((keys[bounds[:-1][hopeful]], *narrow, *in_suffix[:, tokens[cell_bounds[repeated]]]))
-            in_suffix[0, tokens], in_suffix[1, tokens] = np.repeat(counts, counts), np.repeat(totals, totals)
-            alive[tokens] = np.repeat(hopeful, totals)
-        return cls(*map(np.concatenate, zip(*levels, strict=True)), *_coded(words, codebook))
-
-    def tested(
-        self, left_out: np.ndarray, chances: np.ndarray, codebook: np.ndarray, weights: np.ndarray, least_gain: float
-    ) -> Branches:
-        """Given each pair's leave-one-out share and smoothed chance in the tree, the contexts that gain enough."""
-        size = len(self.keys)
-        contexts = np.repeat(np.arange(size), self.spans)
-        totals, repeated = np.bincount(contexts, self.counts), np.flatnonzero(self.counts > 1)
-        owners, counts = contexts[repeated], self.counts[repeated]
-        in_branch = (self.suffix_counts - 1.0) / (self.suffix_totals - 1.0)
-        in_suffix = np.where(self.suffix_counts, in_branch, left_out[self.pairs[repeated]])
-        ratios, once = (counts - 1) / (totals[owners] - 1) / in_suffix, totals - np.bincount(owners, counts, size)
-        gains = np.zeros((len(weights), size))
-        for row, weight in enumerate(weights):
-            gains[row] = np.bincount(owners, counts * np.log(1 - weight + weight * ratios), size)
-            gains[row] += once * np.log(1 - weight)
-        retained = gains.max(axis=0) >= least_gain
-        choices, cells = gains[:, retained].argmax(axis=0).astype(np.uint8), np.flatnonzero(retained[contexts])
-        pairs, (chances, priors) = self.pairs[cells], np.unique(chances, return_inverse=True)
-        words = _coded(_decoded(self.codes, self.uncoded, codebook)[pairs], codebook)
-        priors = priors[pairs].astype(np.uint32)
-        return Branches(self.keys[retained], choices, self.spans[retained], *words, self.counts[cells], priors, chances)
+    A context after which no word came twice cannot gain, and neither can its extensions, so those are not counted.
+    """
+    levels, chances, in_suffix = [], seen.chances.copy(), seen.left_out.copy()
+    tokens, keys = seen.longer(np.arange(len(chances)), seen.states, 1)
+    while len(tokens):
+        (contexts, context_of), (cells, cell_of) = numbered(keys), numbered(_longer(keys, seen.words[tokens]))
+        totals, counts, examples = np.bincount(context_of), np.bincount(cell_of), np.empty(len(cells), np.int64)
+        examples[cell_of] = np.arange(len(tokens))
+        holders, repeated = context_of[examples], np.flatnonzero(counts > 1)
+        left_out = (counts - 1) / np.maximum(totals - 1, 1)[holders]
+        ratios = left_out[repeated] / in_suffix[tokens[examples[repeated]]]
+        weights = _test(totals, holders[repeated], counts[repeated], ratios, min_divergence)
+        shares = (weights / totals)[holders] * counts
+        retained, kept = np.flatnonzero(weights > 0), np.flatnonzero(shares > 0)
+        levels.append(Level(contexts[retained], weights[retained], cells[kept], shares[kept]))
+
+        chances[tokens] = chances[tokens] * (1 - weights)[context_of] + shares[cell_of]
+        in_suffix[tokens] = left_out[cell_of]
+        hopeful = np.flatnonzero((np.bincount(holders) < totals)[context_of])
+        tokens, keys = seen.longer(tokens[hopeful], keys[hopeful], len(levels) + 1)
+    return levels, chances
+
+
+def predict(asked: Histories, levels: list[Level]) -> np.ndarray:
+    """The chances that a room's retained contexts give any tokens."""
+    chances, tokens, keys = asked.chances.copy(), np.arange(len(asked.words)), asked.states
+    for length, level in enumerate(levels, 1):
+        tokens, keys = asked.longer(tokens, keys, length)
+        found, contexts = look_up_hashes(level.contexts, keys)
+        seen, cells = look_up_hashes(level.cells, _longer(keys[found], asked.words[tokens[found]]))
+        chances[tokens[found]] *= 1 - level.weights[contexts]
+        chances[tokens[found[seen]]] += level.shares[cells]
+    return chances

@@ -4,17 +4,36 @@ The tree is small and goes to every task. The counts grow with the corpus and ar
 that a word's counts in a context and in all of that context's suffixes lie in one shard.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cliplake.llm.arrays import GOLDEN, from_binary, look_up, offsets_of, runs, scramble, slices, to_binary
+from cliplake.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    look_up,
+    look_up_hashes,
+    numbered,
+    offsets_of,
+    ranges,
+    runs,
+    scramble,
+    slices,
+    sorting_order,
+    to_binary,
+)
 from cliplake.llm.texts import split_words
 
 END = np.uint64(1)
 ROOT = 0
+BLOCK_BYTES = 2**23
+
+# The weights that a context's own counts may be given against its suffix.
+WEIGHTS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -24,6 +43,13 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, offsets_of(np.concatenate([np.diff(offsets) + 1 for _, offsets in parts]))
 
 
+def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows in blocks, each with the symbols and offsets of its texts."""
+    for batch in batches:
+        for part in slices(batch["text"], BLOCK_BYTES):
+            yield batch[part], *symbols_of(batch["text"][part])
+
+
 def lengthen(symbols: np.ndarray, places: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Extend the contexts before ``places`` to ``depth`` symbols, leaving out those that reached their text's start."""
     if depth > 1:
@@ -34,10 +60,9 @@ def lengthen(symbols: np.ndarray, places: np.ndarray, keys: np.ndarray, depth: i
 
 @dataclass(frozen=True)
 class ContextTree:
-    """The sorted hash ``keys`` of contexts with their ``nodes``. A node's parent lacks its earliest symbol."""
+    """The sorted hash ``keys`` of the nodes after the root. A node's parent lacks its earliest symbol."""
 
     keys: np.ndarray
-    nodes: np.ndarray
     parents: np.ndarray
     depth: int
 
@@ -47,18 +72,31 @@ class ContextTree:
         found, places = look_up(keys[order], parent_keys[order])
         parents = np.full(len(keys) + 1, ROOT)
         parents[found + 1] = places + 1
-        return cls(keys[order], np.arange(len(keys)) + 1, parents, depth)
+        return cls(keys[order], parents, depth)
 
     @property
     def size(self) -> int:
         return len(self.parents)
 
+    @cached_property
+    def suffixes(self) -> np.ndarray:
+        """For each node a row with itself, its parent and so on, filled up with the root."""
+        columns = [np.arange(self.size)]
+        for _ in range(self.depth):
+            columns.append(self.parents[columns[-1]])
+        return np.column_stack(columns)
+
+    @cached_property
     def depths(self) -> np.ndarray:
         """The number of symbols in each node's context."""
-        depths = np.zeros(self.size, np.int64)
-        for _ in range(self.depth):
-            depths[self.nodes] = depths[self.parents[self.nodes]] + 1
-        return depths
+        return np.count_nonzero(self.suffixes, axis=1)
+
+    def chains(self, states: np.ndarray) -> np.ndarray:
+        """The nodes from each of the states down to the root, one chain after the other."""
+        return self.suffixes.take(ranges(states * np.int64(self.depth + 1), self.depths[states] + 1))
+
+    def states_of(self, cells: np.ndarray) -> np.ndarray:
+        return (cells % self.size).astype(np.min_scalar_type(self.size))
 
     def states(self, symbols: np.ndarray) -> np.ndarray:
         """For every symbol, the node of the longest suffix of the text before it."""
@@ -66,12 +104,41 @@ class ContextTree:
         places, keys = np.arange(len(symbols)), np.zeros(len(symbols), np.uint64)
         for depth in range(1, self.depth + 1):
             places, keys = lengthen(symbols, places, keys, depth)
-            found, entries = look_up(self.keys, keys)
+            found, entries = look_up_hashes(self.keys, keys)
             places, keys = places[found], keys[found]
-            states[places] = self.nodes[entries]
+            states[places] = entries + 1
         return states
 
 
+class Smoothing(NamedTuple):
+    """The broadcast tree, the tokens after each node, its weight (0 unless retained), and the vocabulary's size."""
+
+    tree: ContextTree
+    totals: np.ndarray
+    weights: np.ndarray
+    vocabulary: int
+
+    @property
+    def count_type(self) -> np.dtype:
+        return np.min_scalar_type(int(self.totals[ROOT]))
+
+    def chances(self, states: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the ``counts`` of words along the chains of their states: their probabilities at the root and in those
+        states, and their shares there when one token is left out."""
+        bounds = offsets_of(self.tree.depths.take(states) + 1)
+        at_root = (counts[bounds[1:] - 1] + 1.0) / (self.totals[ROOT] + self.vocabulary + 1)
+        from_contexts, left_for_root, tokens = np.zeros(len(states)), np.ones(len(states)), np.flatnonzero(states)
+        places, nodes = bounds[tokens], states[tokens].astype(np.int64)
+        while len(tokens):
+            weights = self.weights[nodes] * left_for_root[tokens]
+            from_contexts[tokens] += weights * counts[places] / self.totals[nodes]
+            left_for_root[tokens] -= weights
+            below = np.flatnonzero(self.tree.parents[nodes])
+            tokens, places, nodes = tokens[below], places[below] + 1, self.tree.parents[nodes[below]]
+        left_out = (counts[bounds[:-1]] - 1.0) / np.maximum(self.totals.take(states) - 1, 1)
+        return at_root, from_contexts + left_for_root * at_root, left_out
+
+
 def by_shard(symbols: np.ndarray, spans: np.ndarray, shards: int, **entries: np.ndarray) -> dict[str, pa.Array]:
     """One row for each shard that some of the sorted ``symbols`` fall in. ``spans`` counts each symbol's entries."""
     homes = ((symbols >> 32) * np.uint64(shards) >> 32).astype(np.int32)
@@ -99,14 +166,9 @@ class Successors(NamedTuple):
     counts: np.ndarray
     nodes: int
 
-    @classmethod
-    def observed(cls, symbols: np.ndarray, states: np.ndarray, nodes: int) -> "Successors":
-        distinct, places = np.unique(symbols, return_inverse=True)
-        return cls(distinct, *np.unique(places * nodes + states, return_counts=True), nodes)
-
     @classmethod
     def none(cls, nodes: int) -> "Successors":
-        return cls.observed(np.zeros(0, np.uint64), np.zeros(0, np.int64), nodes)
+        return cls(np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64), nodes)
 
     @classmethod
     def stored(cls, row: pa.RecordBatch, nodes: int) -> "Successors":
@@ -121,7 +183,7 @@ class Successors(NamedTuple):
     def plus(self, rows: pa.RecordBatch) -> "Successors":
         """Add the 32-bit counts of some blocks of text."""
         symbols, spans, states = unpack(rows, self.nodes)
-        distinct, places = np.unique(np.concatenate([self.symbols, symbols]), return_inverse=True)
+        distinct, places = numbered(np.concatenate([self.symbols, symbols]))
         own = places[self.cells // self.nodes] * self.nodes + self.states
         added = np.repeat(places[len(self.symbols) :] * self.nodes, spans) + states
         return self._summed(distinct, [own, added], [self.counts, from_binary(rows["counts"], np.uint32)[0]])
@@ -146,7 +208,7 @@ class Successors(NamedTuple):
 
     def _summed(self, symbols: np.ndarray, cells: list[np.ndarray], counts: list[np.ndarray]) -> "Successors":
         cells = np.concatenate(cells)
-        order = np.argsort(cells)
+        order = sorting_order(cells)
         starts = runs(cells[order])[:-1]
         sums = np.add.reduceat(np.concatenate(counts)[order], starts)
         return Successors(symbols, cells[order[starts]], sums, self.nodes)

@@ -92,7 +92,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class of exact and near copies, at five words to a shingle and a similarity of 0.8."""
+    """Every document's class of exact and near copies, at five words to a shingle and an edit similarity of 0.8."""
     return order_minhash.near_duplicate_classes(read_documents(spark, folder))
 
 
@@ -107,10 +107,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability, by a suffix tree that has not seen the held-out seventh."""
     docs = read_documents(spark, folder)
-    model = suffix_tree.fit_suffix_tree(docs.where(~_held_out(7)))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = suffix_tree.score_texts(docs, model)
-    return scored.select("doc_id", _held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = suffix_tree.fit_and_score(docs.where(~_held_out(7)), docs.where(_held_out(7)))
+    return scored.select("doc_id", _held_out(7), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

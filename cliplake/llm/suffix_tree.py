@@ -5,67 +5,67 @@ from those after its suffix. The divergence is the gain in leave-one-out log-lik
 estimate, is not inflated by a large vocabulary. The same test picks the weight with which the context's counts are
 mixed with its suffix's distribution. The root is the add-one unigram model, with one more symbol for unknown words.
 
-Only the tree of the frequent contexts is broadcast. The vocabulary and that tree's counts stay in a table sharded by
-word, all other contexts in one sharded by context, and each block of text goes to the shards as a few packed rows.
+Texts are stored as blocks of word ids and states, which every later step reads. Only the tree of the frequent contexts
+is broadcast, and its size has a fixed bound. Its counts and the vocabulary stay in a table sharded by word
+(:mod:`cliplake.llm.trunk`), and all other contexts are dealt over tasks by their hash (:mod:`cliplake.llm.branches`).
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import count, pairwise
-from typing import NamedTuple
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliplake.llm.arrays import SLICE_ROWS, from_binary, look_up, owners, runs, slices, to_binary
-from cliplake.llm.branches import CODES, HISTORIES, Branches, Candidates, Routing, packed, unpacked
-from cliplake.llm.contexts import ROOT, ContextTree, Successors, by_shard, lengthen, symbols_of, unpack
+from cliplake.llm import trunk
+from cliplake.llm.arrays import SLICE_ROWS, from_binary, numbered, owners, runs, slices, to_binary
+from cliplake.llm.blocks import packed, stored_blocks, unpacked
+from cliplake.llm.branches import HISTORIES, Histories, Level, Routing, grow, predict, routed_block
+from cliplake.llm.contexts import ROOT, ContextTree, Smoothing, tokenised
 from cliplake.llm.saved import load_arrays, save_arrays
-from cliplake.llm.tasks import Batches, add_up, map_batches, map_groups, partitions_for, valid_text
-from cliplake.session import materialize, scratch_folder, scratch_scope
-from cliplake.sources.tables import small_table
+from cliplake.llm.tasks import Batches, map_batches, map_groups, partitions_for, valid_text
+from cliplake.operators.skew import is_small
+from cliplake.session import scratch_folder, scratch_scope
+from cliplake.sources.tables import empty_table
 
-BLOCK_BYTES = 2**23
 TOKENS_PER_SHARD = 2**22
 TOKENS_PER_HOME = 2**20
 
 # Tokens with their histories are several times the size of the text, so only a part of them is shuffled at a time.
 PASSES = 4
 
-# The weights that a context's own counts may be given against its suffix.
-WEIGHTS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
+# No context is broadcast that precedes less than half this share of the tokens, which bounds the nodes of each depth.
+MIN_BROADCAST_SHARE = 2**-16
 
-_PACKED = "shard int, symbols binary, spans binary, states binary"
-_COUNTS = f"{_PACKED}, counts binary, tokens long"
-_BRANCHES = "home int, arrays array<binary>, contexts long"
-_DOCUMENTS = "documents array<struct<doc_id: long, digest: long, n_tokens: long>>"
-_SUMS = {"n_known": np.uint32, "base_score": np.float64, "score": np.float64}
+# Shuffle files go when their query ends, not at some later garbage collection, and packed rows travel a few at a time.
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
-
-class Smoothing(NamedTuple):
-    """The broadcast tree, the tokens after each node, its weight (0 unless retained), and the vocabulary's size."""
-
-    tree: ContextTree
-    totals: np.ndarray
-    weights: np.ndarray
-    vocabulary: int
+_BLOCKS = "block long, lot long, taught boolean, doc_ids array<long>, arrays array<binary>"
+_BRANCHES = "home int, room int, levels array<array<binary>>, contexts long"
+_LIFTS = "block long, sender int, texts binary, lifts binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``counts`` has one packed row for each of the ``shards`` that holds any word, ``branches`` one for each home."""
+    """``counts`` has one packed row for each of the ``shards`` that holds any word, ``branches`` one for each room."""
 
-    smoothing: Smoothing
+    routing: Routing
     counts: DataFrame
     shards: int
-    routing: Routing
     branches: DataFrame
 
+    @property
+    def smoothing(self) -> Smoothing:
+        return self.routing.smoothing
+
     @property
     def train_tokens(self) -> int:
         return int(self.smoothing.totals[ROOT])
@@ -74,198 +74,195 @@ class SuffixTreeModel:
         """Copy the counts out of scratch space, shard by shard. The tree comes last, so half a model never loads."""
         self.counts.write.parquet(f"{path}/counts")
         self.branches.write.parquet(f"{path}/branches")
-        tree, totals, weights, vocabulary = self.smoothing
-        sizes = {"totals": totals, "vocabulary": vocabulary, "shards": self.shards}
-        routing = {"codebook": self.routing.codebook, "homes": self.routing.homes}
-        save_arrays(spark, path, "suffix tree", **vars(tree), weights=weights, **sizes, **routing)
+        (tree, totals, weights, vocabulary), codebook, homes = self.routing
+        nodes = {"keys": tree.keys, "parents": tree.parents, "totals": totals, "weights": weights}
+        sizes = {"depth": tree.depth, "vocabulary": vocabulary, "shards": self.shards, "homes": homes}
+        save_arrays(spark, path, "suffix tree", **nodes, **sizes, codebook=codebook)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
         saved = load_arrays(spark, path, "suffix tree")
-        tree = ContextTree(saved["keys"], saved["nodes"], saved["parents"], int(saved["depth"]))
+        tree = ContextTree(saved["keys"], saved["parents"], int(saved["depth"]))
         smoothing = Smoothing(tree, saved["totals"], saved["weights"], int(saved["vocabulary"]))
-        routing = Routing(tree, saved["codebook"], int(saved["homes"]))
-        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        counts = spark.read.schema(trunk.COUNTS).parquet(f"{path}/counts")
         branches = spark.read.schema(_BRANCHES).parquet(f"{path}/branches")
-        return cls(smoothing, counts, int(saved["shards"]), routing, branches)
-
-
-def _blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for part in slices(batch["text"], BLOCK_BYTES):
-            yield batch[part], *symbols_of(batch["text"][part])
-
-
-def _locally_frequent(batches: Batches, max_depth: int, share: float) -> Batches:
-    for _, symbols, _ in _blocks(batches):
-        yield pa.record_batch({"key": [0], "parent": [0], "tokens": [len(symbols)]})
-        places, keys = np.arange(len(symbols)), np.zeros(len(symbols), np.uint64)
-        for depth in range(1, max_depth + 1):
-            places, longer = lengthen(symbols, places, keys[places], depth)
-            distinct, counts = np.unique(longer, return_counts=True)
-            frequent = counts >= share * len(symbols)
-            found, entries = look_up(distinct[frequent], longer)
-            places, parents = places[found], np.zeros(frequent.sum(), np.uint64)
-            parents[entries], keys[places] = keys[places], longer[found]
-            columns = distinct[frequent].view(np.int64), parents.view(np.int64), counts[frequent]
-            yield pa.record_batch(list(columns), names=["key", "parent", "tokens"])
-
-
-def _frequent(texts: DataFrame, max_depth: int, min_share: float) -> tuple[ContextTree, int]:
-    """A tree that holds every context with ``min_share``, and the number of tokens.
-
-    Blocks report a context where it has half that share. What they leave out is thus less than half the share of
-    the whole, so what they report of a frequent context is more than the other half.
-    """
-    find = partial(_locally_frequent, max_depth=max_depth, share=min_share / 2)
-    reported = map_batches(texts, find, "key long, parent long, tokens long").groupBy("key", "parent")
-    reported = materialize(reported.agg(F.sum("tokens").alias("tokens")), "contexts")
-    tokens = reported.agg(F.max("tokens")).first()[0] or 0
-    found = reported.where((F.col("key") != 0) & (F.col("tokens") >= min_share / 2 * tokens)).toArrow()
-    return ContextTree.of(*(found[name].to_numpy().view(np.uint64) for name in ("key", "parent")), max_depth), tokens
-
-
-def _count_blocks(batches: Batches, tree: Broadcast, shards: int) -> Batches:
-    for _, symbols, _ in _blocks(batches):
-        counted = Successors.observed(symbols, tree.value.states(symbols), tree.value.size)
-        yield pa.record_batch(counted.rows(shards, np.uint32))
-
-
-def _merge_shard(batches: Batches, tree: Broadcast, shards: int) -> Batches:
-    merged = Successors.none(tree.value.size)
-    for batch in batches:
-        for part in slices(batch["counts"], 2**22):
-            merged = merged.plus(batch[part])
-    if len(merged.symbols):
-        row = merged.with_suffixes(tree.value.parents).rows(shards, np.int64)
-        yield pa.record_batch({**row, "tokens": [merged.counts.sum()]})
-
-
-def _shards_in(batch: pa.RecordBatch, nodes: int) -> Iterator[Successors]:
-    return (Successors.stored(batch[row : row + 1], nodes) for row in range(len(batch)))
+        return cls(Routing(smoothing, saved["codebook"], int(saved["homes"])), counts, int(saved["shards"]), branches)
 
 
-def _totals(batch: pa.RecordBatch, nodes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return ((shard.states, shard.counts) for shard in _shards_in(batch, nodes))
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Add rows to a table and return a scan of it. The ``_PASS_SETTINGS`` hold in the session meanwhile."""
+    settings = rows.sparkSession.conf
+    before = {name: settings.get(name) for name in _PASS_SETTINGS}
+    try:
+        for name, value in _PASS_SETTINGS.items():
+            settings.set(name, value)
+        rows.write.save(path, "parquet", "append", **{"parquet.enable.dictionary": False})
+    finally:
+        for name, value in before.items():
+            settings.set(name, value)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _gains(batch: pa.RecordBatch, parents: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per weight and node: how much likelier each token is with the node than without, the token itself left out."""
-    nodes, others = len(parents), np.maximum(totals - 1, 1)
-    for shard in _shards_in(batch, nodes):
-        once = np.bincount(shard.states[shard.counts == 1], minlength=nodes)
-        cells, counts = shard.cells[shard.counts > 1], shard.counts[shard.counts > 1]
-        states = cells % nodes
-        in_suffix = (shard.count_of(cells - states + parents[states]) - 1) / others[parents[states]]
-        ratios = (counts - 1) / others[states] / in_suffix
-        for row, weight in enumerate(WEIGHTS):
-            gains = np.bincount(states, counts * np.log(1 - weight + weight * ratios), nodes)
-            yield row * nodes + np.arange(nodes), gains + once * np.log(1 - weight)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
-def _common_words(batches: Batches, nodes: int, most: int) -> Batches:
-    for shard in (shard for batch in batches for shard in _shards_in(batch, nodes)):
-        counts = shard.counts[shard.states == ROOT]
-        common = np.argsort(counts)[-most:]
-        yield pa.record_batch({"word": shard.symbols[common].view(np.int64), "tokens": counts[common]})
+def _passes(homes: int, *inputs: DataFrame) -> list[range]:
+    passes = 1 if all(map(is_small, inputs)) else PASSES
+    return [range(*pair) for pair in pairwise(sorted({homes * number // passes for number in range(passes + 1)}))]
 
 
-def _codebook(counts: DataFrame, nodes: int, shards: int) -> np.ndarray:
-    """For each code, a common word whose hash ends in it. Other words travel in full."""
-    find = partial(_common_words, nodes=nodes, most=4 * CODES // shards + 1)
-    words = map_batches(counts, find, "word long, tokens long")
-    best = words.groupBy(F.pmod("word", F.lit(CODES))).agg(F.max(F.struct("tokens", "word"))["word"].alias("word"))
-    common, codebook = best.toArrow()["word"].to_numpy().view(np.uint64), np.zeros(CODES, np.uint64)
-    codebook[common % CODES] = common
-    return codebook
+def _encode(batches: Batches, taught: bool, tree: Broadcast, passes: list[range]) -> Batches:
+    task = TaskContext.get().partitionId()
+    for number, (docs, symbols, offsets) in enumerate(tokenised(batches), (2 * task + taught) << 32):
+        labels = {"block": [number], "lot": [task % len(passes)], "taught": [taught]}
+        doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"])
+        arrays = packed(routed_block(symbols, offsets, tree.value, passes))
+        yield pa.record_batch({**labels, "doc_ids": doc_ids, "arrays": [arrays]})
 
 
-def _passes(homes: int) -> list[range]:
-    bounds = sorted({homes * number // PASSES for number in range(PASSES + 1)})
-    return [range(*pair) for pair in pairwise(bounds)]
+def _encoded(texts: DataFrame, taught: bool, tree: ContextTree, passes: list[range]) -> DataFrame:
+    encode = partial(_encode, taught=taught, tree=texts.sparkSession.sparkContext.broadcast(tree), passes=passes)
+    return _written(map_batches(texts, encode, _BLOCKS), scratch_folder(texts.sparkSession, "blocks"))
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _with_counts(blocks: DataFrame, model: SuffixTreeModel, lots: int, path: str) -> DataFrame:
+    """The blocks with the ``counts`` of their pairs in the model. Only one lot of them is shuffled at a time."""
+    looked_up = trunk.counts_of_blocks(blocks, model.counts, model.smoothing, model.shards).repartition("block")
+    in_order = F.expr("listagg(counts) WITHIN GROUP (ORDER BY shard)").alias("counts")
+    counts = _written(looked_up.groupBy("block").agg(in_order), scratch_folder(blocks.sparkSession, "looked-up"))
+    for lot in range(lots):
+        own = counts.where(F.shiftright("block", 33) % lots == lot).hint("merge")
+        counted = _written(blocks.where(F.col("lot") == lot).join(own, "block"), path)
+    return counted
 
 
-def _at_home(rows: DataFrame, homes: range) -> DataFrame:
-    return rows.repartitionById(len(homes), F.col("home") - homes.start)
+def _fit_trunk(
+    taught: DataFrame, others: DataFrame | None, path: str, max_depth: int, min_divergence: float, share: float
+) -> tuple[SuffixTreeModel, DataFrame, list[range]]:
+    """A model without its branches, the blocks of all the texts with their counts in it, and the passes."""
+    if min_divergence <= 0:
+        raise ValueError("min_divergence must be positive")
+    spark, inputs = taught.sparkSession, [taught] if others is None else [taught, others]
+    with scratch_scope(spark):
+        tree, tokens = trunk.frequent_contexts(taught, max_depth, max(share, MIN_BROADCAST_SHARE))
+        if (needed := max(TOKENS_PER_HOME / max(tokens, 1), MIN_BROADCAST_SHARE)) < share:
+            tree, _ = trunk.frequent_contexts(taught, max_depth, needed)
+        shards, homes = (partitions_for(spark, tokens, most) for most in (TOKENS_PER_SHARD, TOKENS_PER_HOME))
+        passes = _passes(homes, *inputs)
+        blocks = reduce(DataFrame.union, (_encoded(texts, texts is taught, tree, passes) for texts in inputs))
+        counts = _written(trunk.successor_counts(blocks.where("taught"), tree, shards), f"{path}/counts")
+        smoothing = trunk.fit_smoothing(counts, tree, min_divergence)
+        routing = Routing(smoothing, trunk.codebook(counts, tree.size, shards), homes)
+        model = SuffixTreeModel(routing, counts, shards, empty_table(spark, _BRANCHES))
+        return model, _with_counts(blocks, model, len(passes), f"{path}/blocks"), passes
+
+
+def _send(batches: Batches, routing: Broadcast, turn: int) -> Batches:
+    for row, block in stored_blocks(batches):
+        rows = routing.value.send(block, from_binary(row["counts"], routing.value.smoothing.count_type)[0], turn)
+        yield pa.record_batch(rows | {name: pa.repeat(row[name][0], len(rows["home"])) for name in ("block", "taught")})
+
+
+def _visit_homes(
+    blocks: DataFrame, model: SuffixTreeModel, passes: list[range], work: Callable[..., Batches], schema: str
+) -> Iterator[DataFrame]:
+    """Pass by pass, the ``work`` of each home. Its stored rooms reach it first, then taught tokens, then the others."""
+    routing = blocks.sparkSession.sparkContext.broadcast(model.routing)
+    for turn, homes in enumerate(passes):
+        send = partial(_send, routing=routing, turn=turn)
+        histories = map_batches(blocks.drop("doc_ids"), send, f"{HISTORIES}, block long, taught boolean")
+        stored = model.branches.where(F.col("home").between(homes[0], homes[-1])).drop("contexts")
+        dealt = stored.unionByName(histories, allowMissingColumns=True)
+        dealt = dealt.repartitionById(len(homes), F.col("home") - homes.start).sortWithinPartitions(~F.col("taught"))
+        yield map_batches(dealt, partial(work, routing=routing), schema)
+
+
+def _grow_rooms(batches: Batches, routing: Broadcast, min_divergence: float) -> Batches:
+    if batches := list(batches):
+        for room, _, seen in routing.value.receive(pa.Table.from_batches(batches)):
+            levels, _ = grow(seen, min_divergence)
+            grown = {"levels": [[*map(packed, levels)]], "contexts": [sum(len(level.contexts) for level in levels)]}
+            yield pa.record_batch({"home": batches[0]["home"][:1], "room": pa.array([room], pa.int32()), **grown})
+
+
+def _lifts(rows: pa.RecordBatch, routing: Routing, chances: Callable[[int, Histories], np.ndarray]) -> pa.RecordBatch:
+    """For each row of histories, its ``texts`` and what the ``chances`` in their rooms add to their scores."""
+    texts, offsets = from_binary(rows["texts"], np.uint16)
+    lifts = np.zeros(len(texts))
+    for room, tokens, histories in routing.receive(rows):
+        lifts[tokens] = np.log10(chances(room, histories) / histories.chances)
+    asked, places = numbered(owners(offsets) * SLICE_ROWS + texts)
+    bounds = np.searchsorted(asked, np.arange(len(rows) + 1) * SLICE_ROWS)
+    sums = {"texts": (asked % SLICE_ROWS).astype(np.uint16), "lifts": np.bincount(places, lifts)}
+    answers = {name: to_binary(values, bounds) for name, values in sums.items()}
+    return pa.record_batch({"block": rows["block"], "sender": rows["home"], **answers})
+
+
+def _score_at_home(batches: Batches, routing: Broadcast, min_divergence: float | None) -> Batches:
+    """Rooms are loaded, or else grown from the taught tokens, which that scores. Other tokens stream past them."""
+    rooms: dict[int, list[Level]] = {}
+
+    def grow_room(room: int, seen: Histories) -> np.ndarray:
+        rooms[room], chances = grow(seen, min_divergence)
+        return chances
+
+    def of_one_kind(batch: pa.RecordBatch) -> Batches:
+        kinds = np.asarray(batch["taught"].cast(pa.int8()).fill_null(-1))
+        return (batch[start:end] for start, end in pairwise(runs(kinds).tolist()))
+
+    parts = chain.from_iterable(map(of_one_kind, batches))
+    for taught, alike in groupby(parts, lambda rows: rows["taught"][0].as_py()):
+        if taught is None:
+            for stored in chain.from_iterable(rows.select(["room", "levels"]).to_pylist() for rows in alike):
+                rooms[stored["room"]] = [Level(*unpacked(level)) for level in stored["levels"]]
+        elif taught:
+            yield _lifts(pa.concat_batches(list(alike)), routing.value, grow_room)
+        else:
+            for asked in (rows[part] for rows in alike for part in slices(rows["texts"], 2**21)):
+                yield _lifts(asked, routing.value, lambda room, histories: predict(histories, rooms.get(room, [])))
+
+
+def _total_lifts(answers: pa.Table, texts: int = 0) -> np.ndarray:
+    """Per text of a block, the sum of its lifts. A fixed order makes it the same to the last bit in every run."""
+    answers = answers.sort_by("sender")
+    return np.bincount(from_binary(answers["texts"], np.uint16)[0], from_binary(answers["lifts"], np.float64)[0], texts)
+
+
+def _gather_pass(answers: pa.Table, turn: int) -> pa.Table:
+    lifts = _total_lifts(answers)
+    texts, sender = np.arange(len(lifts), dtype=np.uint16).tobytes(), pa.array([turn], pa.int32())
+    return pa.table({"block": answers["block"][:1], "sender": sender, "texts": [texts], "lifts": [lifts.tobytes()]})
+
+
+def _score_by_trunk(batches: Batches, smoothing: Broadcast) -> Batches:
+    """For each block, the list of its texts with their scores by the broadcast tree alone."""
+    model = smoothing.value
+    for row, block in stored_blocks(batches):
+        states, (counts, _) = model.tree.states_of(block.cells), from_binary(row["counts"], model.count_type)
+        at_root, in_state, _ = model.chances(states, counts)
+        is_known = counts[np.cumsum(model.tree.depths[states] + 1) - 1] > 0
+        by_pair = is_known.astype(np.int64), np.log10(at_root), np.log10(in_state)
+        sums = (np.add.reduceat(values.take(block.pairs), block.offsets[:-1]) for values in by_pair)
+        names = [column.split()[0] for column in _SCORES.split(", ")]
+        scores = pa.StructArray.from_arrays([row["doc_ids"].flatten(), np.diff(block.offsets), *sums], names)
+        yield pa.record_batch({"block": row["block"], "scores": pa.ListArray.from_arrays([0, len(scores)], scores)})
 
 
-def _send_histories(batches: Batches, routing: Broadcast, homes: range) -> Batches:
-    return (pa.record_batch(routing.value.send(symbols, homes)) for _, symbols, _ in _blocks(batches))
+def _gather_block(parts: pa.Table) -> pa.Table:
+    scores = pa.Table.from_struct_array(parts["scores"].combine_chunks().flatten())
+    score = scores["score"].to_numpy() + _total_lifts(parts.drop_columns("scores"), len(scores))
+    return scores.drop_columns("score").append_column("score", [score])
 
 
-def _count_branches(batches: Batches, routing: Broadcast, shards: int) -> Batches:
-    """A home's distinct pairs of word and state, by the shard that knows them. The first row has its candidates."""
-    if not (batches := list(batches)):
-        return
-    home, nodes = batches[0]["home"][0], routing.value.tree.size
-    seen = routing.value.receive(pa.Table.from_batches(batches))
-    words, places = np.unique(seen.words, return_inverse=True)
-    cells, pairs = np.unique(places * nodes + seen.states, return_inverse=True)
-    rows = by_shard(words, np.bincount(cells // nodes), shards, states=(cells % nodes).astype(seen.states.dtype))
-    arrays = packed(Candidates.counted(seen, pairs, words[cells // nodes], routing.value.codebook))
-    arrays = pa.concat_arrays([arrays, pa.nulls(len(rows["shard"]) - 1, arrays.type)])
-    yield pa.record_batch({**rows, "home": pa.repeat(home, len(arrays)), "arrays": arrays})
-
-
-def _describe_pairs(batches: Batches, smoothing: Broadcast) -> Batches:
-    """A shard's counts come first. Each pair that follows gets its leave-one-out share and its smoothed chance."""
-    model = smoothing.value
-    for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-        if not row["home"][0].is_valid:
-            shard = Successors.stored(row, model.tree.size)
-            continue
-        symbols, spans, states = unpack(row, shard.nodes)
-        counts = shard.count_of(np.repeat(np.searchsorted(shard.symbols, symbols) * shard.nodes, spans) + states)
-        left_out = (counts - 1) / np.maximum(model.totals[states] - 1, 1)
-        both = np.concatenate([left_out, 10 ** _token_scores(row, shard, model)[2]])
-        distinct, places = np.unique(both, return_inverse=True)
-        arrays = packed((distinct, places.astype(np.uint32)))
-        yield pa.record_batch({"home": row["home"], "shard": row["shard"], "arrays": arrays})
-
-
-def _test_branches(batches: Batches, routing: Broadcast, min_divergence: float) -> Batches:
-    """A home's candidates come first, then what the shards know of its pairs, in their order."""
-    if not (batches := list(batches)):
-        return
-    candidates, *described = (unpacked(row) for batch in batches for row in batch["arrays"])
-    left_out, chances = np.hstack([distinct[places].reshape(2, -1) for distinct, places in described])
-    kept = Candidates(*candidates).tested(left_out, chances, routing.value.codebook, WEIGHTS, min_divergence)
-    yield pa.record_batch({"home": batches[0]["home"][:1], "arrays": packed(kept), "contexts": [len(kept.keys)]})
-
-
-def _fit_branches(
-    texts: DataFrame, smoothing: Smoothing, counts: DataFrame, shards: int, routing: Routing, min_divergence: float
-) -> DataFrame:
-    """Test every context outside the broadcast tree, and store the retained ones."""
-    spark = texts.sparkSession
-    routes, path = spark.sparkContext.broadcast(routing), f"{scratch_folder(spark, 'branches')}/rows"
-    tally = partial(_count_branches, routing=routes, shards=shards)
-    describe = partial(_describe_pairs, smoothing=spark.sparkContext.broadcast(smoothing))
-    test = partial(_test_branches, routing=routes, min_divergence=min_divergence)
-    for homes in _passes(routing.homes):
-        with scratch_scope(spark), _freeing_shuffles(spark):
-            histories = map_batches(texts, partial(_send_histories, routing=routes, homes=homes), HISTORIES)
-            counted = map_batches(_at_home(histories, homes), tally, f"{_PACKED}, home int, arrays array<binary>")
-            counted = materialize(counted, "candidates")
-            asked = counts.drop("tokens").unionByName(counted.drop("arrays"), allowMissingColumns=True)
-            asked = asked.repartitionById(len(homes), "shard").sortWithinPartitions("shard", "home")
-            described = map_batches(asked, describe, "home int, shard int, arrays array<binary>")
-            candidates = counted.where(F.col("arrays").isNotNull()).select("home", "arrays")
-            both = _at_home(described.unionByName(candidates, allowMissingColumns=True), homes)
-            map_batches(both.sortWithinPartitions("shard"), test, _BRANCHES).write.parquet(path, mode="append")
-    return spark.read.schema(_BRANCHES).parquet(path)
+def _scores(blocks: DataFrame, model: SuffixTreeModel, passes: list[range], min_divergence: float | None) -> DataFrame:
+    spark, work = blocks.sparkSession, partial(_score_at_home, min_divergence=min_divergence)
+    path = scratch_folder(spark, "lifts")
+    for turn, answers in enumerate(_visit_homes(blocks, model, passes, work, _LIFTS)):
+        lifts = _written(map_groups(answers, ["block"], partial(_gather_pass, turn=turn), _LIFTS), path)
+    by_trunk = partial(_score_by_trunk, smoothing=spark.sparkContext.broadcast(model.smoothing))
+    parts = map_batches(blocks, by_trunk, f"block long, scores array<struct<{_SCORES}>>")
+    return map_groups(parts.unionByName(lifts, allowMissingColumns=True), ["block"], _gather_block, _SCORES)
 
 
 def fit_suffix_tree(
@@ -279,191 +276,48 @@ def fit_suffix_tree(
     A null text is empty, and repeated rows count as often as they occur. Without any row, the model gives every token
     probability 1.
     """
-    if min_divergence <= 0:
-        raise ValueError("min_divergence must be positive")
-    spark = docs.sparkSession
-    texts = docs.select(valid_text().alias("text"))
-    tree, tokens = _frequent(texts, max_depth, broadcast_share)
-    if broadcast_share * tokens > TOKENS_PER_HOME:
-        tree, _ = _frequent(texts, max_depth, TOKENS_PER_HOME / tokens)
-    layout = {"tree": spark.sparkContext.broadcast(tree), "shards": partitions_for(spark, tokens, TOKENS_PER_SHARD)}
-    blocks = map_batches(texts, partial(_count_blocks, **layout), f"{_PACKED}, counts binary")
-    dealt = blocks.repartitionById(layout["shards"], "shard")
-    counts = map_batches(dealt, partial(_merge_shard, **layout), _COUNTS)
-    with _freeing_shuffles(spark):
-        counts = materialize(counts, "successors")
-
-    totals = add_up(counts, partial(_totals, nodes=tree.size), tree.size)
-    gains = add_up(counts, partial(_gains, parents=tree.parents, totals=totals), len(WEIGHTS) * tree.size)
-    gains = gains.reshape(len(WEIGHTS), -1)
-    retained = gains.max(axis=0) >= min_divergence
-    vocabulary = counts.agg(F.sum(F.expr("length(symbols) div 8"))).first()[0] or 0
-    smoothing = Smoothing(tree, totals, WEIGHTS[gains.argmax(axis=0)] * retained, vocabulary)
-    shards = layout["shards"]
-    routing = Routing(tree, _codebook(counts, tree.size, shards), partitions_for(spark, tokens, TOKENS_PER_HOME))
-    branches = _fit_branches(texts, smoothing, counts, shards, routing, min_divergence)
-    return SuffixTreeModel(smoothing, counts, shards, routing, branches)
-
-
-def _of_block(rows: dict[str, pa.Array], block: int, docs: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-    """The rows with their block's number. One of them also lists its documents."""
-    size = len(rows["states"])
-    listed = pa.StructArray.from_arrays(
-        [docs["doc_id"], docs["digest"], np.diff(offsets)], ["doc_id", "digest", "n_tokens"]
-    )
-    in_one_row = (np.arange(size + 1) > hash((block, block >> 32)) % size).astype(np.int32) * len(docs)
-    documents = pa.ListArray.from_arrays(in_one_row, listed)
-    return pa.record_batch({**rows, "block": np.full(size, block), "documents": documents})
-
-
-def _ask(batches: Batches, smoothing: Broadcast, shards: int) -> Batches:
-    """Each block's tokens with their states and texts, by shard."""
-    task = TaskContext.get().partitionId()
-    for block, (docs, symbols, offsets) in zip(count(task << 32), _blocks(batches), strict=False):
-        order = np.argsort(symbols)
-        bounds = runs(symbols[order])
-        entries = {"states": smoothing.value.tree.states(symbols)[order], "texts": owners(offsets, np.uint16)[order]}
-        rows = by_shard(symbols[order[bounds[:-1]]], np.diff(bounds), shards, **entries)
-        yield _of_block(rows, block, docs, offsets)
-
-
-def _token_scores(questions: pa.RecordBatch, shard: Successors, model: Smoothing) -> tuple[np.ndarray, ...]:
-    """Per token: whether it is known, and its log10 probability at the root and in its state."""
-    symbols, spans, states = unpack(questions, shard.nodes)
-    found, places = look_up(shard.symbols, symbols)
-    root_cells = np.full(len(symbols), -shard.nodes)
-    root_cells[found] = places * shard.nodes
-    counts = shard.count_of(root_cells)
-    at_root = (counts + 1) / (model.totals[ROOT] + model.vocabulary + 1)
-
-    from_contexts, left_for_root = np.zeros(len(states)), np.ones(len(states))
-    tokens = np.flatnonzero(states)
-    cells, states = np.repeat(root_cells, spans)[tokens], states[tokens].astype(np.int64)
-    while len(tokens):
-        weights = model.weights[states] * left_for_root[tokens]
-        from_contexts[tokens] += weights * shard.count_of(cells + states) / model.totals[states]
-        left_for_root[tokens] -= weights
-        states = model.tree.parents[states]
-        tokens, cells, states = tokens[states != ROOT], cells[states != ROOT], states[states != ROOT]
-    in_state = np.log10(from_contexts + left_for_root * np.repeat(at_root, spans))
-    return np.repeat(counts > 0, spans), np.repeat(np.log10(at_root), spans), in_state
-
-
-def _answer(batches: Batches, smoothing: Broadcast) -> Batches:
-    """A shard's counts come first. For each block that follows, its tokens' scores are summed by text."""
-    shard = Successors.none(smoothing.value.tree.size)
-    for batch in batches:
-        if not batch["block"][0].is_valid:
-            shard, batch = Successors.stored(batch[:1], shard.nodes), batch[1:]
-        for questions in (batch[part] for part in slices(batch["texts"])):
-            texts, offsets = from_binary(questions["texts"], np.uint16)
-            asked, places = np.unique(owners(offsets, np.int32) * SLICE_ROWS + texts, return_inverse=True)
-            bounds = np.searchsorted(asked, np.arange(len(questions) + 1) * SLICE_ROWS)
-            answers = {"texts": to_binary((asked % SLICE_ROWS).astype(np.uint16), bounds)}
-            for name, scores in zip(_SUMS, _token_scores(questions, shard, smoothing.value), strict=True):
-                answers[name] = to_binary(np.bincount(places, scores).astype(_SUMS[name]), bounds)
-            yield pa.record_batch({name: questions[name] for name in ("shard", "block", "documents")} | answers)
-
-
-def _gather(answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("shard")
-    doc_ids, digests, sizes = answers["documents"].combine_chunks().flatten().flatten()
-    texts, _ = from_binary(answers["texts"], np.uint16)
-    sums = {name: np.bincount(texts, from_binary(answers[name], kind)[0]) for name, kind in _SUMS.items()}
-    sums["n_known"] = sums["n_known"].astype(np.int64)
-    return pa.table({"doc_id": doc_ids, "digest": digests, "n_tokens": sizes, **sums})
-
-
-def _ask_branches(batches: Batches, routing: Broadcast, homes: range) -> Batches:
-    task = TaskContext.get().partitionId()
-    for block, (docs, symbols, offsets) in zip(count(task << 32), _blocks(batches), strict=False):
-        rows = routing.value.send(symbols, homes, texts=owners(offsets, np.uint16))
-        if len(rows["home"]):
-            yield _of_block(rows, block, docs, offsets)
-
-
-def _answer_branches(batches: Batches, routing: Broadcast) -> Batches:
-    """A home's branches come first, if it has any. For each block that follows, their lifts are summed by text."""
-    branches = None
-    for batch in batches:
-        if not batch["block"][0].is_valid:
-            branches, batch = Branches(*unpacked(batch["arrays"][0])), batch[1:]
-        for questions in (batch[part] for part in slices(batch["texts"], 2**22)):
-            texts, offsets = from_binary(questions["texts"], np.uint16)
-            lifts = np.zeros(len(texts))
-            if branches and len(branches.keys):
-                lifts = branches.lifts(routing.value.receive(questions), routing.value.codebook, WEIGHTS)
-            starts = runs(owners(offsets, np.int32) * SLICE_ROWS + texts)[:-1]
-            bounds = np.searchsorted(starts, offsets)
-            sums = {"texts": texts[starts], "lifts": np.add.reduceat(lifts, starts)}
-            answers = {name: to_binary(values, bounds) for name, values in sums.items()}
-            yield pa.record_batch({name: questions[name] for name in ("home", "block", "documents")} | answers)
-
-
-def _gather_lifts(answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("home")
-    doc_ids, digests, _ = answers["documents"].combine_chunks().flatten().flatten()
-    texts, lifts = from_binary(answers["texts"], np.uint16)[0], from_binary(answers["lifts"], np.float64)[0]
-    return pa.table({"doc_id": doc_ids, "digest": digests, "lift": np.bincount(texts, lifts, len(doc_ids))})
-
-
-def _identity() -> Column:
-    return F.struct("doc_id", "digest").alias("identity")
-
-
-def _lifts(texts: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """By the ``identity`` of a row, the ``lift`` that the contexts outside the broadcast tree add to its score."""
-    spark, parts = texts.sparkSession, []
-    routing = spark.sparkContext.broadcast(model.routing)
-    for homes in _passes(model.routing.homes):
-        ask = partial(_ask_branches, routing=routing, homes=homes)
-        questions = map_batches(texts, ask, f"{HISTORIES}, texts binary, block long, {_DOCUMENTS}")
-        branches = model.branches.where(F.col("home").between(homes[0], homes[-1])).drop("contexts")
-        dealt = _at_home(branches.unionByName(questions, allowMissingColumns=True), homes).sortWithinPartitions("block")
-        schema = f"home int, block long, {_DOCUMENTS}, texts binary, lifts binary"
-        answers = map_batches(dealt, partial(_answer_branches, routing=routing), schema)
-        lifts = map_groups(answers, ["block"], _gather_lifts, "doc_id long, digest long, lift double")
-        with _freeing_shuffles(spark):
-            parts.append(materialize(lifts, "lifts").groupBy(_identity()).agg(F.max("lift").alias("lift")))
-    # Added in a fixed order, so that a score is the same to the last bit in every run.
-    total = F.aggregate(F.sort_array(F.collect_list("lift")), F.lit(0.0), lambda so_far, lift: so_far + lift)
-    return reduce(DataFrame.union, parts).groupBy("identity").agg(total.alias("lift"))
-
-
-def _desks(model: SuffixTreeModel) -> tuple[DataFrame, int]:
-    """Each shard's ``first`` task and number of ``copies``, and all tasks. Shards with frequent words get several."""
-    tokens = dict(model.counts.select("shard", "tokens").collect())
-    even_share = max(model.train_tokens, 1) / model.shards
-    copies = [max(1, round(tokens.get(shard, 0) / even_share)) for shard in range(model.shards)]
-    firsts = np.cumsum([0, *copies]).tolist()
-    rows = [(shard, firsts[shard], copies[shard]) for shard in range(model.shards)]
-    return small_table(model.counts.sparkSession, rows, "shard int, first int, copies int"), firsts[-1]
+    spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "suffix-tree")
+    with scratch_scope(spark):
+        texts, work = _texts(docs.withColumn("doc_id", F.lit(0))), scratch_folder(spark, "trunk")
+        model, blocks, passes = _fit_trunk(texts, None, work, max_depth, min_divergence, broadcast_share)
+        grow_rooms = partial(_grow_rooms, min_divergence=min_divergence)
+        for rooms in _visit_homes(blocks, model, passes, grow_rooms, _BRANCHES):
+            branches = _written(rooms, f"{path}/branches")
+        return replace(model, counts=_written(model.counts, f"{path}/counts"), branches=branches)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the log10 probability of its text by the root alone
     (``base_score``) and by the longest retained suffix before each token (``score``).
 
-    A null or empty text is its end token alone. Every row is scored, also one with a null or repeated id.
-    ``docs`` is read several times, starting with this call, and must hold the same rows each time.
+    A null or empty text is its end token alone. Every row is scored, also one with a null or repeated id, so an empty
+    table gives no rows. Other columns are ignored. A task needs memory in proportion to its longest text.
+    """
+    spark, tree, passes = docs.sparkSession, model.smoothing.tree, _passes(model.routing.homes, docs)
+    path = scratch_folder(spark, "scores")
+    with scratch_scope(spark):
+        work = scratch_folder(spark, "counted")
+        with scratch_scope(spark):
+            blocks = _with_counts(_encoded(_texts(docs), False, tree, passes), model, len(passes), work)
+        return _written(_scores(blocks, model, passes, None), path)
+
+
+def fit_and_score(
+    taught: DataFrame,
+    others: DataFrame,
+    *,
+    max_depth: int = 4,
+    min_divergence: float = 3.3,
+    broadcast_share: float = 2e-3,
+) -> DataFrame:
+    """:func:`score_texts` of both tables by the tree that is fitted on the first, with its ``train_tokens``.
+
+    The rare contexts are used where they are counted and never stored. So a token travels once and not twice, and this
+    takes about half the work of the two steps.
     """
-    smoothing = docs.sparkSession.sparkContext.broadcast(model.smoothing)
-    # Texts are known by their place in a block, so a task that runs again must meet them in the same order.
-    ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).sortWithinPartitions("doc_id", "digest")
-    texts = ordered.select(F.col("doc_id").cast("long"), "digest", valid_text().alias("text"))
-    ask = partial(_ask, smoothing=smoothing, shards=model.shards)
-    questions = map_batches(texts, ask, f"{_PACKED}, texts binary, block long, {_DOCUMENTS}")
-
-    desks, tasks = _desks(model)
-    both = model.counts.drop("tokens").unionByName(questions, allowMissingColumns=True)
-    every_copy, one_copy = F.sequence(F.lit(0), F.col("copies") - 1), F.array(F.pmod(F.hash("block"), "copies"))
-    copy = F.explode(F.when(F.col("block").isNull(), every_copy).otherwise(one_copy))
-    dealt = both.join(F.broadcast(desks), "shard").withColumn("copy", copy)
-    dealt = dealt.repartitionById(tasks, F.col("first") + F.col("copy")).sortWithinPartitions("block")
-    schema = f"shard int, block long, {_DOCUMENTS}, texts binary, n_known binary, base_score binary, score binary"
-    answers = map_batches(dealt, partial(_answer, smoothing=smoothing), schema)
-    result = "doc_id long, digest long, n_tokens long, n_known long, base_score double, score double"
-    by_tree = map_groups(answers, ["block"], _gather, result).select("*", _identity())
-    score = (F.col("score") + F.coalesce("lift", F.lit(0.0))).alias("score")
-    scored = by_tree.join(_lifts(texts, model), "identity", "left")
-    return scored.select("doc_id", "n_tokens", "n_known", "base_score", score)
+    spark, path = taught.sparkSession, scratch_folder(taught.sparkSession, "scores")
+    with scratch_scope(spark):
+        texts, work = (_texts(taught), _texts(others)), scratch_folder(spark, "trunk")
+        model, blocks, passes = _fit_trunk(*texts, work, max_depth, min_divergence, broadcast_share)
+        scores = _written(_scores(blocks, model, passes, min_divergence), path)
+    return scores.withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))

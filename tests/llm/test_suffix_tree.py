@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cliplake.llm import queries
-from cliplake.llm.suffix_tree import WEIGHTS, fit_suffix_tree, score_texts
-from tests.llm.corpus import ODD_ROWS, documents, words_of
+from cliplake.llm import queries, suffix_tree
+from cliplake.llm.contexts import WEIGHTS
+from cliplake.llm.suffix_tree import fit_and_score, fit_suffix_tree, score_texts
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, words_of
 from tests.support import data_dir, values
 
 END = " "
@@ -95,11 +96,25 @@ def test_a_context_seen_twice_in_a_large_corpus_is_retained(spark):
     assert [tuple(row) for row in scored] == expected
 
 
+def test_one_step_many_passes_and_the_bound_of_the_tree_change_no_score(spark, training, no_broadcast, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_HOME", 20_000)
+    monkeypatch.setattr(suffix_tree, "MIN_BROADCAST_SHARE", 0.004)
+    rows, unseen = [*training, (9003, LONG_TEXT)], [(seed, phrases(seed)) for seed in range(150, 170)]
+    plain, taught, others = PlainModel(row[1] for row in rows), documents(spark, rows), documents(spark, unseen)
+    model = fit_suffix_tree(taught, **SETTINGS, broadcast_share=1e-9)
+    assert 1 < model.smoothing.tree.size <= 1 + SETTINGS["max_depth"] * 2 / 0.004
+
+    expected = [(key, *plain.score(text)) for key, text in values(taught.union(others), "doc_id", "text")]
+    in_two_steps, in_one = score_texts(taught.union(others), model), fit_and_score(taught, others, **SETTINGS)
+    assert values(in_two_steps, *in_two_steps.columns) == expected == values(in_one, *in_two_steps.columns)
+
+
 def test_without_training_every_token_is_unknown_and_certain(spark):
     model = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, [(1, "a b")]), model)
     assert values(scored, *scored.columns) == [(1, 3, 0, 0, 0)]
     assert score_texts(documents(spark, []), model).isEmpty()
+    assert fit_and_score(documents(spark, []), documents(spark, [])).isEmpty()
 
 
 def test_contexts_help_on_held_out_documents(spark):
