@@ -25,19 +25,25 @@ def unpacked(contents: Iterable[bytes]) -> Iterator[np.ndarray]:
 
 
 class Block(NamedTuple):
-    """The sorted distinct ``words`` of some texts, and their pairs with a state of the broadcast tree as ``cells``.
+    """The sorted distinct ``words`` of some texts, their pairs with a state of the broadcast tree as ``cells``, and
+    the ``uses`` of each pair.
 
     ``offsets`` cut the tokens into texts. Each token has the number of its pair, and the pass in which it is sent.
     """
 
     words: np.ndarray
     cells: np.ndarray
+    uses: np.ndarray
     offsets: np.ndarray
     pairs: np.ndarray
     turns: np.ndarray
 
+    def columns(self) -> dict[str, list]:
+        """The block as one row. Counting needs only its ``inventory``, which is far smaller than its ``tokens``."""
+        return {"inventory": [packed(self[:3])], "tokens": [packed(self[3:])]}
+
 
 def stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
-    """Each row on its own, and the block that its ``arrays`` hold."""
+    """Each row on its own, and the block that it holds."""
     for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-        yield row, Block(*unpacked(row["arrays"][0].as_py()))
+        yield row, Block(*unpacked(row["inventory"][0].as_py() + row["tokens"][0].as_py()))

@@ -53,7 +53,7 @@ def routed_block(symbols: np.ndarray, offsets: np.ndarray, tree: ContextTree, pa
     turn_of_room = owners(offsets_of([len(homes) * ROOMS for homes in passes]), np.uint8)
     turns = turn_of_room[_room_of(states, before, passes[-1].stop)]
     turns[depths == np.minimum(ranges(1, np.diff(offsets)), tree.depth)] = _NEVER
-    return Block(words, cells, offsets, pairs.astype(np.uint32), turns)
+    return Block(words, cells, np.bincount(pairs).astype(np.uint32), offsets, pairs.astype(np.uint32), turns)
 
 
 class Histories(NamedTuple):

@@ -27,7 +27,7 @@ from cliplake.llm.blocks import packed, stored_blocks, unpacked
 from cliplake.llm.branches import HISTORIES, Histories, Level, Routing, grow, predict, routed_block
 from cliplake.llm.contexts import ROOT, ContextTree, Smoothing, tokenised
 from cliplake.llm.saved import load_arrays, save_arrays
-from cliplake.llm.tasks import Batches, map_batches, map_groups, partitions_for, valid_text
+from cliplake.llm.tasks import Batches, map_batches, map_groups, partitions_for
 from cliplake.operators.skew import is_small
 from cliplake.session import scratch_folder, scratch_scope
 from cliplake.sources.tables import empty_table
@@ -36,7 +36,7 @@ TOKENS_PER_SHARD = 2**22
 TOKENS_PER_HOME = 2**20
 
 # Tokens with their histories are several times the size of the text, so only a part of them is shuffled at a time.
-PASSES = 4
+PASSES = 3
 
 # No context is broadcast that precedes less than half this share of the tokens, which bounds the nodes of each depth.
 MIN_BROADCAST_SHARE = 2**-16
@@ -47,7 +47,7 @@ _PASS_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
-_BLOCKS = "block long, lot long, taught boolean, doc_ids array<long>, arrays array<binary>"
+_BLOCKS = "block long, lot long, taught boolean, doc_ids array<long>, inventory array<binary>, tokens array<binary>"
 _BRANCHES = "home int, room int, levels array<array<binary>>, contexts long"
 _LIFTS = "block long, sender int, texts binary, lifts binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -104,7 +104,8 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    """Words are hashed as bytes and never decoded, so the texts need not be valid UTF-8."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def _passes(homes: int, *inputs: DataFrame) -> list[range]:
@@ -117,8 +118,8 @@ def _encode(batches: Batches, taught: bool, tree: Broadcast, passes: list[range]
     for number, (docs, symbols, offsets) in enumerate(tokenised(batches), (2 * task + taught) << 32):
         labels = {"block": [number], "lot": [task % len(passes)], "taught": [taught]}
         doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"])
-        arrays = packed(routed_block(symbols, offsets, tree.value, passes))
-        yield pa.record_batch({**labels, "doc_ids": doc_ids, "arrays": [arrays]})
+        block = routed_block(symbols, offsets, tree.value, passes)
+        yield pa.record_batch({**labels, "doc_ids": doc_ids, **block.columns()})
 
 
 def _encoded(texts: DataFrame, taught: bool, tree: ContextTree, passes: list[range]) -> DataFrame:
@@ -312,8 +313,7 @@ def fit_and_score(
 ) -> DataFrame:
     """:func:`score_texts` of both tables by the tree that is fitted on the first, with its ``train_tokens``.
 
-    The rare contexts are used where they are counted and never stored. So a token travels once and not twice, and this
-    takes about half the work of the two steps.
+    The rare contexts are used where they are counted and never stored, so a token travels once and not twice.
     """
     spark, path = taught.sparkSession, scratch_folder(taught.sparkSession, "scores")
     with scratch_scope(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.llm.arrays import look_up, look_up_hashes, slices
-from cliplake.llm.blocks import stored_blocks
+from cliplake.llm.blocks import unpacked
 from cliplake.llm.branches import CODES
 from cliplake.llm.contexts import ROOT, WEIGHTS, ContextTree, Smoothing, Successors, lengthen, tokenised, unpack
 from cliplake.llm.tasks import Batches, add_up, map_batches
@@ -49,15 +49,15 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tup
 
 
 def _count_pairs(batches: Batches, nodes: int, shards: int) -> Batches:
-    for row, block in stored_blocks(batches):
-        rows = Successors(block.words, block.cells, np.bincount(block.pairs), nodes).rows(shards, np.uint32)
-        yield pa.record_batch({**rows, "block": pa.repeat(row["block"][0], len(rows["shard"]))})
+    for stored in (row for batch in batches for row in batch.to_pylist()):
+        rows = Successors(*unpacked(stored["inventory"]), nodes).rows(shards, np.uint32)
+        yield pa.record_batch({**rows, "block": np.full(len(rows["shard"]), stored["block"])})
 
 
 def _pair_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
     """Each block's distinct pairs of a word and a state with their counts, in a row for each shard of words."""
     count = partial(_count_pairs, nodes=tree.size, shards=shards)
-    return map_batches(blocks.select("block", "arrays"), count, f"{COUNTS}, block long")
+    return map_batches(blocks.select("block", "inventory"), count, f"{COUNTS}, block long")
 
 
 def _merge_shard(batches: Batches, tree: Broadcast, shards: int) -> Batches:

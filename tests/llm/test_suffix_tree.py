@@ -109,6 +109,11 @@ def test_one_step_many_passes_and_the_bound_of_the_tree_change_no_score(spark, t
     assert values(in_two_steps, *in_two_steps.columns) == expected == values(in_one, *in_two_steps.columns)
 
 
+def test_bytes_that_are_not_utf8_are_words_like_any_other(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'FFC320FFC32061' AS string) AS text")
+    assert values(fit_and_score(docs, docs.limit(0)), "n_tokens", "n_known", "train_tokens") == [(4, 4, 4)]
+
+
 def test_without_training_every_token_is_unknown_and_certain(spark):
     model = fit_suffix_tree(documents(spark, []))
     scored = score_texts(documents(spark, [(1, "a b")]), model)
