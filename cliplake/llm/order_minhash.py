@@ -37,7 +37,7 @@ from cliplake.llm.arrays import (
 from cliplake.llm.bitmap import IdBitmap
 from cliplake.llm.components import connected_components
 from cliplake.llm.frames import in_tiles, text_digest, unwrapped, wrapped
-from cliplake.llm.tasks import Batches, map_batches, map_groups, map_texts, valid_text
+from cliplake.llm.tasks import Batches, map_batches, map_groups, map_texts, release_memory, valid_text
 from cliplake.llm.texts import shingles, spaced, split_words
 from cliplake.operators.skew import spread_join
 from cliplake.session import materialize
@@ -49,7 +49,10 @@ MIN_WEIGHT = 256
 LONGEST_WORD = 256
 
 # A k-mer in more texts of a tile than these few is a column of a matrix, of which so many are multiplied at a time.
-_FEW_TEXTS, _COLUMNS = 24, 1024
+_FEW_TEXTS, _COLUMNS = 24, 512
+
+# A tile of more texts has needed enough memory to give it back.
+_LARGE_TILE = 256
 
 _PLACE = np.uint64(2**32 - 1)
 _ROUNDING = 1e-9
@@ -118,7 +121,7 @@ class Similarity:
         return pa.ListArray.from_arrays(bounds, keys.view(np.int64).ravel())
 
     def allowed_edits(self, longer: np.ndarray) -> np.ndarray:
-        return ((1 - self.threshold) * longer + _ROUNDING).astype(np.int32)
+        return ((1 - self.threshold) * longer + _ROUNDING).astype(np.int64)
 
 
 def _marked_word_codes(batches: Batches, bitmap: IdBitmap) -> Batches:
@@ -128,6 +131,7 @@ def _marked_word_codes(batches: Batches, bitmap: IdBitmap) -> Batches:
             words, offsets = _words(marked["text"][part])
             codes = to_binary(words.astype(np.uint32), offsets)
             yield pa.record_batch({"doc_id": marked["doc_id"][part], "words": codes})
+    release_memory()
 
 
 def _words_of(docs: DataFrame, bitmap: IdBitmap) -> DataFrame:
@@ -146,20 +150,25 @@ def _shared_kmers(words: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
     kmers, bounds = _labelled_kmers(words, offsets, size)
     order, count = sorting_order(kmers), len(offsets) - 1
     holders, edges = owners(bounds)[order], runs(kmers[order])
-    uses, shared = np.diff(edges), np.zeros((count, count), np.float32)
+    uses, shared = np.diff(edges), np.zeros((count, count), np.int32)
     frequent = np.flatnonzero(uses > _FEW_TEXTS)
     for some in (frequent[first : first + _COLUMNS] for first in range(0, len(frequent), _COLUMNS)):
         held = np.zeros((count, len(some)), np.float32)
         held[holders[ranges(edges[some], uses[some])], owners(offsets_of(uses[some]))] = 1
-        shared += held @ held.T
+        shared += (held @ held.T).astype(np.int32)
     rare = np.flatnonzero((uses > 1) & (uses <= _FEW_TEXTS))
     for step in range(1, uses[rare].max(initial=0)):
         rare = rare[uses[rare] > step]
         firsts = ranges(edges[rare], uses[rare] - step)
-        np.add.at(shared.ravel(), holders[firsts] * count + holders[firsts + step], np.float32(1))
+        np.add.at(shared.ravel(), holders[firsts] * count + holders[firsts + step], np.int32(1))
     return shared
 
 
+def _reaches(shared: np.ndarray, needed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each pair shares as much as the longer of its two texts needs."""
+    return np.where(lengths[:, None] >= lengths, shared >= needed[:, None], shared >= needed)
+
+
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Just enough links to unite all near copies in a tile. Texts that already share a ``label`` are not compared.
 
@@ -167,18 +176,20 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """
     labels = tile["label"].to_numpy().copy()
     words, offsets = from_binary(tile["words"], np.uint32)
-    longer = np.maximum.outer(*[np.diff(offsets).astype(np.int32)] * 2)
-    limits, hopeful = similarity.allowed_edits(longer), np.triu((labels[:, None] != labels) & (longer > 0))
+    lengths = np.diff(offsets)
+    limits, hopeful = similarity.allowed_edits(lengths), np.triu((labels[:, None] != labels) & (lengths > 0))
     for size in (1, 2):
         if hopeful.any():
-            hopeful &= _shared_kmers(words, offsets, size) >= longer + size - 1 - size * limits
+            hopeful &= _reaches(_shared_kmers(words, offsets, size), lengths + size - 1 - size * limits, lengths)
+    if len(tile) > _LARGE_TILE:
+        release_memory()
 
     texts = np.split(words, offsets[1:-1])
     for one in np.flatnonzero(hopeful.any(axis=1)):
         for other in np.flatnonzero(hopeful[one] & (labels != labels[one])):
             if labels[other] == labels[one]:
                 continue
-            if edit_distance_within(texts[one], texts[other], limits[one, other]) is not None:
+            if edit_distance_within(texts[one], texts[other], max(limits[one], limits[other])) is not None:
                 labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
     merged = pa.table({"label": tile["label"], "merged_into": labels})
     return merged.filter(labels != tile["label"].to_numpy())

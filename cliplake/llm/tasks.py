@@ -1,7 +1,9 @@
 """Running this package's NumPy code in Spark tasks."""
 
+import ctypes
 import io
 import math
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -42,6 +44,13 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(path.toString())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker would otherwise keep its peak while it idles between stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def partitions_for(spark: SparkSession, items: float, per_task: int) -> int:
     """The session's shuffle partitions, or more if a task would otherwise hold over ``per_task`` items."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / per_task))
@@ -65,7 +74,9 @@ def map_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], co
     _ship_library(spark.sparkContext)
 
     def by_batch(values: pa.Array) -> pa.Array:
-        return function(values)
+        results = function(values)
+        release_memory()
+        return results
 
     return F.arrow_udf(by_batch, result)(column)
 
