@@ -34,6 +34,9 @@ ENVELOPE_PATHS = (
     "$.data.data",
 )
 
+# The landing times of the files to open are rounded to at most so many slots, which are collected.
+LANDING_SLOTS = 2**14
+
 _RATE_FIELDS = {"library": ("engagement_rate", "likes_per_views"), "selling": ("interact_ratio",)}
 _FEED_FOLDER = "^feed=([^/]+)/"
 _SCHEME_AND_HOST = "^[^/:]+:(//[^/]*)?"
@@ -49,6 +52,31 @@ def landing_time(modified: str) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at")
 
 
+def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    scan = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    landed_at = landing_time("_metadata.file_modification_time")
+    return scan.select(path_from(root, "_metadata.file_path"), landed_at, "content", "length")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` and ``landed_at`` of each matching file below ``folder`` that is not empty. None is opened."""
+    return _scan(spark, Folder(spark, folder).path, pattern).select("path", "landed_at")
+
+
+def landed_with(files: DataFrame) -> Column:
+    """A test of ``landed_at`` that these listed files pass, and of the others only empty ones and close neighbours.
+
+    Spark applies it to its listing of a folder, so the files that fail it cost no task and are never opened.
+    """
+    seconds = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', landed_at)"
+    span = files.selectExpr(f"max({seconds}) - min({seconds})").first()[0]
+    if span is None:
+        return F.isnull("landed_at")
+    slot = f"{seconds} div {span // (LANDING_SLOTS - 1) + 1}"
+    slots = ", ".join(str(number) for (number,) in files.selectExpr(slot).distinct().collect())
+    return F.expr(f"landed_at IS NULL OR {slot} IN ({slots})")
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str, max_bytes: int | None = None) -> DataFrame:
     """One row for each matching file below ``folder``: its ``path`` from there, ``landed_at`` and ``content``.
 
@@ -56,9 +84,8 @@ def read_files(spark: SparkSession, folder: str, pattern: str, max_bytes: int |
     more than ``max_bytes`` are left to another reader.
     """
     root = Folder(spark, folder).path
-    scan = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = scan.select(path_from(root, "_metadata.file_path"), landing_time("modificationTime"), "content", "length")
-    listed = small_table(spark, [(address,) for address in scan.inputFiles()], "address string")
+    files = _scan(spark, root, pattern)
+    listed = small_table(spark, [(address,) for address in files.inputFiles()], "address string")
     empty = listed.select(path_from(root, "address")).join(files.select("path"), "path", "anti")
     fitting = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
     return fitting.drop("length").unionByName(empty, allowMissingColumns=True)
