@@ -4,7 +4,8 @@ Every node of a tree splits its vectors by a random hyperplane of its own, and v
 children. All planes pass through one centre, so the chance that a pair shares a leaf depends only on its angle as seen
 from there, and the number of trees follows from that chance and the wanted recall. Where vectors share a direction,
 planes through the origin would hardly split them. So the centre lies as far toward their mean as makes the search
-cheapest on a bounded sample.
+cheapest on a bounded sample. Where they gather around several directions, no centre makes the splits even, and the
+trees go on splitting for as long as their leaves are crowded and smaller ones pay for the added trees.
 
 Pairs are never listed. A pair is counted in the first leaf that holds both its vectors, and a leaf reports one row
 per linked vector. A crowded leaf is cut into tiles that together cover all its pairs, except those within a clique
@@ -33,6 +34,12 @@ from cliplake.session import materialize, scratch_folder, scratch_scope
 
 MIN_DEPTH = 3
 
+# The levels that are tried below those that even splits would need.
+EXTRA_DEPTHS = range(0, 17, 2)
+
+# A leaf is crowded if it holds more than so many times the vectors that were planned.
+CROWDED = 2
+
 # Nodes draw their normal from a pool of this size, so that no tree has to be stored or sent.
 NORMALS = 2**12
 
@@ -69,9 +76,17 @@ class Forest:
 
     @classmethod
     def sized_for(
-        cls, count: int, width: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int
+        cls,
+        count: int,
+        width: int,
+        threshold: float,
+        recall: float,
+        leaf_size: int,
+        spill: float,
+        seed: int,
+        extra_depth: int = 0,
     ) -> "Forest":
-        depth = max(MIN_DEPTH, math.ceil(math.log(max(count, 1) / leaf_size, 2 / (1 + spill))))
+        depth = max(MIN_DEPTH, math.ceil(math.log(max(count, 1) / leaf_size, 2 / (1 + spill)))) + extra_depth
         margin = NormalDist().inv_cdf(0.5 + spill / 2)
         missed_by_a_tree = max(1 - (1 - _chance_of_parting(threshold, margin)) ** depth, 1e-12)
         return cls(width, depth, math.ceil(math.log(1 - recall, missed_by_a_tree)), margin, seed)
@@ -83,15 +98,34 @@ class Forest:
         The nearer the centre, the wider the angle of a linked pair looks. Trees are added for the widest angle between
         two vectors that are as far from the centre as 99% of the sample.
         """
-        forests = [cls.sized_for(count, sample.shape[1], threshold, **sizing)]
+        sized = partial(cls.sized_for, count, sample.shape[1], **sizing)
         if count <= sizing["leaf_size"] or len(sample) < 2:
-            return forests[0]
+            return sized(threshold)
+
+        def deepened(cosine: float, centre: np.ndarray | float) -> tuple[float, "Forest"]:
+            least, cheapest = math.inf, None
+            for extra_depth in EXTRA_DEPTHS:
+                forest = replace(sized(cosine, extra_depth=extra_depth), centre=centre)
+                mates = forest.share_of_pairs(sample) * count
+                cost = mates / 2 + forest.copies * PAIRS_PER_COPY
+                if cost >= least or not forest.fits_a_long:
+                    break
+                least, cheapest = cost, forest
+                if mates / forest.copies <= CROWDED * sizing["leaf_size"]:
+                    break
+            return least, cheapest
+
+        forests = [deepened(threshold, 0.0)]
         for centre in np.outer(SHIFTS, sample.mean(axis=0)):
             squared_reach = np.quantile(np.square(sample - centre).sum(axis=1), 0.01)
             if squared_reach > 2 - 2 * threshold:
-                cosine = 1 - (1 - threshold) / squared_reach
-                forests.append(replace(cls.sized_for(count, sample.shape[1], cosine, **sizing), centre=centre))
-        return min(forests, key=lambda own: own.share_of_pairs(sample) * count / 2 + own.copies * PAIRS_PER_COPY)
+                forests.append(deepened(1 - (1 - threshold) / squared_reach, centre))
+        return min(forests, key=lambda costed: costed[0])[1]
+
+    @property
+    def fits_a_long(self) -> bool:
+        """Whether the number of every leaf does."""
+        return 2 * self.trees << self.depth <= 2**63
 
     @property
     def copies(self) -> float:
@@ -234,7 +268,7 @@ def near_duplicate_vectors(
     of_copies = F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     distinct = Cliques.around_crowds(sample, threshold).assign(usable.groupBy("digest", "embedding").agg(*of_copies))
     points = materialize(distinct.withColumn("point", F.monotonically_increasing_id()), "points")
-    found = _leaf_links(points, forest, threshold, 2 * leaf_size, pass_values).union(clique_links(points))
+    found = _leaf_links(points, forest, threshold, CROWDED * leaf_size, pass_values).union(clique_links(points))
 
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
     links = found.groupBy("point").agg(F.sum("links").alias("links"))

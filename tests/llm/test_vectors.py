@@ -118,6 +118,42 @@ def test_vectors_that_share_a_direction_get_small_leaves_and_keep_their_recall(m
     assert len(met) / len(left) >= 0.95
 
 
+def around_several_directions(count, chance):
+    return chance.permutation(np.concatenate([sharing_a_direction(count // 6, 0.6, chance) for _ in range(6)]))
+
+
+def test_trees_go_on_splitting_vectors_around_several_directions_and_keep_their_recall(monkeypatch):
+    chance, sizing = np.random.default_rng(6), {"recall": 0.95, "leaf_size": 512, "spill": 0.08, "seed": 0}
+    sample, left = np.split(around_several_directions(3000, chance), 2)
+    forest = Forest.fitted(sample, 10**7, 0.9, **sizing)
+    monkeypatch.setattr(embedding_dedup, "EXTRA_DEPTHS", [0])
+    assert forest.share_of_pairs(left) < Forest.fitted(sample, 10**7, 0.9, **sizing).share_of_pairs(left) / 3
+
+    right, met = turned(left, 0.9, chance), set()
+    for tree in range(forest.trees):
+        one, other = (set(zip(*forest.descend(side, tree), strict=True)) for side in (left, right))
+        met |= {row for row, _ in one & other}
+    assert len(met) / len(left) >= 0.94
+
+
+def test_deepened_trees_count_every_link_within_a_leaf_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "EXTRA_DEPTHS", [6])
+    chance, sizing = np.random.default_rng(8), {"recall": 0.9999, "leaf_size": 30, "spill": 0.08, "seed": 0}
+    plain = around_several_directions(480, chance)
+    matrix = np.concatenate([plain, turned(plain[:100], 0.901, chance)])
+    forest = Forest.fitted(matrix, len(matrix), 0.9, **sizing)
+    assert forest.depth > Forest.sized_for(len(matrix), 64, 0.9, **sizing).depth
+
+    linked = (matrix @ matrix.T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
+    met = np.zeros_like(linked)
+    for rows, leaves in (forest.descend(matrix, tree) for tree in range(forest.trees)):
+        one, other = np.nonzero(leaves[:, None] == leaves)
+        met[rows[one], rows[other]] = True
+    found = near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist())), **sizing)
+    assert values(found, "vec_id", "n_links") == list(enumerate((linked & met).sum(axis=1)))
+    assert met[linked].mean() >= 0.99
+
+
 def test_a_shifted_centre_finds_the_links_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PAIRS_PER_COPY", 0)
     chance = np.random.default_rng(4)
