@@ -38,7 +38,7 @@ def made_up(shape, seed):
 
 def plain_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -145,3 +145,16 @@ def test_the_report_keeps_every_span_of_the_rules(spark):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("format:")] == listed
         assert spans or not row.spans
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    chance, pieces = random.Random(0), [*PIECES, "token=", "AKIA" + "Z9" * 8, "0f" * 12, *"\0\r\t\ufeff\ufffd\u0301İ"]
+    jumbled = ["".join(chance.choices(pieces, k=chance.choice([5, 50, 5000]))) for _ in range(200)]
+    texts = [f"😀 Token = '{'ab' * 12}' AKIA{'Z9' * 8}", None, "", *jumbled]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert report[0].base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35,access:37:57").hexdigest()
+    for row, spans in zip(report, map(plain_spans, texts), strict=True):
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row[1:4] == tuple(sum(span[0] == rule[0] for span in spans) for rule in PLAIN_RULES)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
