@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from cliplake.models.category import CategoryModel
 from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability
 
 
@@ -19,3 +21,11 @@ def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
     assert len(forest.stages) > 1 and len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 19
     for vector, probability in forest.transform(rows).select("features", forest_probability(forest, 1)).take(3):
         assert probability == pytest.approx(np.mean([tree.predictProbability(vector)[1] for tree in trees]))
+
+
+def test_unsaved_classifiers_score_in_a_session_that_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    columns = "string(id) AS video_id", "'word' || id % 2 AS combined_text", "string(id % 2) AS core_category"
+    rows = spark.range(40).selectExpr(*columns)
+    for model in CategoryModel.fit_candidates(rows):
+        assert model.classify(rows).where("category = core_category").count() == 40
