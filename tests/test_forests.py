@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -29,3 +31,18 @@ def test_unsaved_classifiers_score_in_a_session_that_has_observed_a_metric(spark
     rows = spark.range(40).selectExpr(*columns)
     for model in CategoryModel.fit_candidates(rows):
         assert model.classify(rows).where("category = core_category").count() == 40
+
+
+def test_wide_rows_are_all_fitted_but_no_task_holds_many(spark, monkeypatch):
+    fit, held = RandomForestClassifier.fit, []
+
+    def counting_fit(grove, rows):
+        held.append([count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(grove, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting_fit)
+    texts = spark.range(20_000).selectExpr("array(id % 2) AS terms", "double(id % 2) AS label", "1D AS weight")
+    rows = HashingTF(numFeatures=2500, inputCol="terms", outputCol="features").transform(texts)
+    with cached_for_passes(rows, 20_000) as cached:
+        fit_forest(cached, 20_000, "features", {"numTrees": 1, "maxDepth": 1})
+    assert sum(held[0]) == 20_000 and max(held[0]) * 2500 * 4 <= 150e6
