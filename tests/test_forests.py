@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cliplake.models.category import CategoryModel
-from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability
+from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability, forest_tasks
 
 
 def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
@@ -46,3 +46,9 @@ def test_wide_rows_are_all_fitted_but_no_task_holds_many(spark, monkeypatch):
     with cached_for_passes(rows, 20_000) as cached:
         fit_forest(cached, 20_000, "features", {"numTrees": 1, "maxDepth": 1})
     assert sum(held[0]) == 20_000 and max(held[0]) * 2500 * 4 <= 150e6
+
+
+@pytest.mark.parametrize("size", [1, 50_000, 500_000, 50_000_000])
+@pytest.mark.parametrize("cores", [1, 12, 1000])
+def test_a_tasks_share_of_binned_rows_does_not_grow_with_the_training_set(size, cores):
+    assert size / forest_tasks(size, 2500, cores) * 2500 * 4 <= 150e6
