@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cliplake.models.category import CategoryModel
 from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability, forest_tasks
+from cliplake.models.viral import ViralModel
 
 
 def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
@@ -52,3 +53,15 @@ def test_wide_rows_are_all_fitted_but_no_task_holds_many(spark, monkeypatch):
 @pytest.mark.parametrize("cores", [1, 12, 1000])
 def test_a_tasks_share_of_binned_rows_does_not_grow_with_the_training_set(size, cores):
     assert size / forest_tasks(size, 2500, cores) * 2500 * 4 <= 150e6
+
+
+def test_virality_is_scored_by_batches_exactly_as_mllib_scores_it(spark):
+    label = "int(sin(id % 7) + hash(id) / pow(2, 31) > 0.5) AS label_is_viral"
+    known = spark.range(300).selectExpr("string(id) AS video_id", "id % 7 AS x", "id % 11 AS y", label)
+    model = ViralModel.fit(known, ["x", "y"])
+    # Halves lie exactly on the thresholds.
+    scored = model.score(spark.range(500).selectExpr("id % 17 / 2 - 1 AS x", "id % 25 / 2 - 1 AS y"))
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    both = model.pipeline.transform(scored.withColumn("features", array_to_vector(F.array("x", "y"))))
+    found, wanted = np.array(both.select("viral_probability", forest_probability(model.pipeline, 1)).collect()).T
+    assert len(set(found)) > 20 and np.array_equal(found, wanted.round(6))
