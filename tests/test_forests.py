@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cliplake.models.category import CategoryModel
 from cliplake.models.forests import cached_for_passes, fit_forest, forest_probability, forest_tasks
+from cliplake.models.shelf import ModelShelf
 from cliplake.models.viral import ViralModel
+from cliplake.plans import training
 
 
 def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
@@ -65,3 +67,11 @@ def test_virality_is_scored_by_batches_exactly_as_mllib_scores_it(spark):
     both = model.pipeline.transform(scored.withColumn("features", array_to_vector(F.array("x", "y"))))
     found, wanted = np.array(both.select("viral_probability", forest_probability(model.pipeline, 1)).collect()).T
     assert len(set(found)) > 20 and np.array_equal(found, wanted.round(6))
+
+
+def test_a_classifier_is_published_and_tags_after_a_metric_was_observed(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    columns = "string(id) AS video_id", "'word' || id % 2 AS combined_text", "string(id % 2) AS core_category"
+    rows, shelf = spark.range(40).selectExpr(*columns), ModelShelf(spark, str(tmp_path))
+    training.train_category(rows, shelf, "v1.0")
+    assert shelf.load(CategoryModel, "v1.0").classify(rows).where("category = core_category").count() == 40
