@@ -14,6 +14,7 @@ from cliplake.models.forests import cached_for_passes, fit_forest, forest_probab
 from cliplake.models.shelf import ModelShelf
 from cliplake.models.viral import ViralModel
 from cliplake.plans import training
+from cliplake.plans.buckets import Buckets
 
 
 def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
@@ -75,3 +76,12 @@ def test_a_classifier_is_published_and_tags_after_a_metric_was_observed(spark, t
     rows, shelf = spark.range(40).selectExpr(*columns), ModelShelf(spark, str(tmp_path))
     training.train_category(rows, shelf, "v1.0")
     assert shelf.load(CategoryModel, "v1.0").classify(rows).where("category = core_category").count() == 40
+
+
+def test_a_forest_scores_in_a_session_that_has_loaded_a_table(spark, store):
+    with store.change() as change:
+        assert Buckets(change, "creators").replace(spark.range(3).toDF("influencer_id"), F.count("*")) == [3]
+    rows = spark.range(40).selectExpr("double(id % 2) AS label", "1D AS weight")
+    rows = rows.withColumn("features", array_to_vector(F.array("label")))
+    forest = PipelineModel(fit_forest(rows, 40, "features", {"numTrees": 2, "maxDepth": 1}))
+    assert forest.transform(rows).where(forest_probability(forest, 1) == F.col("label")).count() == 40
