@@ -1,5 +1,7 @@
 """A forest that is grown in groves is one forest."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -15,6 +17,7 @@ from cliplake.models.shelf import ModelShelf
 from cliplake.models.viral import ViralModel
 from cliplake.plans import training
 from cliplake.plans.buckets import Buckets
+from cliplake.session import run_together
 
 
 def test_groves_hold_all_trees_and_every_tree_has_one_vote(spark):
@@ -85,3 +88,11 @@ def test_a_forest_scores_in_a_session_that_has_loaded_a_table(spark, store):
     rows = rows.withColumn("features", array_to_vector(F.array("label")))
     forest = PipelineModel(fit_forest(rows, 40, "features", {"numTrees": 2, "maxDepth": 1}))
     assert forest.transform(rows).where(forest_probability(forest, 1) == F.col("label")).count() == 40
+
+
+def test_models_that_are_fitted_side_by_side_keep_no_training_summary(spark):
+    columns = "string(id) AS video_id", "'word' || id % 2 AS combined_text", "string(id % 2) AS core_category"
+    rows = spark.range(40).selectExpr(*columns, "id % 2 AS x", "int(id % 2) AS label_is_viral")
+    fits = partial(ViralModel.fit, rows, ["x"]), partial(CategoryModel.fit_candidates, rows)
+    viral, candidates = run_together(spark, *fits)
+    assert not any(getattr(stage, "hasSummary", False) for one in (viral, *candidates) for stage in one.pipeline.stages)
