@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cliplake.cli import QUERIES
+from cliplake.operators.series import sliding_windows
 from cliplake.operators.skew import salts_needed
 from cliplake.operators.upsert import MergePolicy, upsert
 from cliplake.plans import views
@@ -107,3 +108,12 @@ def test_hot_keys_are_counted_once_per_table_and_key(spark, no_broadcast):
     salts = salts_needed(tables["metric_snapshots"], "video_id")
     assert salts and salts_needed(tables["metric_snapshots"], "video_id") is salts
     assert salts_needed(tables["video_hashtags"], "video_id") is not salts
+
+
+def test_windows_are_cut_in_compiled_code_without_copying_the_history(spark, plan_of):
+    dates = "sequence(date'2026-01-01', date'2026-01-14' + int(id)) AS dates"
+    series = "cast(sequence(0, 4 * id + 55) AS array<double>) AS series"
+    windows = sliding_windows(spark.range(0, 9, 8).selectExpr("id AS influencer_id", dates, series))
+    assert "* Generate" in plan_of(windows)
+    ends = windows.selectExpr("influencer_id", "inputs[0] AS first", "inputs[55] AS last", "targets[0] AS next")
+    assert values(ends, *ends.columns) == [(0, 0, 27, 28), (8, 0, 55, 56), (8, 4, 59, 60)]
