@@ -1,5 +1,6 @@
 """The models: exact parts against NumPy, fitted ones by held-out accuracy, and the daily job that uses them all."""
 
+import tracemalloc
 from collections import Counter
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -15,7 +16,7 @@ from cliplake.models.clusters import ClusterModel
 from cliplake.models.forecaster import Forecaster, NoTrainingWindowsError
 from cliplake.models.shelf import MissingModelError, ModelShelf
 from cliplake.models.split import bounded_sample, stratified_split
-from cliplake.models.tier import TIERS, TierModel
+from cliplake.models.tier import TIERS, TierModel, _kernel_times
 from cliplake.models.viral import ViralModel
 from cliplake.plans import collection, cycle, ingestion, outputs, readiness, registry, scoring, tagging, training, views
 from cliplake.plans.outputs import ScoringRun
@@ -149,6 +150,17 @@ def test_the_tier_model_pushes_rows_past_the_margin_and_little_further(spark):
     assert 1 <= on_own_side.min() and on_own_side.max() < 2
 
 
+def test_the_kernel_of_a_batch_is_never_held_whole():
+    chance = np.random.default_rng(3)
+    points, landmarks, weights = (chance.normal(size=shape) for shape in ((10_001, 3), (256, 3), (4, 256)))
+    settings = {"means": [0] * 3, "deviations": [1] * 3, "landmarks": landmarks, "hyperparameters": {"gamma": 0.5}}
+    tracemalloc.start()
+    margins, (_, peak) = _kernel_times(settings, weights)(points), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    kernel = np.exp(-0.5 * np.square(points[:, None] - landmarks).sum(axis=2))
+    assert np.allclose(margins, kernel @ weights.T) and peak < kernel.nbytes / 4
+
+
 def test_a_single_class_can_be_learned(spark):
     rows = spark.range(5).selectExpr("string(id) AS video_id", "0 AS label_is_viral", "'low' AS label_engagement_tier")
     assert set(values(ViralModel.fit(rows).score(rows), "viral_probability")) == {0}
