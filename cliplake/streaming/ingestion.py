@@ -16,6 +16,7 @@ from cliplake.functions import times
 from cliplake.plans.collection import Feeds
 from cliplake.plans.ingestion import ingest
 from cliplake.plans.staging import Retention
+from cliplake.session import materialize
 from cliplake.sources.store import TableStore
 from cliplake.streaming import files
 
@@ -39,7 +40,10 @@ def follow_runs(
     """Load the runs that land. A run that is offered again is found in the audit log and changes nothing."""
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        raw = {feed: batch.where(F.col("feed") == feed).select(f"{feed}.*") for feed in schemas.FEEDS}
+        # Spark prunes no column of a stream's batch, and a load reads it many times. The copy also mixes the feeds'
+        # files, so that all tasks share the parsing of each feed.
+        records = materialize(batch.hint("rebalance"), "delivery")
+        raw = {feed: records.where(F.col("feed") == feed).select(f"{feed}.*") for feed in schemas.FEEDS}
         ingest(warehouse, raw, retention=retention)
 
     return files.start(files.read_landed(warehouse.spark, landing, DELIVERY), warehouse, "runs", load_batch, every)

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from cliplake import schemas
 from cliplake.plans import scoring, views
 from cliplake.plans.outputs import ScoringRun
 from cliplake.plans.tagging import tag_new_videos
 from cliplake.plans.warehouse import create_warehouse
 from cliplake.sources.tables import TableFolder
-from cliplake.streaming import files, snapshots, tagging
+from cliplake.streaming import files, ingestion, snapshots, tagging
 from tests.support import LEXICON, RUNS, account, creator, feed_record, snapshot, table, values, video, write_tables
 
 MARCH, APRIL, MAY = (datetime(2026, month, 15) for month in (3, 4, 5))
@@ -145,3 +146,23 @@ def test_a_delivery_is_never_overwritten(spark, landing):
     files.land(spark.range(1), landing, "once")
     with pytest.raises(FileExistsError):
         files.land(spark.range(2), landing, "once")
+
+
+def test_a_streamed_load_reads_only_the_columns_that_a_step_needs(spark, store, landing, monkeypatch):
+    plans, arrivals = {}, {}
+
+    def look(_warehouse, feeds, retention):
+        for feed, records in feeds.items():
+            plans[feed] = records.select("arrival_id")._jdf.queryExecution().executedPlan().toString()
+            arrivals[feed] = values(records, "arrival_id")
+
+    monkeypatch.setattr(ingestion, "ingest", look)
+    sent = {"library": [1, 1, 2], "selling": [3], "hashtags": [4, 5]}
+    raw = {
+        feed: table(spark, schemas.FEEDS[feed], *({"arrival_id": number, "run_at": MAY} for number in numbers))
+        for feed, numbers in sent.items()
+    }
+    ingestion.land_run(raw, MAY, landing)
+    ingestion.follow_runs(store, landing).awaitTermination()
+    assert arrivals == sent
+    assert all(f"struct<feed:string,{feed}:struct<arrival_id:bigint>>" in plans[feed] for feed in sent)
